@@ -1,5 +1,7 @@
 """Forecasts, their evaluation and their diagnostics, from a folder of Parquet tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.datasets.daily import daily_dataset
@@ -117,6 +119,16 @@ def recursive_ensemble_forecast(
     return production.ensemble_forecast(matrix, production.open_stores(matrix, "order_date"), settings)
 
 
+def long_range_backtest(
+    spark: SparkSession, data_dir: str, settings: Boosting = production.ENSEMBLE_BOOSTING
+) -> DataFrame:
+    """How the long forecast would have fared had it been made two years earlier, per quarter of its horizon."""
+    tables = Catalog.from_parquet(spark, data_dir)
+    earlier = TIMELINE.ending_on(date(TIMELINE.history_end.year - 2, 12, 31))
+    matrix = materialize(feature_matrix(sales_history(tables), tables["daily_ledger"], earlier))
+    return production.backtest(matrix, tables["daily_ledger"], earlier, settings)
+
+
 def recursive_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fixed blend of last week, last year and the recent level, rolled forward for open stores a year old or more."""
     states = recursive.store_states(_ledger(spark, data_dir), "ledger_date", "revenue")
@@ -170,6 +182,11 @@ def zone_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.zone_runs(leading_indicators(spark, data_dir))
 
 
+def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the seasonal baseline each store spends in each zone, and from when until when."""
+    return diagnostics.zone_summary(zone_runs(spark, data_dir))
+
+
 def forecast_yoy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each day of the seasonal baseline against a year earlier. Writes that and `year_on_year_coverage`."""
     output, ledger = OutputFolder(spark, output_dir), _ledger(spark, data_dir)

@@ -1,6 +1,8 @@
-"""Calendar parts, cyclical encodings, and the holidays and sale events of the Vietnamese retail year."""
+"""Calendar parts, cyclical encodings, and the holidays and sale events of the Vietnamese retail year.
+
+The feature functions take the name of a date column and return the columns to add, by name.
+"""
 
-import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -108,71 +110,86 @@ def parse_day(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, r"^(?!0000)\d{4}-\d{2}-\d{2}", 0).try_cast("date")
 
 
-def month_day(day: ColumnOrName) -> Column:
+def month_day(day: str) -> Column:
     """The day within its year as one number, such as 1231, which unlike day of year ignores leap years."""
-    return F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(_month_day(day))
 
 
-def date_parts(day: ColumnOrName) -> dict[str, Column]:
+def date_parts(day: str) -> dict[str, Column]:
     """Year, quarter, month, day, day of year, ISO week and weekday (Monday is 0)."""
-    parts = (F.year, F.quarter, F.month, F.dayofmonth, F.dayofyear, F.weekofyear, F.weekday)
-    return {name: part(day) for name, part in zip(DATE_PARTS, parts, strict=True)}
+    return _columns(
+        year_no=f"year({day})",
+        quarter_no=f"quarter({day})",
+        month_no=f"month({day})",
+        day_of_month=f"day({day})",
+        day_of_year=f"dayofyear({day})",
+        week_of_year=f"weekofyear({day})",
+        day_of_week=f"weekday({day})",
+    )
 
 
-def boundary_flags(day: ColumnOrName) -> dict[str, Column]:
+def boundary_flags(day: str) -> dict[str, Column]:
     """0/1 flags for weekends and for the edges of months, quarters and years."""
-    month_end = as_column(day) == F.last_day(day)
     return _flags(
-        is_weekend=F.weekday(day) >= SATURDAY,
-        is_month_start=F.dayofmonth(day) == 1,
-        is_month_end=month_end,
-        is_quarter_end=month_end & (F.month(day) % 3 == 0),
-        is_year_end=month_end & (F.month(day) == 12),
+        is_weekend=f"weekday({day}) >= {SATURDAY}",
+        is_month_start=f"day({day}) = 1",
+        is_month_end=f"{day} = last_day({day})",
+        is_quarter_end=f"{day} = last_day({day}) AND month({day}) % 3 = 0",
+        is_year_end=f"{_month_day(day)} = 1231",
     )
 
 
-def cyclical_encodings(day: ColumnOrName) -> dict[str, Column]:
+def cyclical_encodings(day: str) -> dict[str, Column]:
     """Weekday, day of year and month as points on a circle, so that December lies next to January.
 
-    Values are rounded to nine decimals, which makes points that are equal in theory equal in fact.
+    Values are rounded to nine decimals, and −0 becomes 0, so that points that are equal in theory are equal in fact.
     """
-    turns = {"dow": F.weekday(day) / 7, "doy": F.dayofyear(day) / 365.25, "month": F.month(day) / 12}
+    turns = {"dow": f"weekday({day}) / 7", "doy": f"dayofyear({day}) / 365.25D", "month": f"month({day}) / 12"}
     return {
-        f"{wave_name}_{cycle}": F.rint(wave(turn * math.tau) * 1e9) / 1e9 + 0.0
+        f"{wave}_{cycle}": F.expr(f"rint({wave}(2 * pi() * {turn}) * 1e9) / 1e9 + 0")
         for cycle, turn in turns.items()
-        for wave_name, wave in (("sin", F.sin), ("cos", F.cos))
+        for wave in ("sin", "cos")
     }
 
 
-def event_flags(day: ColumnOrName) -> dict[str, Column]:
+def event_flags(day: str) -> dict[str, Column]:
     """0/1 flags for public holidays, the three mega sales and the Tet shopping season."""
     return _flags(
         is_public_holiday=_falls_on(day, *PUBLIC_HOLIDAYS),
-        is_mega_sale=_falls_on(day, *MEGA_SALES) | _is_black_friday(day),
-        is_tet=is_near(day, TET_DATES, *TET_SEASON),
+        is_mega_sale=f"{_falls_on(day, *MEGA_SALES)} OR {_is_black_friday(day)}",
+        is_tet=_is_near(day, TET_DATES, *TET_SEASON),
     )
 
 
-def single_event_flags(day: ColumnOrName) -> dict[str, Column]:
+def single_event_flags(day: str) -> dict[str, Column]:
     """One 0/1 flag for each of the largest events."""
     fixed = {f"is_{name}": _falls_on(day, name) for name in (*MEGA_SALES, "national_day", "labour_day")}
     return _flags(**fixed, is_black_friday=_is_black_friday(day))
 
 
-def is_near(day: ColumnOrName, events: tuple[date, ...], days_before: int, days_after: int) -> Column:
-    """Whether the day lies in the window around any of the events. Spark tests it with one set lookup."""
-    window = {epoch_day(event) + offset for event in events for offset in range(-days_before, days_after + 1)}
-    return F.unix_date(day).isin(sorted(window))
+def _month_day(day: str) -> str:
+    return f"(month({day}) * 100 + day({day}))"
 
 
-def _falls_on(day: ColumnOrName, *event_names: str) -> Column:
-    return month_day(day).isin([YEARLY_EVENTS[name].month * 100 + YEARLY_EVENTS[name].day for name in event_names])
+def _falls_on(day: str, *event_names: str) -> str:
+    events = (YEARLY_EVENTS[name] for name in event_names)
+    return f"{_month_day(day)} IN ({', '.join(str(event.month * 100 + event.day) for event in events)})"
 
 
-def _is_black_friday(day: ColumnOrName) -> Column:
+def _is_black_friday(day: str) -> str:
     """The retailer holds its sale on the Friday within November 22 to 28."""
-    return month_day(day).between(1122, 1128) & (F.weekday(day) == FRIDAY)
+    return f"({_month_day(day)} BETWEEN 1122 AND 1128 AND weekday({day}) = {FRIDAY})"
+
+
+def _is_near(day: str, events: tuple[date, ...], days_before: int, days_after: int) -> str:
+    """Whether the day lies in the window around any of the events. Spark tests it with one set lookup."""
+    window = {epoch_day(event) + offset for event in events for offset in range(-days_before, days_after + 1)}
+    return f"unix_date({day}) IN ({', '.join(map(str, sorted(window)))})"
+
+
+def _columns(**expressions: str) -> dict[str, Column]:
+    return {name: F.expr(expression) for name, expression in expressions.items()}
 
 
-def _flags(**conditions: Column) -> dict[str, Column]:
-    return {name: condition.cast("int") for name, condition in conditions.items()}
+def _flags(**conditions: str) -> dict[str, Column]:
+    return {name: F.expr(f"int({condition})") for name, condition in conditions.items()}

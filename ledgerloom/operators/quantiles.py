@@ -23,8 +23,6 @@ from ledgerloom.functions.numeric import ColumnOrName, add_all, as_column, as_do
 BUCKETS_PER_LOG_UNIT = 64
 BUCKETS_PER_SPLIT = 16_384
 
-Columns = Sequence[str] | Mapping[str, Column]
-
 
 @dataclass(frozen=True)
 class _Bucket:
@@ -36,11 +34,9 @@ class _Bucket:
     first_rank: int
     size: int
 
-    def value_at(self, rank: int) -> float | None:
-        """The value at `rank`, if the bucket's bounds tell it."""
-        if self.low == self.high or rank == self.first_rank:
-            return self.low
-        return self.high if rank == self.first_rank + self.size - 1 else None
+    def tells(self, rank: int) -> bool:
+        """Whether the value at `rank` is known to be one of the bounds."""
+        return self.low == self.high or rank in (self.first_rank, self.first_rank + self.size - 1)
 
     def part_of(self, value: Column) -> Column:
         """Which equal part of this bucket holds the value; null outside the bucket."""
@@ -75,75 +71,85 @@ def _log_bucket(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
 
 
+@dataclass(frozen=True)
+class SortedColumn:
+    """What is known of a column in ascending order: its number of values, and the values at some ranks from 0."""
+
+    count: int
+    at_rank: dict[int, float]
+
+    def quantile(self, probability: float | Fraction) -> float | None:
+        if not self.count:
+            return None
+        position = _position(probability, self.count)
+        below, above = self.at_rank[math.floor(position)], self.at_rank[math.ceil(position)]
+        return below if below == above else below + (above - below) * float(position % 1)
+
+
+def _position(probability: float | Fraction, count: int) -> Fraction:
+    """A quantile's rank as an exact fraction, since in floating point it could fall just short of a whole rank."""
+    if not 0 <= probability <= 1:
+        raise ValueError(f"a probability must lie between 0 and 1, not {probability}")
+    return Fraction(str(probability)) * (count - 1)
+
+
 def order_statistics(
     df: DataFrame,
     columns: Mapping[str, Column],
     wanted_ranks: Callable[[str, int], Iterable[int]],
     weight: ColumnOrName | None = None,
-) -> tuple[dict[str, int], dict[tuple[str, int], float]]:
-    """Count the non-null values of each column, and find the values at chosen ranks of their ascending order.
+) -> dict[str, SortedColumn]:
+    """Find each column's non-null values at the ranks that `wanted_ranks(name, count)` asks for.
 
-    The columns must be all doubles without NaN, or all whole numbers. `wanted_ranks(name, count)` gives ranks from 0.
-    A row stands for `weight` rows. Returns the counts by name and the values by (name, rank).
+    The columns must be all doubles without NaN, or all whole numbers. A row stands for `weight` rows.
     """
     weight = F.lit(1) if weight is None else as_column(weight)
     coarse = _count_buckets(df, [(value, _log_bucket(value)) for value in columns.values()], weight)
-    counts = {name: int(counted["size"].sum()) for name, counted in zip(columns, coarse)}
+    found = {name: SortedColumn(int(counted["size"].sum()), {}) for name, counted in zip(columns, coarse)}
     holders = {
         (name, rank): _bucket_holding(rank, name, counted)
         for name, counted in zip(columns, coarse)
-        if counts[name]
-        for rank in wanted_ranks(name, counts[name])
+        if found[name].count
+        for rank in wanted_ranks(name, found[name].count)
     }
-    while unresolved := {key: bucket for key, bucket in holders.items() if bucket.value_at(key[1]) is None}:
+    while unresolved := {(name, rank): bucket for (name, rank), bucket in holders.items() if not bucket.tells(rank)}:
         to_split = list(dict.fromkeys(unresolved.values()))
         bucketings = [(columns[bucket.column], bucket.part_of(columns[bucket.column])) for bucket in to_split]
         inside = df.where(F.coalesce(*(part for _, part in bucketings)).isNotNull())
         parts = dict(zip(to_split, _count_buckets(inside, bucketings, weight)))
         for (name, rank), bucket in unresolved.items():
             holders[name, rank] = _bucket_holding(rank, name, parts[bucket], bucket.first_rank)
-    return counts, {key: bucket.value_at(key[1]) for key, bucket in holders.items()}
-
+    for (name, rank), bucket in holders.items():
+        found[name].at_rank[rank] = bucket.low if rank == bucket.first_rank else bucket.high
+    return found
 
-def _counts_and_quantiles(
-    df: DataFrame, columns: Columns, probabilities: Sequence[float | Fraction], weight: ColumnOrName | None = None
-) -> tuple[dict[str, int], dict[str, list[float | None]]]:
-    if not all(0 <= probability <= 1 for probability in probabilities):
-        raise ValueError("probabilities must lie between 0 and 1")
-    named = columns if isinstance(columns, Mapping) else {name: name for name in columns}
 
-    def positions(count: int) -> list[Fraction]:
-        """Exact, because in floating point 0.6 × 5 may fall just short of a whole rank."""
-        return [Fraction(str(probability)) * (count - 1) for probability in probabilities]
+def _around_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float | Fraction], weight: str | None = None
+) -> dict[str, SortedColumn]:
+    def neighbouring_ranks(_: str, count: int) -> set[int]:
+        return {side(_position(q, count)) for q in probabilities for side in (math.floor, math.ceil)}
 
-    counts, values = order_statistics(
-        df,
-        {name: nan_to_null(as_double(value)) for name, value in named.items()},
-        lambda _, count: {side(position) for position in positions(count) for side in (math.floor, math.ceil)},
-        weight,
-    )
+    return order_statistics(df, {name: _number(name) for name in columns}, neighbouring_ranks, weight)
 
-    def interpolate(name: str, position: Fraction) -> float | None:
-        if not counts[name]:
-            return None
-        below, above = values[name, math.floor(position)], values[name, math.ceil(position)]
-        return below if below == above else below + (above - below) * float(position % 1)
 
-    return counts, {name: [interpolate(name, position) for position in positions(counts[name])] for name in named}
+def _number(name: str) -> Column:
+    return nan_to_null(as_double(name))
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Columns, probabilities: Sequence[float], weight: ColumnOrName | None = None
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], weight: str | None = None
 ) -> dict[str, list[float | None]]:
-    """Each column's quantiles, linearly interpolated at position q × (n − 1); None for a column without values.
+    """Each column's quantiles, linearly interpolated at rank q × (n − 1); None for a column without values.
 
-    Null and NaN are skipped. `columns` lists names, or maps names to expressions.
+    Null and NaN are skipped.
     """
-    return _counts_and_quantiles(df, columns, probabilities, weight)[1]
+    found = _around_quantiles(df, columns, probabilities, weight)
+    return {name: [column.quantile(q) for q in probabilities] for name, column in found.items()}
 
 
-def exact_quantile(df: DataFrame, column: ColumnOrName, probability: float) -> float | None:
-    return exact_quantiles(df, {"value": as_column(column)}, [probability])["value"][0]
+def exact_quantile(df: DataFrame, column: str, probability: float) -> float | None:
+    return exact_quantiles(df, [column], [probability])[column][0]
 
 
 def quantile_bins(df: DataFrame, columns: Sequence[str], key: str, n_bins: int = 5) -> dict[str, Column]:
@@ -151,37 +157,42 @@ def quantile_bins(df: DataFrame, columns: Sequence[str], key: str, n_bins: int =
 
     Bins lie between equally spaced quantiles and include their upper edge. If ties make two edges coincide, rows are
     ranked by value and then by `key`, a unique whole number, and the ranks are binned instead. Neither is `ntile`,
-    which splits equal values and rounds bin sizes differently. Null and NaN get no bin.
+    which splits equal values and sizes its bins differently. Null and NaN get no bin.
     """
-    counts, edges = _counts_and_quantiles(df, columns, [Fraction(step, n_bins) for step in range(n_bins + 1)])
-    values = {name: nan_to_null(as_double(name)) for name in columns}
-    tied = {name: values[name] for name in columns if counts[name] and len(set(edges[name])) <= n_bins}
-    above_cuts = {name: [values[name] > edge for edge in edges[name][1:-1]] for name in columns}
-    if tied:
-        last_ranks = {name: [step * (counts[name] - 1) // n_bins for step in range(1, n_bins)] for name in tied}
-        above_cuts |= _above_ranks(df, tied, key, last_ranks)
+    steps = [Fraction(step, n_bins) for step in range(n_bins + 1)]
+    above_cuts: dict[str, list[Column]] = {name: [] for name in columns}
+    rank_cuts = []
+    for name, column in _around_quantiles(df, columns, steps).items():
+        edges = [column.quantile(step) for step in steps]
+        if len(set(edges)) == len(edges):
+            above_cuts[name] = [_number(name) > edge for edge in edges[1:-1]]
+        elif column.count:
+            last_ranks = (math.floor(_position(step, column.count)) for step in steps[1:-1])
+            rank_cuts += [_RankCut(name, rank, column.at_rank[rank]) for rank in last_ranks]
+    for cut, cut_key in zip(rank_cuts, _keys_at(df, rank_cuts, key)):
+        value = _number(cut.column)
+        above_cuts[cut.column].append((value > cut.value) | ((value == cut.value) & (F.col(key) > cut_key)))
     return {
-        name: F.when(values[name].isNotNull(), 1 + add_all(above.cast("int") for above in above_cuts[name]))
-        for name in columns
+        name: F.when(_number(name).isNotNull(), 1 + add_all(above.cast("int") for above in conditions))
+        for name, conditions in above_cuts.items()
     }
 
 
-def _above_ranks(
-    df: DataFrame, columns: Mapping[str, Column], key: str, ranks: Mapping[str, Sequence[int]]
-) -> dict[str, list[Column]]:
-    """For each column and rank, whether a row comes after that rank in the order of (value, key).
+@dataclass(frozen=True)
+class _RankCut:
+    """The last row of a bin: its rank in the order of (column, key), and its value."""
 
-    Only the row at each rank is looked up: first its value, then its key among the rows with that value.
-    """
-    _, cut_values = order_statistics(df, columns, lambda name, _: ranks[name])
-    cuts = {f"{name}@{rank}": (columns[name], value, rank) for (name, rank), value in cut_values.items()}
-    smaller = dict(zip(cuts, df.agg(*(F.count_if(column < value) for column, value, _ in cuts.values())).first()))
-    among_ties = {cut: rank - smaller[cut] for cut, (_, _, rank) in cuts.items()}
-    tied_keys = {cut: F.when(column == value, F.col(key)) for cut, (column, value, _) in cuts.items()}
-    _, cut_keys = order_statistics(df, tied_keys, lambda cut, _: [among_ties[cut]])
-
-    def comes_after(cut: str) -> Column:
-        column, value, _ = cuts[cut]
-        return (column > value) | ((column == value) & (F.col(key) > cut_keys[cut, among_ties[cut]]))
-
-    return {name: [comes_after(f"{name}@{rank}") for rank in ranks[name]] for name in columns}
+    column: str
+    rank: int
+    value: float
+
+
+def _keys_at(df: DataFrame, cuts: Sequence[_RankCut], key: str) -> list[int]:
+    """The key of the row at each cut, found among the rows that tie on its value. No row needs to be ranked."""
+    if not cuts:
+        return []
+    n_smaller = df.agg(*(F.count_if(_number(cut.column) < cut.value) for cut in cuts)).first()
+    among_ties = {str(index): cut.rank - n_smaller[index] for index, cut in enumerate(cuts)}
+    tied_keys = {str(index): F.when(_number(cut.column) == cut.value, F.col(key)) for index, cut in enumerate(cuts)}
+    found = order_statistics(df, tied_keys, lambda name, _: [among_ties[name]])
+    return [found[name].at_rank[rank] for name, rank in among_ties.items()]

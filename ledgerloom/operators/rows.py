@@ -30,9 +30,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def stack(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator for `select` that turns each input row into several, one per mapping of name to value.
 
-    Values are columns or constants. It lets one scan feed several breakdowns, or one wide aggregate become a report.
+    Values are columns or constants, of one type per name. It lets one scan feed several breakdowns, or one wide
+    aggregate become a report.
     """
-    return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)))
+    rows = list(rows)
+    cells = (F.lit(row[name]) for row in rows for name in rows[0])
+    return F.stack(F.lit(len(rows)), *cells).alias(*rows[0])
 
 
 def spread_for_compute(df: DataFrame, *keys: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Descriptive statistics of whole tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
@@ -49,15 +50,19 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null below two rows or when a side is constant, where Spark's `corr` would raise an error.
     """
+    nullable = {field.name for field in df.schema if field.nullable}
 
-    def spread(value: Column) -> Column:
-        return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+    @cache
+    def side(name: str, present: str | None) -> tuple[Column, Column]:
+        """A column on the rows where another is present, and its deviation there. Pairs share these where they can."""
+        value = F.when(F.isnotnull(present), as_double(name)) if present else as_double(name)
+        return value, F.when(F.min(value) < F.max(value), F.stddev_pop(value))
 
     cells = {}
     for a, b in combinations_with_replacement(columns, 2):
-        x, y = (as_double(p) if p == q else F.when(F.isnotnull(q), as_double(p)) for p, q in ((a, b), (b, a)))
-        scale = spread(x) * spread(y)
-        correlation = ratio(scale if a == b else F.covar_pop(x, y), scale)
+        (x, x_spread), (y, y_spread) = (side(p, q if q in nullable - {p} else None) for p, q in ((a, b), (b, a)))
+        scale = x_spread * y_spread
+        correlation = F.try_divide(scale if a == b else F.covar_pop(x, y), scale)
         cells[a, b] = cells[b, a] = {"n_pairs": F.count(x), "correlation": correlation}
     return df.select(stack({"measure_a": a, "measure_b": b, **cells[a, b]} for a, b in product(columns, repeat=2)))
 

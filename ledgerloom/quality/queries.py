@@ -8,7 +8,7 @@ from ledgerloom.facts.rollups import LEDGER_SERIES, daily_revenue
 from ledgerloom.functions import money
 from ledgerloom.functions.money import reported
 from ledgerloom.operators import statistics
-from ledgerloom.operators.rows import collapse_copies, union_all
+from ledgerloom.operators.rows import collapse_copies
 from ledgerloom.operators.series import missing_days
 from ledgerloom.quality import cleaning, foreign_keys, ledger, profiling, rules
 from ledgerloom.sources.catalog import Catalog
@@ -25,8 +25,7 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw column that has missing values, with their count and share."""
-    tables = Catalog.from_parquet(spark, data_dir, declared=False)
-    return union_all(profiling.null_report(name, table) for name, table in tables.items())
+    return profiling.null_reports(Catalog.from_parquet(spark, data_dir, declared=False))
 
 
 def profile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +47,10 @@ def describe_line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the financial columns of all order lines."""
     tables = Catalog.from_parquet(spark, data_dir)
-    measures = (*LINE_MEASURES, "refund_amount", "net_profit")
-    return statistics.correlation_matrix(reported(with_product(net_lines(tables), tables).select(*measures)), measures)
+    # Only profit can be missing. Saying so in the schema lets the other pairs share their aggregates.
+    never_null = (F.coalesce(name, F.lit(0)).alias(name) for name in (*LINE_MEASURES, "refund_amount"))
+    measures = reported(with_product(net_lines(tables), tables).select(*never_null, "net_profit"))
+    return statistics.correlation_matrix(measures, measures.columns)
 
 
 def audit_business_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,6 +65,12 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str | Non
     return foreign_keys.write_audit(tables, OutputFolder(spark, output_dir))
 
 
+def foreign_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many foreign keys are in each status, and how many rows they leave orphaned."""
+    tables = Catalog.from_parquet(spark, data_dir, declared=False)
+    return foreign_keys.status_totals(foreign_keys.audit_foreign_keys(tables))
+
+
 def clean_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all cleaned tables with their audit logs, and return control totals measured on what was written."""
     clean = cleaning.write_cleaned(Catalog.from_parquet(spark, data_dir), OutputFolder(spark, output_dir))

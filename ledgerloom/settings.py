@@ -1,6 +1,6 @@
 """Dates and constants that several jobs must agree on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 SEED = 42
@@ -38,5 +38,10 @@ class Timeline:
         """A store with no sales from this day to the end of history is taken to have closed."""
         return self.history_end.replace(day=1)
 
+    def ending_on(self, last_day: date) -> "Timeline":
+        """The timeline as it stood when history ended on an earlier day, for backtests."""
+        earlier = {name: min(getattr(self, name), last_day) for name in ("train_end", "validation_end")}
+        return replace(self, history_end=last_day, **earlier)
+
 
 TIMELINE = Timeline()
