@@ -88,7 +88,7 @@ def sla_by_region(rated_deliveries: DataFrame) -> DataFrame:
 
 def delivery_gap(orders: DataFrame, max_days: int = 30) -> DataFrame:
     """Box statistics of `days_to_deliver` per region beside the national median, over transits of up to `max_days`."""
-    transits = orders.where(F.col("days_to_deliver").between(0, max_days)).select(or_unknown("region"), "days_to_deliver")
+    transits = orders.where(F.col("days_to_deliver").between(0, max_days)).withColumn("region", or_unknown("region"))
     return box_statistics(transits, "region", "days_to_deliver").select(
         "region",
         F.col("n_rows").alias("n_orders"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import first_match, lookup
-from ledgerloom.functions.money import margin, margin_pct, reported
+from ledgerloom.functions.money import margin, margin_pct
 from ledgerloom.functions.numeric import as_double, clip, double_literal, percent, total
 from ledgerloom.operators.quantiles import exact_quantiles
 from ledgerloom.operators.rows import seeded_sample
@@ -39,12 +39,13 @@ def product_portfolio(products: DataFrame) -> DataFrame:
     )
     medians = exact_quantiles(measured, ["net_revenue", "margin_pct"], [0.5])
     sells, earns = (as_double(name) > double_literal(median) for name, (median,) in medians.items())
+    classes = {"Stars": sells & earns, "Cash Cows": sells, "Question Marks": earns}
     all_revenue = measured.agg(F.sum("net_revenue")).scalar()
     return measured.select(
         *measured.drop("margin_pct").columns,
         percent("net_revenue", all_revenue).alias("revenue_share_pct"),
         "margin_pct",
-        first_match({"Stars": sells & earns, "Cash Cows": sells, "Question Marks": earns}, DOGS).alias("portfolio_class"),
+        first_match(classes, DOGS).alias("portfolio_class"),
     )
 
 

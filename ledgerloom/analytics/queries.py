@@ -115,7 +115,8 @@ def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def returns_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order return rates by gender and age group."""
     tables = Catalog.from_parquet(spark, data_dir)
-    return returns.returns_by_demographic(with_customer(with_order(returns.returned_orders(net_lines(tables)), tables), tables))
+    orders = with_order(returns.returned_orders(net_lines(tables)), tables)
+    return returns.returns_by_demographic(with_customer(orders, tables))
 
 
 def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,10 @@ def seasonal_index(ledger: DataFrame, keys: Sequence[str] = ("store_id",)) -> Da
     # A ratio of two means, cross-multiplied so that only one division stands between exact sums and the rounding.
     relative = amount_ratio(revenue * overall(F.sum(n_days), keys), overall(F.sum(revenue), keys) * n_days)
     indexed = months.select(
-        *keys, "month_no", amount_ratio(revenue, n_days).alias("avg_revenue"), F.bround(relative, 3).alias("seasonal_index")
+        *keys,
+        "month_no",
+        amount_ratio(revenue, n_days).alias("avg_revenue"),
+        F.bround(relative, 3).alias("seasonal_index"),
     )
     return indexed.withColumns(
         {

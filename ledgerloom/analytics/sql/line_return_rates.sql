@@ -4,7 +4,10 @@ WITH labels (product_id, dimension, label) AS (
     UNION ALL SELECT product_id, 'size', size FROM products WHERE size IN ('S', 'M', 'L', 'XL')
 ),
 sold AS (
-    SELECT dimension, label, count(*) AS n_lines, 100 * count(*) FILTER (refund_amount > 0) / count(*) AS refunded_line_pct
+    SELECT
+        dimension, label,
+        count(*) AS n_lines,
+        100 * count(*) FILTER (refund_amount > 0) / count(*) AS refunded_line_pct
     FROM labels
     JOIN sold_lines USING (product_id)
     GROUP BY 1, 2

@@ -46,9 +46,13 @@ def with_traffic(days: DataFrame, web_traffic: DataFrame) -> DataFrame:
         F.avg(nan_to_null("avg_session_duration_sec")).alias("avg_session_dur"),
     )
     usual_bounce = SALES_SERIES.whole(F.median("avg_bounce_rate"))
-    return days.join(traffic, STORE_DAY, "left").withColumns(
-        {"total_sessions": F.zeroifnull("total_sessions"), "avg_bounce_rate": F.coalesce("avg_bounce_rate", usual_bounce)}
-    )
+    visited = days.join(traffic, STORE_DAY, "left").fillna({"total_sessions": 0})
+    return visited.withColumn("avg_bounce_rate", F.coalesce("avg_bounce_rate", usual_bounce))
+
+
+def with_active_promotions(days: DataFrame, day: str, promotions: DataFrame) -> DataFrame:
+    """Add `n_active_promos`, the number of campaigns that run on each day."""
+    return count_active_intervals(days, day, promotions, "start_date", "end_date", "n_active_promos")
 
 
 def year_lags() -> dict[str, Column]:
@@ -59,7 +63,8 @@ def year_lags() -> dict[str, Column]:
 def _returned_units(tables: Catalog) -> DataFrame:
     """Units that came back, by the store and day of their order, whatever its status."""
     per_order = tables["product_returns"].groupBy("order_id").agg(F.sum("return_quantity").alias("units"))
-    return per_order.join(tables["shop_orders"], "order_id").groupBy(*STORE_DAY).agg(F.sum("units").alias("daily_returns"))
+    dated = per_order.join(tables["shop_orders"], "order_id")
+    return dated.groupBy(*STORE_DAY).agg(F.sum("units").alias("daily_returns"))
 
 
 def daily_dataset(tables: Catalog) -> DataFrame:
@@ -82,9 +87,7 @@ def daily_dataset(tables: Catalog) -> DataFrame:
         "daily_returns": returned,
         "return_rate": F.bround(ratio(returned, F.greatest("total_units_sold", F.lit(1))), 4),
     }
-    promoted = count_active_intervals(
-        days.withColumns(features), "order_date", tables["promotions"], "start_date", "end_date", "n_active_promos"
-    )
     day = "order_date"
+    promoted = with_active_promotions(days.withColumns(features), day, tables["promotions"])
     dated = promoted.withColumns(calendar.date_parts(day) | calendar.boundary_flags(day) | calendar.event_flags(day))
     return dated.select(*DAILY_SCHEMA.names)

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.datasets.calendar import CALENDAR_FEATURES, calendar_features
-from ledgerloom.datasets.daily import with_traffic
+from ledgerloom.datasets.daily import with_active_promotions, with_traffic
 from ledgerloom.datasets.encoding import as_features
 from ledgerloom.datasets.momentum import MOMENTUM_FEATURES, with_momentum
 from ledgerloom.facts.rollups import SALES_SERIES, STORE_DAY, daily_revenue
 from ledgerloom.functions.calendar import day_literal, event_flags
 from ledgerloom.functions.numeric import as_double, ratio
-from ledgerloom.operators.joins import count_active_intervals
 from ledgerloom.operators.series import each_day
 from ledgerloom.operators.summaries import overall
 from ledgerloom.quality.ledger import with_ledger_revenue
@@ -28,7 +27,7 @@ FORECAST_FEATURES = (*CALENDAR_FEATURES, *MOMENTUM_FEATURES, *EVENT_FEATURES, *D
 def sales_history(tables: Catalog) -> DataFrame:
     """Just those columns of the daily dataset that the forecast reads."""
     days = with_traffic(daily_revenue(tables), tables["web_traffic"])
-    return count_active_intervals(days, "order_date", tables["promotions"], "start_date", "end_date", "n_active_promos")
+    return with_active_promotions(days, "order_date", tables["promotions"])
 
 
 def feature_matrix(daily: DataFrame, ledger: DataFrame | None, timeline: Timeline = TIMELINE) -> DataFrame:
@@ -78,14 +77,14 @@ def future_covariates(
     )
     if planned_promotions is None:
         return expected
-    return count_active_intervals(
-        expected.drop("n_active_promos"), "forecast_date", planned_promotions, "start_date", "end_date", "n_active_promos"
-    ).select(*expected.columns)
+    planned = with_active_promotions(expected.drop("n_active_promos"), "forecast_date", planned_promotions)
+    return planned.select(*expected.columns)
 
 
 def _traffic_profiles(history: DataFrame) -> DataFrame:
     """One row per store with its mean sessions per month and weekday, and its mean bounce rate per month."""
-    slots = history.groupBy("store_id", F.month("order_date").alias("month"), F.weekday("order_date").alias("weekday")).agg(
+    day = F.col("order_date")
+    slots = history.groupBy("store_id", F.month(day).alias("month"), F.weekday(day).alias("weekday")).agg(
         F.sum(as_double("total_sessions")).alias("sessions"),
         F.count("*").alias("n_days"),
         F.sum("avg_bounce_rate").alias("bounce"),

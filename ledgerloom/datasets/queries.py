@@ -80,7 +80,8 @@ def robust_scale_customers(spark: SparkSession, data_dir: str, output_dir: str |
     """Purchase features scaled by the training customers' median and range, which are written as `customer_scaler`."""
     features = customers.PURCHASE_FEATURES
     history = customers.purchase_history(Catalog.from_parquet(spark, data_dir))
-    split = materialize(reported(history.select("customer_id", splits.split_by_recency().alias("split_name"), *features)))
+    split_name = splits.split_by_recency().alias("split_name")
+    split = materialize(reported(history.select("customer_id", split_name, *features)))
     scaler = RobustScaler.fit(split, features, fit_on=splits.in_split(splits.TRAIN))
     OutputFolder(spark, output_dir).write("customer_scaler", scaler.to_table(spark))
     scaled = (scaler.scale(name).alias(f"{name.removesuffix('_days')}_scaled") for name in features)

@@ -57,7 +57,8 @@ def expanding_folds(df: DataFrame, series: Series, n_folds: int = 5) -> DataFram
     block = F.col("time_block")
     folds = F.explode(F.sequence(F.greatest(block, F.lit(1)), F.lit(n_folds)))
     role = first_match({VALIDATION: F.col("fold") == block}, TRAIN)
-    return with_time_block(df, series, n_folds).withColumn("fold", folds).select(*df.columns, "fold", role.alias("fold_role"))
+    repeated = with_time_block(df, series, n_folds).withColumn("fold", folds)
+    return repeated.select(*df.columns, "fold", role.alias("fold_role"))
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, n_folds: int = 5, seed: int = SEED) -> DataFrame:

@@ -8,7 +8,8 @@ prepared AS (
     SELECT
         *,
         coalesce(median(y) FILTER (day <= DATE '2021-12-31') OVER (PARTITION BY basis, store_id), 0) AS usual,
-        list(y) OVER (PARTITION BY basis, store_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS past
+        list(y) OVER (PARTITION BY basis, store_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS past
     FROM series
 ),
 smoothed AS (

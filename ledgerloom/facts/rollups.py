@@ -90,12 +90,16 @@ def daily_sales(tables: Catalog) -> DataFrame:
     return sales_per_day(order_sums, tables["shop_orders"])
 
 
-def daily_revenue(tables: Catalog, orders: DataFrame | None = None) -> DataFrame:
-    """The revenue and order count of `daily_sales`, without the join to products; optionally for some orders only."""
-    orders = tables["shop_orders"] if orders is None else orders
+def revenue_per_day(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The revenue and number of those of the given orders that count and have lines, by store and order date."""
     return (
-        per_order(order_lines(tables))
+        per_order(lines)
         .join(counted_orders(orders), "order_id")
         .groupBy(*STORE_DAY)
         .agg(F.sum("line_revenue").alias("daily_revenue"), F.count("*").alias("total_orders"))
     )
+
+
+def daily_revenue(tables: Catalog) -> DataFrame:
+    """The revenue and order count of `daily_sales`, without the join to products."""
+    return revenue_per_day(order_lines(tables), tables["shop_orders"])

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numeric import ColumnOrName, as_column
+from ledgerloom.functions.numeric import ColumnOrName
 
 # The first day of the lunar new year (Tet). Extend the list to use the calendar for later years.
 TET_DATES = (

@@ -57,12 +57,14 @@ def classification_metrics(scored: DataFrame, score: str, label: str) -> DataFra
     """One row: precision, recall and F1 of scores above one half, average precision, ROC AUC and log loss."""
     threshold, positives = F.col("threshold"), F.col("n_positive")
     negatives = F.col("n_rows") - positives
-    n_true, n_flagged = (total(F.when(threshold > DECISION_THRESHOLD, F.col(name))) for name in ("n_positive", "n_rows"))
+    is_flagged = threshold > DECISION_THRESHOLD
+    n_true, n_flagged = total(F.when(is_flagged, positives)), total(F.when(is_flagged, F.col("n_rows")))
     outscoring_positives = F.col("n_true") - positives / 2
 
     def surprise(probability: Column) -> Column:
         return -F.log(F.greatest(probability, F.lit(_SMALLEST_PROBABILITY)))
 
+    loss = positives * surprise(threshold) + negatives * surprise(1 - threshold)
     return _score_levels(scored, score, label).agg(
         total("n_rows").alias("n_rows"),
         total(positives).alias("n_positive"),
@@ -71,9 +73,7 @@ def classification_metrics(scored: DataFrame, score: str, label: str) -> DataFra
         f1_score(n_true, n_flagged, total(positives)).alias("f1_at_half"),
         ratio(F.sum(positives * ratio("n_true", "n_flagged")), F.sum(positives)).alias("average_precision"),
         ratio(F.sum(negatives * outscoring_positives), as_double(F.sum(positives)) * F.sum(negatives)).alias("roc_auc"),
-        ratio(F.sum(positives * surprise(threshold) + negatives * surprise(1 - threshold)), F.sum("n_rows")).alias(
-            "log_loss"
-        ),
+        ratio(F.sum(loss), F.sum("n_rows")).alias("log_loss"),
     )
 
 

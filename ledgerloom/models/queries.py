@@ -82,7 +82,12 @@ def restock_list_run(
 
     def raise_alerts() -> DataFrame:
         scored = stockout.score_products(products, model).select(
-            "product_id", "stockout_risk", F.col("stock_on_hand").cast("long"), "daily_velocity", "gmroi", "risk_probability"
+            "product_id",
+            "stockout_risk",
+            F.col("stock_on_hand").cast("long"),
+            "daily_velocity",
+            "gmroi",
+            "risk_probability",
         )
         alerts = stockout.with_alerts(materialize(scored))
         output.export("restock_list", stockout.restock_list(alerts))
@@ -101,5 +106,11 @@ def stockout_attributions(spark: SparkSession, data_dir: str, n_trees: int = 50)
     model = stockout.fit_stockout_model(products, replace(STOCKOUT_FOREST, n_trees=n_trees))
     explained = materialize(stockout.attributions(products, model))
     return join_per_label(explained, explained, "feature", stockout.mean_abs_contribution()).select(
-        "product_id", "feature", "feature_value", "contribution", "base_value", "risk_probability", "mean_abs_contribution"
+        "product_id",
+        "feature",
+        "feature_value",
+        "contribution",
+        "base_value",
+        "risk_probability",
+        "mean_abs_contribution",
     )

@@ -55,13 +55,14 @@ def fit_stockout_model(products: DataFrame, settings: Forest = STOCKOUT_FOREST)
         maxBins=settings.split_candidates,
         seed=settings.seed,
     )
-    forest = learner.fit(assemble(in_training_order(weighted, ["product_id", "synthetic_no"]), STOCKOUT_FEATURES))
-    return export_trees(products.sparkSession, forest, STOCKOUT_FEATURES)
+    rows = in_training_order(weighted, ["product_id", "synthetic_no"], trees_at_once=settings.n_trees)
+    return export_trees(products.sparkSession, learner.fit(assemble(rows, STOCKOUT_FEATURES)), STOCKOUT_FEATURES)
 
 
 def score_products(products: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Add each product's `risk_probability`."""
-    return spread_for_compute(products, "product_id").withColumn("risk_probability", F.least(model.prediction(), F.lit(1.0)))
+    """Add each product's `risk_probability`, which rounding in the sum over trees must not push above 1."""
+    probability = F.least(model.prediction(), F.lit(1.0))
+    return spread_for_compute(products, "product_id").withColumn("risk_probability", probability)
 
 
 def with_alerts(scored: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from ledgerloom.settings import SEED
 from ledgerloom.sources.storage import materialize
 
-# Every tree level is a Spark job, so tasks should be neither tiny nor few: small sets get a task per 10,000 rows up to
-# eight, and large ones a task per 250,000.
-_SMALL_TASK_ROWS, _MAX_SMALL_TASKS, _LARGE_TASK_ROWS = 10_000, 8, 250_000
+# Every tree level is a Spark job, so tasks should be neither tiny nor few: small sets get up to eight, one per
+# 20,000 rows and tree being grown, and large ones a task per 250,000 rows.
+_SMALL_TASK_ROWS, _MAX_SMALL_TASKS, _LARGE_TASK_ROWS = 20_000, 8, 250_000
 
 
 @dataclass(frozen=True)
@@ -44,13 +44,14 @@ class Boosting:
         }
 
 
-def in_training_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_training_order(df: DataFrame, keys: Sequence[str], trees_at_once: int = 1) -> DataFrame:
     """Materialize rows in a layout that depends only on their unique `keys`. `df` is read twice.
 
     MLlib samples by position within a partition, so a seed repeats a model only if the layout repeats too.
     """
     n_rows = df.count()
-    n_tasks = max(1, min(math.ceil(n_rows / _SMALL_TASK_ROWS), _MAX_SMALL_TASKS), math.ceil(n_rows / _LARGE_TASK_ROWS))
+    for_speed = min(math.ceil(n_rows * trees_at_once / _SMALL_TASK_ROWS), _MAX_SMALL_TASKS)
+    n_tasks = max(1, for_speed, math.ceil(n_rows / _LARGE_TASK_ROWS))
     return materialize(df.repartition(n_tasks, *keys).sortWithinPartitions(*keys))
 
 

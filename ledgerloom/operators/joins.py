@@ -48,6 +48,15 @@ def join_roles(fact: DataFrame, dimension: DataFrame, key: str, suffixes: Mappin
     return fact
 
 
+def within_range_of(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Those rows of `large` that can match `batch`, judging by the batch's lowest and highest key.
+
+    Keys that rise with time lie in files of their own, so the scan skips all of history that the batch cannot touch.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return large.where(F.col(key).between(low, high))
+
+
 def count_active_intervals(
     df: DataFrame, day: str, intervals: DataFrame, start: str, end: str, output: str
 ) -> DataFrame:

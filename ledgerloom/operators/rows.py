@@ -22,6 +22,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping duplicates."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -1,4 +1,5 @@
--- uses: sold_lines, order_returns, rfm_segments, stockout_seasonality, sla_impact, portfolio_summary, region_opportunity
+-- uses: sold_lines, order_returns, rfm_segments, stockout_seasonality
+-- uses: sla_impact, portfolio_summary, region_opportunity
 WITH daily AS (SELECT sum(net_revenue)::DOUBLE / nullif(count(DISTINCT order_date), 0) AS revenue FROM sold_lines),
 months AS (
     SELECT round_even(1000 * avg(revenue) / (SELECT nullif(avg(revenue), 0) FROM daily_ledger), 0) AS per_mille

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.facts.lines import net_lines, with_product
+from ledgerloom.facts.lines import net_lines, with_product, with_revenue
 from ledgerloom.facts.rollups import LEDGER_SERIES, daily_revenue
-from ledgerloom.functions import money
 from ledgerloom.functions.money import reported
 from ledgerloom.operators import statistics
 from ledgerloom.operators.rows import collapse_copies
@@ -20,12 +19,12 @@ LINE_MEASURES = ("quantity", "unit_price", "discount_amount", "line_revenue")
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range, missing values and repeated rows of every raw table."""
-    return profiling.profile_tables(Catalog.from_parquet(spark, data_dir, declared=False))
+    return profiling.profile_tables(Catalog.as_stored(spark, data_dir))
 
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw column that has missing values, with their count and share."""
-    return profiling.null_reports(Catalog.from_parquet(spark, data_dir, declared=False))
+    return profiling.null_reports(Catalog.as_stored(spark, data_dir))
 
 
 def profile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +36,7 @@ def describe_line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distribution statistics of the quantity and money columns of all order lines."""
     tables = Catalog.from_parquet(spark, data_dir)
     # Many lines agree in all that matters here, so the repeated passes run over counted copies.
-    alike = collapse_copies(tables["order_items"].select("product_id", "quantity", "unit_price", "discount_amount"))
-    priced = alike.withColumns({"line_revenue": money.line_revenue(), "discount_amount": F.zeroifnull("discount_amount")})
+    priced = with_revenue(collapse_copies(tables["order_items"].drop("order_id", "line_seq", "promo_id_2")))
     measures = (*LINE_MEASURES, "line_cogs", "gross_profit")
     values = materialize(reported(with_product(priced, tables).select(*measures, "n_copies")))
     return statistics.describe(values, measures, weight="n_copies")
@@ -61,13 +59,13 @@ def audit_business_rules(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit every foreign key for nulls, orphans and repeats. Writes the report and its totals per status."""
-    tables = Catalog.from_parquet(spark, data_dir, declared=False)
+    tables = Catalog.as_stored(spark, data_dir)
     return foreign_keys.write_audit(tables, OutputFolder(spark, output_dir))
 
 
 def foreign_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many foreign keys are in each status, and how many rows they leave orphaned."""
-    tables = Catalog.from_parquet(spark, data_dir, declared=False)
+    tables = Catalog.as_stored(spark, data_dir)
     return foreign_keys.status_totals(foreign_keys.audit_foreign_keys(tables))
 
 

@@ -1,11 +1,11 @@
 """The retailer's tables by name."""
 
 from collections.abc import Callable, Iterator, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ledgerloom.session import split_skewed_joins
+from ledgerloom.session import map_concurrently, split_skewed_joins
 from ledgerloom.sources import storage
 from ledgerloom.sources.schemas import SCHEMAS
 
@@ -20,16 +20,18 @@ class Catalog(Mapping[str, DataFrame]):
         self._opened: dict[str, DataFrame | None] = {}
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, declared: bool = True) -> "Catalog":
-        """The tables stored as `<folder>/<name>.parquet`, each a file or a folder of files.
+    def from_parquet(cls, spark: SparkSession, folder: str) -> "Catalog":
+        """The tables stored as `<folder>/<name>.parquet`, each a file or a folder, read with their declared schemas."""
+        return cls(spark, lambda name: _open_parquet(spark, f"{folder}/{name}.parquet", SCHEMAS[name]))
 
-        Declared schemas spare a pass over the file footers. Audits pass `declared=False` to see the columns that
-        the files really hold.
-        """
-        return cls(spark, partial(_open_parquet, spark, folder, declared))
+    @classmethod
+    def as_stored(cls, spark: SparkSession, folder: str) -> "Catalog":
+        """Like `from_parquet`, but with the columns that the files really hold, as an audit must see them."""
+        tables = map_concurrently(spark, lambda name: _open_parquet(spark, f"{folder}/{name}.parquet"), SCHEMAS)
+        return cls.from_frames(spark, dict(zip(SCHEMAS, tables)))
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Catalog":
+    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame | None]) -> "Catalog":
         return cls(spark, frames.get)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -51,8 +53,5 @@ class Catalog(Mapping[str, DataFrame]):
             table.createOrReplaceTempView(prefix + name)
 
 
-def _open_parquet(spark: SparkSession, folder: str, declared: bool, name: str) -> DataFrame | None:
-    path = f"{folder}/{name}.parquet"
-    if not storage.exists(spark, path):
-        return None
-    return (spark.read.schema(SCHEMAS[name]) if declared else spark.read).parquet(path)
+def _open_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    return spark.read.load(path, "parquet", schema) if storage.exists(spark, path) else None

@@ -17,11 +17,6 @@ DIALECT = {
 _NEVER_WRITTEN = chr(0xFFFF) + chr(0xFFFE)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, with null as an empty field and the empty string as `""`."""
-    df.write.mode("overwrite").options(**DIALECT).csv(path)
-
-
 def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     """Check headers against the schema. Only text can hold a line break; without any, files stay splittable."""
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
@@ -29,7 +24,10 @@ def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back exactly what `write_csv` wrote. A damaged record fails the read."""
+    """Read back exactly what Spark wrote in `DIALECT`: an empty field is null, and `""` the empty string.
+
+    A damaged record fails the read.
+    """
     return _reader(spark, schema).csv(path, schema=schema, mode="FAILFAST", nullValue=_NEVER_WRITTEN)
 
 

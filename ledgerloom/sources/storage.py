@@ -3,8 +3,13 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ledgerloom.operators.rows import empty_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +35,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows under all of the paths; an empty table if there are none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small bookkeeping file."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -78,6 +88,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the length of a block. Parts that are lost are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that this library ever removes."""
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.facts.lines import with_product, with_revenue
-from ledgerloom.facts.rollups import STORE_DAY, daily_revenue, sales_per_day
+from ledgerloom.facts.lines import order_lines, with_product, with_revenue
+from ledgerloom.facts.rollups import STORE_DAY, revenue_per_day, sales_per_day
 from ledgerloom.functions.money import reported
 from ledgerloom.functions.numeric import total
+from ledgerloom.operators.joins import within_range_of
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.schemas import BIGINT, DATE, INT, MONEY_SUM, schema_of
+from ledgerloom.sources.storage import cached
 from ledgerloom.sources.upsert_table import UpsertTable, combine_by
 from ledgerloom.streaming.job import StreamJob, first_arrivals
 
@@ -40,7 +42,7 @@ class DailySalesStream(StreamJob):
         new_orders = first_arrivals(self.lines.select("order_id")).withColumn("n_orders", F.lit(1))
         return self.lines.unionByName(new_orders, allowMissingColumns=True)
 
-    def store(self, batch: DataFrame, batch_id: int) -> bool:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         measures = ("line_revenue", "line_cogs", "quantity", "n_orders")
         order_sums = (
             with_product(with_revenue(batch), self.tables)
@@ -48,7 +50,9 @@ class DailySalesStream(StreamJob):
             .agg(*(total(name).alias(name) for name in measures), F.sum("has_promo").alias("promo_lines"))
         )
         add_up = combine_by(STORE_DAY, **{name: F.sum for name in self.SCHEMA.names if name not in STORE_DAY})
-        return self.table.apply(f"batch-{batch_id}", sales_per_day(order_sums, self.tables["shop_orders"]), add_up)
+        with cached(order_sums):
+            orders = within_range_of(self.tables["shop_orders"], order_sums, "order_id")
+            self.table.apply(f"batch-{batch_id}", sales_per_day(order_sums, orders), add_up)
 
     def result(self) -> DataFrame:
         return reported(self.table.read())
@@ -67,9 +71,10 @@ class LoadedRevenue:
 
     def apply_load(self, load_no: int, orders: DataFrame) -> bool:
         """Add the orders of a load, with their lines from the catalog; false if that load has been applied before."""
+        lines = within_range_of(order_lines(self.tables), orders, "order_id")
         stamps = dict.fromkeys(("first_load", "last_load"), F.lit(load_no))
         add_up = combine_by(STORE_DAY, daily_revenue=F.sum, total_orders=F.sum, first_load=F.min, last_load=F.max)
-        return self.table.apply(f"load-{load_no}", daily_revenue(self.tables, orders).withColumns(stamps), add_up)
+        return self.table.apply(f"load-{load_no}", revenue_per_day(lines, orders).withColumns(stamps), add_up)
 
     def result(self) -> DataFrame:
         return reported(self.table.read())

@@ -47,9 +47,8 @@ class FulfilmentStream(StreamJob):
             }
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> bool:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch, batch_id)
-        return True
 
     def result(self) -> DataFrame:
         return self.table.read()

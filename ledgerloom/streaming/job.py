@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerloom.operators.rows import empty_table
 from ledgerloom.sources import storage
 from ledgerloom.sources.schemas import SCHEMAS
 
@@ -59,8 +60,8 @@ class StreamJob(ABC):
         """The stream whose batches `store` receives."""
 
     @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> bool:
-        """Apply a batch such that a replay does no harm. Returns false if it left the batch unread."""
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch such that a replay does no harm. A stream with state advances only if its batch is computed."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -79,9 +80,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.store(batch, batch_id):
-            # Spark's state advances only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        # A batch belongs to the stream's own session, where adaptive execution is off and hot join keys stay whole.
+        # A union takes the session of its left side, so this hands the batch to the caller's session.
+        self.store(empty_table(self.spark, batch.schema).union(batch), batch_id)
 
 
 class BatchLog:
@@ -97,7 +98,7 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         paths = [self.path] if storage.exists(self.spark, self.path) else []
-        return self.spark.read.schema(self.schema).parquet(*paths).drop("batch")
+        return storage.read_parquet(self.spark, paths, self.schema).drop("batch")
 
 
 @contextmanager

@@ -6,29 +6,28 @@ from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.functions.labels import first_match
 from ledgerloom.functions.money import line_revenue, reported
+from ledgerloom.operators.joins import within_range_of
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.schemas import SCHEMAS, TEXT
+from ledgerloom.sources.storage import cached
 from ledgerloom.streaming.job import BatchLog, StreamJob, first_arrivals
 
 ACCEPTED = "accepted"
 
-# The columns of a line that point at another table, with that table and its key.
-_PARENTS = {
-    "promo_id": ("promotions", "promo_id"),
-    "promo_id_2": ("promotions", "promo_id"),
-    "product_id": ("products", "product_id"),
-    "order_id": ("shop_orders", "order_id"),
-}
-
 _QUARANTINE_SCHEMA = StructType([*SCHEMAS["order_items"], StructField("outcome", TEXT)])
 
 
 def with_outcome(lines: DataFrame, tables: Catalog) -> DataFrame:
     """Add each line's `outcome`: the first fault found in it, or "accepted"."""
+    known_keys = {
+        "promo_id": tables["promotions"].select("promo_id"),
+        "promo_id_2": tables["promotions"].select("promo_id"),
+        "product_id": tables["products"].select("product_id"),
+        "order_id": within_range_of(tables["shop_orders"], lines, "order_id").select("order_id"),
+    }
     checked, is_orphan = lines, {}
-    for column, (table, key) in _PARENTS.items():
-        known = tables[table].select(F.col(key).alias(column), F.lit(True).alias(f"has_{column}"))
-        checked = checked.join(known, column, "left")
+    for column, keys in known_keys.items():
+        checked = checked.join(keys.toDF(column).withColumn(f"has_{column}", F.lit(True)), column, "left")
         is_orphan[column] = F.isnotnull(column) & F.isnull(f"has_{column}")
     faults = {
         "bad_quantity": F.col("quantity") <= 0,
@@ -54,14 +53,11 @@ class LineQuarantineStream(StreamJob):
     def changes(self) -> DataFrame:
         return first_arrivals(self.lines)
 
-    def store(self, batch: DataFrame, batch_id: int) -> bool:
-        checked, is_accepted = with_outcome(batch, self.tables).persist(), F.col("outcome") == ACCEPTED
-        try:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        is_accepted = F.col("outcome") == ACCEPTED
+        with cached(batch), cached(with_outcome(batch, self.tables)) as checked:
             self.clean.append(checked.where(is_accepted), batch_id)
             self.quarantine.append(checked.where(~is_accepted), batch_id)
-        finally:
-            checked.unpersist()
-        return True
 
     def result(self) -> DataFrame:
         """Lines, distinct orders and revenue per outcome, measured on the two tables."""

@@ -41,7 +41,7 @@ class CustomerActivityStream(StreamJob):
     def changes(self) -> DataFrame:
         return self.orders.select("customer_id", "order_date", "order_status", "payment_value")
 
-    def store(self, batch: DataFrame, batch_id: int) -> bool:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         """Guests and unfulfilled orders are kept in `last_seen_date`, because any order moves "today" forward."""
         counts = is_fulfilled("order_status")
         activity = batch.groupBy("customer_id").agg(
@@ -59,7 +59,7 @@ class CustomerActivityStream(StreamJob):
             total_paid=F.sum,
             last_seen_date=F.max,
         )
-        return self.table.apply(f"batch-{batch_id}", activity, merge)
+        self.table.apply(f"batch-{batch_id}", activity, merge)
 
     def result(self) -> DataFrame:
         """Recency is worked out on reading; storing it would change every row with every batch."""
@@ -87,7 +87,7 @@ class LatestStockStream(StreamJob):
     def changes(self) -> DataFrame:
         return self.snapshots.select("product_id", "snapshot_date", "stock_on_hand", "units_sold")
 
-    def store(self, batch: DataFrame, batch_id: int) -> bool:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         """The newest snapshot wins by its date, not by its arrival."""
         stock = batch.groupBy("product_id").agg(
             latest_snapshot().alias("latest"),
@@ -95,7 +95,7 @@ class LatestStockStream(StreamJob):
             F.sum("units_sold").alias("units_sold"),
         )
         merge = combine_by(["product_id"], latest=F.max, n_snapshots=F.sum, units_sold=F.sum)
-        return self.table.apply(f"batch-{batch_id}", stock, merge)
+        self.table.apply(f"batch-{batch_id}", stock, merge)
 
     def result(self) -> DataFrame:
         monthly_units = ratio("units_sold", "n_snapshots")

@@ -114,7 +114,8 @@ def awkward_tables(n_orders: int = 1_500, seed: int = 7) -> dict[str, list[tuple
             loaded_at = datetime.combine(day + timedelta(pick(0, 0, 1, 99)), time(15))
             origin = (pick("card", "cash", "", None), pick("phone", "desk", None), pick("ad", None))
             payment = (amount(-5, 0, 15, 25, 35, 44.5, 45, 100, 1000 + order_id % 9, None), pick(1, 2, 12, 24, None))
-            shop_orders.append((order_id, store, day, customer, rng.choice(any_zip), status, *origin, *payment, loaded_at))
+            address = rng.choice(any_zip)
+            shop_orders.append((order_id, store, day, customer, address, status, *origin, *payment, loaded_at))
         n_lines = n_orders // 2 if order_id == HUGE + 1 else pick(0, 1, 1, 1, 2, 3)
         bought = [hot_or(product_ids[2], any_product) for _ in range(n_lines)]
         for line_seq, product in enumerate(bought, start=1):

@@ -21,8 +21,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """Sort by the exact columns first, and by doubles only after coarsening them, so that rounding cannot reorder."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact = {name: column for name, column in zip(table.column_names, table.columns) if column.type != pa.float64()}
     coarse = {name: table[name].cast(pa.float32(), safe=False) for name in table.column_names if name not in exact}
     keys = exact | coarse
@@ -31,7 +32,7 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-7) -> None:
     """Require equal column names, types and rows. Doubles may differ by `tolerance`, or by 1e-9 of their size."""
-    actual, expected = (_in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:

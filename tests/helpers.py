@@ -11,7 +11,7 @@ from ledgerloom.operators.rows import literal_table
 
 def evaluate(spark: SparkSession, expression: Column, values: list, kind: str) -> list:
     """An expression of the column `x`, for each of the values."""
-    return [row[0] for row in literal_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    return [row[0] for row in literal_table(spark, zip(values), f"x {kind}").select(expression).collect()]
 
 
 def to_pandas(df: DataFrame, *order: str) -> pd.DataFrame:

@@ -43,7 +43,7 @@ def test_a_product_on_both_medians_is_a_dog(spark, tmp_path):
 
 
 def test_the_lowest_of_equally_common_carts_sets_the_threshold(spark):
-    orders = literal_table(spark, [(Decimal(value),) for value in (15, 25, 35, 45, 1000)], "payment_value decimal(18,4)")
+    orders = literal_table(spark, zip(map(Decimal, (15, 25, 35, 45, 1000))), "payment_value decimal(18,4)")
     found = payments.ConsumerCarts(orders).free_shipping_threshold().first()
     assert (found.n_kept, found.modal_value, found.n_modal, found.threshold) == (4, 20, 2, 23)
 
@@ -51,7 +51,8 @@ def test_the_lowest_of_equally_common_carts_sets_the_threshold(spark):
 @pytest.mark.parametrize(("monthly_units", "gmroi", "reorder_point"), [(30, 2, 45), (62, 4.133333, 93)])
 def test_inventory_plan(spark, tmp_path, monthly_units, gmroi, reorder_point):
     snapshots = [(1, date(2022, month, 28), 20, monthly_units, *[None] * 11) for month in (1, 2)]
-    tables = Catalog.from_parquet(spark, write_tables(tmp_path, {"products": [product(1, 10, 6)], "inventory": snapshots}))
+    data_dir = write_tables(tmp_path, {"products": [product(1, 10, 6)], "inventory": snapshots})
+    tables = Catalog.from_parquet(spark, data_dir)
     lifetime, yearly = (
         inventory.inventory_plan(tables["inventory"], tables["products"], per_year=per_year).first()
         for per_year in (False, True)

@@ -27,7 +27,7 @@ class TestLeakage:
     def test_customer_features_ignore_everything_after_the_snapshot(self, awkward):
         dated_by = {"shop_orders": "order_date", "reviews": "review_date", "product_returns": "return_date"}
         past = {name: awkward[name].where(f"{day} <= DATE '2021-12-31'") for name, day in dated_by.items()}
-        with_future, without = (customers.propensity_dataset(tables) for tables in (awkward, replacing(awkward, **past)))
+        with_future, without = map(customers.propensity_dataset, (awkward, replacing(awkward, **past)))
         assert_same_rows(*(dataset.drop("bought_later", "later_spend") for dataset in (with_future, without)))
 
     def test_encodings_ignore_the_labels_of_test_customers(self, awkward):
@@ -48,8 +48,9 @@ def test_planned_promotions_reach_the_forecast_days(awkward):
 
 
 def test_expanding_folds_of_fourteen_rows(spark):
-    days = [(store, date(2020, 1, 1) + timedelta(index)) for store, length in ((1, 14), (2, 5)) for index in range(length)]
-    folds = to_pandas(splits.expanding_folds(literal_table(spark, days, "store int, day date"), Series(("store",), "day")))
+    days = [(store, date(2020, 1, 1) + timedelta(index)) for store, n in ((1, 14), (2, 5)) for index in range(n)]
+    rows = literal_table(spark, days, "store int, day date")
+    folds = to_pandas(splits.expanding_folds(rows, Series(("store",), "day")))
     assert set(folds["store"]) == {1}
     sizes = folds.groupby(["fold_role", "fold"]).size()
     assert (sizes["train"].tolist(), sizes["val"].tolist()) == ([4, 6, 8, 10, 12], [2] * 5)
@@ -83,7 +84,8 @@ class TestRobustScaler:
     def test_no_spread_scales_by_one_and_no_rows_give_null(self, spark):
         rows = literal_table(spark, [(5,), (5,), (9,)], "x int")
         for fit_on, expected in (("x = 5", [0, 0, 4]), ("x = 0", [None] * 3)):
-            assert [row.x for row in RobustScaler.fit(rows, ["x"], F.expr(fit_on)).transform(rows).collect()] == expected
+            scaler = RobustScaler.fit(rows, ["x"], F.expr(fit_on))
+            assert [row.x for row in scaler.transform(rows).collect()] == expected
 
 
 def test_too_many_levels_for_flags_are_refused(spark):
@@ -116,5 +118,5 @@ class TestOversampling:
 
     @pytest.mark.parametrize("labels", [[1, 0, 0, 0], [1, 1, 0], []])
     def test_nothing_is_made_from_one_positive_or_for_a_majority(self, spark, labels):
-        rows = literal_table(spark, [(key, float(key), label) for key, label in enumerate(labels)], "k long, x double, y int")
+        rows = literal_table(spark, enumerate(labels), "k long, y int").withColumn("x", F.col("k") / 2)
         assert balance.synthetic_positives(rows, "k", ["x"], "y").count() == 0

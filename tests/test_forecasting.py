@@ -131,7 +131,8 @@ class TestHybrid:
         assert reported["hybrid"] == pytest.approx(total_error(rows["actual"], rows["predicted"]) / len(rows))
 
     def test_pruning_drops_at_least_the_weakest_fifth(self, spark, awkward_dir, tmp_path):
-        table = to_pandas(queries.prune_forecast_features(spark, awkward_dir, str(tmp_path), FEW_TREES), "importance_rank")
+        pruned = queries.prune_forecast_features(spark, awkward_dir, str(tmp_path), FEW_TREES)
+        table = to_pandas(pruned, "importance_rank")
         assert sorted(table["feature"]) == sorted(FORECAST_FEATURES)
         assert table["importance"].is_monotonic_decreasing
         assert (table["is_kept"] == (table["importance"] > table["importance"].quantile(0.2))).all()
@@ -165,7 +166,8 @@ class TestTuning:
         trials = to_pandas(queries.tune_residual_model(spark, sample_dir, str(tmp_path)), "trial_no")
         np.testing.assert_allclose(trials["mean_wape"], trials.filter(regex=r"^wape_\d").mean(axis=1))
         assert trials.index[trials["is_best"]].tolist() == [trials["mean_wape"].idxmin()]
-        training = hybrid.Residuals.of(feature_matrix(daily_dataset(spark, sample_dir), sample["daily_ledger"])).training
+        matrix = feature_matrix(daily_dataset(spark, sample_dir), sample["daily_ledger"])
+        training = hybrid.Residuals.of(matrix).training
         folds = with_time_block(training, SALES_SERIES, 5).where("time_block > 0").groupBy("time_block")
         naive = to_pandas(folds.agg(F.expr("sum(abs(actual - lag_1)) / sum(abs(actual)) AS wape")))
         assert trials["mean_wape"].min() < naive["wape"].mean()
@@ -236,7 +238,8 @@ class TestHoldout:
         spoiled = split.where("order_date < DATE '2022-10-01'").withColumn(
             "daily_revenue", F.expr("if(split_name = 'test', 1e9, daily_revenue)")
         )
-        results = (holdout.holdout_forecast(rows, replace(FEW_TREES, n_trees=1)).predictions for rows in (split, spoiled))
+        one_tree = replace(FEW_TREES, n_trees=1)
+        results = (holdout.holdout_forecast(rows, one_tree).predictions for rows in (split, spoiled))
         assert_same_rows(*(rows.where("order_date < DATE '2022-10-01'").drop("actual_revenue") for rows in results))
 
 
@@ -268,7 +271,12 @@ class TestDelivery:
 
 @pytest.mark.parametrize(
     "query",
-    [queries.tune_residual_model, queries.explain_peak_day, queries.recursive_ensemble_forecast, queries.holdout_forecast_run],
+    [
+        queries.tune_residual_model,
+        queries.explain_peak_day,
+        queries.recursive_ensemble_forecast,
+        queries.holdout_forecast_run,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0

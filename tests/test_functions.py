@@ -35,7 +35,8 @@ def test_bins_include_their_upper_edge(spark):
 
 
 def test_domain_rank_follows_the_declared_order(spark):
-    assert evaluate(spark, labels.domain_rank("x", ("S", "M", "L")), ["L", "S", "m", None], "string") == [3, 1, None, None]
+    rank = labels.domain_rank("x", ("S", "M", "L"))
+    assert evaluate(spark, rank, ["L", "S", "m", None], "string") == [3, 1, None, None]
 
 
 def test_lookup_falls_back_to_its_default(spark):
@@ -44,8 +45,9 @@ def test_lookup_falls_back_to_its_default(spark):
 
 
 def test_only_whole_valid_dates_are_parsed(spark):
-    texts = ["2020-02-29", "2020-02-29 13:45:00", "2021-02-29", "2020-2-9", " 2020-02-29", "0000-01-01", "soon", "", None]
-    assert evaluate(spark, calendar.parse_day("x"), texts, "string") == [date(2020, 2, 29)] * 2 + [None] * 7
+    valid = ["2020-02-29", "2020-02-29 13:45:00"]
+    invalid = ["2021-02-29", "2020-2-9", " 2020-02-29", "0000-01-01", "soon", "", None]
+    assert evaluate(spark, calendar.parse_day("x"), valid + invalid, "string") == [date(2020, 2, 29)] * 2 + [None] * 7
 
 
 @pytest.mark.parametrize(
@@ -69,8 +71,8 @@ def test_calendar_features_in_any_time_zone(spark, configure, zone, day, expecte
 
 
 def test_overlapping_events_each_list_their_day():
-    on_new_years_eve = {(day.event_name, day.day_offset) for day in calendar.event_days() if day.event_date == date(2019, 12, 31)}
-    assert on_new_years_eve == {("year_end", 0), ("new_year", -1)}
+    new_years_eve = [day for day in calendar.event_days() if day.event_date == date(2019, 12, 31)]
+    assert {(day.event_name, day.day_offset) for day in new_years_eve} == {("year_end", 0), ("new_year", -1)}
 
 
 def test_timeline_rejects_dates_out_of_order():

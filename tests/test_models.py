@@ -178,6 +178,8 @@ class TestStockout:
         assert alerts.select("risk_probability", "threshold", "is_alert").distinct().collect() == [expected]
 
 
-@pytest.mark.parametrize("query", [queries.propensity_model_run, queries.restock_list_run, queries.stockout_attributions])
+@pytest.mark.parametrize(
+    "query", [queries.propensity_model_run, queries.restock_list_run, queries.stockout_attributions]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0

@@ -60,6 +60,7 @@ def test_a_table_without_keys_is_one_series(spark):
 def test_runs_of_equal_labels(spark):
     labels = ["a", "a", None, None, "b", "a"]
     records = [(1, START + timedelta(index), label) for index, label in enumerate(labels)]
-    runs = to_pandas(label_runs(literal_table(spark, records, "store int, day date, zone string"), SERIES, "zone"), "start_date")
+    df = literal_table(spark, records, "store int, day date, zone string")
+    runs = to_pandas(label_runs(df, SERIES, "zone"), "start_date")
     assert list(zip(runs["zone"], runs["n_days"])) == [("a", 2), (None, 2), ("b", 1), ("a", 1)]
     assert (pd.to_timedelta(runs["end_date"] - runs["start_date"]).dt.days + 1).tolist() == runs["n_days"].tolist()

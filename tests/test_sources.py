@@ -40,16 +40,17 @@ def test_raw_files_load_unchanged_but_for_empty_text(spark, awkward, exported):
 
 def test_malformed_records_are_set_aside_and_missing_files_reported(spark, tmp_path):
     # Made-up records, three of them corrupted on purpose, with Windows line ends.
-    lines = ["store_id,ledger_date,revenue,cogs", "1,2022-01-01,5.5,", "1,someday,1,1", "1,2022-01-03", "1,2022-01-04,1,1,1"]
+    corrupted = ["1,someday,1,1", "1,2022-01-03", "1,2022-01-04,1,1,1"]
+    lines = ["store_id,ledger_date,revenue,cogs", "1,2022-01-01,5.5,", *corrupted]
     (tmp_path / "daily_ledger.csv").write_bytes("\r\n".join(lines).encode())
-    (tmp_path / "zip_areas.csv").write_bytes('﻿zip,city,region,district\r\n00123,"A, ""B""",,""\r\n'.encode())
+    (tmp_path / "zip_areas.csv").write_bytes('zip,city,region,district\r\n00123,"A, ""B""",,""\r\n'.encode("utf-8-sig"))
     landing = OutputFolder(spark, str(tmp_path / "landing"))
 
     load = load_csv_folder(spark, str(tmp_path), landing)
 
     assert load.tables["daily_ledger"].collect() == [(1, date(2022, 1, 1), Decimal("5.5"), None)]
     assert load.tables["zip_areas"].collect() == [("00123", 'A, "B"', None, None)]
-    assert sorted(row[0] for row in load.rejected("daily_ledger").collect()) == sorted(lines[2:])
+    assert sorted(row[0] for row in load.rejected("daily_ledger").collect()) == sorted(corrupted)
     report = {row.table_name: row[1:] for row in load.report().collect()}
     assert report["daily_ledger"] == (True, 4, 1, 3, 1, 0)
     assert report["products"] == (False, 0, 0, 0, 0, 0)
@@ -142,8 +143,9 @@ class TestUpsertTable:
 
     def test_a_failed_change_leaves_the_table_as_it_was(self, table):
         self.add(table, "first", {1: 1})
+        failure = F.raise_error("lost").cast("long")
         with pytest.raises(Exception, match="lost"):
-            table.apply("second", table.read(), lambda stored, _: stored.withColumn("n", F.raise_error("lost").cast("long")))
+            table.apply("second", table.read(), lambda stored, _: stored.withColumn("n", failure))
         assert as_dict(table.read(), "key", "n") == {1: 1}
         assert self.add(table, "second", {1: 1})
         assert as_dict(table.read(), "key", "n") == {1: 2}
