@@ -11,16 +11,13 @@ from ledgerloom.operators.summaries import is_highest, is_lowest, overall, rank_
 from ledgerloom.sources.schemas import AGE_GROUPS
 
 
-def _promo_type() -> Column:
-    return F.coalesce("promo_type_p1", F.lit(NO_PROMO_TYPE))
-
-
 def promo_lift(lines: DataFrame) -> DataFrame:
     """One row: how often lines name a promotion, and the mean revenue of lines with and without a known one.
 
     The mean of all lines stands in for a side that has no lines, and for a baseline of zero.
     """
-    promoted, revenue = _promo_type() != NO_PROMO_TYPE, F.col("net_revenue")
+    # A date is the one attribute that the master leaves null for a missing promotion.
+    promoted, revenue = F.isnotnull("start_date_p1"), F.col("net_revenue")
     all_lines = mean_amount(revenue)
     means = lines.agg(
         F.count("*").alias("n_lines"),
@@ -34,7 +31,7 @@ def promo_lift(lines: DataFrame) -> DataFrame:
 
 def promo_roi(lines: DataFrame) -> DataFrame:
     """Revenue, margin and effective discount per type of primary promotion, with the best and worst real type."""
-    totals = lines.groupBy(_promo_type().alias("promo_type")).agg(
+    totals = lines.groupBy(F.coalesce("promo_type_p1", F.lit(NO_PROMO_TYPE)).alias("promo_type")).agg(
         F.sum("net_revenue").alias("net_revenue"),
         total("line_cogs").alias("total_cogs"),
         F.sum("discount_amount").alias("total_discount"),

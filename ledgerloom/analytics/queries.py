@@ -22,7 +22,7 @@ from ledgerloom.facts.lines import (
     with_order,
     with_place,
     with_product,
-    with_promo_type,
+    with_promotion,
 )
 from ledgerloom.facts.rollups import order_facts, per_product, product_facts
 from ledgerloom.functions.money import reported
@@ -73,13 +73,13 @@ def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often promotions are used, and how much they lift net revenue per line."""
     tables = Catalog.from_parquet(spark, data_dir)
-    return promotions.promo_lift(with_promo_type(net_lines(tables), tables))
+    return promotions.promo_lift(with_promotion(net_lines(tables), tables))
 
 
 def promo_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, margin and effective discount per promotion type."""
     tables = Catalog.from_parquet(spark, data_dir)
-    return promotions.promo_roi(with_promo_type(with_product(net_lines(tables), tables), tables))
+    return promotions.promo_roi(with_promotion(with_product(net_lines(tables), tables), tables))
 
 
 def promo_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:

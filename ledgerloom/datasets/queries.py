@@ -46,7 +46,8 @@ def forecast_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known and expected inputs of every store's forecast days."""
     tables = Catalog.from_parquet(spark, data_dir)
-    return forecast_inputs.future_covariates(daily.with_traffic(daily_revenue(tables), tables["web_traffic"]))
+    history = daily_revenue(tables).where(F.col("order_date") <= day_literal(TIMELINE.history_end))
+    return forecast_inputs.future_covariates(daily.with_traffic(history, tables["web_traffic"]))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

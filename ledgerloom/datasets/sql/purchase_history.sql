@@ -5,10 +5,7 @@ WITH past AS (
         (DATE '2021-12-31' - max(order_date))::INT AS recency_days,
         count(DISTINCT order_id) AS frequency,
         sum(line_revenue)::DOUBLE AS monetary,
-        avg(line_revenue) AS avg_line_value,
-        count(DISTINCT order_id) FILTER (
-            order_id IN (SELECT order_id FROM product_returns WHERE return_date <= DATE '2021-12-31')
-        ) AS total_return_orders
+        avg(line_revenue) AS avg_line_value
     FROM sold_lines
     WHERE order_date <= DATE '2021-12-31' AND customer_id IS NOT NULL
     GROUP BY customer_id
@@ -21,6 +18,12 @@ later AS (
 )
 SELECT
     past.*,
+    (
+        SELECT count(DISTINCT order_id)
+        FROM shop_orders o
+        JOIN product_returns USING (order_id)
+        WHERE o.customer_id = past.customer_id AND greatest(order_date, return_date) <= DATE '2021-12-31'
+    ) AS total_return_orders,
     if(recency_days > 365, 'train', 'test') AS split_name,
     (spend IS NOT NULL)::INT AS bought_later,
     coalesce(spend, 0) AS later_spend,

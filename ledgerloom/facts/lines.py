@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import money
 from ledgerloom.functions.labels import in_domain
-from ledgerloom.operators.joins import join_aggregated
+from ledgerloom.operators.joins import join_aggregated, join_roles
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.schemas import AGE_GROUPS
 
@@ -61,10 +61,9 @@ def with_product(df: DataFrame, tables: Catalog) -> DataFrame:
     return df.join(tables["products"], "product_id", "left").withColumns(profits)
 
 
-def with_promo_type(df: DataFrame, tables: Catalog) -> DataFrame:
-    """Add `promo_type_p1`, the type of the primary promotion; null if there is none or it is unknown."""
-    types = tables["promotions"].select("promo_id", F.col("promo_type").alias("promo_type_p1"))
-    return df.join(types, "promo_id", "left")
+def with_promotion(df: DataFrame, tables: Catalog) -> DataFrame:
+    """Add the attributes of the primary promotion, suffixed `_p1`; null if there is none or it is unknown."""
+    return join_roles(df, tables["promotions"], "promo_id", {"promo_id": "_p1"})
 
 
 def with_order(df: DataFrame, tables: Catalog) -> DataFrame:

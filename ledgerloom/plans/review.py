@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.analytics import customers, delivery, geography, inventory, portfolio, promotions, returns, rfm, sales
 from ledgerloom.facts.master import MASTER, MASTER_SCHEMA, build_master, require_columns
-from ledgerloom.facts.rollups import per_order, per_product
+from ledgerloom.facts.rollups import per_product
 from ledgerloom.functions.money import amount_ratio, reported
 from ledgerloom.functions.numeric import as_double, double_literal, total
 from ledgerloom.operators.rows import union_all
@@ -27,11 +27,12 @@ DOGS_SAVING = 0.15
 RETURNS_CURED_BY_SPEED = 0.5
 EXCESS_STOCK_DAYS = 30
 
-_OF_ORDER = ("order_date", "customer_id", "status_as_entered", "acquisition_channel", "region", "district")
-_OF_LINE = ("order_id", "line_seq", "product_id", "category", "gender", "age_group", "has_promo", "promo_type_p1")
+_OF_ORDER = ("order_date", "customer_id", "status_as_entered", "region", "district")
+_OF_CUSTOMER = ("acquisition_channel", "gender", "age_group")
+_OF_LINE = ("order_id", "line_seq", "product_id", "category", "has_promo", "promo_type_p1", "start_date_p1")
 _MEASURES = ("quantity", "discount_amount", "line_revenue", "net_revenue", "line_cogs", "gross_profit")
 _RETURNS = ("refund_amount", "return_quantity", "is_returned")
-REQUIRED_COLUMNS = _OF_LINE + _OF_ORDER + _MEASURES + _RETURNS
+REQUIRED_COLUMNS = _OF_LINE + _OF_ORDER + _OF_CUSTOMER + _MEASURES + _RETURNS
 
 
 @dataclass(frozen=True)
@@ -47,11 +48,10 @@ class _Review:
         return {"promo_lift": promotions.promo_lift(self.lines), "promo_roi": promotions.promo_roi(self.lines)}
 
     def returns(self) -> dict[str, DataFrame]:
-        orders = returns.returned_orders(self.lines, "gender", "age_group")
         return {
-            "returns_overview": returns.returns_overview(orders),
-            "returns_by_category": returns.returns_by_category(orders),
-            "returns_by_demographic": returns.returns_by_demographic(orders),
+            "returns_overview": returns.returns_overview(self.orders),
+            "returns_by_category": returns.returns_by_category(self.orders),
+            "returns_by_demographic": returns.returns_by_demographic(self.orders),
             "return_reasons": returns.return_reasons(self.tables["product_returns"], self.tables["products"]),
         }
 
@@ -107,7 +107,7 @@ def business_review(tables: Catalog, output: OutputFolder, prepared: OutputFolde
 
     def stage_sales() -> tuple[DataFrame, DataFrame]:
         lines = scratch.write("lines", master.select(*REQUIRED_COLUMNS))
-        return lines, scratch.write("orders", per_order(lines, *_OF_ORDER).select(*_OF_ORDER, "n_lines", "net_revenue"))
+        return lines, scratch.write("orders", returns.returned_orders(lines, *_OF_ORDER, *_OF_CUSTOMER))
 
     def stage_deliveries() -> DataFrame:
         rated = delivery.with_rating(delivery.located_deliveries(tables), tables["reviews"])

@@ -13,6 +13,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Left to itself, Spark cuts timestamps to milliseconds when it writes.
+WRITE_OPTIONS = DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 # Spark reads a quoted empty field as null unless some other text stands for null. These are Unicode non-characters.
 _NEVER_WRITTEN = chr(0xFFFF) + chr(0xFFFE)
 
@@ -24,7 +27,7 @@ def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back exactly what Spark wrote in `DIALECT`: an empty field is null, and `""` the empty string.
+    """Read back exactly what Spark wrote with `WRITE_OPTIONS`: an empty field is null, and `""` the empty string.
 
     A damaged record fails the read.
     """

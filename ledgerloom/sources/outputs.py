@@ -37,7 +37,7 @@ class OutputFolder:
         return storage.exists(self.spark, f"{self.path}/{name}.parquet")
 
     def export(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").options(**csv_files.DIALECT).csv(f"{self.path}/{name}.csv")
+        df.write.mode("overwrite").options(**csv_files.WRITE_OPTIONS).csv(f"{self.path}/{name}.csv")
         return self.read_export(name, df.schema)
 
     def export_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

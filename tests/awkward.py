@@ -111,7 +111,7 @@ def awkward_tables(n_orders: int = 1_500, seed: int = 7) -> dict[str, list[tuple
         status = mostly(["delivered", "shipped", "returned", "cancelled"], ["CANCELLED", "Completed", "paid ", None])
         customer = hot_or(customer_ids[0], any_customer)
         if rng.random() < 0.97:
-            loaded_at = datetime.combine(day + timedelta(pick(0, 0, 1, 99)), time(15))
+            loaded_at = datetime.combine(day + timedelta(pick(0, 0, 1, 99)), time(15, microsecond=order_id % 2))
             origin = (pick("card", "cash", "", None), pick("phone", "desk", None), pick("ad", None))
             payment = (amount(-5, 0, 15, 25, 35, 44.5, 45, 100, 1000 + order_id % 9, None), pick(1, 2, 12, 24, None))
             address = rng.choice(any_zip)

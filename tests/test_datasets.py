@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from ledgerloom.errors import DataCheckError
 from ledgerloom.operators.rows import literal_table
 from ledgerloom.operators.series import Series
 from ledgerloom.sources.outputs import OutputFolder
+from tests.awkward import write_tables
 from tests.comparison import assert_same_rows
 from tests.helpers import as_dict, replacing, to_pandas
 
@@ -30,6 +32,16 @@ class TestLeakage:
         with_future, without = map(customers.propensity_dataset, (awkward, replacing(awkward, **past)))
         assert_same_rows(*(dataset.drop("bought_later", "later_spend") for dataset in (with_future, without)))
 
+    def test_expected_traffic_ignores_days_after_history(self, spark, tmp_path):
+        days = {date(2022, 11, 1): 0.25, date(2022, 12, 1): None, date(2023, 1, 2): 0.75}
+        tables = {
+            "shop_orders": [(key, 1, day, *[None] * 9) for key, day in enumerate(days)],
+            "order_items": [(key, 1, 1, 1, Decimal(1), None, None, None) for key in range(len(days))],
+            "web_traffic": [(1, day, None, 10, bounce, None) for day, bounce in days.items()],
+        }
+        ahead = queries.future_covariates(spark, write_tables(tmp_path, tables))
+        assert ahead.select("avg_bounce_rate").distinct().collect() == [(0.25,)]
+
     def test_encodings_ignore_the_labels_of_test_customers(self, awkward):
         profiled = customers.with_profile(customers.purchase_history(awkward), awkward)
         flipped = profiled.withColumn("bought_later", F.expr("if(recency_days > 365, bought_later, 1 - bought_later)"))
