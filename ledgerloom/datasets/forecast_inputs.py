@@ -24,20 +24,20 @@ DEMAND_FEATURES = ("n_active_promos", "total_sessions", "avg_bounce_rate")
 FORECAST_FEATURES = (*CALENDAR_FEATURES, *MOMENTUM_FEATURES, *EVENT_FEATURES, *DEMAND_FEATURES)
 
 
+def with_target(daily: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Add the revenue to forecast: the ledger's where it has the day, and otherwise that of the order lines."""
+    return with_ledger_revenue(daily.withColumn(TARGET, F.col("daily_revenue")), ledger, TARGET)
+
+
 def sales_history(tables: Catalog) -> DataFrame:
-    """Just those columns of the daily dataset that the forecast reads."""
-    days = with_traffic(daily_revenue(tables), tables["web_traffic"])
+    """The target and just those columns of the daily dataset that the forecast reads."""
+    days = with_traffic(with_target(daily_revenue(tables), tables.get("daily_ledger")), tables["web_traffic"])
     return with_active_promotions(days, "order_date", tables["promotions"])
 
 
-def feature_matrix(daily: DataFrame, ledger: DataFrame | None, timeline: Timeline = TIMELINE) -> DataFrame:
-    """The target and the 46 `FORECAST_FEATURES`, as doubles without nulls, for each row of the daily dataset.
-
-    The target is the ledger's revenue where there is one, and the momentum features describe that target.
-    """
-    history = daily.select(*STORE_DAY, F.col("daily_revenue").alias(TARGET), *DEMAND_FEATURES)
-    corrected = with_ledger_revenue(history, ledger, TARGET)
-    features = with_momentum(corrected, SALES_SERIES, TARGET, timeline.train_end).withColumns(
+def feature_matrix(history: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
+    """The target and the 46 `FORECAST_FEATURES`, as doubles without nulls, for daily rows that have the target."""
+    features = with_momentum(history, SALES_SERIES, TARGET, timeline.train_end).withColumns(
         calendar_features("order_date") | event_flags("order_date")
     )
     return as_features(features, FORECAST_FEATURES).select(*STORE_DAY, TARGET, *FORECAST_FEATURES)

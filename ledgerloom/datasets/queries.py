@@ -39,8 +39,7 @@ def momentum_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger-corrected target and the 46 forecast features of every store and day."""
-    tables = Catalog.from_parquet(spark, data_dir)
-    return forecast_inputs.feature_matrix(forecast_inputs.sales_history(tables), tables.get("daily_ledger"))
+    return forecast_inputs.feature_matrix(forecast_inputs.sales_history(Catalog.from_parquet(spark, data_dir)))
 
 
 def future_covariates(spark: SparkSession, data_dir: str) -> DataFrame:

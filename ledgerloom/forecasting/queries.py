@@ -30,8 +30,7 @@ def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Catalog.from_parquet(spark, data_dir)
-    return feature_matrix(sales_history(tables), tables.get("daily_ledger"))
+    return feature_matrix(sales_history(Catalog.from_parquet(spark, data_dir)))
 
 
 def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +124,7 @@ def long_range_backtest(
     """How the long forecast would have fared had it been made two years earlier, per quarter of its horizon."""
     tables = Catalog.from_parquet(spark, data_dir)
     earlier = TIMELINE.ending_on(date(TIMELINE.history_end.year - 2, 12, 31))
-    matrix = materialize(feature_matrix(sales_history(tables), tables["daily_ledger"], earlier))
+    matrix = materialize(feature_matrix(sales_history(tables), earlier))
     return production.backtest(matrix, tables["daily_ledger"], earlier, settings)
 
 

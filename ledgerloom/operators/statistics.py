@@ -1,17 +1,16 @@
 """Descriptive statistics of whole tables."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import amount_ratio
-from ledgerloom.functions.numeric import as_double, double_literal, nan_to_null, positive_or, ratio, total
+from ledgerloom.functions.numeric import add_all, as_double, double_literal, nan_to_null, positive_or, ratio, total
 from ledgerloom.operators.quantiles import exact_quantiles
 from ledgerloom.operators.rows import stack
-from ledgerloom.operators.summaries import is_highest, overall, share_pct
+from ledgerloom.operators.summaries import is_highest, overall, share_pct, value_where
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -50,21 +49,34 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null below two rows or when a side is constant, where Spark's `corr` would raise an error.
     """
+    pairs = list(combinations_with_replacement(columns, 2))
     nullable = {field.name for field in df.schema if field.nullable}
+    # Pairs that need the same columns to be present share a scope, and within it their means and deviations.
+    needs = {pair: tuple(sorted(nullable.intersection(pair))) for pair in pairs}
+    scopes = list(dict.fromkeys(needs.values()))
+    memberships = (
+        F.when(add_all(F.isnull(name).cast("int") for name in needed) == 0, scope)
+        for scope, needed in enumerate(scopes)
+    )
+    spread = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in columns}
 
-    @cache
-    def side(name: str, present: str | None) -> tuple[Column, Column]:
-        """A column on the rows where another is present, and its deviation there. Pairs share these where they can."""
-        value = F.when(F.isnotnull(present), as_double(name)) if present else as_double(name)
-        return value, F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+    def correlation(a: str, b: str) -> Column:
+        return F.try_divide(spread[a] * spread[b] if a == b else F.covar_pop(a, b), spread[a] * spread[b])
 
+    per_scope = (
+        df.select(*columns, F.explode(F.array(*memberships)).alias("_scope"))
+        .where(F.isnotnull("_scope"))
+        .groupBy("_scope")
+        .agg(F.count("*").alias("n_rows"), F.array(*(correlation(*pair) for pair in pairs)).alias("correlations"))
+    )
     cells = {}
-    for a, b in combinations_with_replacement(columns, 2):
-        (x, x_spread), (y, y_spread) = (side(p, q if q in nullable - {p} else None) for p, q in ((a, b), (b, a)))
-        scale = x_spread * y_spread
-        correlation = F.try_divide(scale if a == b else F.covar_pop(x, y), scale)
-        cells[a, b] = cells[b, a] = {"n_pairs": F.count(x), "correlation": correlation}
-    return df.select(stack({"measure_a": a, "measure_b": b, **cells[a, b]} for a, b in product(columns, repeat=2)))
+    for index, (a, b) in enumerate(pairs):
+        own_scope = F.col("_scope") == scopes.index(needs[a, b])
+        cells[a, b] = cells[b, a] = {
+            "n_pairs": F.zeroifnull(value_where(own_scope, "n_rows")),
+            "correlation": value_where(own_scope, F.get("correlations", index)),
+        }
+    return per_scope.select(stack({"measure_a": a, "measure_b": b, **cell} for (a, b), cell in cells.items()))
 
 
 def value_counts(df: DataFrame, columns: Mapping[str, Column], weight: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numeric import ColumnOrName, percent
+from ledgerloom.functions.numeric import ColumnOrName, as_column, percent
 
 
 def overall(aggregate: Column, within: Sequence[str] = ()) -> Column:
@@ -40,8 +40,7 @@ def is_lowest(measure: ColumnOrName, *ties: ColumnOrName, within: Sequence[str]
 
 def value_where(condition: ColumnOrName, value: ColumnOrName) -> Column:
     """An aggregate that picks the value of the one row meeting the condition; null if none does."""
-    condition, value = (F.col(item) if isinstance(item, str) else item for item in (condition, value))
-    return F.max(F.when(condition, value))
+    return F.max(F.when(as_column(condition), as_column(value)))
 
 
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, rank: str) -> DataFrame:

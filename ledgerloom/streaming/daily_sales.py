@@ -11,7 +11,7 @@ from ledgerloom.operators.joins import within_range_of
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.schemas import BIGINT, DATE, INT, MONEY_SUM, schema_of
 from ledgerloom.sources.storage import cached
-from ledgerloom.sources.upsert_table import UpsertTable, combine_by
+from ledgerloom.sources.upsert_table import DEFAULT_MONTHS, UpsertTable, by_months, combine_by
 from ledgerloom.streaming.job import StreamJob, first_arrivals
 
 
@@ -32,11 +32,11 @@ class DailySalesStream(StreamJob):
         promo_lines=BIGINT,
     )
 
-    def __init__(self, lines: DataFrame, tables: Catalog, folder: str):
+    def __init__(self, lines: DataFrame, tables: Catalog, folder: str, n_months: int = DEFAULT_MONTHS):
         super().__init__(tables.spark, folder)
         self.lines = lines
         self.tables = tables
-        self.table = UpsertTable(self.spark, f"{folder}/daily_sales", self.SCHEMA, F.year("order_date"))
+        self.table = UpsertTable(self.spark, f"{folder}/daily_sales", self.SCHEMA, by_months("order_date", n_months))
 
     def changes(self) -> DataFrame:
         new_orders = first_arrivals(self.lines.select("order_id")).withColumn("n_orders", F.lit(1))
@@ -65,9 +65,9 @@ class LoadedRevenue:
         store_id=BIGINT, order_date=DATE, daily_revenue=MONEY_SUM, total_orders=BIGINT, first_load=INT, last_load=INT
     )
 
-    def __init__(self, tables: Catalog, folder: str):
+    def __init__(self, tables: Catalog, folder: str, n_months: int = DEFAULT_MONTHS):
         self.tables = tables
-        self.table = UpsertTable(tables.spark, f"{folder}/daily_revenue", self.SCHEMA, F.year("order_date"))
+        self.table = UpsertTable(tables.spark, f"{folder}/revenue", self.SCHEMA, by_months("order_date", n_months))
 
     def apply_load(self, load_no: int, orders: DataFrame) -> bool:
         """Add the orders of a load, with their lines from the catalog; false if that load has been applied before."""

@@ -1,6 +1,6 @@
 """Per-customer and per-product tables kept current. Their rows are their own state, so Spark keeps none beside them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.inventory import DAYS_PER_SNAPSHOT, latest_snapshot
@@ -9,17 +9,9 @@ from ledgerloom.datasets.products import runs_out
 from ledgerloom.functions.money import reported
 from ledgerloom.functions.numeric import ratio, total
 from ledgerloom.sources.schemas import BIGINT, DATE, MONEY_SUM, schema_of
-from ledgerloom.sources.upsert_table import UpsertTable, combine_by
+from ledgerloom.sources.upsert_table import DEFAULT_BUCKETS, UpsertTable, by_hash, combine_by
 from ledgerloom.streaming.job import StreamJob
 
-# A batch rewrites the buckets that it touches, so a large table with small batches wants many. Keep the number fixed
-# for the life of a table.
-DEFAULT_BUCKETS = 8
-
-
-def _bucket(key: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), n_buckets)
-
 
 class CustomerActivityStream(StreamJob):
     """Every customer's first and last fulfilled order, their number, and the total paid."""
@@ -36,7 +28,7 @@ class CustomerActivityStream(StreamJob):
     def __init__(self, orders: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS):
         super().__init__(orders.sparkSession, folder)
         self.orders = orders
-        self.table = UpsertTable(self.spark, f"{folder}/customers", self.SCHEMA, _bucket("customer_id", n_buckets))
+        self.table = UpsertTable(self.spark, f"{folder}/customers", self.SCHEMA, by_hash("customer_id", n_buckets))
 
     def changes(self) -> DataFrame:
         return self.orders.select("customer_id", "order_date", "order_status", "payment_value")
@@ -82,7 +74,7 @@ class LatestStockStream(StreamJob):
     def __init__(self, snapshots: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS):
         super().__init__(snapshots.sparkSession, folder)
         self.snapshots = snapshots
-        self.table = UpsertTable(self.spark, f"{folder}/stock", self.SCHEMA, _bucket("product_id", n_buckets))
+        self.table = UpsertTable(self.spark, f"{folder}/stock", self.SCHEMA, by_hash("product_id", n_buckets))
 
     def changes(self) -> DataFrame:
         return self.snapshots.select("product_id", "snapshot_date", "stock_on_hand", "units_sold")

@@ -12,6 +12,7 @@ from ledgerloom.errors import DataCheckError
 from ledgerloom.operators.rows import literal_table
 from ledgerloom.operators.series import Series
 from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.storage import materialize
 from tests.awkward import write_tables
 from tests.comparison import assert_same_rows
 from tests.helpers import as_dict, replacing, to_pandas
@@ -21,8 +22,8 @@ class TestLeakage:
     def test_forecast_features_ignore_the_same_and_later_days(self, awkward):
         ledger, day = awkward["daily_ledger"], "DATE '2022-03-15'"
         changed = ledger.withColumn("revenue", F.expr(f"if(ledger_date >= {day}, revenue + 999, revenue)"))
-        history = forecast_inputs.sales_history(awkward)
-        before, after = (forecast_inputs.feature_matrix(history, source) for source in (ledger, changed))
+        histories = map(forecast_inputs.sales_history, (awkward, replacing(awkward, daily_ledger=changed)))
+        before, after = (materialize(forecast_inputs.feature_matrix(history)) for history in histories)
         assert_same_rows(*(matrix.where(f"order_date <= {day}").drop("target_revenue") for matrix in (before, after)))
         assert before.agg(F.sum("lag_1")).first() != after.agg(F.sum("lag_1")).first()
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Timeline
-from ledgerloom.datasets.forecast_inputs import FORECAST_FEATURES, TARGET, feature_matrix
+from ledgerloom.datasets.forecast_inputs import FORECAST_FEATURES, TARGET, feature_matrix, sales_history
 from ledgerloom.datasets.momentum import MOMENTUM_FEATURES, with_momentum
 from ledgerloom.datasets.queries import daily_dataset
 from ledgerloom.datasets.splits import chronological_split, with_time_block
@@ -58,10 +58,10 @@ def promoted_matrix(spark):
         for day, y, promo in zip(DAYS, planted_series(size, store)["y"], promoted)
     ]
     schema = (
-        "store_id long, order_date date, daily_revenue double, "
+        "store_id long, order_date date, target_revenue double, "
         "n_active_promos long, total_sessions long, avg_bounce_rate double"
     )
-    return materialize(feature_matrix(literal_table(spark, records, schema), ledger=None))
+    return materialize(feature_matrix(literal_table(spark, records, schema)))
 
 
 @pytest.fixture(scope="module")
@@ -166,7 +166,7 @@ class TestTuning:
         trials = to_pandas(queries.tune_residual_model(spark, sample_dir, str(tmp_path)), "trial_no")
         np.testing.assert_allclose(trials["mean_wape"], trials.filter(regex=r"^wape_\d").mean(axis=1))
         assert trials.index[trials["is_best"]].tolist() == [trials["mean_wape"].idxmin()]
-        matrix = feature_matrix(daily_dataset(spark, sample_dir), sample["daily_ledger"])
+        matrix = feature_matrix(sales_history(sample))
         training = hybrid.Residuals.of(matrix).training
         folds = with_time_block(training, SALES_SERIES, 5).where("time_block > 0").groupBy("time_block")
         naive = to_pandas(folds.agg(F.expr("sum(abs(actual - lag_1)) / sum(abs(actual)) AS wape")))
@@ -194,7 +194,7 @@ class TestRecursion:
         assert (rows.groupby("store_id").size() == 548).all() and not members.T.duplicated().any()
         np.testing.assert_allclose(rows["revenue"], (rows["structural"] + members.mean(axis=1)).clip(lower=0))
 
-        history = to_pandas(feature_matrix(daily_dataset(spark, sample_dir), sample["daily_ledger"]), "order_date")
+        history = to_pandas(feature_matrix(sales_history(sample)), "order_date")
         history = history[history["year_no"] <= 2022]
         for store, ahead in rows.groupby("store_id"):
             before = pd.concat([history.loc[history["store_id"] == store, TARGET], ahead["revenue"]]).shift()
