@@ -46,15 +46,24 @@ def region_customers(located_orders: DataFrame) -> DataFrame:
     )
 
 
-def rfm_edges(measures: DataFrame, percents: tuple[int, ...] = (20, 40, 60, 80)) -> DataFrame:
-    """Estimated quintile edges of each of the `rfm_measures`."""
-    sketches = {
-        name: F.approx_percentile(as_double(name), [pct / 100 for pct in percents], QUANTILE_ACCURACY)
-        for name in rfm.MEASURES
+def rfm_edges(orders: DataFrame, percents: tuple[int, ...] = (20, 40, 60, 80)) -> DataFrame:
+    """Estimated quintile edges of each of the `rfm_measures`.
+
+    Recency is the snapshot day minus the last day, so the snapshot is added afterwards and needs no pass of its own.
+    """
+
+    def edges_of(value: Column) -> list[Column]:
+        sketch = F.approx_percentile(as_double(value), [pct / 100 for pct in percents], QUANTILE_ACCURACY)
+        return [sketch[index] for index in range(len(percents))]
+
+    edges = {
+        "recency_days": [F.max("last_any_day") + edge for edge in edges_of(-F.col("last_day"))],
+        "frequency": edges_of(F.col("frequency")),
+        "monetary": edges_of(F.col("monetary")),
     }
-    edges = stack(
-        {"measure": name, "pct": pct, "n_customers": F.count("*"), "edge": sketch[index]}
-        for name, sketch in sketches.items()
-        for index, pct in enumerate(percents)
+    rows = stack(
+        {"measure": name, "pct": pct, "n_customers": F.count("last_day"), "edge": edge}
+        for name in edges
+        for pct, edge in zip(percents, edges[name])
     )
-    return measures.select(edges).where(F.col("n_customers") > 0)
+    return rfm.fulfilled_activity(orders).select(rows).where(F.col("n_customers") > 0)

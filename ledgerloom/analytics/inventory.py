@@ -101,14 +101,21 @@ def zombie_products(inventory: DataFrame, products: DataFrame, quantile: float =
 
 def stockout_seasonality(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Mean stockout days and the share of snapshots with a stockout, per category and calendar month."""
-    return (
+    means = {"avg_stockout_days": "stockout_days", "stockout_rate": "stockout_flag"}
+    per_product = (
         inventory.where(F.isnotnull("snapshot_date"))
-        .select("product_id", F.month("snapshot_date").alias("month_no"), "stockout_days", "stockout_flag")
-        .join(products, "product_id", "left")
-        .groupBy(or_unknown("category"), "month_no")
+        .groupBy("product_id", F.month("snapshot_date").alias("month_no"))
         .agg(
             F.count("*").alias("n_snapshots"),
-            F.avg("stockout_days").alias("avg_stockout_days"),
-            F.avg("stockout_flag").alias("stockout_rate"),
+            *(F.sum(name).alias(name) for name in means.values()),
+            *(F.count(name).alias(f"n_{name}") for name in means.values()),
+        )
+    )
+    return (
+        per_product.join(products, "product_id", "left")
+        .groupBy(or_unknown("category"), "month_no")
+        .agg(
+            F.sum("n_snapshots").alias("n_snapshots"),
+            *(ratio(F.sum(name), F.sum(f"n_{name}")).alias(mean) for mean, name in means.items()),
         )
     )

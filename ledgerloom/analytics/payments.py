@@ -40,6 +40,7 @@ class ConsumerCarts:
         self.payments = shop_orders.select("payment_value").where(is_consumer)
 
     def histogram(self, n_bins: int = 50) -> DataFrame:
+        """The number of carts in each of `n_bins` equally wide ranges of value."""
         return histogram(self.payments, "payment_value", n_bins).withColumnRenamed("n_rows", "n_orders")
 
     def free_shipping_threshold(self, uplift: Decimal = Decimal("1.15")) -> DataFrame:

@@ -257,4 +257,4 @@ def approx_region_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quintile edges of customer recency, frequency and spend."""
-    return estimates.rfm_edges(rfm.rfm_measures(order_facts(Catalog.from_parquet(spark, data_dir))))
+    return estimates.rfm_edges(order_facts(Catalog.from_parquet(spark, data_dir)))

@@ -34,23 +34,29 @@ def is_fulfilled(status: ColumnOrName) -> Column:
     return F.lower(status).isin(*FULFILLED_STATUSES)
 
 
+def fulfilled_activity(orders: DataFrame, status: str = "order_status") -> DataFrame:
+    """Per customer: the `last_day`, number and revenue of their fulfilled orders, all null without any and for guests.
+
+    `last_any_day` covers all orders. Its maximum is the day from which recency is counted. Days count from 1970.
+    """
+    counts, day = is_fulfilled(status) & F.isnotnull("customer_id"), F.unix_date("order_date")
+    return orders.groupBy("customer_id").agg(
+        F.max(day).alias("last_any_day"),
+        F.max(F.when(counts, day)).alias("last_day"),
+        F.sum(F.when(counts, 1)).alias("frequency"),
+        F.sum(F.when(counts, F.col("net_revenue"))).alias("monetary"),
+    )
+
+
 def rfm_measures(orders: DataFrame, status: str = "order_status") -> DataFrame:
     """One materialized row per customer with a fulfilled order: days since the last, their number and revenue.
 
     Recency runs to the latest date of any order with lines, whatever its status and whoever placed it.
     """
-    counts = is_fulfilled(status)
-    customers = materialize(
-        orders.groupBy("customer_id").agg(
-            F.max(F.unix_date("order_date")).alias("last_any_day"),
-            F.max(F.when(counts, F.unix_date("order_date"))).alias("last_day"),
-            F.count_if(counts).alias("frequency"),
-            F.sum(F.when(counts, F.col("net_revenue"))).alias("monetary"),
-        )
-    )
+    customers = materialize(fulfilled_activity(orders, status))
     snapshot_day = customers.agg(F.max("last_any_day")).first()[0]
     recency = F.lit(snapshot_day).cast("int") - F.col("last_day")
-    return customers.dropna(subset=["customer_id", "last_day"]).select(
+    return customers.where(F.isnotnull("last_day")).select(
         "customer_id", recency.alias("recency_days"), "frequency", "monetary"
     )
 

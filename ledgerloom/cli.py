@@ -18,6 +18,7 @@ from ledgerloom.plans.stages import Workflow
 from ledgerloom.quality import queries as quality
 from ledgerloom.session import build_session
 from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.single_store import read_single_store
 
 _QUERY_MODULES = (quality, facts, analytics, datasets, models, forecasting)
 _JOB_MODULES = (questions, review, prescriptive, export, forecast)
@@ -53,6 +54,13 @@ def _run_workflow(arguments: argparse.Namespace) -> None:
     workflow.run().show(truncate=False)
 
 
+def _import_single_store(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    output = OutputFolder(spark, arguments.output_dir)
+    tables = output.subfolder("parquet").write_all(read_single_store(spark, arguments.input_dir))
+    output.subfolder("csv").export_all(tables)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or else local")
@@ -73,6 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     workflow.add_argument("--trials", type=int, default=DEFAULT_SEARCH.n_trials, help="boosting settings to try")
     workflow.add_argument("--max-trees", type=int, default=DEFAULT_SEARCH.max_trees, help="trees per trial, at most")
     workflow.set_defaults(run=_run_workflow)
+
+    convert = commands.add_parser("import", help="convert the exports of a single store to the declared tables")
+    convert.add_argument("input_dir", help="the folder with orders.csv, payments.csv, sales.csv and so on")
+    convert.add_argument("output_dir", help="gets parquet/ for queries and csv/ for the workflow")
+    convert.set_defaults(run=_import_single_store)
     return parser
 
 

@@ -27,11 +27,13 @@ def _fitting_rows(df: DataFrame, fit_on: Column | None) -> DataFrame:
 
 
 def fill_with_mean(df: DataFrame, columns: Sequence[str], fit_on: Column | None = None) -> DataFrame:
+    """Replace nulls by each column's mean. `df` is scanned at once to find it."""
     means = _fitting_rows(df, fit_on).agg(*map(F.avg, columns)).first()
     return df.withColumns({name: F.coalesce(name, double_literal(mean)) for name, mean in zip(columns, means)})
 
 
 def fill_with_median(df: DataFrame, columns: Sequence[str], fit_on: Column | None = None) -> DataFrame:
+    """Replace nulls by each column's exact median. `df` is scanned at once to find it."""
     medians = exact_quantiles(_fitting_rows(df, fit_on), columns, [0.5])
     return df.withColumns({name: F.coalesce(name, double_literal(median)) for name, (median,) in medians.items()})
 
@@ -91,6 +93,7 @@ class RobustScaler:
         return cls({row.column_name: row.median for row in rows}, {row.column_name: row.range for row in rows})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per scaled column, to be stored and read back with `from_table`."""
         rows = [(name, median, self.ranges[name]) for name, median in self.medians.items()]
         return literal_table(spark, rows, "column_name string, median double, range double")
 
@@ -98,6 +101,7 @@ class RobustScaler:
         return (as_double(name) - double_literal(self.medians[name])) / double_literal(self.ranges[name])
 
     def restore(self, name: str, scaled: ColumnOrName) -> Column:
+        """The inverse of `scale`."""
         return as_double(scaled) * double_literal(self.ranges[name]) + double_literal(self.medians[name])
 
     def transform(self, df: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ LAPSED_AFTER_DAYS = 365
 
 
 def split_by_date(day: str, timeline: Timeline = TIMELINE) -> Column:
+    """The name of the split that a day falls in."""
     ends = {TRAIN: timeline.train_end, VALIDATION: timeline.validation_end}
     return first_match({name: F.col(day) <= day_literal(end) for name, end in ends.items()}, TEST)
 

@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import money
 from ledgerloom.functions.labels import in_domain
 from ledgerloom.operators.joins import join_aggregated, join_roles
+from ledgerloom.operators.salting import join_lookup, salt_hot_rows
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.schemas import AGE_GROUPS
 
 
+def _items(tables: Catalog) -> DataFrame:
+    """The raw lines, salted for the joins below if one line has been sent over and over."""
+    return salt_hot_rows(tables["order_items"], ["order_id", "product_id"])
+
+
 def order_lines(tables: Catalog) -> DataFrame:
     """Every order line, repeats included, with its revenue."""
-    return with_revenue(tables["order_items"])
+    return with_revenue(_items(tables))
 
 
 def net_lines(tables: Catalog) -> DataFrame:
@@ -26,7 +32,7 @@ def net_lines(tables: Catalog) -> DataFrame:
     """
     returned = ("refund_amount", "return_quantity")
     lines = join_aggregated(
-        tables["order_items"],
+        _items(tables),
         tables["product_returns"],
         ["order_id", "product_id"],
         *(F.sum(name).alias(name) for name in returned),
@@ -58,7 +64,7 @@ def with_product(df: DataFrame, tables: Catalog) -> DataFrame:
     profits = {"line_cogs": money.line_cogs(), "gross_profit": gross_profit}
     if "refund_amount" in df.columns:
         profits["net_profit"] = gross_profit - F.col("refund_amount")
-    return df.join(tables["products"], "product_id", "left").withColumns(profits)
+    return join_lookup(df, tables["products"], ["product_id"]).withColumns(profits)
 
 
 def with_promotion(df: DataFrame, tables: Catalog) -> DataFrame:
@@ -67,7 +73,8 @@ def with_promotion(df: DataFrame, tables: Catalog) -> DataFrame:
 
 
 def with_order(df: DataFrame, tables: Catalog) -> DataFrame:
-    return df.join(tables["shop_orders"], "order_id", "left")
+    """Add the order's store, date, customer, zip, status and payment; all null for an unknown order."""
+    return join_lookup(df, tables["shop_orders"], ["order_id"])
 
 
 def with_place(df: DataFrame, tables: Catalog) -> DataFrame:
@@ -91,4 +98,5 @@ def shipments(tables: Catalog) -> DataFrame:
 
 
 def with_shipment(df: DataFrame, tables: Catalog) -> DataFrame:
-    return df.join(shipments(tables), "order_id", "left")
+    """Add the order's shipping dates, fee and `days_to_deliver`."""
+    return join_lookup(df, shipments(tables), ["order_id"])

@@ -73,6 +73,8 @@ SINGLE_EVENT_FLAGS = ("is_double_11", "is_double_12", "is_national_day", "is_lab
 
 
 class EventDay(NamedTuple):
+    """A day that an event affects. `year_no` is the event's year, which `event_date` may lie outside."""
+
     event_name: str
     year_no: int
     day_offset: int

@@ -33,7 +33,7 @@ def line_cogs() -> Column:
 def amount_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The double nearest to the quotient of two amounts; null on a zero divisor.
 
-    Both are first scaled to whole numbers, which doubles hold exactly, so ties and thresholds are judged exactly.
+    Both are first scaled to whole numbers, which doubles hold exactly, so true ties stay ties.
     """
     return ratio(as_column(numerator) * _SMALLEST_UNITS, as_column(denominator) * _SMALLEST_UNITS)
 

@@ -62,6 +62,7 @@ class PropensityModel:
 
 
 def training_rows(dataset: DataFrame) -> DataFrame:
+    """The propensity dataset with numeric features, laid out for training."""
     return in_training_order(as_features(dataset.drop("later_spend"), PROPENSITY_FEATURES), ["customer_id"])
 
 

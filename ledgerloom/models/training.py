@@ -61,4 +61,5 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_regressor(rows: DataFrame, features: Sequence[str], target: str, settings: Boosting) -> GBTRegressionModel:
+    """Fit boosted trees under squared loss to rows that are `in_training_order`."""
     return GBTRegressor(labelCol=target, **settings.mllib_parameters()).fit(assemble(rows, features))

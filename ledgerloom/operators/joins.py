@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.salting import join_lookup
+
 MAX_BROADCAST_LABELS = 10_000
 
 
@@ -24,7 +26,7 @@ def aggregate_for_join(df: DataFrame, keys: Sequence[str], *aggregates: Column)
 
 def join_aggregated(fact: DataFrame, child: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Left-join aggregates of `child`, reducing it to the join keys first."""
-    return fact.join(aggregate_for_join(child, keys, *aggregates), list(keys), "left")
+    return join_lookup(fact, aggregate_for_join(child, keys, *aggregates), keys)
 
 
 def join_per_label(fact: DataFrame, source: DataFrame, label: str, *aggregates: Column) -> DataFrame:
@@ -49,7 +51,7 @@ def join_roles(fact: DataFrame, dimension: DataFrame, key: str, suffixes: Mappin
 
 
 def within_range_of(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Those rows of `large` that can match `batch`, judging by the batch's lowest and highest key.
+    """Those rows of `large` that can match `batch`, going by the batch's lowest and highest key.
 
     Keys that rise with time lie in files of their own, so the scan skips all of history that the batch cannot touch.
     """

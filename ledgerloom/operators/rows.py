@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.summaries import top_k
+from ledgerloom.session import task_slots
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -47,9 +48,7 @@ def spread_for_compute(df: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by bytes, and would otherwise give a compact table to very few of them.
     """
-    spark = df.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1))
-    return df.repartition(n_tasks, *keys)
+    return df.repartition(task_slots(df.sparkSession), *keys)
 
 
 def collapse_copies(df: DataFrame, count_column: str = "n_copies") -> DataFrame:

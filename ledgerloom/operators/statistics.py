@@ -105,7 +105,7 @@ def with_modes(counts: DataFrame) -> DataFrame:
 def histogram(df: DataFrame, column: str, n_bins: int) -> DataFrame:
     """Count a decimal or whole-number column in equal-width bins between its extremes, empty bins included.
 
-    A bin includes its lower edge, and the last its upper edge too; both are judged exactly. No values give no bins.
+    A bin includes its lower edge, and the last its upper edge too; both are compared exactly. No values give no bins.
     """
     value, kind = F.col(column), df.schema[column].dataType
     extremes = df.agg(F.min(value), F.max(value)).first()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics import customers, delivery, geography, inventory, portfolio, promotions, returns, rfm, sales
-from ledgerloom.facts.master import MASTER, MASTER_SCHEMA, build_master, require_columns
+from ledgerloom.facts.master import MASTER, build_master, read_exported_master
 from ledgerloom.facts.rollups import per_product
 from ledgerloom.functions.money import amount_ratio, reported
 from ledgerloom.functions.numeric import as_double, double_literal, total
@@ -32,7 +32,7 @@ _OF_CUSTOMER = ("acquisition_channel", "gender", "age_group")
 _OF_LINE = ("order_id", "line_seq", "product_id", "category", "has_promo", "promo_type_p1", "start_date_p1")
 _MEASURES = ("quantity", "discount_amount", "line_revenue", "net_revenue", "line_cogs", "gross_profit")
 _RETURNS = ("refund_amount", "return_quantity", "is_returned")
-REQUIRED_COLUMNS = _OF_LINE + _OF_ORDER + _OF_CUSTOMER + _MEASURES + _RETURNS
+_USED_COLUMNS = _OF_LINE + _OF_ORDER + _OF_CUSTOMER + _MEASURES + _RETURNS
 
 
 @dataclass(frozen=True)
@@ -99,14 +99,13 @@ def business_review(tables: Catalog, output: OutputFolder, prepared: OutputFolde
     """
     spark, scratch = tables.spark, OutputFolder(tables.spark)
     if prepared and prepared.has_export(MASTER):
-        master = prepared.read_export(MASTER, MASTER_SCHEMA)
+        master = read_exported_master(prepared)
     else:
         log.info("found no exported master table; rebuilding it from the raw tables")
         master = build_master(tables)
-    require_columns(master, REQUIRED_COLUMNS)
 
     def stage_sales() -> tuple[DataFrame, DataFrame]:
-        lines = scratch.write("lines", master.select(*REQUIRED_COLUMNS))
+        lines = scratch.write("lines", master.select(*_USED_COLUMNS))
         return lines, scratch.write("orders", returns.returned_orders(lines, *_OF_ORDER, *_OF_CUSTOMER))
 
     def stage_deliveries() -> DataFrame:

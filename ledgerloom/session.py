@@ -40,6 +40,11 @@ def split_skewed_joins(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_SKEWED_JOINS, "true")
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many ways to spread work: over all cores, or over the shuffle partitions if more of those are configured."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Call `action` on every item from its own thread, so that their Spark jobs share the cluster.
 

@@ -28,6 +28,7 @@ class OutputFolder:
         return self.read(name, df.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables side by side."""
         return dict(zip(tables, map_concurrently(self.spark, lambda item: self.write(*item), tables.items())))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -41,11 +42,15 @@ class OutputFolder:
         return self.read_export(name, df.schema)
 
     def export_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Export several tables side by side."""
         return dict(zip(tables, map_concurrently(self.spark, lambda item: self.export(*item), tables.items())))
 
     def read_export(self, name: str, schema: StructType) -> DataFrame:
         return csv_files.read_export(self.spark, f"{self.path}/{name}.csv", schema)
 
+    def export_header(self, name: str) -> list[str]:
+        return self.spark.read.options(**csv_files.DIALECT).csv(f"{self.path}/{name}.csv").columns
+
     def has_export(self, name: str) -> bool:
         """Whether the export was written to its end."""
         return storage.exists(self.spark, f"{self.path}/{name}.csv/_SUCCESS")

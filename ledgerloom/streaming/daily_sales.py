@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.facts.lines import order_lines, with_product, with_revenue
+from ledgerloom.facts.lines import with_product, with_revenue
 from ledgerloom.facts.rollups import STORE_DAY, revenue_per_day, sales_per_day
 from ledgerloom.functions.money import reported
 from ledgerloom.functions.numeric import total
@@ -71,7 +71,7 @@ class LoadedRevenue:
 
     def apply_load(self, load_no: int, orders: DataFrame) -> bool:
         """Add the orders of a load, with their lines from the catalog; false if that load has been applied before."""
-        lines = within_range_of(order_lines(self.tables), orders, "order_id")
+        lines = with_revenue(within_range_of(self.tables["order_items"], orders, "order_id"))
         stamps = dict.fromkeys(("first_load", "last_load"), F.lit(load_no))
         add_up = combine_by(STORE_DAY, daily_revenue=F.sum, total_orders=F.sum, first_load=F.min, last_load=F.max)
         return self.table.apply(f"load-{load_no}", revenue_per_day(lines, orders).withColumns(stamps), add_up)

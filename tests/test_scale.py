@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.analytics import queries as analytics
 from ledgerloom.datasets import queries as datasets
-from ledgerloom.facts.lines import net_lines, with_place, with_shipment
-from ledgerloom.facts.rollups import per_product
+from ledgerloom.facts.lines import net_lines, with_place, with_product, with_shipment
+from ledgerloom.facts.master import build_master
+from ledgerloom.facts.rollups import daily_sales, order_facts, per_product, product_facts
 from ledgerloom.forecasting import queries as forecasting
+from ledgerloom.models import queries as models
+from ledgerloom.operators import salting
+from ledgerloom.sources.outputs import OutputFolder
 from tests.comparison import assert_same_rows
 from tests.helpers import executed_plan, replacing
 
@@ -53,6 +57,47 @@ def test_a_hot_key_is_split_in_joins_with_aggregates(hot_tables, build):
     assert "skew=true" in executed_plan(joined.agg(F.max(F.xxhash64(*joined.columns))))
 
 
+class TestFloodOfCopies:
+    @pytest.fixture
+    def flooded(self, spark, awkward, configure):
+        """One returned line, sent 20,000 times across 16 files."""
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "1m"})
+        lines = awkward["order_items"]
+        line = lines.join(awkward["product_returns"], ["order_id", "product_id"], "left_semi").limit(1)
+        copies = line.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).drop("copy")
+        stored = OutputFolder(spark).write("order_items", lines.unionByName(copies).repartition(16))
+        return replacing(awkward, order_items=stored)
+
+    @pytest.mark.parametrize("build", [build_master, daily_sales, order_facts, product_facts])
+    def test_salting_changes_no_result(self, flooded, monkeypatch, build):
+        unsalted = build(flooded)
+        monkeypatch.setattr(salting, "MIN_BYTES", 0)
+        assert salting.SALT in net_lines(flooded).columns
+        assert_same_rows(build(flooded), unsalted)
+
+    def test_the_copies_reach_several_tasks_even_without_adaptive_execution(self, flooded, monkeypatch, configure):
+        configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+        monkeypatch.setattr(salting, "MIN_BYTES", 0)
+        for joined in (net_lines(flooded), with_product(net_lines(flooded), flooded)):
+            loads = joined.groupBy(F.spark_partition_id()).agg(F.count("net_revenue"), F.max(joined.columns[-1]))
+            assert max(row[1] for row in loads.collect()) < 8_000
+
+    def test_a_table_without_a_flood_gets_no_salt(self, sample, monkeypatch):
+        monkeypatch.setattr(salting, "MIN_BYTES", 0)
+        assert salting.SALT not in net_lines(sample).columns
+
+
+@pytest.mark.parametrize(
+    "query", [analytics.rfm_scores, datasets.stratified_folds, models.best_f1_threshold, forecasting.recursive_rollout]
+)
+def test_results_survive_the_loss_of_all_shuffle_output(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    before = result.toArrow()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, before, tolerance=0)
+
+
 @pytest.mark.parametrize(
     "query",
     [

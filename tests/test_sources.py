@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom import Catalog
+from ledgerloom import Catalog, cli
 from ledgerloom.errors import DataCheckError
 from ledgerloom.operators.rows import literal_table
 from ledgerloom.session import run_concurrently
@@ -14,7 +14,8 @@ from ledgerloom.sources import storage
 from ledgerloom.sources.extracts import read_ledger_extracts
 from ledgerloom.sources.loading import CsvLoad, load_csv_folder
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.sources.schemas import BIGINT, TEXT, schema_of
+from ledgerloom.sources.schemas import BIGINT, SCHEMAS, TEXT, schema_of
+from ledgerloom.sources.single_store import read_single_store
 from ledgerloom.sources.upsert_table import UpsertTable, combine_by
 from tests.comparison import assert_same_rows
 from tests.helpers import as_dict, file_times
@@ -90,6 +91,38 @@ def test_an_extract_without_date_or_revenue_is_refused(spark, tmp_path, header,
         read_ledger_extracts(spark, [str(tmp_path / "extract.csv")])
 
 
+class TestSingleStore:
+    @pytest.fixture
+    def exports(self, tmp_path):
+        files = {
+            "orders": "order_date,order_id,zip,note\n2022-01-05,1,00123,ignored\n2022-01-06,2,,\n",
+            "payments": "order_id,payment_value,installments\n1,30.5,3\n1,30.5,3\n",
+            "order_items": "order_id,product_id,quantity,unit_price\n1,9,1,10\n2,8,1,10\n1,7,2,10\n1,9,1,10\n",
+            "sales": "Date,Revenue,COGS\n2022-01-05,30.5,20\n",
+        }
+        for name, text in files.items():
+            (tmp_path / f"{name}.csv").write_text(text)
+        return tmp_path
+
+    def test_exports_become_the_declared_tables(self, spark, exports):
+        cli.main(["import", str(exports), str(exports / "out")])
+        tables = Catalog.as_stored(spark, str(exports / "out" / "parquet"))
+        assert list(tables) == ["shop_orders", "order_items", "daily_ledger"]
+        assert all(table.schema == SCHEMAS[name] for name, table in tables.items())
+        orders = tables["shop_orders"].select("order_id", "store_id", "zip", "payment_value", "installments")
+        assert sorted(orders.collect()) == [(1, 1, "00123", Decimal("30.5"), 3), (2, 1, None, None, None)]
+        lines = tables["order_items"].select("order_id", "line_seq", "product_id")
+        assert sorted(lines.collect()) == [(1, 1, 9), (1, 2, 7), (1, 3, 9), (2, 1, 8)]
+        assert tables["daily_ledger"].collect() == [(1, date(2022, 1, 5), Decimal("30.5"), 20)]
+        reloaded = load_csv_folder(spark, str(exports / "out" / "csv"), OutputFolder(spark)).tables
+        assert_same_rows(reloaded["shop_orders"], tables["shop_orders"])
+
+    def test_conflicting_payments_stop_the_import(self, spark, exports):
+        (exports / "payments.csv").write_text("order_id,payment_value,installments\n1,30.5,3\n1,31,3\n")
+        with pytest.raises(DataCheckError, match="order 1 has 2 different payments"):
+            read_single_store(spark, str(exports))
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert storage.scratch_folder(spark, "test").startswith(storage.shared_folder(spark))
 

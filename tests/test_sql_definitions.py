@@ -5,6 +5,7 @@ import pytest
 
 from ledgerloom.cli import available_queries
 from ledgerloom.definitions import sql_for, sql_names
+from ledgerloom.session import map_concurrently
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = available_queries()
@@ -19,14 +20,15 @@ DEFINITIONS = {name: name for name in QUERIES if name in sql_names()} | {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(sql_for(DEFINITIONS[name]), data_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_query_matches_its_definition(spark, name, sample_dir, awkward_dir, empty_dir):
+    def check(data_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert_same_rows(result, run_sql(sql_for(DEFINITIONS[name]), data_dir))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+    map_concurrently(spark, check, (sample_dir, awkward_dir, empty_dir))
 
 
 @pytest.mark.parametrize(
