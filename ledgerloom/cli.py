@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +19,7 @@ from ledgerloom.plans import export, forecast, prescriptive, questions, review
 from ledgerloom.plans.stages import Workflow
 from ledgerloom.quality import queries as quality
 from ledgerloom.session import build_session
+from ledgerloom.settings import TIMELINE, Timeline
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.single_store import read_single_store
 
@@ -50,7 +53,8 @@ def _run_query(arguments: argparse.Namespace) -> None:
 
 def _run_workflow(arguments: argparse.Namespace) -> None:
     search = Search(n_trials=arguments.trials, max_trees=arguments.max_trees)
-    workflow = Workflow(build_session(arguments.master), arguments.input_dir, arguments.output_dir, search)
+    timeline = Timeline(**{name: getattr(arguments, name) for name in asdict(TIMELINE)})
+    workflow = Workflow(build_session(arguments.master), arguments.input_dir, arguments.output_dir, search, timeline)
     workflow.run().show(truncate=False)
 
 
@@ -80,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     workflow.add_argument("output_dir")
     workflow.add_argument("--trials", type=int, default=DEFAULT_SEARCH.n_trials, help="boosting settings to try")
     workflow.add_argument("--max-trees", type=int, default=DEFAULT_SEARCH.max_trees, help="trees per trial, at most")
+    for name, default in asdict(TIMELINE).items():
+        parse = date.fromisoformat if isinstance(default, date) else int
+        workflow.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help="default: %(default)s")
     workflow.set_defaults(run=_run_workflow)
 
     convert = commands.add_parser("import", help="convert the exports of a single store to the declared tables")

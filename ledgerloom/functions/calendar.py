@@ -92,6 +92,12 @@ def event_days() -> list[EventDay]:
     return days
 
 
+def require_events_until(day: date) -> None:
+    """Refuse a day beyond the calendar, which would otherwise pass for one without holidays."""
+    if day.year > TET_DATES[-1].year:
+        raise ValueError(f"the event calendar ends in {TET_DATES[-1].year}; extend TET_DATES to reach {day}")
+
+
 def epoch_day(day: date) -> int:
     """Days since 1970-01-01, as Spark's `unix_date` counts them."""
     return (day - date(1970, 1, 1)).days

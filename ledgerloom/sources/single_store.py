@@ -4,6 +4,7 @@ Such exports have no store ids, line numbers or load times, name their files dif
 of their own. Columns are found by name: extra ones are ignored, and one that a file lacks is null.
 """
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.csv_files import DIALECT
 from ledgerloom.sources.schemas import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Source:
@@ -81,6 +84,8 @@ def _with_payment(orders: DataFrame, payments: DataFrame | None) -> DataFrame:
     paid = payments.select("order_id", "payment_value", "installments").distinct()
     if ambiguous := paid.groupBy("order_id").count().where("count > 1").first():
         raise DataCheckError(f"order {ambiguous.order_id} has {ambiguous['count']} different payments")
+    if n_orphans := paid.join(orders, "order_id", "left_anti").count():
+        log.warning("%d payments belong to no order and are not imported", n_orphans)
     return orders.join(paid, "order_id", "left")
 
 

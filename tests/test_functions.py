@@ -75,6 +75,12 @@ def test_overlapping_events_each_list_their_day():
     assert {(day.event_name, day.day_offset) for day in new_years_eve} == {("year_end", 0), ("new_year", -1)}
 
 
+def test_days_beyond_the_event_calendar_are_refused():
+    calendar.require_events_until(date(2025, 12, 31))
+    with pytest.raises(ValueError, match="TET_DATES"):
+        calendar.require_events_until(date(2026, 1, 1))
+
+
 def test_timeline_rejects_dates_out_of_order():
     assert Timeline().forecast_end == date(2024, 7, 1)
     assert Timeline().ending_on(date(2022, 3, 1)).validation_end == date(2022, 3, 1)

@@ -96,7 +96,7 @@ class TestSingleStore:
     def exports(self, tmp_path):
         files = {
             "orders": "order_date,order_id,zip,note\n2022-01-05,1,00123,ignored\n2022-01-06,2,,\n",
-            "payments": "order_id,payment_value,installments\n1,30.5,3\n1,30.5,3\n",
+            "payments": "order_id,payment_value,installments\n1,30.5,3\n1,30.5,3\n7,1,1\n",
             "order_items": "order_id,product_id,quantity,unit_price\n1,9,1,10\n2,8,1,10\n1,7,2,10\n1,9,1,10\n",
             "sales": "Date,Revenue,COGS\n2022-01-05,30.5,20\n",
         }
@@ -104,8 +104,9 @@ class TestSingleStore:
             (tmp_path / f"{name}.csv").write_text(text)
         return tmp_path
 
-    def test_exports_become_the_declared_tables(self, spark, exports):
+    def test_exports_become_the_declared_tables(self, spark, exports, caplog):
         cli.main(["import", str(exports), str(exports / "out")])
+        assert "1 payments belong to no order" in caplog.text
         tables = Catalog.as_stored(spark, str(exports / "out" / "parquet"))
         assert list(tables) == ["shop_orders", "order_items", "daily_ledger"]
         assert all(table.schema == SCHEMAS[name] for name, table in tables.items())
