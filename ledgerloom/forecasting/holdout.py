@@ -14,7 +14,7 @@ from ledgerloom.datasets.splits import TRAIN, VALIDATION, in_split, with_time_bl
 from ledgerloom.facts.rollups import SALES_SERIES, STORE_DAY
 from ledgerloom.forecasting.structural import DAYS_PER_YEAR, Season, Structure, decompose
 from ledgerloom.models.metrics import compare_forecasts
-from ledgerloom.models.training import Boosting, assemble, fit_regressor, in_training_order
+from ledgerloom.models.training import BoostedRegressor, Boosting, in_training_order
 from ledgerloom.operators.rows import union_all
 from ledgerloom.session import map_concurrently
 from ledgerloom.sources.storage import materialize
@@ -46,8 +46,7 @@ def _fit_and_predict(rows: DataFrame, target: str, fit_on: Column, settings: Boo
     training, held_out = in_training_order(decomposed.where(fit_on), STORE_DAY), decomposed.where(~fit_on)
     if training.isEmpty():
         return held_out.select(*rows.columns, F.col("fitted").alias("predicted"))
-    trees = fit_regressor(training, DAILY_FEATURES, "residual", settings)
-    corrected = trees.transform(assemble(held_out, DAILY_FEATURES))
+    corrected = BoostedRegressor.fit(training, DAILY_FEATURES, "residual", settings).transform(held_out)
     return corrected.select(*rows.columns, (F.col("fitted") + F.col("prediction")).alias("predicted"))
 
 

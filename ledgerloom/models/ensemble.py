@@ -26,12 +26,22 @@ _SAVED_NODES = """
 """
 
 
+def first_tree_weight(learning_rate: float, n_trees: int | np.ndarray) -> float | np.ndarray:
+    """The weight of MLlib's first boosted tree after `n_trees` steps at that rate.
+
+    MLlib's later trees are fitted to what the whole first tree leaves over. The true residual is that plus the part of
+    the first tree not yet taken, so each step takes `learning_rate` of its own tree and of that part.
+    """
+    return 1 - (1 - learning_rate) ** n_trees
+
+
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
     """Trees whose outputs add up to a prediction. All arrays but `roots` have one entry per node.
 
     A row goes `left` if its value of `feature` is at most `threshold`. A leaf has the feature `LEAF` and is its own
     child. `value` already includes the tree's weight, and `cover` is the training weight that reached the node.
+    `first_tree_rate` is the rate at which the first tree gained its weight; 1 if it had it all from the start.
     """
 
     features: tuple[str, ...]
@@ -42,6 +52,7 @@ class TreeEnsemble:
     right: np.ndarray
     value: np.ndarray
     cover: np.ndarray
+    first_tree_rate: float = 1.0
 
     @classmethod
     def constant(cls, features: Sequence[str], value: float) -> "TreeEnsemble":
@@ -55,7 +66,10 @@ class TreeEnsemble:
 
     def first(self, n_trees: int) -> "TreeEnsemble":
         """The boosted model as it was after `n_trees` trees."""
-        return replace(self, roots=self.roots[:n_trees])
+        value = self.value.copy()
+        if n_trees < self.n_trees:
+            value[: self.roots[1]] *= self._first_tree_progress()[n_trees - 1]
+        return replace(self, roots=self.roots[:n_trees], value=value)
 
     def tree_outputs(self, rows: np.ndarray) -> np.ndarray:
         """Each tree's output (columns) for each row of a feature matrix."""
@@ -68,28 +82,39 @@ class TreeEnsemble:
     def predict(self, rows: np.ndarray) -> np.ndarray:
         return self.tree_outputs(rows).sum(axis=1)
 
+    def predict_stages(self, rows: np.ndarray) -> np.ndarray:
+        """The predictions after 1, 2, … trees (columns) for each row of a feature matrix."""
+        outputs = self.tree_outputs(rows)
+        return outputs.cumsum(axis=1) - outputs[:, :1] * (1 - self._first_tree_progress())
+
     def prediction(self) -> Column:
         """The prediction for each row of a DataFrame that has the feature columns."""
         return over_features(self.features, self.predict, "double")
 
     def staged_predictions(self) -> Column:
         """An array of the predictions after 1, 2, … trees."""
-        return over_features(self.features, lambda rows: self.tree_outputs(rows).cumsum(axis=1), "array<double>")
+        return over_features(self.features, self.predict_stages, "array<double>")
+
+    def _first_tree_progress(self) -> np.ndarray:
+        """The share of its final weight that the first tree has reached after 1, 2, … trees."""
+        weights = first_tree_weight(self.first_tree_rate, np.arange(1, self.n_trees + 1))
+        return weights / weights[-1]
 
 
 def export_trees(
-    spark: SparkSession, model: GBTRegressionModel | RandomForestClassificationModel, features: Sequence[str]
+    spark: SparkSession,
+    model: GBTRegressionModel | RandomForestClassificationModel,
+    features: Sequence[str],
+    tree_weights: list[float],
 ) -> TreeEnsemble:
-    """Convert boosted regression trees, or a binary forest that then predicts the probability of class 1."""
+    """Convert regression trees, or a binary forest whose trees then give the probability of class 1."""
     path = f"{scratch_folder(spark, 'model')}/trees"
     model.save(path)
     stats = F.col("impurityStats")
     if isinstance(model, RandomForestClassificationModel):
-        cover = stats[0] + stats[1]
-        value = stats[1] / cover / model.getNumTrees
+        value, cover = stats[1] / (stats[0] + stats[1]), stats[0] + stats[1]
     else:
-        cover = stats[0]
-        value = F.col("prediction") * F.get(F.lit(model.treeWeights), "treeID")
+        value, cover = F.col("prediction"), stats[0]
     nodes = (
         spark.read.schema(_SAVED_NODES)
         .parquet(f"{path}/data")
@@ -109,9 +134,10 @@ def export_trees(
     )
     arrays = {name: nodes[name].to_numpy() for name in nodes.column_names}
     roots = np.flatnonzero(arrays.pop("id") == 0)
-    own_root = roots[arrays.pop("treeID")]
-    children = {side: arrays[side] + own_root for side in ("left", "right")}
-    return TreeEnsemble(tuple(features), roots, **arrays | children)
+    tree = arrays.pop("treeID")
+    arrays |= {side: arrays[side] + roots[tree] for side in ("left", "right")}
+    arrays["value"] = arrays["value"] * np.array(tree_weights)[tree]
+    return TreeEnsemble(tuple(features), roots, **arrays)
 
 
 def over_features(features: Sequence[str], compute: Callable[[np.ndarray], np.ndarray], result_type: str) -> Column:

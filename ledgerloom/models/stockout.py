@@ -56,7 +56,8 @@ def fit_stockout_model(products: DataFrame, settings: Forest = STOCKOUT_FOREST)
         seed=settings.seed,
     )
     rows = in_training_order(weighted, ["product_id", "synthetic_no"], trees_at_once=settings.n_trees)
-    return export_trees(products.sparkSession, learner.fit(assemble(rows, STOCKOUT_FEATURES)), STOCKOUT_FEATURES)
+    forest = learner.fit(assemble(rows, STOCKOUT_FEATURES))
+    return export_trees(products.sparkSession, forest, STOCKOUT_FEATURES, [1 / settings.n_trees] * settings.n_trees)
 
 
 def score_products(products: DataFrame, model: TreeEnsemble) -> DataFrame:

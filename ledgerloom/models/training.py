@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.models.ensemble import TreeEnsemble, export_trees, first_tree_weight
 from ledgerloom.settings import SEED
 from ledgerloom.sources.storage import materialize
 
@@ -18,10 +20,11 @@ _SMALL_TASK_ROWS, _MAX_SMALL_TASKS, _LARGE_TASK_ROWS = 20_000, 8, 250_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a gradient-boosted model.
+    """Settings of a gradient-boosted model. `column_sample` is drawn per node.
 
-    MLlib gives the first tree full weight and applies `learning_rate` from the second on, so a few dozen trees go
-    further here than in libraries that shrink every tree. `column_sample` is drawn per node.
+    MLlib adds its first tree at full weight and applies `learning_rate` from the second on. That gets far with few
+    trees when the signal is strong, but overfits a noisy series. With `shrink_first_tree`, every tree of a regressor,
+    the first included, closes just `learning_rate` of the remaining gap.
     """
 
     n_trees: int
@@ -31,6 +34,7 @@ class Boosting:
     column_sample: float = 1.0
     min_leaf_rows: int = 1
     seed: int = SEED
+    shrink_first_tree: bool = False
 
     def mllib_parameters(self) -> dict[str, object]:
         return {
@@ -60,6 +64,37 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
 
 
-def fit_regressor(rows: DataFrame, features: Sequence[str], target: str, settings: Boosting) -> GBTRegressionModel:
-    """Fit boosted trees under squared loss to rows that are `in_training_order`."""
-    return GBTRegressor(labelCol=target, **settings.mllib_parameters()).fit(assemble(rows, features))
+@dataclass(frozen=True)
+class BoostedRegressor:
+    """Boosted trees under squared loss."""
+
+    model: GBTRegressionModel
+    features: Sequence[str]
+    settings: Boosting
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], target: str, settings: Boosting) -> "BoostedRegressor":
+        """Fit on rows that are `in_training_order`."""
+        parameters = settings.mllib_parameters()
+        if settings.shrink_first_tree:
+            # MLlib fits its later trees to twice the residual, the gradient of the squared error.
+            parameters["stepSize"] /= 2
+        return cls(GBTRegressor(labelCol=target, **parameters).fit(assemble(rows, features)), features, settings)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction`, without leaving the JVM."""
+        first_tree = self.model.trees[0].setPredictionCol("first_tree")
+        scored = self.model.transform(first_tree.transform(assemble(rows, self.features)))
+        prediction = F.col("prediction") - (1 - self._first_weight()) * F.col("first_tree")
+        return scored.select(*rows.columns, prediction.alias("prediction"))
+
+    def export(self, spark: SparkSession) -> TreeEnsemble:
+        weights = [self._first_weight(), *self.model.treeWeights[1:]]
+        trees = export_trees(spark, self.model, self.features, weights)
+        return replace(trees, first_tree_rate=self._first_rate())
+
+    def _first_rate(self) -> float:
+        return self.settings.learning_rate if self.settings.shrink_first_tree else 1.0
+
+    def _first_weight(self) -> float:
+        return first_tree_weight(self._first_rate(), self.settings.n_trees)

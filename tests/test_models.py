@@ -14,7 +14,7 @@ from ledgerloom.datasets.products import STOCKOUT_FEATURES, stockout_dataset
 from ledgerloom.models import metrics, propensity, queries, stockout
 from ledgerloom.models.attribution import Explainer
 from ledgerloom.models.ensemble import LEAF, export_trees
-from ledgerloom.models.training import Boosting, assemble, fit_regressor, in_training_order
+from ledgerloom.models.training import BoostedRegressor, Boosting, assemble, in_training_order
 from ledgerloom.operators.rows import literal_table
 from ledgerloom.sources.outputs import OutputFolder
 from tests.helpers import read_csv_folder, to_pandas
@@ -32,18 +32,21 @@ def rows(spark):
     return literal_table(spark, records, schema)
 
 
-@pytest.fixture(scope="module", params=["boosted", "forest"])
+@pytest.fixture(scope="module", params=["boosted", "shrunk", "forest"])
 def fitted(spark, rows, request):
-    """Exported trees, the rows' feature matrix, and MLlib's own predictions for it."""
+    """Exported trees, the rows' feature matrix, and the JVM's own predictions for it."""
     training = in_training_order(rows, ["id"])
-    if request.param == "boosted":
-        model, prediction = fit_regressor(training, FEATURES, "y", SETTINGS), F.col("prediction")
+    if request.param != "forest":
+        settings = replace(SETTINGS, shrink_first_tree=request.param == "shrunk")
+        model = BoostedRegressor.fit(training, FEATURES, "y", settings)
+        trees, scored = model.export(spark), model.transform(rows)
     else:
         labelled = assemble(training, FEATURES).selectExpr("features", "int(y > 1) AS label", "if(y > 1, 9, 1) AS w")
         model = RandomForestClassifier(numTrees=5, maxDepth=7, weightCol="w", seed=1).fit(labelled)
-        prediction = vector_to_array(F.col("probability"))[1]
-    scored = to_pandas(model.transform(assemble(rows, FEATURES)).select(*FEATURES, prediction.alias("expected")))
-    return export_trees(spark, model, FEATURES), scored[FEATURES].to_numpy(), scored["expected"].to_numpy()
+        trees, scored = export_trees(spark, model, FEATURES, [0.2] * 5), model.transform(assemble(rows, FEATURES))
+        scored = scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+    scored = to_pandas(scored.select(*FEATURES, "prediction"))
+    return trees, scored[FEATURES].to_numpy(), scored["prediction"].to_numpy()
 
 
 def expected_output(trees, row, present):
@@ -90,8 +93,20 @@ class TestTrees:
 
     def test_a_seed_repeats_the_model_whatever_the_input_layout(self, rows):
         layouts = (rows.coalesce(1), rows.orderBy(F.desc("y")).repartition(5))
-        one, other = (fit_regressor(in_training_order(df, ["id"]), FEATURES, "y", SETTINGS) for df in layouts)
-        assert one.toDebugString.splitlines()[1:] == other.toDebugString.splitlines()[1:]
+        one, other = (BoostedRegressor.fit(in_training_order(df, ["id"]), FEATURES, "y", SETTINGS) for df in layouts)
+        assert one.model.toDebugString.splitlines()[1:] == other.model.toDebugString.splitlines()[1:]
+
+    def test_every_shrunk_tree_closes_the_learning_rates_share_of_the_gap(self, spark, rows):
+        step = rows.selectExpr("double(a > 0) AS x", "if(a > 0, 100D, 0D) AS y")
+        settings = Boosting(n_trees=3, max_depth=1, learning_rate=0.1, shrink_first_tree=True)
+        trees = BoostedRegressor.fit(step, ["x"], "y", settings).export(spark)
+        row = np.array([[1.0]])
+        np.testing.assert_allclose(trees.predict_stages(row)[0], [10, 19, 27.1])
+
+    def test_stages_equal_the_models_cut_to_that_many_trees(self, fitted):
+        trees, matrix, _ = fitted
+        cut = [trees.first(n_trees).predict(matrix) for n_trees in range(1, trees.n_trees + 1)]
+        np.testing.assert_allclose(trees.predict_stages(matrix), np.column_stack(cut), atol=1e-12)
 
 
 class TestMetrics:
@@ -157,8 +172,12 @@ class TestStockout:
         exported = read_csv_folder(tmp_path / "restock_list.csv")
         assert sorted(exported["product_id"]) == sorted(alerts.loc[alerts["is_alert"], "product_id"])
         assert exported["risk_probability"].is_monotonic_decreasing
-        importance = to_pandas(OutputFolder(spark, str(tmp_path)).read("feature_importance"), "mean_abs_contribution")
-        assert importance["feature"].iloc[-1] == "stock_on_hand"
+
+        written = to_pandas(OutputFolder(spark, str(tmp_path)).read("feature_importance"), "feature")
+        explained = to_pandas(queries.stockout_attributions(spark, sample_dir, stockout.STOCKOUT_FOREST.n_trees))
+        expected = explained["contribution"].abs().groupby(explained["feature"]).mean()
+        np.testing.assert_allclose(written["mean_abs_contribution"], expected)
+        assert set(expected.nlargest(2).index) == {"stock_on_hand", "avg_stockout_days"}
 
     def test_attributions_explain_every_product(self, spark, awkward, awkward_dir):
         explained = to_pandas(queries.stockout_attributions(spark, awkward_dir, n_trees=10))
