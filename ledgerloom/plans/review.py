@@ -102,7 +102,7 @@ def business_review(tables: Catalog, output: OutputFolder, prepared: OutputFolde
         master = read_exported_master(prepared)
     else:
         log.info("found no exported master table; rebuilding it from the raw tables")
-        master = build_master(tables)
+        master = build_master(tables, _USED_COLUMNS)
 
     def stage_sales() -> tuple[DataFrame, DataFrame]:
         lines = scratch.write("lines", master.select(*_USED_COLUMNS))
