@@ -1,108 +1,137 @@
 """Exact nearest neighbours among the rows of a large table.
 
-Points are sorted along one direction and cut into blocks of bounded size. A search within its own block gives each
-point a radius that its true neighbours cannot exceed. Projection never lengthens a distance, so the point then has to
-visit only the blocks within that radius along the direction. No task ever holds more than two blocks.
+Points are sorted along a Z-order curve, which keeps near points together, and cut into blocks of bounded size. A search
+within its own block gives each point a radius that its true neighbours cannot exceed. The point then visits only the
+blocks whose bounding box lies within that radius: usually a few, however many blocks there are.
+
+All distances stay squared until the end.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import aggregate_for_join
-from ledgerloom.operators.ordering import with_position, with_running_totals
-from ledgerloom.operators.rows import stack
+from ledgerloom.operators.ordering import with_position
 from ledgerloom.operators.summaries import rank_by
 from ledgerloom.sources.storage import materialize
 
-BLOCK_ROWS = 1_024
+BLOCK_ROWS = 512
+
+# This many consecutive blocks form an area, this many areas a larger one, and so on.
+FAN_OUT = 16
 
-# Radii are widened by this relative amount, so that rounding in the projection cannot hide a block.
-_SLACK = 1e-9
+_CURVE_BITS = 48
 
 
 def nearest_neighbours(points: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each point, its `k` nearest other points by Euclidean distance; fewer if there are not that many.
 
-    `points` has a unique whole-number `id` and a `vector` of doubles. The result has `id`, `neighbour_id`, `distance`
-    and `neighbour_rank`. Among equally distant points the choice is repeatable but arbitrary.
+    `points` has a unique whole-number `id` and a `vector` of doubles, and is read several times. The result has `id`,
+    `neighbour_id`, `distance` and `neighbour_rank`. Among equally distant points the choice is repeatable but
+    arbitrary.
     """
     if block_rows < 2 * (k + 1):
         raise ValueError("block_rows must be at least 2 × (k + 1), so that every block holds k neighbours")
-    ordered = with_position(points.select("id", "vector", _projection().alias("along")), ["along", "id"], "position")
-    n_points = ordered.count()
-    n_blocks = max(1, math.ceil(n_points / block_rows))
-
-    def block_at(position: Column) -> Column:
-        return F.floor((position - 1) * (n_blocks / max(n_points, 1)))
-
-    members = ordered.select("id", "vector", "along", block_at(F.col("position")).alias("block"))
-    at_home = members.withColumn("home", F.col("block"))
-    found = _search(at_home, at_home, k)
+    members, n_blocks = in_blocks(points, block_rows)
+    found = _search(members, members, ["block"], k)
     if n_blocks > 1:
         found = materialize(found)
-        reach = _positions_within_radius(members, found)
-        visits = materialize(
-            at_home.join(reach, "id")
-            .withColumn("block", F.explode(F.sequence(block_at(F.col("first")), block_at(F.col("last")))))
-            .where(F.col("block") != F.col("home"))
-        )
-        hosts = aggregate_for_join(visits, ["block", "home"], F.count("*")).join(members, "block")
-        found = found.unionByName(_search(visits, hosts, k))
-    rank = rank_by("distance", "neighbour_id", within=["id"])
-    return found.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= k)
-
-
-def _projection() -> Column:
-    """The position along a unit direction in which every feature has a different, non-zero weight.
-
-    Such a direction also separates points that agree in their largest features.
+        seekers = members.join(found.groupBy("id").agg(F.max("distance").alias("radius")), "id")
+        # A block receives its visitors area by area, so even one that everybody visits overloads no task.
+        visits = materialize(plan_visits(seekers, n_blocks).withColumn("origin", F.floor(F.col("home") / FAN_OUT)))
+        hosts = visits.select("block", "origin").distinct().join(members, "block")
+        found = found.unionByName(_search(visits, hosts, ["block", "origin"], k))
+    ranked = found.withColumn("neighbour_rank", rank_by("distance", "neighbour_id", within=["id"]))
+    return ranked.where(F.col("neighbour_rank") <= k).withColumn("distance", F.sqrt("distance"))
+
+
+def in_blocks(points: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """The points with their `block`, numbered from 0 along the curve, and the number of blocks."""
+    n_points, low, high = points.agg(F.count("*"), F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
+    n_blocks = math.ceil(n_points / block_rows)
+    if n_blocks <= 1:
+        return points.select("id", "vector", F.lit(0).alias("block")), n_blocks
+    ordered = with_position(points.select("id", "vector", _z_order(low, high).alias("z")), ["z", "id"], "position")
+    block = F.floor((F.col("position") - 1) * (n_blocks / n_points))
+    return ordered.select("id", "vector", block.alias("block")), n_blocks
+
+
+def plan_visits(seekers: DataFrame, n_blocks: int) -> DataFrame:
+    """One row per point of `in_blocks` and other `block` whose box lies strictly within the point's `radius`.
+
+    Whole blocks are matched first, from the largest areas down to single blocks, so a block is compared only with
+    the parts of areas that are within its reach.
     """
-    size = F.size("vector")
-    weighted = F.transform("vector", lambda value, index: value * F.sqrt(size + index))
-    length = F.sqrt(size * (3 * size - 1) / 2)
-    return F.aggregate(weighted, F.lit(0.0), lambda so_far, term: so_far + term) / length
+    seekers = materialize(seekers)
+    axes = range(seekers.select(F.size("vector")).first()[0])
+
+    def box(low: str, high: str) -> list[Column]:
+        return [
+            F.array(*(F.min(F.col(low)[axis]) for axis in axes)).alias("low"),
+            F.array(*(F.max(F.col(high)[axis]) for axis in axes)).alias("high"),
+        ]
+
+    def distance_to_box(low: str, high: str) -> Column:
+        """Summed in the same order as in `_search`, so that rounding cannot put a box beyond a point inside it."""
+        gaps = (f"greatest(low[{axis}] - {high}[{axis}], {low}[{axis}] - high[{axis}], 0)" for axis in axes)
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    boxes = materialize(seekers.groupBy("block").agg(*box("vector", "vector"), F.max("radius")))
+    pairs = boxes.toDF("home", "home_low", "home_high", "reach").withColumn("area", F.lit(0))
+    parts = F.explode(F.sequence(F.col("area") * FAN_OUT, (F.col("area") + 1) * FAN_OUT - 1))
+    for size in _area_sizes(n_blocks):
+        areas = boxes.groupBy(F.floor(F.col("block") / size).alias("area")).agg(*box("low", "high"))
+        pairs = pairs.drop("low", "high").withColumn("area", parts).join(areas, "area")
+        pairs = pairs.where(distance_to_box("home_low", "home_high") < F.col("reach"))
+    return (
+        seekers.withColumnRenamed("block", "home")
+        .join(pairs.where(F.col("area") != F.col("home")), "home")
+        .where(distance_to_box("vector", "vector") < F.col("radius"))
+        .select("id", "vector", "home", F.col("area").alias("block"))
+    )
 
 
-def _positions_within_radius(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The `first` and `last` sorted position that each point has to reach. A point among exact copies needs none.
+def _area_sizes(n_blocks: int) -> list[int]:
+    """The blocks per area at each level, from the coarsest down to 1."""
+    sizes = [1]
+    while sizes[0] * FAN_OUT < n_blocks:
+        sizes.insert(0, sizes[0] * FAN_OUT)
+    return sizes
 
-    Both ends of every radius are sorted in among the points, where a running count of points gives their position.
-    """
-    radii = found.groupBy("id").agg(F.max("distance").alias("radius")).where(F.col("radius") > 0)
-    along = F.col("along")
-    radius = F.col("radius") + _SLACK * (F.col("radius") + F.abs(along))
-    ends = members.join(radii, "id").select(
-        "id", stack([{"at": along - radius, "side": -1}, {"at": along + radius, "side": 1}])
-    )
-    marks = ends.unionByName(members.select("id", along.alias("at"), F.lit(0).alias("side")))
-    counted = with_running_totals(marks, ["at", "side", "id"], {"n_passed": (F.col("side") == 0).cast("long")})
-    return (
-        counted.where(F.col("side") != 0)
-        .groupBy("id")
-        .agg((F.min("n_passed") + 1).alias("first"), F.max("n_passed").alias("last"))
-    )
+
+def _z_order(low: float, high: float) -> Column:
+    """A sort key that interleaves the bits of all coordinates. They share one scale, as they do in a distance."""
+
+    @F.pandas_udf("binary")
+    def interleave(vectors: pd.Series) -> pd.Series:
+        fractions = np.nan_to_num((np.stack(vectors) - low) / (high - low or 1.0))
+        cells = (fractions * (2**_CURVE_BITS - 1)).astype(np.int64)
+        bits = np.hstack([(cells >> bit & 1).astype(bool) for bit in reversed(range(_CURVE_BITS))])
+        return pd.Series([key.tobytes() for key in np.packbits(bits, axis=1)])
+
+    return interleave("vector")
 
 
-def _search(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Each seeker's `k` nearest candidates among those with the same `home` and `block`."""
+def _search(seekers: DataFrame, candidates: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """Each seeker's `k` nearest candidates among those with the same `keys`."""
 
     def nearest(rows: pd.DataFrame) -> pd.DataFrame:
         seeking, offered = rows[rows["seeks"]], rows[~rows["seeks"]].sort_values("id")
         ids, other_ids = seeking["id"].to_numpy(), offered["id"].to_numpy()
         squares = np.where(ids[:, None] == other_ids, np.inf, 0.0)
-        for own, other in zip(np.stack(seeking["vector"]).T, np.stack(offered["vector"]).T):
+        for own, other in zip(np.stack(seeking["vector"], axis=1), np.stack(offered["vector"], axis=1)):
             squares += (own[:, None] - other) ** 2
-        best = np.argsort(squares, axis=1, kind="stable")[:, :k]
-        distance = np.sqrt(np.take_along_axis(squares, best, axis=1)).ravel()
+        best = np.argpartition(squares, min(k, len(offered)) - 1, axis=1)[:, :k]
+        distance = np.take_along_axis(squares, best, axis=1).ravel()
         pairs = {"id": ids.repeat(best.shape[1]), "neighbour_id": other_ids[best].ravel(), "distance": distance}
         return pd.DataFrame(pairs)[np.isfinite(distance)]
 
     def side(df: DataFrame, seeks: bool) -> DataFrame:
-        return df.select("home", "block", "id", "vector", F.lit(seeks).alias("seeks"))
+        return df.select(*keys, "id", "vector", F.lit(seeks).alias("seeks"))
 
     both = side(seekers, True).unionByName(side(candidates, False))
-    return both.groupBy("home", "block").applyInPandas(nearest, "id bigint, neighbour_id bigint, distance double")
+    return both.groupBy(*keys).applyInPandas(nearest, "id bigint, neighbour_id bigint, distance double")

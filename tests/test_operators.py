@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import joins, statistics
-from ledgerloom.operators.neighbours import nearest_neighbours
+from ledgerloom.operators.neighbours import in_blocks, nearest_neighbours, plan_visits
 from ledgerloom.operators.ordering import with_position, with_running_totals
 from ledgerloom.operators.rows import constant_columns, literal_table, seeded_sample
 from ledgerloom.operators.summaries import is_highest, is_lowest
@@ -48,6 +48,16 @@ def test_nearest_neighbours_equal_brute_force(spark, many_ranges, block_rows):
     assert not found.duplicated(["id", "neighbour_id"]).any()
 
 
+def test_a_point_visits_only_a_few_of_many_blocks(spark):
+    n_points = 40_000
+    coordinates = (F.pmod(F.xxhash64("id", F.lit(axis)), 10**6) / 10**6 for axis in range(2))
+    members, n_blocks = in_blocks(spark.range(n_points).withColumn("vector", F.array(*coordinates)), block_rows=32)
+    radius_of_twenty_points = 20 / (np.pi * n_points)
+    visits = plan_visits(members.withColumn("radius", F.lit(radius_of_twenty_points)), n_blocks)
+    assert n_blocks == 1_250
+    assert 1 < visits.count() / n_points < 10
+
+
 def test_few_points_have_fewer_neighbours(spark):
     points = literal_table(spark, [(1, [0.0]), (2, [3.0])], "id bigint, vector array<double>")
     assert as_dict(nearest_neighbours(points, 5), "id", "neighbour_id") == {1: 2, 2: 1}
