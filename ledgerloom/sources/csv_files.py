@@ -1,10 +1,20 @@
 """Headered UTF-8 CSV in the RFC 4180 dialect, read and written without changing any text."""
 
+import logging
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+log = logging.getLogger(__name__)
+
 REJECTED_RECORD = "rejected_record"
 
+# A file up to this size is a fair load for one task.
+MAX_UNSPLIT_BYTES = 128 * 2**20
+
+_QUOTED_FIELD = r'(^|,)("[^"]*+")++(?=,|$)'
+
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -20,10 +30,28 @@ WRITE_OPTIONS = DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _NEVER_WRITTEN = chr(0xFFFF) + chr(0xFFFE)
 
 
-def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
-    """Check headers against the schema. Only text can hold a line break; without any, files stay splittable."""
-    has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    return spark.read.options(**DIALECT, enforceSchema=False, multiLine=has_text)
+def reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
+    """A reader that checks headers. Only with `whole_files`, one task to a file, may a record span several lines."""
+    return spark.read.options(**DIALECT, enforceSchema=False, multiLine=whole_files)
+
+
+def needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """False if a file is too large for one task and splitting is safe, because every quoted field ends on its line.
+
+    That is found by a scan of plain lines, which any number of tasks can share. Small files are not scanned.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
+        return True
+    if lines.where(lines.value.contains('"') & F.regexp_replace("value", _QUOTED_FIELD, "").contains('"')).isEmpty():
+        return False
+    log.warning("%s has line breaks or stray quotes within fields; deliver it as smaller files to load it faster", path)
+    return True
+
+
+def _has_text(schema: StructType) -> bool:
+    """Only text can hold a line break."""
+    return any(isinstance(field.dataType, StringType) for field in schema)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -31,7 +59,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     A damaged record fails the read.
     """
-    return _reader(spark, schema).csv(path, schema=schema, mode="FAILFAST", nullValue=_NEVER_WRITTEN)
+    return reader(spark, _has_text(schema)).csv(path, schema=schema, mode="FAILFAST", nullValue=_NEVER_WRITTEN)
 
 
 def with_rejects(schema: StructType) -> StructType:
@@ -45,6 +73,6 @@ def read_raw(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     The extra column `rejected_record` holds the text of any record that does not fit the schema. Spark only parses
     the columns that a query uses, so store the result whole before relying on that column.
     """
-    return _reader(spark, schema).csv(
+    return reader(spark, _has_text(schema) and needs_whole_files(spark, path)).csv(
         path, schema=with_rejects(schema), mode="PERMISSIVE", columnNameOfCorruptRecord=REJECTED_RECORD
     )

@@ -9,7 +9,7 @@ from ledgerloom.errors import DataCheckError
 from ledgerloom.functions.calendar import parse_day
 from ledgerloom.operators.rows import union_all
 from ledgerloom.session import map_concurrently
-from ledgerloom.sources.csv_files import DIALECT
+from ledgerloom.sources import csv_files
 from ledgerloom.sources.schemas import MONEY
 
 # The headers under which each amount may arrive, in order of preference. Case does not matter.
@@ -61,5 +61,5 @@ def conform_extract(extract: DataFrame) -> DataFrame:
 
 def read_ledger_extracts(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Combine CSV extracts into one ledger. Each path is a file, or a folder of files that share a header."""
-    extracts = map_concurrently(spark, lambda path: spark.read.options(**DIALECT, enforceSchema=False).csv(path), paths)
+    extracts = map_concurrently(spark, lambda path: csv_files.reader(spark, whole_files=False).csv(path), paths)
     return union_all(conform_extract(extract) for extract in extracts)

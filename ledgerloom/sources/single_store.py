@@ -15,9 +15,8 @@ from ledgerloom.errors import DataCheckError
 from ledgerloom.operators.joins import join_aggregated
 from ledgerloom.operators.ordering import with_position
 from ledgerloom.session import map_concurrently
-from ledgerloom.sources import storage
+from ledgerloom.sources import csv_files, storage
 from ledgerloom.sources.catalog import Catalog
-from ledgerloom.sources.csv_files import DIALECT
 from ledgerloom.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -68,7 +67,7 @@ def read_single_store(spark: SparkSession, folder: str, store_id: int = 1) -> Ca
 def _read_text(spark: SparkSession, path: str) -> DataFrame | None:
     if not storage.exists(spark, path):
         return None
-    table = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    table = csv_files.reader(spark, csv_files.needs_whole_files(spark, path)).csv(path)
     return table.toDF(*(header.lower() for header in table.columns))
 
 
@@ -91,7 +90,7 @@ def _with_payment(orders: DataFrame, payments: DataFrame | None) -> DataFrame:
 
 def _with_line_numbers(items: DataFrame) -> DataFrame:
     """Number the lines of each order from 1 as they stand in the file, however many lines an order has."""
-    in_file_order = items.withColumn("_record", F.monotonically_increasing_id())
-    numbered = with_position(in_file_order, ["order_id", "_record"], "_position")
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    numbered = with_position(items.withColumn("_place", place), ["order_id", "_place"], "_position")
     with_first = join_aggregated(numbered, numbered, ["order_id"], F.min("_position").alias("_first"))
     return with_first.withColumn("line_seq", F.col("_position") - F.col("_first") + 1)

@@ -10,7 +10,7 @@ from ledgerloom import Catalog, cli
 from ledgerloom.errors import DataCheckError
 from ledgerloom.operators.rows import literal_table
 from ledgerloom.session import run_concurrently
-from ledgerloom.sources import storage
+from ledgerloom.sources import csv_files, storage
 from ledgerloom.sources.extracts import read_ledger_extracts
 from ledgerloom.sources.loading import CsvLoad, load_csv_folder
 from ledgerloom.sources.outputs import OutputFolder
@@ -58,6 +58,30 @@ def test_malformed_records_are_set_aside_and_missing_files_reported(spark, tmp_p
     assert list(CsvLoad.from_landing(landing).tables) == ["zip_areas", "daily_ledger"]
 
 
+@pytest.fixture
+def every_file_is_large(monkeypatch, configure):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+
+
+@pytest.mark.parametrize(
+    ("field", "city", "is_split"),
+    [
+        ('"A, ""B"""', 'A, "B"', True),
+        ('""', None, True),
+        ('"two\nlines"', "two\nlines", False),
+        ('"quoted ""\n"" break"', 'quoted "\n" break', False),
+        ('5" and 6"', '5" and 6"', False),
+    ],
+)
+def test_a_large_file_is_split_only_where_that_is_safe(spark, tmp_path, every_file_is_large, field, city, is_split):
+    records = [f"{number},{field if number == 200 else 'Hue'},North,One" for number in range(300)]
+    (tmp_path / "zips.csv").write_text("\n".join(["zip,city,region,district", *records]))
+    table = csv_files.read_raw(spark, str(tmp_path / "zips.csv"), SCHEMAS["zip_areas"])
+    assert as_dict(table, "zip", "city") == {str(number): "Hue" for number in range(300)} | {"200": city}
+    assert (table.select("zip", F.spark_partition_id().alias("task")).dropDuplicates(["task"]).count() > 1) == is_split
+
+
 def test_a_file_with_other_columns_is_not_loaded_by_position(spark, tmp_path):
     (tmp_path / "daily_ledger.csv").write_text("store_id,ledger_date,cogs,revenue\n1,2022-01-01,1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
@@ -118,6 +142,12 @@ class TestSingleStore:
         reloaded = load_csv_folder(spark, str(exports / "out" / "csv"), OutputFolder(spark)).tables
         assert_same_rows(reloaded["shop_orders"], tables["shop_orders"])
 
+    def test_lines_keep_their_order_across_the_parts_of_a_split_file(self, spark, tmp_path, every_file_is_large):
+        records = "".join(f"1,{product}\n" for product in range(1_000, 0, -1))
+        (tmp_path / "order_items.csv").write_text("order_id,product_id\n" + records)
+        lines = read_single_store(spark, str(tmp_path))["order_items"]
+        assert as_dict(lines, "line_seq", "product_id") == {number: 1_001 - number for number in range(1, 1_001)}
+
     def test_conflicting_payments_stop_the_import(self, spark, exports):
         (exports / "payments.csv").write_text("order_id,payment_value,installments\n1,30.5,3\n1,31,3\n")
         with pytest.raises(DataCheckError, match="order 1 has 2 different payments"):
