@@ -10,7 +10,7 @@ from ledgerloom.operators.rows import stack
 from ledgerloom.operators.series import Series
 from ledgerloom.operators.summaries import is_highest, is_lowest, overall, rank_by, share_pct
 
-# Conversion is not tracked; it is estimated as this fraction of the sessions that do not bounce.
+# Where conversion is not tracked, it is estimated as this fraction of the sessions that do not bounce.
 ENGAGED_CONVERSION = 0.05
 
 
@@ -39,24 +39,25 @@ def channel_ltv(customers: DataFrame) -> DataFrame:
 
 
 def traffic_quality(web_traffic: DataFrame) -> DataFrame:
-    """Sessions, mean bounce rate and estimated conversion per traffic source.
+    """Sessions, mean bounce rate and mean conversion per traffic source.
 
-    If any bounce rate in the table exceeds 1, all are taken as percents. Conversion is linear in the bounce rate, so
-    that choice is applied to each source's mean and costs no second scan.
+    Without a `conversion_rate` column, conversion is estimated from the bounce rates, which are all taken as percents
+    if any exceeds 1. The estimate is linear, so that choice is applied to each source's mean and costs no second scan.
     """
-    bounce = nan_to_null("bounce_rate")
+    bounce, is_tracked = nan_to_null("bounce_rate"), "conversion_rate" in web_traffic.columns
     sources = web_traffic.groupBy("traffic_source").agg(
         F.sum("sessions").alias("total_sessions"),
         F.avg(bounce).alias("avg_bounce_rate"),
-        F.avg(clip(bounce, 0, 100)).alias("avg_clipped"),
+        F.avg(nan_to_null("conversion_rate") if is_tracked else clip(bounce, 0, 100)).alias("basis"),
         F.max(bounce).alias("max_bounce"),
     )
     unit = F.when(overall(F.max("max_bounce")) > 1, 100).otherwise(1)
+    conversion = F.col("basis") if is_tracked else (1 - F.col("basis") / unit) * ENGAGED_CONVERSION
     return (
-        sources.withColumn("avg_conversion_rate", (1 - F.col("avg_clipped") / unit) * ENGAGED_CONVERSION)
+        sources.withColumn("avg_conversion_rate", conversion)
         .where(F.isnotnull("traffic_source"))
         .withColumn("is_lowest_bounce", is_lowest("avg_bounce_rate", "traffic_source"))
-        .drop("avg_clipped", "max_bounce")
+        .drop("basis", "max_bounce")
     )
 
 

@@ -1,5 +1,7 @@
 """What promotions bring and what they cost."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from ledgerloom.functions.numeric import clip, percent, percent_change, ratio, t
 from ledgerloom.operators.summaries import is_highest, is_lowest, overall, rank_by
 from ledgerloom.sources.schemas import AGE_GROUPS
 
+# The usual cost of goods in fashion retail, as a share of list revenue.
+ASSUMED_COST_SHARE = Decimal("0.55")
+
 
 def promo_lift(lines: DataFrame) -> DataFrame:
     """One row: how often lines name a promotion, and the mean revenue of lines with and without a known one.
@@ -29,16 +34,24 @@ def promo_lift(lines: DataFrame) -> DataFrame:
     return means.withColumn("lift_pct", percent(F.col("avg_promoted") - baseline, baseline + 1e-9))
 
 
-def promo_roi(lines: DataFrame) -> DataFrame:
-    """Revenue, margin and effective discount per type of primary promotion, with the best and worst real type."""
-    totals = lines.groupBy(F.coalesce("promo_type_p1", F.lit(NO_PROMO_TYPE)).alias("promo_type")).agg(
+def promo_roi(amounts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Revenue, margin and effective discount per type of primary promotion, with the best and worst real type.
+
+    `amounts` are lines or any sums of them that keep the type; without `line_cogs`, cost is taken to be
+    `ASSUMED_COST_SHARE` of list revenue. Orders are counted apart, on `lines`, so that the money does not have to
+    pass through the shuffle of a distinct count.
+    """
+    promo_type = F.coalesce("promo_type_p1", F.lit(NO_PROMO_TYPE)).alias("promo_type")
+    list_revenue = F.sum("line_revenue") + F.sum("discount_amount")
+    cost = total("line_cogs") if "line_cogs" in amounts.columns else list_revenue * F.lit(ASSUMED_COST_SHARE)
+    sums = amounts.groupBy(promo_type).agg(
         F.sum("net_revenue").alias("net_revenue"),
-        total("line_cogs").alias("total_cogs"),
+        cost.alias("total_cogs"),
         F.sum("discount_amount").alias("total_discount"),
-        (F.sum("line_revenue") + F.sum("discount_amount")).alias("list_revenue"),
+        list_revenue.alias("list_revenue"),
         F.sum("quantity").alias("units"),
-        F.count_distinct("order_id").alias("n_orders"),
     )
+    totals = sums.join(lines.groupBy(promo_type).agg(F.count_distinct("order_id").alias("n_orders")), "promo_type")
     discount_pct = amount_ratio(F.col("total_discount") * 100, "list_revenue")
     rated = totals.withColumns(
         {

@@ -1,6 +1,7 @@
 """Business reports over a folder of Parquet tables. Each reads only the tables and columns that it needs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.analytics import (
     customers,
@@ -24,7 +25,7 @@ from ledgerloom.facts.lines import (
     with_product,
     with_promotion,
 )
-from ledgerloom.facts.rollups import order_facts, per_product, product_facts
+from ledgerloom.facts.rollups import order_facts, per_group, per_product, product_facts, regroup
 from ledgerloom.functions.money import reported
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.outputs import OutputFolder
@@ -50,7 +51,8 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue by product category and calendar month."""
     tables = Catalog.from_parquet(spark, data_dir)
-    return sales.category_seasonality(with_product(with_order(net_lines(tables), tables), tables))
+    months = per_group(with_order(net_lines(tables), tables), "product_id", F.month("order_date").alias("month_no"))
+    return sales.category_seasonality(with_product(months, tables))
 
 
 def annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,8 @@ def promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, margin and effective discount per promotion type."""
     tables = Catalog.from_parquet(spark, data_dir)
-    return promotions.promo_roi(with_promotion(with_product(net_lines(tables), tables), tables))
+    sums = per_group(with_promotion(net_lines(tables), tables), "product_id", "promo_type_p1")
+    return promotions.promo_roi(with_product(sums, tables), with_promotion(tables["order_items"], tables))
 
 
 def promo_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,9 @@ def promo_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and region segments, ranked by how much they rely on discounts."""
-    return promotions.discount_targets(order_facts(Catalog.from_parquet(spark, data_dir), with_customer, with_place))
+    tables = Catalog.from_parquet(spark, data_dir)
+    per_customer = regroup(order_facts(tables, with_place), "customer_id", "region")
+    return promotions.discount_targets(with_customer(per_customer, tables))
 
 
 def order_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,7 +121,7 @@ def returns_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order return rates by gender and age group."""
     tables = Catalog.from_parquet(spark, data_dir)
     orders = with_order(returns.returned_orders(net_lines(tables)), tables)
-    return returns.returns_by_demographic(with_customer(orders, tables))
+    return returns.returns_by_demographic(with_customer(returns.customer_returns(orders), tables))
 
 
 def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,9 +64,18 @@ def returns_by_category(orders: DataFrame) -> DataFrame:
     return reported(categories.withColumns(compared).where(F.isnotnull("category")))
 
 
-def returns_by_demographic(orders: DataFrame) -> DataFrame:
-    """Return rate per gender and age group, marking the worst."""
-    groups = orders.groupBy(or_unknown("gender"), or_unknown("age_group")).agg(*_return_rate())
+def customer_returns(orders: DataFrame, *attributes: str) -> DataFrame:
+    """Placed and returned orders per customer, keeping the named attributes of the customer. Guests share one row."""
+    return orders.groupBy("customer_id", *attributes).agg(*_return_rate())
+
+
+def returns_by_demographic(customers: DataFrame) -> DataFrame:
+    """The order return rate of `customer_returns` per gender and age group, marking the worst."""
+    groups = (
+        customers.groupBy(or_unknown("gender"), or_unknown("age_group"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_orders", "n_returned")))
+        .withColumn("return_rate_pct", percent("n_returned", "n_orders"))
+    )
     return groups.withColumn("is_worst", is_highest("return_rate_pct", "gender", "age_group"))
 
 

@@ -61,11 +61,10 @@ def seasonal_index(ledger: DataFrame, keys: Sequence[str] = ("store_id",)) -> Da
     )
 
 
-def category_seasonality(lines: DataFrame) -> DataFrame:
-    """Revenue per category and calendar month over all years, as the columns m01 to m12."""
+def category_seasonality(facts: DataFrame) -> DataFrame:
+    """Revenue per category and `month_no` over all years, as the columns m01 to m12, from lines or sums of them."""
     return reported(
-        lines.dropna(subset=["category", "order_date"])
-        .withColumn("month_no", F.month("order_date"))
+        facts.dropna(subset=["category", "month_no"])
         .groupBy("category")
         .pivot("month_no", list(range(1, 13)))
         .agg(F.sum("net_revenue"))

@@ -21,7 +21,10 @@ def _items(tables: Catalog) -> DataFrame:
 
 
 def order_lines(tables: Catalog) -> DataFrame:
-    """Every order line, repeats included, with its revenue."""
+    """Every order line, repeats included, with its revenue, ready to be joined.
+
+    Lines that are summed before any join need only `with_revenue`, which spares the scan that looks for hot rows.
+    """
     return with_revenue(_items(tables))
 
 

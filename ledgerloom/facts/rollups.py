@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.facts.lines import net_lines, order_lines, with_order, with_product
+from ledgerloom.facts.lines import net_lines, order_lines, with_order, with_product, with_revenue
 from ledgerloom.functions.numeric import total
 from ledgerloom.operators.series import Series
 from ledgerloom.sources.catalog import Catalog
@@ -20,7 +20,7 @@ STORE_DAY = ["store_id", "order_date"]
 SALES_SERIES = Series(("store_id",), "order_date")
 LEDGER_SERIES = Series(("store_id",), "ledger_date")
 
-_ADDITIVE = ("quantity", "line_revenue", "refund_amount", "net_revenue", "line_cogs", "gross_profit")
+_ADDITIVE = ("quantity", "discount_amount", "line_revenue", "refund_amount", "net_revenue", "line_cogs", "gross_profit")
 
 
 def _line_sums(lines: DataFrame) -> list[Column]:
@@ -51,6 +51,12 @@ def per_product(lines: DataFrame, *attributes: str) -> DataFrame:
     )
 
 
+def regroup(sums: DataFrame, *keys: str) -> DataFrame:
+    """Add up sums of lines, such as those `per_order`, by other keys."""
+    measures = (name for name in ("n_lines", "promo_lines", *_ADDITIVE) if name in sums.columns)
+    return sums.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def order_facts(tables: Catalog, *joins: Join) -> DataFrame:
     """One row per order that has lines, known or not: its net sums, its attributes and the given context."""
     orders = with_order(per_order(net_lines(tables)), tables)
@@ -102,4 +108,4 @@ def revenue_per_day(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def daily_revenue(tables: Catalog) -> DataFrame:
     """The revenue and order count of `daily_sales`, without the join to products."""
-    return revenue_per_day(order_lines(tables), tables["shop_orders"])
+    return revenue_per_day(with_revenue(tables["order_items"]), tables["shop_orders"])

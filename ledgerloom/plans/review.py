@@ -29,7 +29,7 @@ EXCESS_STOCK_DAYS = 30
 
 _OF_ORDER = ("order_date", "customer_id", "status_as_entered", "region", "district")
 _OF_CUSTOMER = ("acquisition_channel", "gender", "age_group")
-_OF_LINE = ("order_id", "line_seq", "product_id", "category", "has_promo", "promo_type_p1", "start_date_p1")
+_OF_LINE = ("order_id", "line_seq", "product_id", "category", "month_no", "has_promo", "promo_type_p1", "start_date_p1")
 _MEASURES = ("quantity", "discount_amount", "line_revenue", "net_revenue", "line_cogs", "gross_profit")
 _RETURNS = ("refund_amount", "return_quantity", "is_returned")
 _USED_COLUMNS = _OF_LINE + _OF_ORDER + _OF_CUSTOMER + _MEASURES + _RETURNS
@@ -45,13 +45,17 @@ class _Review:
     deliveries: DataFrame
 
     def promotions(self) -> dict[str, DataFrame]:
-        return {"promo_lift": promotions.promo_lift(self.lines), "promo_roi": promotions.promo_roi(self.lines)}
+        return {
+            "promo_lift": promotions.promo_lift(self.lines),
+            "promo_roi": promotions.promo_roi(self.lines, self.lines),
+        }
 
     def returns(self) -> dict[str, DataFrame]:
+        per_customer = returns.customer_returns(self.orders, "gender", "age_group")
         return {
             "returns_overview": returns.returns_overview(self.orders),
             "returns_by_category": returns.returns_by_category(self.orders),
-            "returns_by_demographic": returns.returns_by_demographic(self.orders),
+            "returns_by_demographic": returns.returns_by_demographic(per_customer),
             "return_reasons": returns.return_reasons(self.tables["product_returns"], self.tables["products"]),
         }
 

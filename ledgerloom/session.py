@@ -1,6 +1,6 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -12,15 +12,23 @@ R = TypeVar("R")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Without this, Spark leaves a hot join key in one task whenever the next step reuses the join's partitioning.
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
-SESSION_DEFAULTS = {
-    SPLIT_SKEWED_JOINS: "true",
-    "spark.sql.adaptive.enabled": "true",
+# Settings that a running session accepts, and that change only how fast a result comes.
+TUNING = {
+    # Without this, Spark leaves a hot join key in one task whenever the next step reuses the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins whose partitions are all measured to be this small use a hash table and skip their sorts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A megabyte of daily rows is seconds of windows and model fits, too much for one task while other cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM only interprets a method that is longer than this, as the fused joins of the wide master table would be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+SESSION_DEFAULTS = TUNING | {
+    "spark.sql.adaptive.enabled": "true",
+    # One job generates more classes than the default cache of 100 holds, and each batch or fold needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time it takes to build a wide plan.
@@ -35,10 +43,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let a session that was built elsewhere split hot join keys, unless its owner has decided the matter."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session's owner has not decided, and return their names."""
+    undecided = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in undecided:
+        spark.conf.set(name, defaults[name])
+    return undecided
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -5,16 +5,19 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.session import map_concurrently, split_skewed_joins
+from ledgerloom.session import TUNING, map_concurrently, set_defaults
 from ledgerloom.sources import storage
 from ledgerloom.sources.schemas import SCHEMAS
 
 
 class Catalog(Mapping[str, DataFrame]):
-    """A read-only mapping of table name to DataFrame. Tables are opened on first use, and may be missing."""
+    """A read-only mapping of table name to DataFrame. Tables are opened on first use, and may be missing.
+
+    Opening a catalog gives a session that was built elsewhere those `TUNING` settings that it leaves open.
+    """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame | None]):
-        split_skewed_joins(spark)
+        set_defaults(spark, TUNING)
         self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame | None] = {}

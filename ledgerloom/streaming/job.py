@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.rows import empty_table
+from ledgerloom.session import set_defaults
 from ledgerloom.sources import storage
 from ledgerloom.sources.schemas import SCHEMAS
 
@@ -104,9 +105,7 @@ class BatchLog:
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Supply settings for as long as it takes a starting query to copy them."""
-    supplied = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in supplied.items():
-        spark.conf.set(name, value)
+    supplied = set_defaults(spark, defaults)
     try:
         yield
     finally:
