@@ -52,7 +52,7 @@ def _run_query(arguments: argparse.Namespace) -> None:
 
 
 def _run_workflow(arguments: argparse.Namespace) -> None:
-    search = Search(n_trials=arguments.trials, max_trees=arguments.max_trees)
+    search = Search(n_trials=arguments.trials, max_trees=arguments.max_trees, max_grown=arguments.max_grown)
     timeline = Timeline(**{name: getattr(arguments, name) for name in asdict(TIMELINE)})
     workflow = Workflow(build_session(arguments.master), arguments.input_dir, arguments.output_dir, search, timeline)
     workflow.run().show(truncate=False)
@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     workflow.add_argument("output_dir")
     workflow.add_argument("--trials", type=int, default=DEFAULT_SEARCH.n_trials, help="boosting settings to try")
     workflow.add_argument("--max-trees", type=int, default=DEFAULT_SEARCH.max_trees, help="trees per trial, at most")
+    workflow.add_argument("--max-grown", type=int, default=DEFAULT_SEARCH.max_grown, help="trees that find new splits")
     for name, default in asdict(TIMELINE).items():
         parse = date.fromisoformat if isinstance(default, date) else int
         workflow.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help="default: %(default)s")

@@ -10,7 +10,7 @@ from ledgerloom.datasets.encoding import as_features
 from ledgerloom.datasets.products import STOCKOUT_FEATURES, stockout_dataset
 from ledgerloom.models import metrics, propensity, stockout
 from ledgerloom.models.propensity import PROPENSITY_BOOSTING, PropensityModel
-from ledgerloom.models.stockout import STOCKOUT_FOREST, Forest
+from ledgerloom.models.stockout import DIAGNOSTIC_TREES, STOCKOUT_FOREST, Forest
 from ledgerloom.models.training import Boosting
 from ledgerloom.operators.joins import join_per_label
 from ledgerloom.session import run_concurrently
@@ -100,7 +100,7 @@ def restock_list_run(
     return run_concurrently(spark, raise_alerts, explain)[0]
 
 
-def stockout_attributions(spark: SparkSession, data_dir: str, n_trees: int = 50) -> DataFrame:
+def stockout_attributions(spark: SparkSession, data_dir: str, n_trees: int = DIAGNOSTIC_TREES) -> DataFrame:
     """Every product's stockout probability, explained as one Shapley contribution per feature."""
     products = _stocked_products(spark, data_dir)
     model = stockout.fit_stockout_model(products, replace(STOCKOUT_FOREST, n_trees=n_trees))
@@ -114,3 +114,17 @@ def stockout_attributions(spark: SparkSession, data_dir: str, n_trees: int = 50)
         "risk_probability",
         "mean_abs_contribution",
     )
+
+
+def explain_restock_alerts(spark: SparkSession, data_dir: str, n_trees: int = DIAGNOSTIC_TREES) -> DataFrame:
+    """Why each alerted product is at risk: the five features that move its stockout probability most."""
+    products = _stocked_products(spark, data_dir)
+    model = stockout.fit_stockout_model(products, replace(STOCKOUT_FOREST, n_trees=n_trees))
+    return stockout.explain_alerts(stockout.with_alerts(materialize(stockout.score_products(products, model))), model)
+
+
+def stockout_cross_validation(spark: SparkSession, data_dir: str, n_trees: int = DIAGNOSTIC_TREES) -> DataFrame:
+    """How well the stockout forest does on products that it has not seen, which its own alerts cannot tell."""
+    scored = stockout.cross_validate(_stocked_products(spark, data_dir), replace(STOCKOUT_FOREST, n_trees=n_trees))
+    measured = metrics.classification_metrics(scored, "risk_probability", "stockout_risk")
+    return measured.withColumnRenamed("n_rows", "n_products")

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.datasets.balance import balanced_set, class_counts, synthetic_positives
 from ledgerloom.datasets.products import LABEL, STOCKOUT_FEATURES
-from ledgerloom.models.attribution import Explainer
+from ledgerloom.datasets.splits import stratified_folds
+from ledgerloom.models.attribution import Explainer, largest_contributions
 from ledgerloom.models.ensemble import TreeEnsemble, export_trees
 from ledgerloom.models.metrics import precision_recall_curve
 from ledgerloom.models.training import assemble, in_training_order
-from ledgerloom.operators.rows import spread_for_compute
+from ledgerloom.operators.rows import spread_for_compute, union_all
+from ledgerloom.session import map_concurrently
 from ledgerloom.settings import SEED
 from ledgerloom.sources.storage import materialize
 
@@ -34,6 +36,9 @@ class Forest:
 
 STOCKOUT_FOREST = Forest()
 
+# Enough trees to explain or assess the model, where the alerts themselves get the full forest.
+DIAGNOSTIC_TREES = 50
+
 
 def fit_stockout_model(products: DataFrame, settings: Forest = STOCKOUT_FOREST) -> TreeEnsemble:
     """Balance the classes with synthetic products, then fit the forest. With one class only, predict that class.
@@ -66,6 +71,20 @@ def score_products(products: DataFrame, model: TreeEnsemble) -> DataFrame:
     return spread_for_compute(products, "product_id").withColumn("risk_probability", probability)
 
 
+def cross_validate(products: DataFrame, settings: Forest = STOCKOUT_FOREST, n_folds: int = 3) -> DataFrame:
+    """Add each product's `fold` and its `risk_probability` from a forest that has not seen that fold.
+
+    Classes are balanced after the split, so that no synthetic product is made from one that is held out.
+    """
+    folded = materialize(stratified_folds(products, "product_id", LABEL, n_folds, settings.seed))
+
+    def score_fold(fold: int) -> DataFrame:
+        model = fit_stockout_model(folded.where(F.col("fold") != fold), settings)
+        return score_products(folded.where(F.col("fold") == fold), model)
+
+    return union_all(map_concurrently(products.sparkSession, score_fold, range(1, n_folds + 1)))
+
+
 def with_alerts(scored: DataFrame) -> DataFrame:
     """Add the `threshold` that gives the best F1, and `is_alert` for products at or above it.
 
@@ -90,6 +109,16 @@ def attributions(products: DataFrame, model: TreeEnsemble) -> DataFrame:
     return explained.withColumn("base_value", F.lit(explainer.base_value))
 
 
+def explain_alerts(alerts: DataFrame, model: TreeEnsemble, n_shown: int = 5) -> DataFrame:
+    """The features that weigh most in each alert. `alerts` must still carry the products' features.
+
+    base_value + the contributions shown + other_contribution = risk_probability.
+    """
+    shown = largest_contributions(attributions(alerts.where("is_alert"), model), ["product_id"], n_shown)
+    explanation = ("feature", "feature_value", "contribution", "other_contribution")
+    return shown.select("product_id", "contribution_rank", *explanation, "base_value", "risk_probability")
+
+
 def mean_abs_contribution() -> Column:
     """The aggregate that measures a feature's importance over `attributions`."""
     return F.avg(F.abs("contribution")).alias("mean_abs_contribution")

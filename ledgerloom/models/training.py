@@ -25,6 +25,10 @@ class Boosting:
     MLlib adds its first tree at full weight and applies `learning_rate` from the second on. That gets far with few
     trees when the signal is strong, but overfits a noisy series. With `shrink_first_tree`, every tree of a regressor,
     the first included, closes just `learning_rate` of the remaining gap.
+
+    Growing a tree takes a pass over the data per level, yet at a low rate one tree hardly differs from the next. With
+    `max_grown`, only that many search for splits; the trees in between keep the last splits and refit their leaves.
+    Under squared loss r such trees add up to one at the rate 1 − (1 − `learning_rate`)^r, so they cost no pass.
     """
 
     n_trees: int
@@ -35,12 +39,32 @@ class Boosting:
     min_leaf_rows: int = 1
     seed: int = SEED
     shrink_first_tree: bool = False
+    max_grown: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_grown is not None and not self.shrink_first_tree:
+            raise ValueError("max_grown needs shrink_first_tree, as a tree at full weight leaves nothing to refit")
+
+    @property
+    def n_grown(self) -> int:
+        return min(self.n_trees, self.max_grown or self.n_trees)
+
+    @property
+    def trees_per_grown(self) -> float:
+        return self.n_trees / self.n_grown
+
+    @property
+    def step(self) -> float:
+        """The joint rate of a grown tree and those that keep its splits."""
+        if self.n_grown == self.n_trees:
+            return self.learning_rate
+        return 1 - (1 - self.learning_rate) ** self.trees_per_grown
 
     def mllib_parameters(self) -> dict[str, object]:
         return {
-            "maxIter": self.n_trees,
+            "maxIter": self.n_grown,
             "maxDepth": self.max_depth,
-            "stepSize": self.learning_rate,
+            "stepSize": self.step,
             "subsamplingRate": self.row_sample,
             "featureSubsetStrategy": str(self.column_sample) if self.column_sample < 1 else "all",
             "minInstancesPerNode": self.min_leaf_rows,
@@ -94,7 +118,7 @@ class BoostedRegressor:
         return replace(trees, first_tree_rate=self._first_rate())
 
     def _first_rate(self) -> float:
-        return self.settings.learning_rate if self.settings.shrink_first_tree else 1.0
+        return self.settings.step if self.settings.shrink_first_tree else 1.0
 
     def _first_weight(self) -> float:
-        return first_tree_weight(self._first_rate(), self.settings.n_trees)
+        return first_tree_weight(self._first_rate(), self.settings.n_grown)

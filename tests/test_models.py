@@ -103,6 +103,14 @@ class TestTrees:
         row = np.array([[1.0]])
         np.testing.assert_allclose(trees.predict_stages(row)[0], [10, 19, 27.1])
 
+    @pytest.mark.parametrize("max_grown", [1, 4, None])
+    def test_trees_that_keep_their_splits_equal_grown_ones_where_the_splits_would_not_change(self, rows, max_grown):
+        step = rows.selectExpr("double(a > 0) AS x", "if(a > 0, 100D, 0D) AS y")
+        settings = Boosting(n_trees=6, max_depth=1, learning_rate=0.1, shrink_first_tree=True, max_grown=max_grown)
+        model = BoostedRegressor.fit(step, ["x"], "y", settings)
+        assert model.model.getNumTrees == (max_grown or 6)
+        assert model.transform(step).agg(F.max("prediction")).first()[0] == pytest.approx(100 * (1 - 0.9**6))
+
     def test_stages_equal_the_models_cut_to_that_many_trees(self, fitted):
         trees, matrix, _ = fitted
         cut = [trees.first(n_trees).predict(matrix) for n_trees in range(1, trees.n_trees + 1)]
@@ -188,6 +196,28 @@ class TestStockout:
         means = explained["contribution"].abs().groupby(explained["feature"]).transform("mean")
         np.testing.assert_allclose(explained["mean_abs_contribution"], means)
 
+    def test_an_alert_is_explained_by_its_largest_attributions(self, spark, awkward_dir):
+        shown = to_pandas(queries.explain_restock_alerts(spark, awkward_dir, n_trees=10), "contribution_rank")
+        whole = to_pandas(queries.stockout_attributions(spark, awkward_dir, n_trees=10))
+        alerted = whole[whole["risk_probability"] >= shown["risk_probability"].min()]
+        assert set(shown["product_id"]) == set(alerted["product_id"]) != set()
+        for product, rows in shown.groupby("product_id"):
+            largest = alerted.loc[alerted["product_id"] == product, "contribution"].abs().nlargest(5)
+            np.testing.assert_allclose(rows["contribution"].abs(), largest, atol=1e-12)
+            rebuilt = rows["base_value"] + rows["contribution"].sum() + rows["other_contribution"]
+            np.testing.assert_allclose(rebuilt, rows["risk_probability"], atol=1e-9)
+
+    def test_unseen_products_are_ranked_well(self, spark, sample, sample_dir):
+        found = queries.stockout_cross_validation(spark, sample_dir).first()
+        assert found.n_products == stockout_dataset(sample["inventory"], sample["products"]).count()
+        assert found.roc_auc > 0.9
+
+    def test_a_label_that_is_pure_noise_is_not_predicted_on_unseen_products(self, sample):
+        dataset = as_features(stockout_dataset(sample["inventory"], sample["products"]), STOCKOUT_FEATURES)
+        noise = dataset.withColumn("stockout_risk", F.expr("int(pmod(hash(product_id), 4) = 0)"))
+        scored = stockout.cross_validate(noise, replace(stockout.STOCKOUT_FOREST, n_trees=10))
+        assert metrics.classification_metrics(scored, "risk_probability", "stockout_risk").first().roc_auc < 0.65
+
     @pytest.mark.parametrize(("label", "expected"), [(0, (0.0, 1.0, False)), (1, (1.0, 1.0, True))])
     def test_one_class_is_its_own_prediction(self, awkward, label, expected):
         dataset = as_features(stockout_dataset(awkward["inventory"], awkward["products"]), STOCKOUT_FEATURES)
@@ -198,7 +228,13 @@ class TestStockout:
 
 
 @pytest.mark.parametrize(
-    "query", [queries.propensity_model_run, queries.restock_list_run, queries.stockout_attributions]
+    "query",
+    [
+        queries.propensity_model_run,
+        queries.restock_list_run,
+        queries.stockout_attributions,
+        queries.explain_restock_alerts,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
