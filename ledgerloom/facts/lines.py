@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import money
 from ledgerloom.functions.labels import in_domain
-from ledgerloom.operators.joins import join_aggregated, join_roles
+from ledgerloom.operators.joins import in_role, join_aggregated
 from ledgerloom.operators.salting import join_lookup, salt_hot_rows
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.schemas import AGE_GROUPS
 
 
 def _items(tables: Catalog) -> DataFrame:
-    """The raw lines, salted for the joins below if one line has been sent over and over."""
+    """The raw lines, salted for the joins below if some order or product holds a large part of them."""
     return salt_hot_rows(tables["order_items"], ["order_id", "product_id"])
 
 
@@ -61,18 +61,23 @@ def with_revenue(items: DataFrame) -> DataFrame:
     )
 
 
-def with_product(df: DataFrame, tables: Catalog) -> DataFrame:
-    """Add product attributes, cost and profit to lines, or to any sums of lines that keep `product_id`."""
+def with_profit(df: DataFrame) -> DataFrame:
+    """Add cost and profit to lines, or sums of them, that have their product's unit cost."""
     gross_profit = F.col("line_revenue") - money.line_cogs()
     profits = {"line_cogs": money.line_cogs(), "gross_profit": gross_profit}
     if "refund_amount" in df.columns:
         profits["net_profit"] = gross_profit - F.col("refund_amount")
-    return join_lookup(df, tables["products"], ["product_id"]).withColumns(profits)
+    return df.withColumns(profits)
+
+
+def with_product(df: DataFrame, tables: Catalog) -> DataFrame:
+    """Add product attributes, cost and profit to lines, or to any sums of lines that keep `product_id`."""
+    return with_profit(join_lookup(df, tables["products"], ["product_id"]))
 
 
 def with_promotion(df: DataFrame, tables: Catalog) -> DataFrame:
     """Add the attributes of the primary promotion, suffixed `_p1`; null if there is none or it is unknown."""
-    return join_roles(df, tables["promotions"], "promo_id", {"promo_id": "_p1"})
+    return df.join(in_role(tables["promotions"], "promo_id", "promo_id", "_p1"), "promo_id", "left")
 
 
 def with_order(df: DataFrame, tables: Catalog) -> DataFrame:
@@ -98,8 +103,3 @@ def with_customer(df: DataFrame, tables: Catalog) -> DataFrame:
 def shipments(tables: Catalog) -> DataFrame:
     """One row per shipped order, with `days_to_deliver`; null while a date is missing."""
     return tables["shipments"].distinct().withColumn("days_to_deliver", F.datediff("delivery_date", "ship_date"))
-
-
-def with_shipment(df: DataFrame, tables: Catalog) -> DataFrame:
-    """Add the order's shipping dates, fee and `days_to_deliver`."""
-    return join_lookup(df, shipments(tables), ["order_id"])

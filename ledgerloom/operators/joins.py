@@ -4,7 +4,7 @@ A side is broadcast only after its size has been checked, here or by Spark. Othe
 splits any oversized partition at run time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +42,9 @@ def join_per_label(fact: DataFrame, source: DataFrame, label: str, *aggregates:
     return fact.join(per_label, label, "left")
 
 
-def join_roles(fact: DataFrame, dimension: DataFrame, key: str, suffixes: Mapping[str, str]) -> DataFrame:
-    """Left-join one dimension once per role. `suffixes` maps each referring column to its attributes' suffix."""
-    for fact_column, suffix in suffixes.items():
-        names = [fact_column if name == key else name + suffix for name in dimension.columns]
-        fact = fact.join(dimension.toDF(*names), fact_column, "left")
-    return fact
+def in_role(dimension: DataFrame, key: str, referring_column: str, suffix: str) -> DataFrame:
+    """A dimension that is joined several times, renamed for one of them: its key as referred to, the rest suffixed."""
+    return dimension.toDF(*(referring_column if name == key else name + suffix for name in dimension.columns))
 
 
 def within_range_of(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -75,26 +75,31 @@ def plan_visits(seekers: DataFrame, n_blocks: int) -> DataFrame:
             F.array(*(F.max(F.col(high)[axis]) for axis in axes)).alias("high"),
         ]
 
-    def distance_to_box(low: str, high: str) -> Column:
-        """Summed in the same order as in `_search`, so that rounding cannot put a box beyond a point inside it."""
-        gaps = (f"greatest(low[{axis}] - {high}[{axis}], {low}[{axis}] - high[{axis}], 0)" for axis in axes)
-        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
-
     boxes = materialize(seekers.groupBy("block").agg(*box("vector", "vector"), F.max("radius")))
     pairs = boxes.toDF("home", "home_low", "home_high", "reach").withColumn("area", F.lit(0))
     parts = F.explode(F.sequence(F.col("area") * FAN_OUT, (F.col("area") + 1) * FAN_OUT - 1))
     for size in _area_sizes(n_blocks):
         areas = boxes.groupBy(F.floor(F.col("block") / size).alias("area")).agg(*box("low", "high"))
         pairs = pairs.drop("low", "high").withColumn("area", parts).join(areas, "area")
-        pairs = pairs.where(distance_to_box("home_low", "home_high") < F.col("reach"))
+        pairs = pairs.where(_distance_to_box("home_low", "home_high") < F.col("reach"))
     return (
         seekers.withColumnRenamed("block", "home")
         .join(pairs.where(F.col("area") != F.col("home")), "home")
-        .where(distance_to_box("vector", "vector") < F.col("radius"))
+        .where(_distance_to_box("vector", "vector") < F.col("radius"))
         .select("id", "vector", "home", F.col("area").alias("block"))
     )
 
 
+def _distance_to_box(own_low: str, own_high: str) -> Column:
+    """From the box with these corners to the one with the corners `low` and `high`.
+
+    It is summed in the same order as in `_search`, so that rounding cannot put a box beyond a point inside it.
+    """
+    below, above = (F.zip_with(start, end, lambda a, b: a - b) for start, end in (("low", own_high), (own_low, "high")))
+    gaps = F.zip_with(below, above, lambda a, b: F.greatest(a, b, F.lit(0.0)))
+    return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+
+
 def _area_sizes(n_blocks: int) -> list[int]:
     """The blocks per area at each level, from the coarsest down to 1."""
     sizes = [1]

@@ -1,14 +1,15 @@
-"""Spreading a flood of repeated rows over many tasks in a join.
+"""Spreading the rows of a hot key over many tasks in a join.
 
-Spark splits a hot join key by the compressed size of its partition. That works for rows that differ, but copies of one
-row compress to almost nothing and would still pile up in a few tasks. So such rows are found beforehand and given a
-salt, and their partners on the other side are repeated once per salt. Tables without a flood are left as they are.
+Spark splits a hot join key by the compressed size of its partition. That misses copies of one row, which compress to
+almost nothing, and narrow rows that the join makes wide. So hot keys are found beforehand, their rows are dealt out
+over salts, and their partners on the other side are repeated once per salt. Other tables are left as they are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,42 +17,64 @@ from ledgerloom.session import task_slots
 
 SALT = "_salt"
 
-# A combination of keys is hot above this share of the rows, so there are at most a thousand.
+# A value is hot above this share of the rows, so a key has at most a thousand such values.
 HOT_SHARE = 0.001
 SAMPLE_ROWS = 200_000
 
-# A table of less than one full input split is too small for a flood to be worth the search.
-MIN_BYTES = 128 * 2**20
+# A smaller table is not worth the search: even one task gets through a third of it in seconds.
+MIN_BYTES = 16 * 2**20
 
 
 def salt_hot_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the column `SALT` if some combination of the whole-number `keys` is hot; its metadata names those keys.
+    """Add the column `SALT` if any of the whole-number `keys` has hot values; its metadata lists them.
 
-    `table` must come straight from files. The salt is then the number of a row's input split, which a recomputed
-    task repeats. The sample decides only how rows are spread, never which rows there are.
+    `table` is scanned at once. The sample decides only how rows are spread, never which rows there are.
     """
     if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < MIN_BYTES:
         return table
-    fraction = min(1.0, SAMPLE_ROWS / max(table.count(), 1))
-    counted = table.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    combinations = counted.where(F.col("count") > HOT_SHARE * SAMPLE_ROWS).collect()
-    if not combinations:
-        return table
-    hot = {key: sorted({row[key] for row in combinations}) for key in keys}
     n_salts = task_slots(table.sparkSession)
-    salt = F.when(_is_hot(hot), F.spark_partition_id() % n_salts).otherwise(0)
+    hot = hot_values(table, keys, min_share=max(HOT_SHARE, 1 / n_salts))
+    if not hot:
+        return table
+    salt = F.pmod(_row_number(table), n_salts).cast("int")
     return table.select("*", salt.alias(SALT, metadata={"hot": hot, "n_salts": n_salts}))
 
 
+def _row_number(table: DataFrame) -> Column:
+    """A number that a row gets again when its task is recomputed.
+
+    A row's place in its Parquet file tells even copies apart. Rows from any other source go by their content.
+    """
+    try:
+        table.select("_metadata.row_index")
+    except AnalysisException:
+        return F.xxhash64(*table.columns)
+    return F.col("_metadata.row_index")
+
+
+def hot_values(table: DataFrame, keys: Sequence[str], min_share: float) -> dict[str, list[int]]:
+    """For each key that has any, the values that fill more than `min_share` of a sample of the rows."""
+    n_rows = table.count()
+    n_sampled = min(n_rows, SAMPLE_ROWS)
+    sample = table.select(*keys).sample(n_sampled / max(n_rows, 1), seed=0)
+    counted = sample.unpivot([], list(keys), "key", "value").dropna().groupBy("key", "value").count()
+    hot: dict[str, list[int]] = {}
+    for key, value, _ in sorted(counted.where(F.col("count") > min_share * n_sampled).collect()):
+        hot.setdefault(key, []).append(value)
+    return hot
+
+
 def join_lookup(fact: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table that has one row per key, using the salt of `fact` if it has one for those keys."""
+    """Left-join a table that has one row per key, using the salt of `fact` if it has one for those keys.
+
+    The salt as joined stays in the result, so that a next join on the same keys needs no new shuffle.
+    """
     salting = fact.schema[SALT].metadata if SALT in fact.columns else {"hot": {}}
     if not salting["hot"].keys() >= set(keys):
         return fact.join(lookup, list(keys), "left")
-    is_hot = _is_hot({key: salting["hot"][key] for key in keys})
+    is_hot = reduce(and_, (F.col(key).isin(salting["hot"][key]) for key in keys))
+    salt = "_".join([SALT, *keys])
+    if salt not in fact.columns:
+        fact = fact.withColumn(salt, F.when(is_hot, F.col(SALT)).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, salting["n_salts"] - 1).otherwise(0))
-    return fact.join(lookup.withColumn(SALT, F.explode(salts)), [*keys, SALT], "left")
-
-
-def _is_hot(hot: Mapping[str, Sequence[int]]) -> Column:
-    return reduce(and_, (F.col(key).isin(*values) for key, values in hot.items()))
+    return fact.join(lookup.withColumn(salt, F.explode(salts)), [*keys, salt], "left")

@@ -20,8 +20,6 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A megabyte of daily rows is seconds of windows and model fits, too much for one task while other cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The JVM only interprets a method that is longer than this, as the fused joins of the wide master table would be.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
@@ -29,6 +27,8 @@ SESSION_DEFAULTS = TUNING | {
     "spark.sql.adaptive.enabled": "true",
     # One job generates more classes than the default cache of 100 holds, and each batch or fold needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # That cache is kept per class loader, and isolation would give every stream's session a loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time it takes to build a wide plan.

@@ -13,13 +13,18 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+SMALL_TABLE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # On a few thousand rows, the JVM's optimizing compiler costs more time than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = build_session("local[*]", SMALL_TABLE_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from ledgerloom import Catalog
-from ledgerloom.analytics import inventory, payments, queries
+from ledgerloom.analytics import customers, inventory, payments, promotions, queries
 from ledgerloom.definitions import sql_for
+from ledgerloom.facts.lines import net_lines, with_promotion
 from ledgerloom.operators.rows import literal_table
 from tests.awkward import write_tables
 from tests.comparison import run_sql
@@ -107,3 +108,16 @@ class TestEstimates:
         assert estimated.keys() == exact.keys()
         for cell, (n_orders, n_customers) in exact.items():
             assert estimated[cell] == (n_orders, pytest.approx(n_customers, rel=0.05, abs=2))
+
+
+def test_without_a_cost_column_promotions_are_costed_from_list_revenue(awkward):
+    lines = with_promotion(net_lines(awkward), awkward)
+    for row in promotions.promo_roi(lines, lines).collect():
+        assert row.total_cogs == pytest.approx(0.55 * row.list_revenue)
+
+
+def test_tracked_conversion_replaces_the_estimate(spark):
+    schema = "traffic_source string, sessions long, bounce_rate double, conversion_rate double"
+    traffic = literal_table(spark, [("email", 10, 0.2, 0.3), ("email", 10, 0.4, 0.1)], schema)
+    tracked, estimated = (customers.traffic_quality(df).first() for df in (traffic, traffic.drop("conversion_rate")))
+    assert (tracked.avg_conversion_rate, estimated.avg_conversion_rate) == pytest.approx((0.2, 0.035))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.analytics import queries as analytics
 from ledgerloom.datasets import queries as datasets
-from ledgerloom.facts.lines import net_lines, with_place, with_product, with_shipment
+from ledgerloom.facts.lines import net_lines, shipments, with_order, with_place, with_product
 from ledgerloom.facts.master import build_master
 from ledgerloom.facts.rollups import daily_sales, order_facts, per_product, product_facts
 from ledgerloom.forecasting import queries as forecasting
@@ -47,7 +47,7 @@ def hot_tables(spark, awkward, configure):
     [
         net_lines,
         lambda tables: per_product(net_lines(tables)),
-        lambda tables: with_shipment(tables["order_items"], tables),
+        lambda tables: salting.join_lookup(tables["order_items"], shipments(tables), ["order_id"]),
         lambda tables: with_place(tables["order_items"].withColumn("zip", F.col("order_id").cast("string")), tables),
     ],
     ids=["refunds", "refunds_then_the_same_keys", "shipments", "places"],
@@ -84,9 +84,25 @@ class TestFloodOfCopies:
 
     def test_a_table_without_a_flood_gets_no_salt(self, sample, monkeypatch):
         monkeypatch.setattr(salting, "MIN_BYTES", 0)
+        monkeypatch.setattr(salting, "task_slots", lambda _: 8)
         assert salting.SALT not in net_lines(sample).columns
 
 
+@pytest.mark.parametrize(
+    ("key", "join", "from_files"), [("order_id", with_order, True), ("product_id", with_product, False)]
+)
+def test_a_key_that_is_hot_on_its_own_is_salted(spark, awkward, configure, monkeypatch, key, join, from_files):
+    configure(AS_ON_A_CLUSTER | {"spark.sql.adaptive.enabled": "false"})
+    ids = dict.fromkeys(("order_id", "product_id"), F.col("id")) | {key: F.expr("if(id % 3 = 0, 1, id)")}
+    lines = spark.range(0, 30_000, 1, 1).withColumns(ids).to(awkward["order_items"].schema)
+    tables = replacing(awkward, order_items=OutputFolder(spark).write("order_items", lines) if from_files else lines)
+    unsalted = build_master(tables)
+    monkeypatch.setattr(salting, "MIN_BYTES", 0)
+    loads = join(net_lines(tables), tables).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in loads.collect()) < 3_000
+    assert_same_rows(build_master(tables), unsalted)
+
+
 @pytest.mark.parametrize(
     "query", [analytics.rfm_scores, datasets.stratified_folds, models.best_f1_threshold, forecasting.recursive_rollout]
 )
@@ -131,3 +147,9 @@ def test_scans_are_pruned_and_filtered(spark, awkward_dir, configure):
     plan = executed_plan(forecasting.naive_forecast_metrics(spark, awkward_dir))
     assert "LessThanOrEqual(ledger_date,2022-06-30)" in plan
     assert "ReadSchema: struct<store_id:bigint,ledger_date:date,revenue:decimal(18,4)>" in plan
+
+
+def test_the_jvm_can_compile_every_method_generated_for_the_master(awkward, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    build_master(awkward).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
