@@ -1,4 +1,4 @@
-"""The command line: run the whole workflow from raw CSV files, or any single query over Parquet tables."""
+"""The command line: run the whole workflow from raw CSV files, a single query over Parquet tables, or a stream."""
 
 import argparse
 import inspect
@@ -20,12 +20,27 @@ from ledgerloom.plans.stages import Workflow
 from ledgerloom.quality import queries as quality
 from ledgerloom.session import build_session
 from ledgerloom.settings import TIMELINE, Timeline
+from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.single_store import read_single_store
+from ledgerloom.streaming.daily_sales import DailySalesStream
+from ledgerloom.streaming.fulfilment import FulfilmentStream
+from ledgerloom.streaming.job import StreamJob, read_arrivals
+from ledgerloom.streaming.quarantine import LineQuarantineStream
+from ledgerloom.streaming.running_totals import CustomerActivityStream, LatestStockStream
 
 _QUERY_MODULES = (quality, facts, analytics, datasets, models, forecasting)
 _JOB_MODULES = (questions, review, prescriptive, export, forecast)
 
+# Each job is made from the tables as they arrive, the tables as they stand, and its own folder.
+_STREAMS: dict[str, Callable[[Catalog, Catalog, str], StreamJob]] = {
+    "daily_sales": lambda new, tables, folder: DailySalesStream(new["order_items"], tables, folder),
+    "line_quarantine": lambda new, tables, folder: LineQuarantineStream(new["order_items"], tables, folder),
+    "fulfilment": lambda new, _, folder: FulfilmentStream(new["shop_orders"], new["shipments"], folder),
+    "customer_activity": lambda new, _, folder: CustomerActivityStream(new["shop_orders"], folder),
+    "latest_stock": lambda new, _, folder: LatestStockStream(new["inventory"], folder),
+}
+
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes `(spark, data_dir)`, by name."""
@@ -58,6 +73,16 @@ def _run_workflow(arguments: argparse.Namespace) -> None:
     workflow.run().show(truncate=False)
 
 
+def _run_stream(arguments: argparse.Namespace) -> None:
+    spark, landing = build_session(arguments.master), arguments.landing_dir
+    arrivals = Catalog(spark, lambda name: read_arrivals(spark, f"{landing}/{name}", name, arguments.files_per_batch))
+    job = _STREAMS[arguments.name](arrivals, Catalog.from_parquet(spark, arguments.data_dir), arguments.output_dir)
+    if arguments.every:
+        job.start(processingTime=arguments.every).awaitTermination()
+    else:
+        job.catch_up().show(truncate=False)
+
+
 def _import_single_store(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     output = OutputFolder(spark, arguments.output_dir)
@@ -90,6 +115,15 @@ def _parser() -> argparse.ArgumentParser:
         workflow.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help="default: %(default)s")
     workflow.set_defaults(run=_run_workflow)
 
+    stream = commands.add_parser("stream", help="start or resume a job that keeps a table current")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("landing_dir", help="the folder in whose <table>/ new Parquet files arrive")
+    stream.add_argument("data_dir", help="the folder with <table>.parquet, in which arriving lines are looked up")
+    stream.add_argument("output_dir", help="gets the job's tables and its checkpoint")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default catch up once")
+    stream.add_argument("--files-per-batch", type=int, help="by default all that have arrived")
+    stream.set_defaults(run=_run_stream)
+
     convert = commands.add_parser("import", help="convert the exports of a single store to the declared tables")
     convert.add_argument("input_dir", help="the folder with orders.csv, payments.csv, sales.csv and so on")
     convert.add_argument("output_dir", help="gets parquet/ for queries and csv/ for the workflow")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.datasets.daily import DAILY_FEATURES
 from ledgerloom.datasets.encoding import as_features
-from ledgerloom.datasets.splits import TRAIN, VALIDATION, in_split, with_time_block
+from ledgerloom.datasets.splits import TEST, TRAIN, VALIDATION, in_split, with_time_block
 from ledgerloom.facts.rollups import SALES_SERIES, STORE_DAY
 from ledgerloom.forecasting.structural import DAYS_PER_YEAR, Season, Structure, decompose
-from ledgerloom.models.metrics import compare_forecasts
+from ledgerloom.forecasting.tuning import Search, Trial
+from ledgerloom.models.metrics import compare_forecasts, forecast_errors
 from ledgerloom.models.training import BoostedRegressor, Boosting, in_training_order
 from ledgerloom.operators.rows import union_all
 from ledgerloom.session import map_concurrently
@@ -30,6 +31,7 @@ ADDITIVE_STRUCTURE = Structure(
 HOLDOUT_BOOSTING = Boosting(
     n_trees=10, max_depth=4, learning_rate=0.15, row_sample=0.8, column_sample=0.8, min_leaf_rows=20
 )
+HOLDOUT_SEARCH = Search(max_trees=24, max_grown=6, max_depth=(3, 10), learning_rate=(0.01, 0.3), column_sample=(0.6, 1))
 
 
 @dataclass(frozen=True)
@@ -40,31 +42,53 @@ class HoldoutResult:
     fold_errors: DataFrame
 
 
-def _fit_and_predict(rows: DataFrame, target: str, fit_on: Column, settings: Boosting) -> DataFrame:
-    """Fit both parts where `fit_on` holds, and return the other rows with their sum as `predicted`."""
-    decomposed = materialize(decompose(rows, SALES_SERIES, target, fit_on, ADDITIVE_STRUCTURE))
-    training, held_out = in_training_order(decomposed.where(fit_on), STORE_DAY), decomposed.where(~fit_on)
-    if training.isEmpty():
-        return held_out.select(*rows.columns, F.col("fitted").alias("predicted"))
-    corrected = BoostedRegressor.fit(training, DAILY_FEATURES, "residual", settings).transform(held_out)
-    return corrected.select(*rows.columns, (F.col("fitted") + F.col("prediction")).alias("predicted"))
+@dataclass(frozen=True)
+class _Decomposed:
+    """Rows with their structural part, which was fitted on `training` alone."""
+
+    training: DataFrame
+    held_out: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, target: str, fit_on: Column) -> "_Decomposed":
+        decomposed = materialize(decompose(rows, SALES_SERIES, target, fit_on, ADDITIVE_STRUCTURE))
+        return cls(in_training_order(decomposed.where(fit_on), STORE_DAY), decomposed.where(~fit_on))
+
+    def predict(self, settings: Boosting) -> DataFrame:
+        """Fit trees to the training residuals; return the held-out rows with the sum of both parts as `predicted`."""
+        if self.training.isEmpty():
+            return self.held_out.withColumn("predicted", F.col("fitted"))
+        corrected = BoostedRegressor.fit(self.training, DAILY_FEATURES, "residual", settings).transform(self.held_out)
+        return corrected.withColumn("predicted", F.col("fitted") + F.col("prediction")).drop("prediction")
+
+
+def _model_rows(split: DataFrame) -> DataFrame:
+    """The rows of stores that have training rows, with numeric features and the `naive` forecast."""
+    marks = {"naive": F.col("revenue_lag_1"), "is_trained": SALES_SERIES.whole(F.bool_or(in_split(TRAIN)))}
+    return as_features(split.withColumns(marks).where("is_trained"), DAILY_FEATURES)
+
+
+def run_trials(split: DataFrame, search: Search = HOLDOUT_SEARCH) -> list[Trial]:
+    """Score each drawn setting by its revenue error on the validation rows; no trials without any."""
+    rows = _Decomposed.of(_model_rows(split.where(~in_split(TEST))), "daily_revenue", in_split(TRAIN))
+
+    def run_trial(settings: Boosting) -> Trial:
+        errors = rows.predict(settings).agg(*forecast_errors("daily_revenue", "predicted")).first()
+        return Trial(settings, (errors.wape,))
+
+    return [] if rows.held_out.isEmpty() else map_concurrently(split.sparkSession, run_trial, search.draw())
 
 
 def holdout_forecast(split: DataFrame, settings: Boosting = HOLDOUT_BOOSTING) -> HoldoutResult:
     """Predict the test rows of every store that has training rows in the chronologically split daily dataset."""
-    trained_stores = (
-        split.where(~in_split(VALIDATION))
-        .withColumns({"naive": F.col("revenue_lag_1"), "is_trained": SALES_SERIES.whole(F.bool_or(in_split(TRAIN)))})
-        .where("is_trained")
-    )
-    rows = materialize(as_features(trained_stores, DAILY_FEATURES))
+    spark, rows = split.sparkSession, materialize(_model_rows(split.where(~in_split(VALIDATION))))
     blocks, block = with_time_block(rows.where(in_split(TRAIN)), SALES_SERIES, N_FOLDS), F.col("time_block")
     tasks = [
         (rows, "daily_revenue", in_split(TRAIN)),
         (rows, "daily_cogs", in_split(TRAIN)),
         *((blocks.where(block <= fold), "daily_revenue", block < fold) for fold in range(1, N_FOLDS + 1)),
     ]
-    revenue, cogs, *folds = map_concurrently(split.sparkSession, lambda task: _fit_and_predict(*task, settings), tasks)
+    revenue, cogs, *folds = map_concurrently(spark, lambda task: _Decomposed.of(*task).predict(settings), tasks)
 
     predictions = revenue.join(cogs.select(*STORE_DAY, F.col("predicted").alias("predicted_cogs")), STORE_DAY).select(
         *STORE_DAY,

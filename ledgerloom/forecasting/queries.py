@@ -33,6 +33,10 @@ def _feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_matrix(sales_history(Catalog.from_parquet(spark, data_dir)))
 
 
+def _split_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chronological_split(materialize(daily_dataset(Catalog.from_parquet(spark, data_dir))))
+
+
 def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, the validation errors of repeating the previous day: the bar that every model must clear."""
     return baseline.naive_forecast_errors(_ledger(spark, data_dir))
@@ -143,8 +147,7 @@ def holdout_forecast_run(
     Exports `test_predictions` as CSV and writes `fold_errors` and `test_errors`.
     """
     output = OutputFolder(spark, output_dir)
-    daily = materialize(daily_dataset(Catalog.from_parquet(spark, data_dir)))
-    result = holdout.holdout_forecast(chronological_split(daily), settings)
+    result = holdout.holdout_forecast(_split_days(spark, data_dir), settings)
     predictions = materialize(result.predictions)
     run_concurrently(
         spark,
@@ -155,6 +158,12 @@ def holdout_forecast_run(
     return predictions
 
 
+def tune_holdout_model(spark: SparkSession, data_dir: str, search: tuning.Search = holdout.HOLDOUT_SEARCH) -> DataFrame:
+    """Boosting settings for `holdout_forecast_run`, scored on the validation period so that test stays unseen."""
+    trials = tuning.trials_table(spark, holdout.run_trials(_split_days(spark, data_dir), search), n_folds=1)
+    return trials.drop("wape_1").withColumnRenamed("mean_wape", "wape")
+
+
 def forecast_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal baseline smoothed into a centred trend with an uncertainty band, marking the big sale days."""
     return diagnostics.trend_band(_baseline(spark, data_dir))

@@ -242,6 +242,20 @@ class TestHoldout:
         results = (holdout.holdout_forecast(rows, one_tree).predictions for rows in (split, spoiled))
         assert_same_rows(*(rows.where("order_date < DATE '2022-10-01'").drop("actual_revenue") for rows in results))
 
+    def test_the_best_trial_beats_the_previous_day_on_validation(self, spark, sample_dir):
+        trials = to_pandas(queries.tune_holdout_model(spark, sample_dir), "trial_no")
+        assert trials.index[trials["is_best"]].tolist() == [trials["wape"].idxmin()]
+        days = to_pandas(chronological_split(daily_dataset(spark, sample_dir)).where("split_name = 'val'"))
+        actual = days["daily_revenue"]
+        assert trials["wape"].min() < total_error(actual, days["revenue_lag_1"]) / actual.abs().sum()
+
+    def test_test_rows_do_not_shape_the_trials(self, spark, awkward_dir):
+        split = materialize(chronological_split(daily_dataset(spark, awkward_dir)))
+        spoiled = split.withColumn("daily_revenue", F.expr("if(split_name = 'test', 1e9, daily_revenue)"))
+        search = tuning.Search(n_trials=1, max_trees=1, max_depth=(3, 3))
+        (usual,), (other,) = (holdout.run_trials(rows, search) for rows in (split, spoiled))
+        assert usual.mean_wape == pytest.approx(other.mean_wape)
+
 
 class TestDelivery:
     def test_the_file_has_its_layout_and_order(self, spark, awkward_dir, tmp_path):
@@ -276,6 +290,7 @@ class TestDelivery:
         queries.explain_peak_day,
         queries.recursive_ensemble_forecast,
         queries.holdout_forecast_run,
+        queries.tune_holdout_model,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
