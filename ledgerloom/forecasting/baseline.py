@@ -1,5 +1,6 @@
 """Forecasts simple enough to explain in a sentence. Any model must beat them to be worth its cost."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,9 @@ from ledgerloom.settings import TIMELINE, Timeline
 
 MEASURES = ("revenue", "cogs")
 
+# Fewer past misses than this say too little about the next ones.
+MIN_BACKTEST_DAYS = 30
+
 
 def naive_forecast_errors(ledger: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     """Per store, the errors of repeating the previous ledger row's revenue over the validation period."""
@@ -110,3 +114,32 @@ def backtest(ledger: DataFrame, base_years: Sequence[int], first_year: int, last
         .agg(*forecast_errors("actual", "predicted"))
         .drop("rmse", "r2")
     )
+
+
+def with_intervals(ledger: DataFrame, timeline: Timeline = TIMELINE, coverage: float = 0.8) -> DataFrame:
+    """The baseline's revenue with a range meant to hold that share of the days; null for a store too young to tell.
+
+    The baseline is fitted as it would have been a horizon earlier and tried on the days since. The range is the spread
+    of actual over predicted revenue there, around its median: a level that was off then is not expected to be off in
+    the same way again.
+    """
+    base_year = timeline.forecast_start.year - 1 - math.ceil(timeline.horizon_days / 366)
+    day, predicted = F.col("ledger_date"), _predicted("revenue", "ledger_date")
+    quantiles = F.percentile(ratio("revenue", predicted), [(1 - coverage) / 2, 0.5, (1 + coverage) / 2])
+    low, median, high = (F.col("quantiles")[index] for index in range(3))
+    spreads = (
+        ledger.where((day > year_end(base_year)) & (day <= day_literal(timeline.history_end)))
+        .join(fit_seasonal_baseline(ledger, base_year), "store_id")
+        .where(predicted > 0)
+        .groupBy("store_id")
+        .agg(F.count("*").alias("n_days"), quantiles.alias("quantiles"))
+        .where((F.col("n_days") >= MIN_BACKTEST_DAYS) & (median > 0))
+    )
+    forecast = seasonal_baseline(ledger, timeline).drop("cogs")
+    ends = [F.col("revenue") * quantile / median for quantile in (low, high)]
+    return forecast.join(spreads, "store_id", "left").select(
+        *forecast.columns,
+        F.least(*ends).alias("revenue_low"),
+        F.greatest(*ends).alias("revenue_high"),
+        F.zeroifnull("n_days").alias("n_backtest_days"),
+    )

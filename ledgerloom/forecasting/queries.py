@@ -53,6 +53,11 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.backtest(_ledger(spark, data_dir), (last_year - 2, last_year), last_year - 1, last_year)
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal baseline's revenue with an 80% range, taken from how far it has missed each store's past days."""
+    return baseline.with_intervals(_ledger(spark, data_dir))
+
+
 def finish_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The seasonal baseline adjusted by weekday, with cost from each month's median ratio. Exports `forecast`."""
     ledger = _ledger(spark, data_dir)

@@ -13,7 +13,7 @@ from ledgerloom.datasets.queries import daily_dataset
 from ledgerloom.datasets.splits import chronological_split, with_time_block
 from ledgerloom.errors import DataCheckError
 from ledgerloom.facts.rollups import SALES_SERIES
-from ledgerloom.forecasting import finishing, holdout, hybrid, production, queries, recursive, tuning
+from ledgerloom.forecasting import baseline, finishing, holdout, hybrid, production, queries, recursive, tuning
 from ledgerloom.forecasting.explanation import FeatureImportance
 from ledgerloom.forecasting.structural import Structure, decompose
 from ledgerloom.functions.calendar import event_days
@@ -74,6 +74,15 @@ def trees(residuals):
     return hybrid.fit_correction(residuals, replace(FEW_TREES, n_trees=5))
 
 
+def test_intervals_hold_about_their_share_of_the_days_that_followed(sample):
+    ledger = sample["daily_ledger"]
+    ranges = baseline.with_intervals(ledger, TIMELINE.ending_on(date(2020, 12, 31))).dropna()
+    actual = ledger.selectExpr("store_id", "ledger_date AS forecast_date", "double(revenue) AS actual")
+    days = to_pandas(ranges.join(actual, ["store_id", "forecast_date"]))
+    assert days["revenue"].between(days["revenue_low"], days["revenue_high"]).all()
+    assert 0.7 < days["actual"].between(days["revenue_low"], days["revenue_high"]).mean() < 0.9
+
+
 class TestStructure:
     def test_planted_components_are_recovered_beyond_the_fitted_days(self, spark):
         planted = planted_series(5e6, seed=1)
