@@ -7,10 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import amount_ratio
-from ledgerloom.functions.numeric import add_all, as_double, double_literal, nan_to_null, positive_or, ratio, total
+from ledgerloom.functions.numeric import (
+    add_all,
+    as_double,
+    double_literal,
+    nan_to_null,
+    percent,
+    positive_or,
+    ratio,
+    total,
+)
 from ledgerloom.operators.quantiles import exact_quantiles
 from ledgerloom.operators.rows import stack
-from ledgerloom.operators.summaries import is_highest, overall, share_pct, value_where
+from ledgerloom.operators.summaries import overall, value_where
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -91,14 +100,21 @@ def value_counts(df: DataFrame, columns: Mapping[str, Column], weight: str | Non
 
 
 def with_modes(counts: DataFrame) -> DataFrame:
-    """Add to `value_counts` each value's share, its column's cardinality and whether it is the (lowest) mode."""
-    column = ["column_name"]
-    return counts.withColumns(
-        {
-            "share_pct": share_pct("n_rows", column),
-            "n_distinct": overall(F.count("*"), column),
-            "is_mode": is_highest("n_rows", "value", within=column),
-        }
+    """Add to `value_counts` each value's share, its column's cardinality and whether it is the (lowest) mode.
+
+    A column may have any number of values, so they are not gathered in a window. Its totals, one row per profiled
+    column, are broadcast to them. `counts` is read twice.
+    """
+    totals = counts.groupBy("column_name").agg(
+        F.sum("n_rows").alias("all_rows"),
+        F.count("*").alias("n_distinct"),
+        F.min(F.struct((-F.col("n_rows")).alias("rarity"), "value"))["value"].alias("mode"),
+    )
+    return counts.join(F.broadcast(totals), "column_name").select(
+        *counts.columns,
+        percent("n_rows", "all_rows").alias("share_pct"),
+        "n_distinct",
+        (F.col("value") == F.col("mode")).alias("is_mode"),
     )
 
 
