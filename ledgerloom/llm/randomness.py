@@ -29,6 +29,9 @@ ENCODINGS = {
     "mixed": ("[A-Za-z0-9+/_-]+", _BASE62 + "+/-_"),
 }
 
+# The correlation of the runs score and the serial score of a random string, which must not be counted twice.
+_RUNS_TO_SERIAL = -0.75
+
 # P-values are rounded up to this logarithmic grid, so that ranking them takes a small histogram instead of a sort.
 _STEPS_PER_DECADE = 50
 _DECADES = 20
@@ -75,7 +78,8 @@ def run_battery(tokens: DataFrame, effect: float = 0.75) -> DataFrame:
             "serial": over_neighbours(lambda value, following: value * following) * 12 / (k * k - 1) / F.sqrt(n - 1),
         }
     )
-    margin = F.hypot(F.hypot("uniformity", "runs"), "serial") - effect * F.sqrt(n)
+    serial_beyond_runs = (F.col("serial") - _RUNS_TO_SERIAL * F.col("runs")) / math.sqrt(1 - _RUNS_TO_SERIAL**2)
+    margin = F.hypot(F.hypot("uniformity", "runs"), serial_beyond_runs) - effect * F.sqrt(n)
     judged = scored.withColumn("_margin", margin).withColumn("p_value", _normal_cdf(F.col("_margin")))
     return judged.drop("_alphabet", "_values", "_margin")
 
