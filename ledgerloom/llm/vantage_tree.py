@@ -13,6 +13,8 @@ import numpy as np
 _COSINE_SLACK = 1e-12
 _CHORD_SLACK = 1e-5
 
+_PAIRS_AT_ONCE = 4096
+
 
 class Node(NamedTuple):
     """A leaf has no radius and holds its vectors. Any other node holds its vantage point, which recurs in a leaf."""
@@ -56,48 +58,46 @@ def grow(ids: np.ndarray, vectors: np.ndarray, leaf_size: int, number: int = 1)
 class TreeSearch:
     """The `k` best `ids` and `scores` of each query in one tree, best first; a score of -inf marks an empty place.
 
-    Every query first descends to its own leaf. It then enters the far side of a vantage point only if `relaxation`
-    times its distance from the dividing sphere is within the distance of its k-th neighbour so far.
+    A query searches its own side of a vantage point first. It enters the far side only if `relaxation` times its
+    distance from the dividing sphere is within the distance of its k-th neighbour so far.
     """
 
     def __init__(self, tree: Mapping[int, Node], query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
         self._tree, self._query_ids, self._queries, self._relaxation = tree, query_ids, queries, relaxation
         self._norms, self._directions = _norms(queries), _directions(queries)
-        self._home = np.zeros(len(queries), np.int64)
         self.scores = np.full((len(queries), k), -np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.n_compared = 0
-        self._visit(1, np.arange(len(queries)), backtrack=False)
-        self._visit(1, np.arange(len(queries)), backtrack=True)
+        self._visit(1, np.arange(len(queries)), at_home=True)
 
-    def _visit(self, number: int, queries: np.ndarray, backtrack: bool) -> None:
+    def _visit(self, number: int, queries: np.ndarray, at_home: bool) -> None:
+        """Away from home the order of the two sides matters little, so there all queries enter a side together."""
+        node = self._tree[number]
         if not len(queries):
             return
-        node = self._tree[number]
         if node.radius is None:
-            self._scan(node, queries[self._home[queries] != number])
-            if not backtrack:
-                self._home[queries] = number
+            self._scan(node, queries)
             return
         beyond = _chord(self._directions[queries] @ _directions(node.vectors)[0]) - node.radius
-        for child, is_near in ((2 * number, beyond < 0), (2 * number + 1, beyond >= 0)):
-            if backtrack:
-                is_near |= self._relaxation * (np.abs(beyond) - _CHORD_SLACK) <= _chord(self.scores[queries, -1])
-            self._visit(child, queries[is_near], backtrack)
+        sides = ((2 * number, beyond < 0), (2 * number + 1, beyond >= 0))
+        for child, is_near in sides if at_home else ():
+            self._visit(child, queries[is_near], at_home=True)
+        for child, is_near in sides:
+            in_reach = self._relaxation * (np.abs(beyond) - _CHORD_SLACK) <= _chord(self.scores[queries, -1])
+            self._visit(child, queries[in_reach & ~is_near if at_home else in_reach | is_near], at_home=False)
 
     def _scan(self, leaf: Node, queries: np.ndarray) -> None:
-        """Screen a leaf by one matrix product. Contenders are scored one by one, so that equal vectors tie exactly."""
+        """Screen a leaf by one matrix product. Contenders are scored pair by pair, so that equal vectors tie exactly."""
         k, norms = self.scores.shape[1], _norms(leaf.vectors)
         rough = self._directions[queries] @ leaf.vectors.T / norms
         self.n_compared += rough.size
         is_other = self._query_ids[queries, None] != leaf.ids
         contends = is_other & (rough >= self.scores[queries, -1:] - _COSINE_SLACK)
         queries, contends = queries[contends.any(axis=1)], contends[contends.any(axis=1)]
-        exact = np.full(contends.shape, -np.inf)
-        for column in np.flatnonzero(contends.any(axis=0)):
-            asking = queries[contends[:, column]]
-            products = (self._queries[asking] * leaf.vectors[column]).sum(axis=1)
-            exact[contends[:, column], column] = products / (self._norms[asking] * norms[column])
+        exact, pairs = np.full(contends.shape, -np.inf), np.array(np.nonzero(contends))
+        for rows, columns in np.array_split(pairs, pairs.shape[1] // _PAIRS_AT_ONCE + 1, axis=1):
+            products = (self._queries[queries[rows]] * leaf.vectors[columns]).sum(axis=1)
+            exact[rows, columns] = products / (self._norms[queries[rows]] * norms[columns])
         scores = np.hstack([self.scores[queries], exact])
         ids = np.hstack([self.ids[queries], np.broadcast_to(leaf.ids, exact.shape)])
         best = np.lexsort((ids, -scores))[:, :k]
