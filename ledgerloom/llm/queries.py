@@ -82,9 +82,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str, relaxation: float = 2.0)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL by the rules, or else by a model trained on URLs that the rules decide."""
+    """Allow or block each page's URL by the rules, or else by a model trained on URLs labelled by telling words."""
     pages = read_table(spark, data_dir, "pages")
-    model = url_filter.train_url_model(url_filter.label_by_rules(pages, URL_RULES))
+    model = url_filter.train_url_model(url_filter.label_by_words(pages))
     return url_filter.judge_urls(pages, URL_RULES, model)
 
 

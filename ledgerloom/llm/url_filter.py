@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.workspace import keep
 
+# Words that mark adult, gambling, pharmacy, advertising, fraud and piracy sites.
+UNWANTED_WORDS = tuple(
+    "adult porn sex xxx escort casino poker bet bets betting slots pills viagra cialis "
+    "ads adserver clickbait spam scam phishing malware warez torrent".split()
+)
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _GRAM_LENGTHS = (3, 4, 5)
 
@@ -79,22 +85,29 @@ def train_url_model(
 ) -> UrlModel:
     """Fit the model to a table of `url` and a boolean `blocked`.
 
-    At most `max_examples` distinct rows are used, drawn by hash. Rows with a null take no part, and a model that has
-    seen no row allows everything.
+    At most `max_examples` distinct rows are used, drawn by hash, and both classes weigh the same. Rows with a null
+    take no part, and a model that has seen no row allows everything.
     """
     examples = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna().distinct()
     examples = keep(examples.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples))
     blocked_share = examples.agg(F.avg("label")).first()[0] or 0.0
     if blocked_share in (0.0, 1.0):
         return UrlModel(None, blocked_share)
-    features = _with_features(examples.select(*_parts("url"), "label"), n_features)
-    return UrlModel(LogisticRegression(regParam=penalty, standardization=False, maxIter=40).fit(features), blocked_share)
+    weight = F.when(F.col("label") == 1, 1 - blocked_share).otherwise(blocked_share).alias("weight")
+    features = _with_features(examples.select(*_parts("url"), "label", weight), n_features)
+    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, weightCol="weight")
+    return UrlModel(learner.fit(features), blocked_share)
+
 
+def label_by_words(pages: DataFrame, unwanted_words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """A labelled table for when nobody has made one: a `url` is `blocked` if it holds one of the words, whole.
 
-def label_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """The `url` and `blocked` of the pages that a rule decides: a labelled table that teaches a model the rules' intent."""
-    ruled = pages.select("url", *_parts("url")).select("url", _best_rule(rules)["blocked"].alias("blocked"))
-    return ruled.where(F.col("blocked").isNotNull())
+    A model that is trained on it also recognises the words when they are run together with others or misspelt.
+    """
+    words = F.split(F.lower(F.concat("host", "path")), "[^a-z]+")
+    return pages.select("url", *_parts("url")).select(
+        "url", F.arrays_overlap(words, F.lit(list(unwanted_words))).alias("blocked")
+    )
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, block_above: float = 0.5) -> DataFrame:
