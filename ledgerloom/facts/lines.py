@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import money
 from ledgerloom.functions.labels import in_domain
 from ledgerloom.operators.joins import in_role, join_aggregated
-from ledgerloom.operators.salting import join_lookup, salt_hot_rows
+from ledgerloom.operators.salting import join_lookup
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.schemas import AGE_GROUPS
 
 
 def _items(tables: Catalog) -> DataFrame:
     """The raw lines, salted for the joins below if some order or product holds a large part of them."""
-    return salt_hot_rows(tables["order_items"], ["order_id", "product_id"])
+    return tables.salted("order_items", "order_id", "product_id")
 
 
 def order_lines(tables: Catalog) -> DataFrame:
@@ -97,7 +97,7 @@ def with_customer(df: DataFrame, tables: Catalog) -> DataFrame:
         .withColumnsRenamed({"zip": "customer_zip", "city": "customer_city"})
         .withColumn("age_group", in_domain("age_group", AGE_GROUPS))
     )
-    return df.join(customers, "customer_id", "left")
+    return join_lookup(df, customers, ["customer_id"])
 
 
 def shipments(tables: Catalog) -> DataFrame:

@@ -5,6 +5,8 @@ splits any oversized partition at run time.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.salting import join_lookup
 
 MAX_BROADCAST_LABELS = 10_000
+MAX_KEY_RANGES = 16
 
 
 def aggregate_for_join(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -36,6 +39,7 @@ def join_per_label(fact: DataFrame, source: DataFrame, label: str, *aggregates:
     aggregate is computed first and broadcast if it proves small; if not, the ordinary join takes over.
     """
     per_label = aggregate_for_join(source, [label], *aggregates)
+    per_label = per_label.to(per_label.schema.toNullable())
     probe = per_label.limit(MAX_BROADCAST_LABELS + 1).toArrow()
     if probe.num_rows <= MAX_BROADCAST_LABELS:
         per_label = F.broadcast(fact.sparkSession.createDataFrame(probe, per_label.schema))
@@ -47,13 +51,23 @@ def in_role(dimension: DataFrame, key: str, referring_column: str, suffix: str)
     return dimension.toDF(*(referring_column if name == key else name + suffix for name in dimension.columns))
 
 
-def within_range_of(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Those rows of `large` that can match `batch`, going by the batch's lowest and highest key.
+def key_ranges(batch: DataFrame, key: str) -> Column:
+    """A condition that every whole-number `key` of the batch meets: to lie in one of up to `MAX_KEY_RANGES` ranges.
 
-    Keys that rise with time lie in files of their own, so the scan skips all of history that the batch cannot touch.
+    Keys that rise with time lie in files of their own, so a scan under this condition skips all of history that the
+    batch cannot touch, even if the batch has a few very old keys. `batch` is read twice.
     """
     low, high = batch.agg(F.min(key), F.max(key)).first()
-    return large.where(F.col(key).between(low, high))
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // (MAX_KEY_RANGES - 1) + 1
+    ranges = batch.dropna(subset=key).groupBy(F.expr(f"`{key}` div {width}")).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(first, last) for _, first, last in sorted(ranges)))
+
+
+def within_range_of(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Those rows of `large` that can match `batch`, going by its `key_ranges`."""
+    return large.where(key_ranges(batch, key))
 
 
 def count_active_intervals(

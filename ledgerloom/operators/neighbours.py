@@ -1,14 +1,15 @@
-"""Exact nearest neighbours among the rows of a large table.
+"""Nearest neighbours among the rows of a large table, at a cost that grows about linearly with it.
 
-Points are sorted along a Z-order curve, which keeps near points together, and cut into blocks of bounded size. A search
-within its own block gives each point a radius that its true neighbours cannot exceed. The point then visits only the
-blocks whose bounding box lies within that radius: usually a few, however many blocks there are.
+Points are sorted along a Z-order curve, which keeps most near points together, and cut into blocks of bounded size that
+are searched exactly. Any one curve parts some neighbours, so the search is repeated along randomly turned and shifted
+curves until more of them hardly improve the result. A table that fits into one block is searched exactly.
 
 All distances stay squared until the end.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -20,123 +21,88 @@ from ledgerloom.operators.summaries import rank_by
 from ledgerloom.sources.storage import materialize
 
 BLOCK_ROWS = 512
+CURVES_PER_PASS = 8
 
-# This many consecutive blocks form an area, this many areas a larger one, and so on.
-FAN_OUT = 16
+# The search ends with the first pass that replaces no more than this share of the neighbours.
+TOLERANCE = 0.02
 
 _CURVE_BITS = 48
 
 
-def nearest_neighbours(points: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """For each point, its `k` nearest other points by Euclidean distance; fewer if there are not that many.
+def nearest_neighbours(
+    points: DataFrame, k: int, block_rows: int = BLOCK_ROWS, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """For each point, the `k` nearest other points found, by Euclidean distance; fewer if there are not that many.
 
     `points` has a unique whole-number `id` and a `vector` of doubles, and is read several times. The result has `id`,
-    `neighbour_id`, `distance` and `neighbour_rank`. Among equally distant points the choice is repeatable but
-    arbitrary.
+    `neighbour_id`, `distance`, `neighbour_rank`, and the first `curve` that found the pair. The share of true
+    neighbours that are missed is of the order of `tolerance`. Among equally distant points the choice is repeatable
+    but arbitrary.
     """
     if block_rows < 2 * (k + 1):
         raise ValueError("block_rows must be at least 2 × (k + 1), so that every block holds k neighbours")
-    members, n_blocks = in_blocks(points, block_rows)
-    found = _search(members, members, ["block"], k)
-    if n_blocks > 1:
-        found = materialize(found)
-        seekers = members.join(found.groupBy("id").agg(F.max("distance").alias("radius")), "id")
-        # A block receives its visitors area by area, so even one that everybody visits overloads no task.
-        visits = materialize(plan_visits(seekers, n_blocks).withColumn("origin", F.floor(F.col("home") / FAN_OUT)))
-        hosts = visits.select("block", "origin").distinct().join(members, "block")
-        found = found.unionByName(_search(visits, hosts, ["block", "origin"], k))
-    ranked = found.withColumn("neighbour_rank", rank_by("distance", "neighbour_id", within=["id"]))
-    return ranked.where(F.col("neighbour_rank") <= k).withColumn("distance", F.sqrt("distance"))
-
-
-def in_blocks(points: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """The points with their `block`, numbered from 0 along the curve, and the number of blocks."""
     n_points, low, high = points.agg(F.count("*"), F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
     n_blocks = math.ceil(n_points / block_rows)
     if n_blocks <= 1:
-        return points.select("id", "vector", F.lit(0).alias("block")), n_blocks
-    ordered = with_position(points.select("id", "vector", _z_order(low, high).alias("z")), ["z", "id"], "position")
-    block = F.floor((F.col("position") - 1) * (n_blocks / n_points))
-    return ordered.select("id", "vector", block.alias("block")), n_blocks
+        return _with_true_distance(_best(_search(points.withColumns({"curve": F.lit(0), "block": F.lit(0)}), k), k))
 
+    best = None
+    for first_curve in count(0, CURVES_PER_PASS):
+        curves = range(first_curve, first_curve + CURVES_PER_PASS)
+        found = _search(_in_blocks(points, curves, _z_order(low, high), n_points, n_blocks), k)
+        best = materialize(_best(found if best is None else found.unionByName(best.drop("neighbour_rank")), k))
+        if best.agg(F.avg((F.col("curve") >= first_curve).cast("int"))).first()[0] <= tolerance:
+            return _with_true_distance(best)
 
-def plan_visits(seekers: DataFrame, n_blocks: int) -> DataFrame:
-    """One row per point of `in_blocks` and other `block` whose box lies strictly within the point's `radius`.
 
-    Whole blocks are matched first, from the largest areas down to single blocks, so a block is compared only with
-    the parts of areas that are within its reach.
-    """
-    seekers = materialize(seekers)
-    axes = range(seekers.select(F.size("vector")).first()[0])
-
-    def box(low: str, high: str) -> list[Column]:
-        return [
-            F.array(*(F.min(F.col(low)[axis]) for axis in axes)).alias("low"),
-            F.array(*(F.max(F.col(high)[axis]) for axis in axes)).alias("high"),
-        ]
-
-    boxes = materialize(seekers.groupBy("block").agg(*box("vector", "vector"), F.max("radius")))
-    pairs = boxes.toDF("home", "home_low", "home_high", "reach").withColumn("area", F.lit(0))
-    parts = F.explode(F.sequence(F.col("area") * FAN_OUT, (F.col("area") + 1) * FAN_OUT - 1))
-    for size in _area_sizes(n_blocks):
-        areas = boxes.groupBy(F.floor(F.col("block") / size).alias("area")).agg(*box("low", "high"))
-        pairs = pairs.drop("low", "high").withColumn("area", parts).join(areas, "area")
-        pairs = pairs.where(_distance_to_box("home_low", "home_high") < F.col("reach"))
-    return (
-        seekers.withColumnRenamed("block", "home")
-        .join(pairs.where(F.col("area") != F.col("home")), "home")
-        .where(_distance_to_box("vector", "vector") < F.col("radius"))
-        .select("id", "vector", "home", F.col("area").alias("block"))
-    )
-
-
-def _distance_to_box(own_low: str, own_high: str) -> Column:
-    """From the box with these corners to the one with the corners `low` and `high`.
-
-    It is summed in the same order as in `_search`, so that rounding cannot put a box beyond a point inside it.
-    """
-    below, above = (F.zip_with(start, end, lambda a, b: a - b) for start, end in (("low", own_high), (own_low, "high")))
-    gaps = F.zip_with(below, above, lambda a, b: F.greatest(a, b, F.lit(0.0)))
-    return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+def _with_true_distance(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("distance", F.sqrt("distance"))
+
 
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    distinct = pairs.repartition("id").groupBy("id", "neighbour_id", "distance").agg(F.min("curve").alias("curve"))
+    ranked = distinct.withColumn("neighbour_rank", rank_by("distance", "curve", "neighbour_id", within=["id"]))
+    return ranked.where(F.col("neighbour_rank") <= k)
 
-def _area_sizes(n_blocks: int) -> list[int]:
-    """The blocks per area at each level, from the coarsest down to 1."""
-    sizes = [1]
-    while sizes[0] * FAN_OUT < n_blocks:
-        sizes.insert(0, sizes[0] * FAN_OUT)
-    return sizes
+
+def _in_blocks(points: DataFrame, curves: Sequence[int], place: Column, n_points: int, n_blocks: int) -> DataFrame:
+    """Every point once for each `curve`, with its `block` along that curve."""
+    repeated = points.select("id", "vector", F.explode(F.lit(list(curves))).alias("curve"))
+    ordered = with_position(materialize(repeated.withColumn("z", place)), ["curve", "z", "id"], "position")
+    return ordered.withColumn("block", F.floor((F.col("position") - 1) % n_points * (n_blocks / n_points)))
 
 
 def _z_order(low: float, high: float) -> Column:
-    """A sort key that interleaves the bits of all coordinates. They share one scale, as they do in a distance."""
+    """A sort key that interleaves the bits of all coordinates, after the turn and the shift that `curve` seeds."""
 
     @F.pandas_udf("binary")
-    def interleave(vectors: pd.Series) -> pd.Series:
-        fractions = np.nan_to_num((np.stack(vectors) - low) / (high - low or 1.0))
+    def interleave(vectors: pd.Series, curves: pd.Series) -> pd.Series:
+        fractions = np.nan_to_num((np.stack(vectors) - low) / (high - low or 1.0)) - 0.5
+        n_axes = fractions.shape[1]
+        for curve in curves.unique():
+            draw, rows = np.random.default_rng(curve), (curves == curve).to_numpy()
+            turn = np.linalg.qr(draw.normal(size=(n_axes, n_axes))).Q / (2 * math.sqrt(n_axes))
+            fractions[rows] = np.einsum("pa,ab->pb", fractions[rows], turn) + draw.uniform(0.25, 0.75, n_axes)
         cells = (fractions * (2**_CURVE_BITS - 1)).astype(np.int64)
         bits = np.hstack([(cells >> bit & 1).astype(bool) for bit in reversed(range(_CURVE_BITS))])
         return pd.Series([key.tobytes() for key in np.packbits(bits, axis=1)])
 
-    return interleave("vector")
+    return interleave("vector", "curve")
 
 
-def _search(seekers: DataFrame, candidates: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Each seeker's `k` nearest candidates among those with the same `keys`."""
+def _search(members: DataFrame, k: int) -> DataFrame:
+    """Each point's `k` nearest others among those with the same `curve` and `block`."""
 
-    def nearest(rows: pd.DataFrame) -> pd.DataFrame:
-        seeking, offered = rows[rows["seeks"]], rows[~rows["seeks"]].sort_values("id")
-        ids, other_ids = seeking["id"].to_numpy(), offered["id"].to_numpy()
-        squares = np.where(ids[:, None] == other_ids, np.inf, 0.0)
-        for own, other in zip(np.stack(seeking["vector"], axis=1), np.stack(offered["vector"], axis=1)):
-            squares += (own[:, None] - other) ** 2
-        best = np.argpartition(squares, min(k, len(offered)) - 1, axis=1)[:, :k]
+    def nearest(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        ids = rows["id"].to_numpy()
+        squares = np.diag(np.full(len(ids), np.inf))
+        for axis in np.stack(rows["vector"], axis=1):
+            squares += (axis[:, None] - axis) ** 2
+        best = np.argpartition(squares, min(k, len(ids)) - 1, axis=1)[:, :k]
         distance = np.take_along_axis(squares, best, axis=1).ravel()
-        pairs = {"id": ids.repeat(best.shape[1]), "neighbour_id": other_ids[best].ravel(), "distance": distance}
-        return pd.DataFrame(pairs)[np.isfinite(distance)]
-
-    def side(df: DataFrame, seeks: bool) -> DataFrame:
-        return df.select(*keys, "id", "vector", F.lit(seeks).alias("seeks"))
+        pairs = {"id": ids.repeat(best.shape[1]), "neighbour_id": ids[best].ravel(), "distance": distance}
+        return pd.DataFrame(pairs).assign(curve=key[0])[np.isfinite(distance)]
 
-    both = side(seekers, True).unionByName(side(candidates, False))
-    return both.groupBy(*keys).applyInPandas(nearest, "id bigint, neighbour_id bigint, distance double")
+    blocks = members.select("curve", "block", "id", "vector").groupBy("curve", "block")
+    return blocks.applyInPandas(nearest, "id bigint, neighbour_id bigint, distance double, curve int")

@@ -53,17 +53,25 @@ def _row_number(table: DataFrame) -> Column:
 
 
 def hot_values(table: DataFrame, keys: Sequence[str], min_share: float) -> dict[str, list[int]]:
-    """For each key that has any, the values that fill more than `min_share` of a sample of the rows."""
+    """For each key that has any, the values that fill more than `min_share` of a sample of the rows.
+
+    A key that is null as often as that is listed too, with no value for null.
+    """
     n_rows = table.count()
     n_sampled = min(n_rows, SAMPLE_ROWS)
     sample = table.select(*keys).sample(n_sampled / max(n_rows, 1), seed=0)
-    counted = sample.unpivot([], list(keys), "key", "value").dropna().groupBy("key", "value").count()
+    counted = sample.unpivot([], list(keys), "key", "value").groupBy("key", "value").count()
     hot: dict[str, list[int]] = {}
-    for key, value, _ in sorted(counted.where(F.col("count") > min_share * n_sampled).collect()):
-        hot.setdefault(key, []).append(value)
+    for key, value, _ in counted.where(F.col("count") > min_share * n_sampled).collect():
+        hot[key] = sorted({*hot.get(key, ()), value} - {None})
     return hot
 
 
+def unsalted(df: DataFrame) -> DataFrame:
+    """Without the columns that salting and its joins have added."""
+    return df.drop(*(name for name in df.columns if name.startswith(SALT)))
+
+
 def join_lookup(fact: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table that has one row per key, using the salt of `fact` if it has one for those keys.
 
@@ -72,7 +80,7 @@ def join_lookup(fact: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     salting = fact.schema[SALT].metadata if SALT in fact.columns else {"hot": {}}
     if not salting["hot"].keys() >= set(keys):
         return fact.join(lookup, list(keys), "left")
-    is_hot = reduce(and_, (F.col(key).isin(salting["hot"][key]) for key in keys))
+    is_hot = reduce(and_, (F.isnull(key) | F.col(key).isin(salting["hot"][key]) for key in keys))
     salt = "_".join([SALT, *keys])
     if salt not in fact.columns:
         fact = fact.withColumn(salt, F.when(is_hot, F.col(SALT)).otherwise(0))

@@ -1,10 +1,12 @@
 """The retailer's tables by name."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerloom.errors import DataCheckError
+from ledgerloom.operators.salting import salt_hot_rows
 from ledgerloom.session import TUNING, map_concurrently, set_defaults
 from ledgerloom.sources import storage
 from ledgerloom.sources.schemas import SCHEMAS
@@ -21,6 +23,7 @@ class Catalog(Mapping[str, DataFrame]):
         self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame | None] = {}
+        self._salted: dict[tuple[str, ...], DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Catalog":
@@ -50,6 +53,23 @@ class Catalog(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def salted(self, name: str, *keys: str) -> DataFrame:
+        """A table ready for `join_lookup` on any of the keys. It is searched for hot values only the first time."""
+        if (name, *keys) not in self._salted:
+            self._salted[name, *keys] = salt_hot_rows(self[name], keys)
+        return self._salted[name, *keys]
+
+    def require_columns(self, needed: Mapping[str, Sequence[str]]) -> None:
+        """Stop, naming them all, if any of these columns or their tables are missing."""
+        missing = [
+            f"{name}.{column}"
+            for name, columns in needed.items()
+            for column in columns
+            if name not in self or column not in self[name].columns
+        ]
+        if missing:
+            raise DataCheckError(f"the tables lack the columns {missing}")
+
     def create_views(self, prefix: str = "") -> None:
         """Make every table available to `spark.sql` as the temporary view `<prefix><name>`."""
         for name, table in self.items():

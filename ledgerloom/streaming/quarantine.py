@@ -7,6 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from ledgerloom.functions.labels import first_match
 from ledgerloom.functions.money import line_revenue, reported
 from ledgerloom.operators.joins import within_range_of
+from ledgerloom.operators.salting import join_lookup, salt_hot_rows
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.schemas import SCHEMAS, TEXT
 from ledgerloom.sources.storage import cached
@@ -25,9 +26,9 @@ def with_outcome(lines: DataFrame, tables: Catalog) -> DataFrame:
         "product_id": tables["products"].select("product_id"),
         "order_id": within_range_of(tables["shop_orders"], lines, "order_id").select("order_id"),
     }
-    checked, is_orphan = lines, {}
+    checked, is_orphan = salt_hot_rows(lines, ["order_id", "product_id"]), {}
     for column, keys in known_keys.items():
-        checked = checked.join(keys.toDF(column).withColumn(f"has_{column}", F.lit(True)), column, "left")
+        checked = join_lookup(checked, keys.toDF(column).withColumn(f"has_{column}", F.lit(True)), [column])
         is_orphan[column] = F.isnotnull(column) & F.isnull(f"has_{column}")
     faults = {
         "bad_quantity": F.col("quantity") <= 0,

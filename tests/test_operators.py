@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import joins, statistics
-from ledgerloom.operators.neighbours import in_blocks, nearest_neighbours, plan_visits
+from ledgerloom.operators.neighbours import nearest_neighbours
 from ledgerloom.operators.ordering import with_position, with_running_totals
 from ledgerloom.operators.rows import constant_columns, literal_table, seeded_sample
 from ledgerloom.operators.summaries import is_highest, is_lowest
@@ -48,14 +48,22 @@ def test_nearest_neighbours_equal_brute_force(spark, many_ranges, block_rows):
     assert not found.duplicated(["id", "neighbour_id"]).any()
 
 
-def test_a_point_visits_only_a_few_of_many_blocks(spark):
-    n_points = 40_000
-    coordinates = (F.pmod(F.xxhash64("id", F.lit(axis)), 10**6) / 10**6 for axis in range(2))
-    members, n_blocks = in_blocks(spark.range(n_points).withColumn("vector", F.array(*coordinates)), block_rows=32)
-    radius_of_twenty_points = 20 / (np.pi * n_points)
-    visits = plan_visits(members.withColumn("radius", F.lit(radius_of_twenty_points)), n_blocks)
-    assert n_blocks == 1_250
-    assert 1 < visits.count() / n_points < 10
+def test_evenly_spread_points_find_their_neighbours_without_meeting_all_others(spark):
+    n_compared = {}
+    for n_points in (4_000, 16_000):
+        vectors = np.random.default_rng(0).random((n_points, 15))
+        points = literal_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+        found = to_pandas(nearest_neighbours(points, 5, block_rows=128), "id", "neighbour_rank")
+        fifth_nearest = np.sort(np.linalg.norm(vectors[:200, None] - vectors, axis=2), axis=1)[:, 5]
+        assert (found["distance"][:1000] <= fifth_nearest.repeat(5) + 1e-12).mean() >= 0.9
+        n_compared[n_points] = n_points * 128 * (found["curve"].max() + 1)
+    assert n_compared[16_000] < 4**1.5 * n_compared[4_000]
+
+
+def test_a_few_old_keys_do_not_widen_a_scan_to_all_history(spark):
+    batch = spark.range(99_000, 100_000).union(spark.range(-50, 60_000, 20_000))
+    assert joins.within_range_of(spark.range(-100, 100_000), batch, "id").count() == batch.count()
+    assert joins.within_range_of(spark.range(10), batch.limit(0), "id").isEmpty()
 
 
 def test_few_points_have_fewer_neighbours(spark):
