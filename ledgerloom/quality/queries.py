@@ -7,7 +7,7 @@ from ledgerloom.facts.lines import net_lines, with_product, with_revenue
 from ledgerloom.facts.rollups import LEDGER_SERIES, daily_revenue
 from ledgerloom.functions.money import reported
 from ledgerloom.operators import statistics
-from ledgerloom.operators.rows import collapse_copies
+from ledgerloom.operators.rows import collapse_copies, literal_table
 from ledgerloom.operators.series import missing_days
 from ledgerloom.quality import cleaning, foreign_keys, ledger, profiling, rules
 from ledgerloom.sources.catalog import Catalog
@@ -98,9 +98,13 @@ def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_ledger_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the daily revenue from order lines, merge the ledger into it, and return the stored table."""
-    tables = Catalog.from_parquet(spark, data_dir)
-    stored = ledger.RevenueTable(spark, OutputFolder(spark, output_dir).subfolder("daily_revenue").path)
+    """Store the daily revenue from order lines, merge the ledger into it, and return the stored table.
+
+    Writes how many days this merge replaced as `merge_report`.
+    """
+    tables, output = Catalog.from_parquet(spark, data_dir), OutputFolder(spark, output_dir)
+    stored = ledger.RevenueTable(spark, output.subfolder("daily_revenue").path)
     stored.create(daily_revenue(tables))
-    stored.merge(tables.get("daily_ledger"))
+    n_replaced = stored.merge(tables.get("daily_ledger"))
+    output.write("merge_report", literal_table(spark, [(n_replaced,)], "n_replaced bigint"))
     return reported(stored.read())

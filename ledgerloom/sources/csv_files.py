@@ -1,57 +1,49 @@
 """Headered UTF-8 CSV in the RFC 4180 dialect, read and written without changing any text."""
 
-import logging
+import csv
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-log = logging.getLogger(__name__)
+from ledgerloom.errors import DataCheckError
+from ledgerloom.operators.joins import join_per_label
+from ledgerloom.sources.csv_records import ends_inside_quotes, read_records
+from ledgerloom.sources.storage import materialize
 
 REJECTED_RECORD = "rejected_record"
-
-# A file up to this size is a fair load for one task.
-MAX_UNSPLIT_BYTES = 128 * 2**20
-
-_QUOTED_FIELD = r'(^|,)("[^"]*+")++(?=,|$)'
+PLACE = "_place"
 
 DIALECT = {
-    "header": True,
+    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+WRITE_OPTIONS = DIALECT | {
+    # Left to itself, Spark cuts timestamps to milliseconds when it writes.
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # One task reads each file of an export back, so no file may grow with the table.
+    "maxRecordsPerFile": "200000",
 }
 
-# Left to itself, Spark cuts timestamps to milliseconds when it writes.
-WRITE_OPTIONS = DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_SET_ASIDE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": REJECTED_RECORD}
 
 # Spark reads a quoted empty field as null unless some other text stands for null. These are Unicode non-characters.
 _NEVER_WRITTEN = chr(0xFFFF) + chr(0xFFFE)
 
 
-def reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
-    """A reader that checks headers. Only with `whole_files`, one task to a file, may a record span several lines."""
-    return spark.read.options(**DIALECT, enforceSchema=False, multiLine=whole_files)
-
-
-def needs_whole_files(spark: SparkSession, path: str) -> bool:
-    """False if a file is too large for one task and splitting is safe, because every quoted field ends on its line.
-
-    That is found by a scan of plain lines, which any number of tasks can share. Small files are not scanned.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_BYTES).isEmpty():
-        return True
-    if lines.where(lines.value.contains('"') & F.regexp_replace("value", _QUOTED_FIELD, "").contains('"')).isEmpty():
-        return False
-    log.warning("%s has line breaks or stray quotes within fields; deliver it as smaller files to load it faster", path)
-    return True
+def _reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that checks the header of every file."""
+    return spark.read.options(**DIALECT, enforceSchema=False)
 
 
-def _has_text(schema: StructType) -> bool:
-    """Only text can hold a line break."""
-    return any(isinstance(field.dataType, StringType) for field in schema)
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a file, or of the first file in a folder."""
+    return spark.read.options(**DIALECT).csv(path).columns
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -59,7 +51,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     A damaged record fails the read.
     """
-    return reader(spark, _has_text(schema)).csv(path, schema=schema, mode="FAILFAST", nullValue=_NEVER_WRITTEN)
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    return _reader(spark).csv(path, schema=schema, multiLine=has_text, mode="FAILFAST", nullValue=_NEVER_WRITTEN)
 
 
 def with_rejects(schema: StructType) -> StructType:
@@ -67,12 +60,49 @@ def with_rejects(schema: StructType) -> StructType:
     return StructType([*schema, StructField(REJECTED_RECORD, StringType())])
 
 
-def read_raw(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _parse_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    records = materialize(read_records(spark, path).withColumn("file", F.col("place.split.file")))
+    headers = records.groupBy("file").agg(F.min_by("record", "place").alias("header")).select("header").distinct()
+    for (header,) in headers.toLocalIterator():
+        if [name.lower() for name in next(csv.reader([header]))] != [name.lower() for name in schema.names]:
+            raise DataCheckError(f"in {path}, a CSV header does not conform to the columns {schema.names}: {header}")
+
+    body = join_per_label(records, records, "file", F.min("place").alias("header_place")).where("place > header_place")
+    record = F.col("record")
+    parsed = body.select("record", "place", F.from_csv(record, with_rejects(schema).toDDL(), DIALECT | _SET_ASIDE))
+    row = F.col("row")
+    rejected = F.when(ends_inside_quotes(record) | F.isnotnull(row[REJECTED_RECORD]), record).alias(REJECTED_RECORD)
+    fields = (row[name].alias(name) for name in schema.names)
+    return parsed.toDF("record", PLACE, "row").select(*fields, rejected, PLACE)
+
+
+def read_raw(spark: SparkSession, path: str, schema: StructType, with_place: bool = False) -> DataFrame:
     """Read a file from an outside system, in which an empty field is null whether or not it is quoted.
 
-    The extra column `rejected_record` holds the text of any record that does not fit the schema. Spark only parses
-    the columns that a query uses, so store the result whole before relying on that column.
+    Lines may end in LF, CRLF or CR, even within one file, and blank ones are skipped. The extra column
+    `rejected_record` holds the text of any record that does not fit the schema or leaves a quote open. Spark only
+    parses the columns that a query uses, so store the result whole before relying on that column. `PLACE` sorts the
+    records as they stand.
+
+    Any file is read by many tasks. One scan tells whether a record may span lines; if none does, no shuffle is needed.
     """
-    return reader(spark, _has_text(schema) and needs_whole_files(spark, path)).csv(
-        path, schema=with_rejects(schema), mode="PERMISSIVE", columnNameOfCorruptRecord=REJECTED_RECORD
-    )
+    if spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        rows = _reader(spark).csv(path, schema=with_rejects(schema), **_SET_ASIDE).withColumn(PLACE, place)
+    else:
+        rows = _parse_records(spark, path, schema)
+    return rows if with_place else rows.drop(PLACE)
+
+
+def read_by_header(
+    spark: SparkSession, path: str, types: Mapping[str, DataType], with_place: bool = False
+) -> DataFrame:
+    """`read_raw`, materialized, with the columns that the header names. They are text unless `types` has their name in
+    lower case."""
+    fields = [StructField(name, types.get(name.lower(), StringType())) for name in read_header(spark, path)]
+    return materialize(read_raw(spark, path, StructType(fields), with_place))
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The stored records of `read_raw` that were not rejected."""
+    return records.where(F.isnull(REJECTED_RECORD)).drop(REJECTED_RECORD)

@@ -1,6 +1,7 @@
 """Ledger extracts from systems that disagree on column names, column order and date format."""
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,11 @@ from ledgerloom.functions.calendar import parse_day
 from ledgerloom.operators.rows import union_all
 from ledgerloom.session import map_concurrently
 from ledgerloom.sources import csv_files
-from ledgerloom.sources.schemas import MONEY
+from ledgerloom.sources.csv_files import REJECTED_RECORD
+from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.schemas import BIGINT, MONEY
+
+log = logging.getLogger(__name__)
 
 # The headers under which each amount may arrive, in order of preference. Case does not matter.
 REVENUE_HEADERS = ("revenue", "net_revenue")
@@ -59,7 +64,15 @@ def conform_extract(extract: DataFrame) -> DataFrame:
     )
 
 
-def read_ledger_extracts(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Combine CSV extracts into one ledger. Each path is a file, or a folder of files that share a header."""
-    extracts = map_concurrently(spark, lambda path: csv_files.reader(spark, whole_files=False).csv(path), paths)
-    return union_all(conform_extract(extract) for extract in extracts)
+def read_ledger_extracts(spark: SparkSession, paths: Sequence[str], output: OutputFolder | None = None) -> DataFrame:
+    """Combine CSV extracts into one ledger. Each path is a file, or a folder of files that share a header.
+
+    Records whose store or amounts cannot be read are left out with a warning, and written as `rejected_records`.
+    """
+    types = {"store_id": BIGINT} | dict.fromkeys(REVENUE_HEADERS + COST_HEADERS + PROFIT_HEADERS, MONEY)
+    extracts = map_concurrently(spark, lambda path: csv_files.read_by_header(spark, path, types), paths)
+    origins = (records.select(F.lit(path).alias("path"), REJECTED_RECORD) for path, records in zip(paths, extracts))
+    output = output or OutputFolder(spark)
+    if n_rejected := output.write("rejected_records", union_all(origins).dropna()).count():
+        log.warning("%d records of the ledger extracts were rejected; see %s", n_rejected, output.path)
+    return union_all(conform_extract(csv_files.accepted(records)) for records in extracts)

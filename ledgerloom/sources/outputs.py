@@ -23,9 +23,10 @@ class OutputFolder:
     def subfolder(self, name: str) -> "OutputFolder":
         return OutputFolder(self.spark, f"{self.path}/{name}")
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{self.path}/{name}.parquet")
-        return self.read(name, df.schema)
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.path}/{name}.parquet", partitionBy=partition_by)
+        stored = self.read(name, df.schema)
+        return stored.select(*df.columns) if partition_by else stored
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side."""
@@ -49,7 +50,7 @@ class OutputFolder:
         return csv_files.read_export(self.spark, f"{self.path}/{name}.csv", schema)
 
     def export_header(self, name: str) -> list[str]:
-        return self.spark.read.options(**csv_files.DIALECT).csv(f"{self.path}/{name}.csv").columns
+        return csv_files.read_header(self.spark, f"{self.path}/{name}.csv")
 
     def has_export(self, name: str) -> bool:
         """Whether the export was written to its end."""

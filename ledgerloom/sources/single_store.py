@@ -16,7 +16,8 @@ from ledgerloom.operators.joins import join_aggregated
 from ledgerloom.operators.ordering import with_position
 from ledgerloom.session import map_concurrently
 from ledgerloom.sources import csv_files, storage
-from ledgerloom.sources.catalog import Catalog
+from ledgerloom.sources.csv_files import PLACE, REJECTED_RECORD
+from ledgerloom.sources.loading import CsvLoad
 from ledgerloom.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -46,29 +47,37 @@ _SOURCES = {
 }
 
 
-def read_single_store(spark: SparkSession, folder: str, store_id: int = 1) -> Catalog:
-    """The CSV files in `folder` as the declared tables of one store. A missing file gives a missing table."""
+def read_single_store(spark: SparkSession, folder: str, store_id: int = 1) -> CsvLoad:
+    """The CSV files in `folder` as the declared tables of one store. A missing file gives a missing table.
+
+    A record with a field that does not fit its type is rejected; those of the payments file under the name `payments`.
+    """
+    payments = _read(spark, folder, _Source("payments"), "shop_orders")
 
     def convert(name: str) -> DataFrame | None:
-        table = _read_text(spark, f"{folder}/{_SOURCES[name].file}.csv")
-        if table is None:
+        records = _read(spark, folder, _SOURCES[name], name)
+        if records is None:
             return None
         if name == "shop_orders":
-            table = _with_payment(table, _read_text(spark, f"{folder}/payments.csv"))
-            table = table.withColumn("loaded_at", F.col("order_date"))
+            records = _with_payment(records, payments).withColumn("loaded_at", F.col("order_date"))
         elif name == "order_items":
-            table = _with_line_numbers(table)
-        table = table.withColumnsRenamed(_SOURCES[name].renamed).withColumn("store_id", F.lit(store_id))
-        return table.select(*(_typed(table, column) for column in SCHEMAS[name]))
+            records = _with_line_numbers(records)
+        records = records.withColumn("store_id", F.lit(store_id))
+        return records.select(*(_typed(records, column) for column in SCHEMAS[name]), REJECTED_RECORD)
 
-    return Catalog.from_frames(spark, dict(zip(SCHEMAS, map_concurrently(spark, convert, SCHEMAS))))
+    converted = dict(zip(SCHEMAS, map_concurrently(spark, convert, SCHEMAS))) | {"payments": payments}
+    return CsvLoad(spark, {name: records for name, records in converted.items() if records is not None})
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, folder: str, source: _Source, table: str) -> DataFrame | None:
+    """The records of a file, with the names and types that its columns have in the table."""
+    path = f"{folder}/{source.file}.csv"
     if not storage.exists(spark, path):
         return None
-    table = csv_files.reader(spark, csv_files.needs_whole_files(spark, path)).csv(path)
-    return table.toDF(*(header.lower() for header in table.columns))
+    types = {column.name: column.dataType for column in SCHEMAS[table]}
+    types |= {header: types[name] for header, name in source.renamed.items()}
+    records = csv_files.read_by_header(spark, path, types, with_place=table == "order_items")
+    return records.toDF(*(source.renamed.get(header, header) for header in map(str.lower, records.columns)))
 
 
 def _typed(table: DataFrame, column: StructField) -> Column:
@@ -80,8 +89,8 @@ def _with_payment(orders: DataFrame, payments: DataFrame | None) -> DataFrame:
     """Add each order's payment. Stops if an order has two that differ, as neither could be chosen over the other."""
     if payments is None:
         return orders
-    paid = payments.select("order_id", "payment_value", "installments").distinct()
-    if ambiguous := paid.groupBy("order_id").count().where("count > 1").first():
+    paid = csv_files.accepted(payments).select("order_id", "payment_value", "installments").distinct()
+    if ambiguous := paid.groupBy("order_id").count().where("count > 1 AND order_id IS NOT NULL").first():
         raise DataCheckError(f"order {ambiguous.order_id} has {ambiguous['count']} different payments")
     if n_orphans := paid.join(orders, "order_id", "left_anti").count():
         log.warning("%d payments belong to no order and are not imported", n_orphans)
@@ -90,7 +99,6 @@ def _with_payment(orders: DataFrame, payments: DataFrame | None) -> DataFrame:
 
 def _with_line_numbers(items: DataFrame) -> DataFrame:
     """Number the lines of each order from 1 as they stand in the file, however many lines an order has."""
-    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-    numbered = with_position(items.withColumn("_place", place), ["order_id", "_place"], "_position")
+    numbered = with_position(items, ["order_id", PLACE], "_position")
     with_first = join_aggregated(numbered, numbered, ["order_id"], F.min("_position").alias("_first"))
     return with_first.withColumn("line_seq", F.col("_position") - F.col("_first") + 1)

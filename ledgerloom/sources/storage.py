@@ -106,6 +106,9 @@ class OwnFolder:
         self._file_system, self._hadoop_path = _resolve(spark, self.path)
         self._file_system.mkdirs(self._hadoop_path)
 
+    def n_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 

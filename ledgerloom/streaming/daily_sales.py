@@ -11,7 +11,7 @@ from ledgerloom.operators.joins import within_range_of
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.schemas import BIGINT, DATE, INT, MONEY_SUM, schema_of
 from ledgerloom.sources.storage import cached
-from ledgerloom.sources.upsert_table import DEFAULT_MONTHS, UpsertTable, by_months, combine_by
+from ledgerloom.sources.upsert_table import UpsertTable, combine_by
 from ledgerloom.streaming.job import StreamJob, first_arrivals
 
 
@@ -32,11 +32,12 @@ class DailySalesStream(StreamJob):
         promo_lines=BIGINT,
     )
 
-    def __init__(self, lines: DataFrame, tables: Catalog, folder: str, n_months: int = DEFAULT_MONTHS):
+    def __init__(self, lines: DataFrame, tables: Catalog, folder: str):
         super().__init__(tables.spark, folder)
         self.lines = lines
         self.tables = tables
-        self.table = UpsertTable(self.spark, f"{folder}/daily_sales", self.SCHEMA, by_months("order_date", n_months))
+        add_up = combine_by(STORE_DAY, **{name: F.sum for name in self.SCHEMA.names if name not in STORE_DAY})
+        self.table = UpsertTable(self.spark, f"{folder}/daily_sales", self.SCHEMA, add_up)
 
     def changes(self) -> DataFrame:
         new_orders = first_arrivals(self.lines.select("order_id")).withColumn("n_orders", F.lit(1))
@@ -49,10 +50,9 @@ class DailySalesStream(StreamJob):
             .groupBy("order_id")
             .agg(*(total(name).alias(name) for name in measures), F.sum("has_promo").alias("promo_lines"))
         )
-        add_up = combine_by(STORE_DAY, **{name: F.sum for name in self.SCHEMA.names if name not in STORE_DAY})
         with cached(order_sums):
             orders = within_range_of(self.tables["shop_orders"], order_sums, "order_id")
-            self.table.apply(f"batch-{batch_id}", sales_per_day(order_sums, orders), add_up)
+            self.table.apply(f"batch-{batch_id}", sales_per_day(order_sums, orders))
 
     def result(self) -> DataFrame:
         return reported(self.table.read())
@@ -65,16 +65,16 @@ class LoadedRevenue:
         store_id=BIGINT, order_date=DATE, daily_revenue=MONEY_SUM, total_orders=BIGINT, first_load=INT, last_load=INT
     )
 
-    def __init__(self, tables: Catalog, folder: str, n_months: int = DEFAULT_MONTHS):
+    def __init__(self, tables: Catalog, folder: str):
         self.tables = tables
-        self.table = UpsertTable(tables.spark, f"{folder}/revenue", self.SCHEMA, by_months("order_date", n_months))
+        add_up = combine_by(STORE_DAY, daily_revenue=F.sum, total_orders=F.sum, first_load=F.min, last_load=F.max)
+        self.table = UpsertTable(tables.spark, f"{folder}/revenue", self.SCHEMA, add_up)
 
     def apply_load(self, load_no: int, orders: DataFrame) -> bool:
         """Add the orders of a load, with their lines from the catalog; false if that load has been applied before."""
         lines = with_revenue(within_range_of(self.tables["order_items"], orders, "order_id"))
         stamps = dict.fromkeys(("first_load", "last_load"), F.lit(load_no))
-        add_up = combine_by(STORE_DAY, daily_revenue=F.sum, total_orders=F.sum, first_load=F.min, last_load=F.max)
-        return self.table.apply(f"load-{load_no}", revenue_per_day(lines, orders).withColumns(stamps), add_up)
+        return self.table.apply(f"load-{load_no}", revenue_per_day(lines, orders).withColumns(stamps))
 
     def result(self) -> DataFrame:
         return reported(self.table.read())

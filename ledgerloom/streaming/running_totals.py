@@ -9,7 +9,7 @@ from ledgerloom.datasets.products import runs_out
 from ledgerloom.functions.money import reported
 from ledgerloom.functions.numeric import ratio, total
 from ledgerloom.sources.schemas import BIGINT, DATE, MONEY_SUM, schema_of
-from ledgerloom.sources.upsert_table import DEFAULT_BUCKETS, UpsertTable, by_hash, combine_by
+from ledgerloom.sources.upsert_table import UpsertTable, combine_by
 from ledgerloom.streaming.job import StreamJob
 
 
@@ -25,10 +25,18 @@ class CustomerActivityStream(StreamJob):
         last_seen_date=DATE,
     )
 
-    def __init__(self, orders: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, orders: DataFrame, folder: str):
         super().__init__(orders.sparkSession, folder)
         self.orders = orders
-        self.table = UpsertTable(self.spark, f"{folder}/customers", self.SCHEMA, by_hash("customer_id", n_buckets))
+        merge = combine_by(
+            ["customer_id"],
+            first_order_date=F.min,
+            last_order_date=F.max,
+            frequency=F.sum,
+            total_paid=F.sum,
+            last_seen_date=F.max,
+        )
+        self.table = UpsertTable(self.spark, f"{folder}/customers", self.SCHEMA, merge)
 
     def changes(self) -> DataFrame:
         return self.orders.select("customer_id", "order_date", "order_status", "payment_value")
@@ -43,15 +51,7 @@ class CustomerActivityStream(StreamJob):
             total(F.when(counts, F.col("payment_value"))).alias("total_paid"),
             F.max("order_date").alias("last_seen_date"),
         )
-        merge = combine_by(
-            ["customer_id"],
-            first_order_date=F.min,
-            last_order_date=F.max,
-            frequency=F.sum,
-            total_paid=F.sum,
-            last_seen_date=F.max,
-        )
-        self.table.apply(f"batch-{batch_id}", activity, merge)
+        self.table.apply(f"batch-{batch_id}", activity)
 
     def result(self) -> DataFrame:
         """Recency is worked out on reading; storing it would change every row with every batch."""
@@ -71,10 +71,11 @@ class LatestStockStream(StreamJob):
         units_sold=BIGINT,
     )
 
-    def __init__(self, snapshots: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, snapshots: DataFrame, folder: str):
         super().__init__(snapshots.sparkSession, folder)
         self.snapshots = snapshots
-        self.table = UpsertTable(self.spark, f"{folder}/stock", self.SCHEMA, by_hash("product_id", n_buckets))
+        merge = combine_by(["product_id"], latest=F.max, n_snapshots=F.sum, units_sold=F.sum)
+        self.table = UpsertTable(self.spark, f"{folder}/stock", self.SCHEMA, merge)
 
     def changes(self) -> DataFrame:
         return self.snapshots.select("product_id", "snapshot_date", "stock_on_hand", "units_sold")
@@ -86,8 +87,7 @@ class LatestStockStream(StreamJob):
             F.count("*").alias("n_snapshots"),
             F.sum("units_sold").alias("units_sold"),
         )
-        merge = combine_by(["product_id"], latest=F.max, n_snapshots=F.sum, units_sold=F.sum)
-        self.table.apply(f"batch-{batch_id}", stock, merge)
+        self.table.apply(f"batch-{batch_id}", stock)
 
     def result(self) -> DataFrame:
         monthly_units = ratio("units_sold", "n_snapshots")

@@ -3,12 +3,14 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Catalog, cli
 from ledgerloom.errors import DataCheckError
 from ledgerloom.operators.rows import literal_table
+from ledgerloom.quality.payments import audit_payments
 from ledgerloom.session import run_concurrently
 from ledgerloom.sources import csv_files, storage
 from ledgerloom.sources.extracts import read_ledger_extracts
@@ -59,31 +61,45 @@ def test_malformed_records_are_set_aside_and_missing_files_reported(spark, tmp_p
 
 
 @pytest.fixture
-def every_file_is_large(monkeypatch, configure):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+def every_file_is_large(configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
 
 
-@pytest.mark.parametrize(
-    ("field", "city", "is_split"),
-    [
-        ('"A, ""B"""', 'A, "B"', True),
-        ('""', None, True),
-        ('"two\nlines"', "two\nlines", False),
-        ('"quoted ""\n"" break"', 'quoted "\n" break', False),
-        ('5" and 6"', '5" and 6"', False),
-    ],
-)
-def test_a_large_file_is_split_only_where_that_is_safe(spark, tmp_path, every_file_is_large, field, city, is_split):
-    records = [f"{number},{field if number == 200 else 'Hue'},North,One" for number in range(300)]
-    (tmp_path / "zips.csv").write_text("\n".join(["zip,city,region,district", *records]))
-    table = csv_files.read_raw(spark, str(tmp_path / "zips.csv"), SCHEMAS["zip_areas"])
-    assert as_dict(table, "zip", "city") == {str(number): "Hue" for number in range(300)} | {"200": city}
-    assert (table.select("zip", F.spark_partition_id().alias("task")).dropDuplicates(["task"]).count() > 1) == is_split
-
-
-def test_a_file_with_other_columns_is_not_loaded_by_position(spark, tmp_path):
-    (tmp_path / "daily_ledger.csv").write_text("store_id,ledger_date,cogs,revenue\n1,2022-01-01,1,2\n")
+# Fields made up for the test: how each is written, and the text that it holds.
+ONE_LINE_FIELDS = {'"A, ""B"""': 'A, "B"', '""': None, '5" and 6"': '5" and 6"', " Hue ": " Hue ", 'odd"': 'odd"'}
+BROKEN_LINE_FIELDS = {
+    '"two\nlines"': "two\nlines",
+    '"quoted ""\r\n"" break"': 'quoted "\r\n" break',
+    '"\n\n9,looks,like,a record\n"': "\n\n9,looks,like,a record\n",
+    '"lone\rreturn,\n,"': "lone\rreturn,\n,",
+    '"' + "longer than a split\n" * 150 + '"': "longer than a split\n" * 150,
+}
+
+
+@pytest.mark.parametrize("split_size", ["128m", "1k"])
+@pytest.mark.parametrize("fields", [ONE_LINE_FIELDS, ONE_LINE_FIELDS | BROKEN_LINE_FIELDS], ids=["plain", "multiline"])
+def test_no_record_is_lost_or_changed_at_any_size(spark, tmp_path, configure, fields, split_size):
+    configure({"spark.sql.files.maxPartitionBytes": split_size})
+    written = [[*fields, *["Hue"] * 30][number % 35] for number in range(200)]
+    records = [f"{number},{field},North,1" for number, field in enumerate(written)]
+    corrupted = ["x,Hue,North,one", *(['y,"never closed,North,1', 'z,Hue,North,"1'] if len(fields) > 5 else [])]
+    for place, record in zip((20, 52, 300), corrupted):
+        records.insert(place, record)
+    lines = (line + ("\r\n", "\n", "\n\n", "\r")[number // 7 % 4] for number, line in enumerate(["a,b,c,d", *records]))
+    (tmp_path / "file.csv").write_bytes("".join(lines).encode("utf-8-sig"))
+
+    table = csv_files.read_raw(spark, str(tmp_path / "file.csv"), schema_of(a=TEXT, b=TEXT, c=TEXT, d=BIGINT), True)
+
+    rows = sorted(table.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row[csv_files.PLACE])
+    expected = [(str(number), fields.get(field, field), "North", 1) for number, field in enumerate(written)]
+    assert [row[:4] for row in rows if row.rejected_record is None] == expected
+    assert [row.rejected_record for row in rows if row.rejected_record] == corrupted
+    assert split_size == "128m" or len({row.task for row in rows}) > 2
+
+
+@pytest.mark.parametrize("record", ["1,2022-01-01,1,2", '1,"2022-01-01\n",1,2'])
+def test_a_file_with_other_columns_is_not_loaded_by_position(spark, tmp_path, record):
+    (tmp_path / "daily_ledger.csv").write_text(f"store_id,ledger_date,cogs,revenue\n{record}\n")
     with pytest.raises(Exception, match="header does not conform"):
         load_csv_folder(spark, str(tmp_path), OutputFolder(spark))
 
@@ -98,11 +114,14 @@ def test_catalog_tables_are_available_by_name(spark, awkward, tmp_path):
 def test_extracts_are_conformed_by_their_headers(spark, tmp_path):
     files = {
         "a.csv": "COGS,Booking.Date,Store_ID,Revenue\n4,2022-01-01 13:45:00,1,10.1234\n",
-        "b.csv": "store_id,date,NET_REVENUE,profit\n2,2022-01-02,10,-3\n",
+        "b.csv": "store_id,date,NET_REVENUE,profit\n2,2022-01-02,10,-3\n3,2022-01-02,ten,1\n",
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
-    assert sorted(read_ledger_extracts(spark, [str(tmp_path / name) for name in files]).collect()) == [
+    output = OutputFolder(spark)
+    ledger = read_ledger_extracts(spark, [str(tmp_path / name) for name in files], output)
+    assert output.read("rejected_records").collect() == [(str(tmp_path / "b.csv"), "3,2022-01-02,ten,1")]
+    assert sorted(ledger.collect()) == [
         (1, date(2022, 1, 1), Decimal("10.1234"), 4, Decimal("6.1234"), "Revenue"),
         (2, date(2022, 1, 2), 10, 13, -3, "NET_REVENUE"),
     ]
@@ -120,9 +139,9 @@ class TestSingleStore:
     def exports(self, tmp_path):
         files = {
             "orders": "order_date,order_id,zip,note\n2022-01-05,1,00123,ignored\n2022-01-06,2,,\n",
-            "payments": "order_id,payment_value,installments\n1,30.5,3\n1,30.5,3\n7,1,1\n",
+            "payments": "order_id,payment_value,installments\n1,30.5,3\n1,30.5,3\n7,1,1\n2,free,1\n",
             "order_items": "order_id,product_id,quantity,unit_price\n1,9,1,10\n2,8,1,10\n1,7,2,10\n1,9,1,10\n",
-            "sales": "Date,Revenue,COGS\n2022-01-05,30.5,20\n",
+            "sales": "Date,Revenue,COGS\n2022-01-05,30.5,20\n2022-01-06,lots,20\n",
         }
         for name, text in files.items():
             (tmp_path / f"{name}.csv").write_text(text)
@@ -139,15 +158,32 @@ class TestSingleStore:
         lines = tables["order_items"].select("order_id", "line_seq", "product_id")
         assert sorted(lines.collect()) == [(1, 1, 9), (1, 2, 7), (1, 3, 9), (2, 1, 8)]
         assert tables["daily_ledger"].collect() == [(1, date(2022, 1, 5), Decimal("30.5"), 20)]
+        output = OutputFolder(spark, str(exports / "out"))
+        assert output.read("rejected/daily_ledger").collect() == [("2022-01-06,lots,20",)]
+        assert output.read("rejected/payments").collect() == [("2,free,1",)]
+        assert output.read("payment_audit").collect() == [(4, 0, 1, 0, 25, 1, 0, False, "orphans")]
         reloaded = load_csv_folder(spark, str(exports / "out" / "csv"), OutputFolder(spark)).tables
         assert_same_rows(reloaded["shop_orders"], tables["shop_orders"])
 
     def test_lines_keep_their_order_across_the_parts_of_a_split_file(self, spark, tmp_path, every_file_is_large):
         records = "".join(f"1,{product}\n" for product in range(1_000, 0, -1))
         (tmp_path / "order_items.csv").write_text("order_id,product_id\n" + records)
-        lines = read_single_store(spark, str(tmp_path))["order_items"]
+        lines = read_single_store(spark, str(tmp_path)).tables["order_items"]
         assert as_dict(lines, "line_seq", "product_id") == {number: 1_001 - number for number in range(1, 1_001)}
 
+    @pytest.mark.parametrize(
+        ("payments", "verdict"),
+        [
+            ("Order_ID\n1\n2\n", (0, True, "clean")),
+            ("order_id,x\n1,a\n,b\n", (1, False, "unexpected_nulls")),
+            ("payment_value\n1\n", (None, False, "column_missing")),
+        ],
+    )
+    def test_the_payment_audit_reports_instead_of_failing(self, spark, exports, payments, verdict):
+        (exports / "payments.csv").write_text(payments)
+        assert audit_payments(spark, str(exports), OutputFolder(spark)).first()[-3:] == verdict
+        assert audit_payments(spark, str(exports / "nowhere"), OutputFolder(spark)).first().status == "table_missing"
+
     def test_conflicting_payments_stop_the_import(self, spark, exports):
         (exports / "payments.csv").write_text("order_id,payment_value,installments\n1,30.5,3\n1,31,3\n")
         with pytest.raises(DataCheckError, match="order 1 has 2 different payments"):
@@ -180,15 +216,20 @@ def test_a_failed_concurrent_action_is_raised(spark):
 
 class TestUpsertTable:
     @pytest.fixture
-    def table(self, spark, tmp_path):
-        return UpsertTable(spark, str(tmp_path), schema_of(key=BIGINT, n=BIGINT), F.floor(F.col("key") / 10))
+    def open_table(self, spark, tmp_path):
+        schema, fold = schema_of(key=BIGINT, n=BIGINT), combine_by(["key"], n=F.sum)
+        return lambda: UpsertTable(spark, str(tmp_path), schema, fold, max_segments=3)
 
     @staticmethod
     def add(table, name, rows):
-        changes = literal_table(table.spark, rows.items(), "key bigint, n bigint")
-        return table.apply(name, changes, combine_by(["key"], n=F.sum))
+        return table.apply(name, literal_table(table.spark, rows.items(), "key bigint, n bigint"))
+
+    @staticmethod
+    def rows_on_disk(table):
+        return sum(pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet"))
 
-    def test_changes_apply_once(self, table):
+    def test_changes_apply_once(self, open_table):
+        table = open_table()
         assert table.read().count() == 0
         assert self.add(table, "first", {1: 1, 11: 1})
         assert self.add(table, "second", {1: 5, 21: 2})
@@ -197,25 +238,31 @@ class TestUpsertTable:
         assert as_dict(table.read(), "key", "n") == {1: 6, 11: 1, 21: 2}
         assert table.applied_changes() == ["first", "second", "nothing"]
 
-    def test_untouched_partitions_are_not_rewritten(self, table):
-        self.add(table, "first", {1: 1, 11: 1})
-        untouched = Path(table.path, table.partition_folders()["1"])
-        before = file_times(untouched)
-        self.add(table, "second", {2: 1})
-        assert Path(table.path, table.partition_folders()["1"]) == untouched
-        assert file_times(untouched) == before
-
-    def test_a_failed_change_leaves_the_table_as_it_was(self, table):
+    def test_small_changes_and_restarts_never_copy_a_large_table(self, spark, open_table, tmp_path):
+        open_table().apply("base", spark.range(100_000).selectExpr("id AS key", "1L AS n"))
+        before, batch = file_times(tmp_path), dict.fromkeys(range(0, 100_000, 2_000), 1)
+        self.add(open_table(), "first", batch)
+        assert self.rows_on_disk(open_table()) == 100_050
+        for restart in range(5):
+            self.add(open_table(), f"restart-{restart}", batch)
+        table = open_table()
+        assert self.rows_on_disk(table) <= 100_000 + 2 * 6 * 50 and len(table.segments()) <= 3
+        assert before.items() <= file_times(tmp_path).items()
+        assert as_dict(table.read().groupBy("n").count(), "n", "count") == {1: 99_950, 7: 50}
+        assert table.superseded_segments() and not set(table.superseded_segments()) & table.segments().keys()
+
+    def test_a_failed_change_leaves_the_table_as_it_was(self, open_table):
+        table = open_table()
         self.add(table, "first", {1: 1})
-        failure = F.raise_error("lost").cast("long")
         with pytest.raises(Exception, match="lost"):
-            table.apply("second", table.read(), lambda stored, _: stored.withColumn("n", failure))
+            table.apply("second", table.read().withColumn("n", F.raise_error("lost").cast("long")))
         assert as_dict(table.read(), "key", "n") == {1: 1}
         assert self.add(table, "second", {1: 1})
         assert as_dict(table.read(), "key", "n") == {1: 2}
 
-    def test_superseded_versions_do_not_pile_up(self, table):
-        for number in range(4):
+    def test_a_writer_removes_its_own_superseded_segments(self, open_table):
+        table = open_table()
+        for number in range(8):
             self.add(table, f"change-{number}", {1: 1})
-        assert len(list(Path(table.path, "data").iterdir())) == 2
-        assert as_dict(table.read(), "key", "n") == {1: 4}
+        assert table.superseded_segments() == [] and len(list(Path(table.path, "data").iterdir())) <= 4
+        assert as_dict(table.read(), "key", "n") == {1: 8}
