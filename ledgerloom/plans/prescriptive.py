@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.analytics import delivery, inventory, promotions
 from ledgerloom.analytics.payments import ConsumerCarts
-from ledgerloom.facts.master import MASTER, build_master, read_exported_master
+from ledgerloom.facts.master import MASTER, build_master
+from ledgerloom.facts.repair import read_exported_master
 from ledgerloom.facts.rollups import per_group
 from ledgerloom.operators.rows import union_all
 from ledgerloom.plans.headlines import best_of, figure_of
@@ -20,7 +21,7 @@ _MEASURES = ("quantity", "line_revenue", "net_revenue", "gross_profit")
 def prescriptive_review(tables: Catalog, output: OutputFolder, prepared: OutputFolder) -> DataFrame:
     """Write the tables of the six analyses, reading the master from its export in `prepared`; return the `findings`."""
     spark = tables.spark
-    lines = OutputFolder(spark).write("lines", read_exported_master(prepared).select(*_CONTEXT, *_MEASURES))
+    lines = OutputFolder(spark).write("lines", read_exported_master(prepared, tables, _CONTEXT + _MEASURES))
 
     def best_promo_lift() -> DataFrame:
         report = promotions.promo_cannibalization(per_group(lines, "category", "has_promo", F.isnull("gross_profit")))

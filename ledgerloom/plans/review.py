@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics import customers, delivery, geography, inventory, portfolio, promotions, returns, rfm, sales
-from ledgerloom.facts.master import MASTER, build_master, read_exported_master
+from ledgerloom.facts.master import MASTER, build_master
+from ledgerloom.facts.repair import read_exported_master
 from ledgerloom.facts.rollups import per_product
 from ledgerloom.functions.money import amount_ratio, reported
 from ledgerloom.functions.numeric import as_double, double_literal, total
@@ -34,6 +35,16 @@ _MEASURES = ("quantity", "discount_amount", "line_revenue", "net_revenue", "line
 _RETURNS = ("refund_amount", "return_quantity", "is_returned")
 _USED_COLUMNS = _OF_LINE + _OF_ORDER + _OF_CUSTOMER + _MEASURES + _RETURNS
 
+# What revenue, cost, profit, channel and region are made from. A Parquet column that is absent would be read as null.
+_SOURCE_COLUMNS = {
+    "order_items": ("order_id", "product_id", "quantity", "unit_price", "discount_amount"),
+    "product_returns": ("order_id", "product_id", "refund_amount"),
+    "products": ("product_id", "cogs"),
+    "shop_orders": ("order_id", "customer_id", "zip"),
+    "shop_customers": ("customer_id", "acquisition_channel"),
+    "zip_areas": ("zip", "region"),
+}
+
 
 @dataclass(frozen=True)
 class _Review:
@@ -99,17 +110,18 @@ class _Review:
 def business_review(tables: Catalog, output: OutputFolder, prepared: OutputFolder | None = None) -> DataFrame:
     """Write the tables of all eight analyses and return the `impact_estimates`.
 
-    The master comes from the export in `prepared` if there is one, and is otherwise rebuilt from `tables`.
+    The master comes from the export in `prepared` if there is one, repaired if need be, and is otherwise rebuilt from
+    `tables`.
     """
     spark, scratch = tables.spark, OutputFolder(tables.spark)
     if prepared and prepared.has_export(MASTER):
-        master = read_exported_master(prepared)
+        master = read_exported_master(prepared, tables, _USED_COLUMNS)
     else:
         log.info("found no exported master table; rebuilding it from the raw tables")
         master = build_master(tables, _USED_COLUMNS)
 
     def stage_sales() -> tuple[DataFrame, DataFrame]:
-        lines = scratch.write("lines", master.select(*_USED_COLUMNS))
+        lines = scratch.write("lines", master)
         return lines, scratch.write("orders", returns.returned_orders(lines, *_OF_ORDER, *_OF_CUSTOMER))
 
     def stage_deliveries() -> DataFrame:
@@ -163,6 +175,11 @@ def impact_estimates(results: Mapping[str, DataFrame], revenue_per_day: float |
 def business_review_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, prepared_dir: str | None = None
 ) -> DataFrame:
-    """Run the review on a folder of Parquet tables, using the master exported to `prepared_dir` or beside them."""
+    """Run the review on a folder of Parquet tables, using the master exported to `prepared_dir` or beside them.
+
+    Stops if the master must be rebuilt and a table lacks a column behind revenue, cost, profit, channel or region.
+    """
     prepared = OutputFolder(spark, prepared_dir or data_dir)
+    if not prepared.has_export(MASTER):
+        Catalog.as_stored(spark, data_dir).require_columns(_SOURCE_COLUMNS)
     return business_review(Catalog.from_parquet(spark, data_dir), OutputFolder(spark, output_dir), prepared)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.analytics import queries as analytics
 from ledgerloom.datasets import queries as datasets
-from ledgerloom.facts.lines import net_lines, shipments, with_order, with_place, with_product
+from ledgerloom.facts.lines import net_lines, shipments, with_customer, with_order, with_place, with_product
 from ledgerloom.facts.master import build_master
 from ledgerloom.facts.rollups import daily_sales, order_facts, per_product, product_facts
 from ledgerloom.forecasting import queries as forecasting
@@ -72,8 +72,9 @@ class TestFloodOfCopies:
     def test_salting_changes_no_result(self, flooded, monkeypatch, build):
         unsalted = build(flooded)
         monkeypatch.setattr(salting, "MIN_BYTES", 0)
-        assert salting.SALT in net_lines(flooded).columns
-        assert_same_rows(build(flooded), unsalted)
+        reopened = replacing(flooded)
+        assert salting.SALT in net_lines(reopened).columns
+        assert_same_rows(build(reopened), unsalted)
 
     def test_the_copies_reach_several_tasks_even_without_adaptive_execution(self, flooded, monkeypatch, configure):
         configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
@@ -85,7 +86,7 @@ class TestFloodOfCopies:
     def test_a_table_without_a_flood_gets_no_salt(self, sample, monkeypatch):
         monkeypatch.setattr(salting, "MIN_BYTES", 0)
         monkeypatch.setattr(salting, "task_slots", lambda _: 8)
-        assert salting.SALT not in net_lines(sample).columns
+        assert salting.SALT not in net_lines(replacing(sample)).columns
 
 
 @pytest.mark.parametrize(
@@ -103,6 +104,22 @@ def test_a_key_that_is_hot_on_its_own_is_salted(spark, awkward, configure, monke
     assert_same_rows(build_master(tables), unsalted)
 
 
+@pytest.mark.parametrize("hot_customer", ["1L", "NULL"])
+def test_a_hot_customer_and_a_crowd_of_guests_are_salted(spark, awkward, configure, monkeypatch, hot_customer):
+    configure(AS_ON_A_CLUSTER | {"spark.sql.adaptive.enabled": "false"})
+    orders = spark.range(30_000).selectExpr("id AS order_id", f"if(id % 3 = 0, {hot_customer}, id) AS customer_id")
+    tables = replacing(awkward, shop_orders=orders.to(awkward["shop_orders"].schema))
+    unsalted = build_master(tables)
+    monkeypatch.setattr(salting, "MIN_BYTES", 0)
+    salted = tables.salted("shop_orders", "customer_id")
+    assert salted is tables.salted("shop_orders", "customer_id")
+    loads = with_customer(salted, tables).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in loads.collect()) < 3_000
+    master = build_master(tables)
+    assert "_salt_customer_id" in executed_plan(master)
+    assert_same_rows(master, unsalted)
+
+
 @pytest.mark.parametrize(
     "query", [analytics.rfm_scores, datasets.stratified_folds, models.best_f1_threshold, forecasting.recursive_rollout]
 )
