@@ -18,6 +18,7 @@ from ledgerloom.models import queries as models
 from ledgerloom.plans import export, forecast, prescriptive, questions, review
 from ledgerloom.plans.stages import Workflow
 from ledgerloom.quality import queries as quality
+from ledgerloom.quality.payments import audit_payments
 from ledgerloom.session import build_session
 from ledgerloom.settings import TIMELINE, Timeline
 from ledgerloom.sources.catalog import Catalog
@@ -67,7 +68,7 @@ def _run_query(arguments: argparse.Namespace) -> None:
 
 
 def _run_workflow(arguments: argparse.Namespace) -> None:
-    search = Search(n_trials=arguments.trials, max_trees=arguments.max_trees, max_grown=arguments.max_grown)
+    search = Search(n_trials=arguments.trials, max_trees=arguments.max_trees, final_trees=arguments.final_trees)
     timeline = Timeline(**{name: getattr(arguments, name) for name in asdict(TIMELINE)})
     workflow = Workflow(build_session(arguments.master), arguments.input_dir, arguments.output_dir, search, timeline)
     workflow.run().show(truncate=False)
@@ -86,8 +87,11 @@ def _run_stream(arguments: argparse.Namespace) -> None:
 def _import_single_store(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     output = OutputFolder(spark, arguments.output_dir)
-    tables = output.subfolder("parquet").write_all(read_single_store(spark, arguments.input_dir))
-    output.subfolder("csv").export_all(tables)
+    audit_payments(spark, arguments.input_dir, output).show()
+    load = read_single_store(spark, arguments.input_dir)
+    output.subfolder("csv").export_all(output.subfolder("parquet").write_all(load.tables))
+    output.subfolder("rejected").write_all({name: load.rejected(name) for name in load.records})
+    load.report().show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -109,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     workflow.add_argument("output_dir")
     workflow.add_argument("--trials", type=int, default=DEFAULT_SEARCH.n_trials, help="boosting settings to try")
     workflow.add_argument("--max-trees", type=int, default=DEFAULT_SEARCH.max_trees, help="trees per trial, at most")
-    workflow.add_argument("--max-grown", type=int, default=DEFAULT_SEARCH.max_grown, help="trees that find new splits")
+    workflow.add_argument("--final-trees", type=int, default=DEFAULT_SEARCH.final_trees, help="per model, at least")
     for name, default in asdict(TIMELINE).items():
         parse = date.fromisoformat if isinstance(default, date) else int
         workflow.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help="default: %(default)s")
@@ -126,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
 
     convert = commands.add_parser("import", help="convert the exports of a single store to the declared tables")
     convert.add_argument("input_dir", help="the folder with orders.csv, payments.csv, sales.csv and so on")
-    convert.add_argument("output_dir", help="gets parquet/ for queries and csv/ for the workflow")
+    convert.add_argument("output_dir", help="gets parquet/ for queries, csv/ for the workflow, and rejected/")
     convert.set_defaults(run=_import_single_store)
     return parser
 

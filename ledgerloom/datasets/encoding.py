@@ -6,16 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.errors import DataCheckError
 from ledgerloom.functions.money import mean_amount
 from ledgerloom.functions.numeric import ColumnOrName, as_double, double_literal
 from ledgerloom.operators.joins import join_per_label
+from ledgerloom.operators.ordering import with_position
 from ledgerloom.operators.quantiles import exact_quantiles
 from ledgerloom.operators.rows import literal_table
 from ledgerloom.operators.statistics import QUARTILES
 
-MAX_ONE_HOT_LEVELS = 1_000
-
 
 def as_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Make the named columns what models expect: doubles, with flags as 0 or 1 and null as 0."""
@@ -46,22 +44,21 @@ def target_encode(
     return encoded.withColumn(output, F.coalesce(output, double_literal(default)))
 
 
-def observed_levels(df: DataFrame, column: str, fit_on: Column | None = None) -> list[str]:
-    """The distinct non-null values of a text column, sorted by code point."""
-    rows = _fitting_rows(df, fit_on).select(column).dropna().distinct().limit(MAX_ONE_HOT_LEVELS + 1).collect()
-    if len(rows) > MAX_ONE_HOT_LEVELS:
-        raise DataCheckError(f"{column} has over {MAX_ONE_HOT_LEVELS} values; target-encode it instead")
-    return sorted(row[0] for row in rows)
-
-
 def one_hot(column: str, levels: Sequence[str]) -> list[Column]:
     """One flag for each level but the first, which is implied. A null or unknown value sets none."""
     return [F.col(column).eqNullSafe(level) for level in levels[1:]]
 
 
-def spell_flags(flags: Sequence[Column]) -> Column:
-    """Flags as one string of 0s and 1s, which keeps a schema fixed when the levels depend on the data."""
-    return F.concat_ws("", *(flag.cast("int") for flag in flags))
+def spell_one_hot(df: DataFrame, column: str, output: str, fit_on: Column | None = None) -> DataFrame:
+    """Add `one_hot` over the observed levels, sorted by code point, as one string of 0s and 1s.
+
+    That keeps a schema fixed when the levels depend on the data. They are numbered in a table, so any number will do.
+    """
+    levels = with_position(_fitting_rows(df, fit_on).select(column).dropna().distinct(), [column], "_level")
+    zeros, flag = F.repeat(F.lit("0"), max(levels.count() - 1, 0)), (F.col("_level") - 1).cast("int")
+    numbered = join_per_label(df, levels, column, F.max("_level").alias("_level"))
+    spelled = F.when(flag > 0, F.overlay(zeros, F.lit("1"), flag)).otherwise(zeros)
+    return numbered.select(*df.columns, spelled.alias(output))
 
 
 def _usable_range(lower_quartile: float | None, upper_quartile: float | None) -> float | None:

@@ -11,7 +11,7 @@ from ledgerloom.operators.ordering import with_position
 from ledgerloom.operators.series import Series
 from ledgerloom.settings import SEED, TIMELINE, Timeline
 
-TRAIN, VALIDATION, TEST = "train", "val", "test"
+TRAIN, VALIDATION, TEST, STOP = "train", "val", "test", "stop"
 
 LAPSED_AFTER_DAYS = 365
 
@@ -70,3 +70,10 @@ def stratified_folds(df: DataFrame, key: str, label: str, n_folds: int = 5, seed
     """
     shuffled = with_position(df, [label, F.xxhash64(F.lit(seed), key), key], "fold")
     return shuffled.withColumn("fold", ((F.col("fold") - 1) % n_folds + 1).cast("int"))
+
+
+def split_off_stop_rows(df: DataFrame, key: str, label: str, seed: int = SEED, one_in: int = 5) -> DataFrame:
+    """Add `split_name`: a random fifth of each class of a 0/1 label, rounded down, is held out to stop training by."""
+    shuffled = with_position(df, [label, F.xxhash64(F.lit(seed), F.lit(STOP), key), key], "_position")
+    within_class = F.col("_position") - F.col(label) * shuffled.where(F.col(label) == 0).count()
+    return shuffled.select(*df.columns, first_match({STOP: within_class % one_in == 0}, TRAIN).alias("split_name"))

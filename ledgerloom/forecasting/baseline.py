@@ -12,12 +12,14 @@ from ledgerloom.facts.rollups import LEDGER_SERIES
 from ledgerloom.functions.calendar import day_literal, month_day, year_end
 from ledgerloom.functions.numeric import as_double, ratio
 from ledgerloom.models.metrics import forecast_errors
+from ledgerloom.operators.joins import join_per_label
 from ledgerloom.operators.rows import stack, union_all
 from ledgerloom.settings import TIMELINE, Timeline
+from ledgerloom.sources.storage import materialize
 
 MEASURES = ("revenue", "cogs")
 
-# Fewer past misses than this say too little about the next ones.
+# Fewer past misses than this say too little about a store's next ones, and the other stores' are used instead.
 MIN_BACKTEST_DAYS = 30
 
 
@@ -117,29 +119,34 @@ def backtest(ledger: DataFrame, base_years: Sequence[int], first_year: int, last
 
 
 def with_intervals(ledger: DataFrame, timeline: Timeline = TIMELINE, coverage: float = 0.8) -> DataFrame:
-    """The baseline's revenue with a range meant to hold that share of the days; null for a store too young to tell.
+    """The baseline's revenue with a range meant to hold that share of the days.
 
-    The baseline is fitted as it would have been a horizon earlier and tried on the days since. The range is the spread
-    of actual over predicted revenue there, around its median: a level that was off then is not expected to be off in
-    the same way again.
+    The baseline is fitted as it would have been at each year's end within a horizon back, and tried on the days since.
+    The range is the spread of actual over predicted revenue there, for the same store and number of years ahead. A
+    store too young for that gets the median range of the others; it is null only if all stores are.
     """
-    base_year = timeline.forecast_start.year - 1 - math.ceil(timeline.horizon_days / 366)
+    last_year = timeline.forecast_start.year - 1
     day, predicted = F.col("ledger_date"), _predicted("revenue", "ledger_date")
-    quantiles = F.percentile(ratio("revenue", predicted), [(1 - coverage) / 2, 0.5, (1 + coverage) / 2])
-    low, median, high = (F.col("quantiles")[index] for index in range(3))
-    spreads = (
-        ledger.where((day > year_end(base_year)) & (day <= day_literal(timeline.history_end)))
-        .join(fit_seasonal_baseline(ledger, base_year), "store_id")
-        .where(predicted > 0)
-        .groupBy("store_id")
-        .agg(F.count("*").alias("n_days"), quantiles.alias("quantiles"))
-        .where((F.col("n_days") >= MIN_BACKTEST_DAYS) & (median > 0))
+    origins = range(last_year - math.ceil(timeline.horizon_days / 365), last_year)
+    days_ahead = F.datediff(day, F.make_date("base_year", F.lit(12), F.lit(31)))
+    ratios = F.percentile(ratio("revenue", predicted), [(1 - coverage) / 2, (1 + coverage) / 2])
+    own = materialize(
+        ledger.where((day > year_end(origins[0])) & (day <= day_literal(timeline.history_end)))
+        .join(union_all(fit_seasonal_baseline(ledger, year) for year in origins), "store_id")
+        .where(days_ahead.between(1, timeline.horizon_days) & (predicted > 0))
+        .groupBy("store_id", (F.year(day) - F.col("base_year")).alias("years_ahead"))
+        .agg(F.count("*").alias("n_days"), ratios.alias("ratios"))
+        .where(F.col("n_days") >= MIN_BACKTEST_DAYS)
     )
     forecast = seasonal_baseline(ledger, timeline).drop("cogs")
-    ends = [F.col("revenue") * quantile / median for quantile in (low, high)]
-    return forecast.join(spreads, "store_id", "left").select(
+    ranged = forecast.withColumn("years_ahead", F.year("forecast_date") - last_year)
+    usual = F.array(*(F.median(F.col("ratios")[end]) for end in (0, 1))).alias("usual_ratios")
+    ranged = join_per_label(ranged.join(own, ["store_id", "years_ahead"], "left"), own, "years_ahead", usual)
+    ends = [F.col("revenue") * F.coalesce("ratios", "usual_ratios")[end] for end in (0, 1)]
+    itself = F.when(F.isnotnull("usual_ratios"), F.col("revenue"))
+    return ranged.select(
         *forecast.columns,
-        F.least(*ends).alias("revenue_low"),
-        F.greatest(*ends).alias("revenue_high"),
+        F.least(itself, *ends).alias("revenue_low"),
+        F.greatest(itself, *ends).alias("revenue_high"),
         F.zeroifnull("n_days").alias("n_backtest_days"),
     )

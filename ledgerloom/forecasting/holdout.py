@@ -13,11 +13,12 @@ from ledgerloom.datasets.encoding import as_features
 from ledgerloom.datasets.splits import TEST, TRAIN, VALIDATION, in_split, with_time_block
 from ledgerloom.facts.rollups import SALES_SERIES, STORE_DAY
 from ledgerloom.forecasting.structural import DAYS_PER_YEAR, Season, Structure, decompose
-from ledgerloom.forecasting.tuning import Search, Trial
+from ledgerloom.forecasting.tuning import Search, Trial, best_trial, settings_table, trials_table
 from ledgerloom.models.metrics import compare_forecasts, forecast_errors
 from ledgerloom.models.training import BoostedRegressor, Boosting, in_training_order
-from ledgerloom.operators.rows import union_all
+from ledgerloom.operators.rows import stack, union_all
 from ledgerloom.session import map_concurrently
+from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.storage import materialize
 
 N_FOLDS = 3
@@ -29,9 +30,11 @@ ADDITIVE_STRUCTURE = Structure(
     regressors=("is_public_holiday", "is_mega_sale", "is_weekend", "total_sessions"),
 )
 HOLDOUT_BOOSTING = Boosting(
-    n_trees=10, max_depth=4, learning_rate=0.15, row_sample=0.8, column_sample=0.8, min_leaf_rows=20
+    n_trees=60, max_depth=5, learning_rate=0.1, row_sample=0.8, column_sample=0.8, min_leaf_rows=20
+)
+HOLDOUT_SEARCH = Search(
+    min_trees=100, max_trees=120, max_depth=(3, 10), learning_rate=(0.01, 0.3), column_sample=(0.6, 1)
 )
-HOLDOUT_SEARCH = Search(max_trees=24, max_grown=6, max_depth=(3, 10), learning_rate=(0.01, 0.3), column_sample=(0.6, 1))
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,53 @@ def run_trials(split: DataFrame, search: Search = HOLDOUT_SEARCH) -> list[Trial]
     return [] if rows.held_out.isEmpty() else map_concurrently(split.sparkSession, run_trial, search.draw())
 
 
+def tune(split: DataFrame, output: OutputFolder, search: Search = HOLDOUT_SEARCH) -> DataFrame:
+    """Write and return the `trials`, and write the winner's settings in full as `best_settings`.
+
+    Without validation rows there are no trials, and the default settings are stored.
+    """
+    spark, trials = split.sparkSession, run_trials(split, search)
+    output.write("best_settings", settings_table(spark, best_trial(trials).settings if trials else HOLDOUT_BOOSTING))
+    table = trials_table(spark, trials, n_folds=1).drop("wape_1").withColumnRenamed("mean_wape", "wape")
+    return output.write("trials", table)
+
+
+def _side_by_side(revenue: DataFrame, cogs: DataFrame, *more: Column | str) -> DataFrame:
+    return revenue.join(cogs.select(*STORE_DAY, F.col("predicted").alias("predicted_cogs")), STORE_DAY).select(
+        *STORE_DAY,
+        F.col("daily_revenue").alias("actual_revenue"),
+        F.col("daily_cogs").alias("actual_cogs"),
+        F.col("naive").alias("naive_revenue"),
+        F.col("predicted").alias("predicted_revenue"),
+        "predicted_cogs",
+        *more,
+    )
+
+
+def predict_held_out(split: DataFrame, settings: Boosting) -> DataFrame:
+    """Predictions for the validation and test rows, with `split_name` and the `additive_revenue` without trees."""
+    rows = materialize(_model_rows(split))
+
+    def predict(target: str) -> DataFrame:
+        return _Decomposed.of(rows, target, in_split(TRAIN)).predict(settings)
+
+    revenue, cogs = map_concurrently(split.sparkSession, predict, ("daily_revenue", "daily_cogs"))
+    return _side_by_side(revenue, cogs, "split_name", F.col("fitted").alias("additive_revenue"))
+
+
+def errors_per_store(predictions: DataFrame) -> DataFrame:
+    """The revenue errors of `predict_held_out` per store, split and model: naive, additive and tuned."""
+    columns = {"naive": "naive_revenue", "additive": "additive_revenue", "tuned": "predicted_revenue"}
+    models = stack({"model_name": name, "predicted": F.col(column)} for name, column in columns.items())
+    keys = ("store_id", "split_name", "model_name")
+    return (
+        predictions.select("store_id", "split_name", "actual_revenue", models)
+        .groupBy(*keys)
+        .agg(*forecast_errors("actual_revenue", "predicted"), F.sum(F.abs("actual_revenue")).alias("abs_revenue"))
+        .select(*keys, "n_days", "abs_revenue", "wape", "rmse")
+    )
+
+
 def holdout_forecast(split: DataFrame, settings: Boosting = HOLDOUT_BOOSTING) -> HoldoutResult:
     """Predict the test rows of every store that has training rows in the chronologically split daily dataset."""
     spark, rows = split.sparkSession, materialize(_model_rows(split.where(~in_split(VALIDATION))))
@@ -90,14 +140,7 @@ def holdout_forecast(split: DataFrame, settings: Boosting = HOLDOUT_BOOSTING) ->
     ]
     revenue, cogs, *folds = map_concurrently(spark, lambda task: _Decomposed.of(*task).predict(settings), tasks)
 
-    predictions = revenue.join(cogs.select(*STORE_DAY, F.col("predicted").alias("predicted_cogs")), STORE_DAY).select(
-        *STORE_DAY,
-        F.col("daily_revenue").alias("actual_revenue"),
-        F.col("daily_cogs").alias("actual_cogs"),
-        F.col("naive").alias("naive_revenue"),
-        F.col("predicted").alias("predicted_revenue"),
-        "predicted_cogs",
-    )
+    predictions = _side_by_side(revenue, cogs)
     validated = union_all(folds).withColumnRenamed("time_block", "fold")
     models = {"naive": "naive", "hybrid": "predicted"}
     return HoldoutResult(predictions, compare_forecasts(validated, "daily_revenue", models, by=["fold"]))

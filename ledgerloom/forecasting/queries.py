@@ -3,16 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.datasets.daily import daily_dataset
 from ledgerloom.datasets.forecast_inputs import feature_matrix, sales_history
-from ledgerloom.datasets.splits import chronological_split, split_by_date
+from ledgerloom.datasets.splits import TEST, chronological_split, in_split, split_by_date
 from ledgerloom.facts.rollups import LEDGER_SERIES
 from ledgerloom.forecasting import baseline, diagnostics, finishing, holdout, hybrid, production, recursive, tuning
 from ledgerloom.forecasting.explanation import FeatureImportance, explain_peak_days
 from ledgerloom.forecasting.hybrid import RESIDUAL_BOOSTING, Residuals
 from ledgerloom.functions.calendar import day_literal
-from ledgerloom.functions.numeric import as_double
+from ledgerloom.functions.numeric import as_double, double_literal
 from ledgerloom.models.training import Boosting
 from ledgerloom.session import run_concurrently
 from ledgerloom.settings import TIMELINE
@@ -163,10 +164,31 @@ def holdout_forecast_run(
     return predictions
 
 
-def tune_holdout_model(spark: SparkSession, data_dir: str, search: tuning.Search = holdout.HOLDOUT_SEARCH) -> DataFrame:
-    """Boosting settings for `holdout_forecast_run`, scored on the validation period so that test stays unseen."""
-    trials = tuning.trials_table(spark, holdout.run_trials(_split_days(spark, data_dir), search), n_folds=1)
-    return trials.drop("wape_1").withColumnRenamed("mean_wape", "wape")
+def tune_holdout_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: tuning.Search = holdout.HOLDOUT_SEARCH
+) -> DataFrame:
+    """Boosting settings for `holdout_forecast_run`, scored on the validation period so that test stays unseen.
+
+    Writes the `trials` and the winner's `best_settings`.
+    """
+    return holdout.tune(_split_days(spark, data_dir), OutputFolder(spark, output_dir), search)
+
+
+def tuned_holdout_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: tuning.Search = holdout.HOLDOUT_SEARCH
+) -> DataFrame:
+    """What the tuned holdout recipe gains over the naive and the additive forecast, per store, in validation and test.
+
+    Writes the `trials` and the `best_settings`, fits the final models from those, and exports `test_predictions`.
+    """
+    output, split = OutputFolder(spark, output_dir), _split_days(spark, data_dir)
+    best_wape = holdout.tune(split, output, search).agg(F.min("wape")).first()[0]
+    settings = tuning.settings_from(output.read("best_settings"))
+    predictions = materialize(holdout.predict_held_out(split, settings))
+    output.export("test_predictions", predictions.where(in_split(TEST)).drop("split_name"))
+    shown = ("n_trees", "max_depth", "learning_rate", "row_sample", "column_sample")
+    winner = {name: F.lit(getattr(settings, name)) for name in shown} | {"best_trial_wape": double_literal(best_wape)}
+    return holdout.errors_per_store(predictions).withColumns(winner)
 
 
 def forecast_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:

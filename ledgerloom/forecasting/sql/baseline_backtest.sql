@@ -7,7 +7,7 @@ WITH scored AS (
     FROM ledger_measures
     JOIN baseline_levels USING (store_id, measure)
     LEFT JOIN baseline_profiles USING (store_id, measure, base_year, month_day)
-    WHERE year_no IN (2021, 2022)
+    WHERE year_no IN (2021, 2022) AND base_year IN (2020, 2022)
 )
 SELECT
     store_id, measure, base_year, growth,

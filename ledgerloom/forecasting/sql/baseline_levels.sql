@@ -18,4 +18,4 @@ SELECT
     CASE WHEN n_years > 0 AND total > 0 AND first_total > 0 THEN pow(total / first_total, 1 / n_years) ELSE 1 END
         AS growth
 FROM compared
-WHERE year_no IN (2020, 2022)
+WHERE year_no IN (2020, 2021, 2022)

@@ -82,18 +82,14 @@ class TreeEnsemble:
     def predict(self, rows: np.ndarray) -> np.ndarray:
         return self.tree_outputs(rows).sum(axis=1)
 
-    def predict_stages(self, rows: np.ndarray) -> np.ndarray:
-        """The predictions after 1, 2, … trees (columns) for each row of a feature matrix."""
-        outputs = self.tree_outputs(rows)
-        return outputs.cumsum(axis=1) - outputs[:, :1] * (1 - self._first_tree_progress())
-
     def prediction(self) -> Column:
         """The prediction for each row of a DataFrame that has the feature columns."""
         return over_features(self.features, self.predict, "double")
 
-    def staged_predictions(self) -> Column:
-        """An array of the predictions after 1, 2, … trees."""
-        return over_features(self.features, self.predict_stages, "array<double>")
+    def leaf_values(self) -> list[list[float]]:
+        """The values of each tree's leaves from left to right, which is how MLlib numbers them."""
+        trees = zip(np.split(self.value, self.roots[1:]), np.split(self.feature, self.roots[1:]))
+        return [values[features == LEAF].tolist() for values, features in trees]
 
     def _first_tree_progress(self) -> np.ndarray:
         """The share of its final weight that the first tree has reached after 1, 2, … trees."""

@@ -1,6 +1,7 @@
 """Who will buy again: a class-weighted boosted classifier over the customer dataset."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -10,16 +11,16 @@ from pyspark.sql import functions as F
 from ledgerloom.datasets.balance import class_counts
 from ledgerloom.datasets.customers import LABEL, PROPENSITY_FEATURES, PURCHASE_FEATURES
 from ledgerloom.datasets.encoding import RobustScaler, as_features
-from ledgerloom.datasets.splits import stratified_folds
+from ledgerloom.datasets.splits import STOP, TRAIN, in_split, split_off_stop_rows, stratified_folds
 from ledgerloom.functions.numeric import ratio
 from ledgerloom.models.metrics import DECISION_THRESHOLD, f1_score
-from ledgerloom.models.training import Boosting, assemble, in_training_order
+from ledgerloom.models.training import Boosting, assemble, in_training_order, stop_early
 from ledgerloom.operators.rows import literal_table, union_all
 from ledgerloom.operators.summaries import overall
 from ledgerloom.session import map_concurrently
 
 N_FOLDS = 5
-PROPENSITY_BOOSTING = Boosting(n_trees=20, max_depth=4, learning_rate=0.05, min_leaf_rows=20)
+PROPENSITY_BOOSTING = Boosting(n_trees=500, max_depth=6, learning_rate=0.05, min_leaf_rows=20, patience=50)
 
 
 def rule_of_thumb_score(days_per_order: int = 40) -> Column:
@@ -30,26 +31,58 @@ def rule_of_thumb_score(days_per_order: int = 40) -> Column:
 
 @dataclass(frozen=True)
 class PropensityModel:
-    """The scaler and trees fitted on some customers. If they were all of one class, that class is the prediction."""
+    """The scaler and trees fitted on some customers. Without trees, their share of buyers is the prediction.
+
+    `stop_losses` is the log loss of the held-out rows after 1, 2, … trees, as far as the search went.
+    """
 
     scaler: RobustScaler
     trees: GBTClassificationModel | None
-    only_class: float = 0.0
+    base_rate: float
+    stop_losses: Sequence[float] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: Boosting = PROPENSITY_BOOSTING) -> "PropensityModel":
-        """Fit on `training_rows`, weighting positives so that both classes count equally."""
+    def fit(
+        cls, rows: DataFrame, settings: Boosting = PROPENSITY_BOOSTING, stop_rows: DataFrame | None = None
+    ) -> "PropensityModel":
+        """Fit on `training_rows`, weighting positives so that both classes count equally.
+
+        The trees kept are those that give the `stop_rows` the least log loss; by default these are a fifth of `rows`.
+        With one class or no stop rows there are no trees.
+        """
         scaler = RobustScaler.fit(rows, PURCHASE_FEATURES)
+        if stop_rows is None:
+            split = in_training_order(split_off_stop_rows(rows, "customer_id", LABEL, settings.seed), ["customer_id"])
+            rows, stop_rows = split.where(in_split(TRAIN)), split.where(in_split(STOP))
         n_negatives, n_positives = class_counts(rows, LABEL)
-        if not (n_negatives and n_positives):
-            return cls(scaler, None, only_class=float(n_positives > 0))
-        weighted = rows.withColumn("weight", F.when(F.col(LABEL) == 1, n_negatives / n_positives).otherwise(1.0))
-        learner = GBTClassifier(labelCol=LABEL, weightCol="weight", **settings.mllib_parameters())
-        return cls(scaler, learner.fit(assemble(scaler.transform(weighted), PROPENSITY_FEATURES)))
+        base_rate = n_positives / max(n_negatives + n_positives, 1)
+        if not (n_negatives and n_positives) or stop_rows.isEmpty():
+            return cls(scaler, None, base_rate)
+
+        def prepared(part: DataFrame, positive_weight: float) -> DataFrame:
+            weighted = part.withColumn("weight", F.when(F.col(LABEL) == 1, positive_weight).otherwise(1.0))
+            return assemble(scaler.transform(weighted), PROPENSITY_FEATURES)
+
+        def grow(grown: Boosting) -> GBTClassificationModel:
+            learner = GBTClassifier(labelCol=LABEL, weightCol="weight", **grown.mllib_parameters())
+            return learner.fit(prepared(rows, n_negatives / n_positives))
+
+        def log_losses(trees: GBTClassificationModel) -> list[float]:
+            return [deviance / 2 for deviance in trees.evaluateEachIteration(prepared(stop_rows, 1.0))]
+
+        trees, losses = stop_early(settings, grow, log_losses)
+        # An MLlib model cannot be cut short, but the same seed grows the same first trees again.
+        if (n_kept := losses.index(min(losses)) + 1) < trees.getNumTrees:
+            trees = grow(replace(settings, n_trees=n_kept))
+        return cls(scaler, trees, base_rate, losses)
+
+    @property
+    def n_trees(self) -> int:
+        return 0 if self.trees is None else self.trees.getNumTrees
 
     def score(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The `keep` columns with the `probability` of buying again and the 0/1 decision `predicted`."""
-        probability = F.lit(self.only_class)
+        probability = F.lit(self.base_rate)
         if self.trees is not None:
             rows = self.trees.transform(assemble(self.scaler.transform(rows), PROPENSITY_FEATURES))
             probability = vector_to_array(F.col("probability"))[1]

@@ -1,19 +1,22 @@
 """The two classifiers and their evaluation, from a folder of Parquet tables."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.datasets import customers
 from ledgerloom.datasets.encoding import as_features
 from ledgerloom.datasets.products import STOCKOUT_FEATURES, stockout_dataset
+from ledgerloom.datasets.splits import STOP, in_split
+from ledgerloom.functions.calendar import day_literal
 from ledgerloom.models import metrics, propensity, stockout
 from ledgerloom.models.propensity import PROPENSITY_BOOSTING, PropensityModel
-from ledgerloom.models.stockout import DIAGNOSTIC_TREES, STOCKOUT_FOREST, Forest
+from ledgerloom.models.scoring import PropensityScorer
+from ledgerloom.models.stockout import STOCKOUT_FOREST, Forest
 from ledgerloom.models.training import Boosting
 from ledgerloom.operators.joins import join_per_label
+from ledgerloom.operators.rows import literal_table, union_all
 from ledgerloom.session import run_concurrently
+from ledgerloom.settings import TIMELINE
 from ledgerloom.sources.catalog import Catalog
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.storage import materialize
@@ -64,6 +67,30 @@ def propensity_feature_importance(
     return propensity.gain_importance(spark, [PropensityModel.fit(rows, settings)])
 
 
+def propensity_scoring_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = PROPENSITY_BOOSTING
+) -> DataFrame:
+    """Every customer's probability of buying again at the training snapshot and, from the saved model, a year later.
+
+    Saves the `model` and writes `stop_losses` per tree count, the stop rows' `stop_metrics`, and `customer_scores`.
+    """
+    tables, output = Catalog.from_parquet(spark, data_dir), OutputFolder(spark, output_dir)
+    trained, split = PropensityScorer.train(customers.customer_facts(tables, TIMELINE.train_end), settings)
+    trained.save(output.subfolder("model"))
+    losses = enumerate(trained.model.stop_losses, start=1)
+    output.write("stop_losses", literal_table(spark, losses, "n_trees int, log_loss double"))
+
+    saved = PropensityScorer.load(output.subfolder("model"))
+    unlabelled = {"split_name": F.lit("score"), customers.LABEL: F.lit(None).cast("int")}
+    later = customers.customer_facts(tables, TIMELINE.history_end).withColumns(unlabelled)
+    snapshots = ((TIMELINE.train_end, split), (TIMELINE.history_end, later))
+    scores = (saved.score(facts).select(day_literal(day).alias("snapshot_date"), "*") for day, facts in snapshots)
+    stored = output.write("customer_scores", union_all(scores))
+    measured = metrics.classification_metrics(stored.where(in_split(STOP)), "probability", customers.LABEL)
+    output.write("stop_metrics", measured)
+    return stored
+
+
 def _stocked_products(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Catalog.from_parquet(spark, data_dir)
     return materialize(as_features(stockout_dataset(tables["inventory"], tables["products"]), STOCKOUT_FEATURES))
@@ -100,10 +127,10 @@ def restock_list_run(
     return run_concurrently(spark, raise_alerts, explain)[0]
 
 
-def stockout_attributions(spark: SparkSession, data_dir: str, n_trees: int = DIAGNOSTIC_TREES) -> DataFrame:
+def stockout_attributions(spark: SparkSession, data_dir: str, settings: Forest = STOCKOUT_FOREST) -> DataFrame:
     """Every product's stockout probability, explained as one Shapley contribution per feature."""
     products = _stocked_products(spark, data_dir)
-    model = stockout.fit_stockout_model(products, replace(STOCKOUT_FOREST, n_trees=n_trees))
+    model = stockout.fit_stockout_model(products, settings)
     explained = materialize(stockout.attributions(products, model))
     return join_per_label(explained, explained, "feature", stockout.mean_abs_contribution()).select(
         "product_id",
@@ -116,15 +143,15 @@ def stockout_attributions(spark: SparkSession, data_dir: str, n_trees: int = DIA
     )
 
 
-def explain_restock_alerts(spark: SparkSession, data_dir: str, n_trees: int = DIAGNOSTIC_TREES) -> DataFrame:
-    """Why each alerted product is at risk: the five features that move its stockout probability most."""
+def explain_restock_alerts(spark: SparkSession, data_dir: str, settings: Forest = STOCKOUT_FOREST) -> DataFrame:
+    """Why each product on the restock list is at risk: the five features that move its probability most."""
     products = _stocked_products(spark, data_dir)
-    model = stockout.fit_stockout_model(products, replace(STOCKOUT_FOREST, n_trees=n_trees))
+    model = stockout.fit_stockout_model(products, settings)
     return stockout.explain_alerts(stockout.with_alerts(materialize(stockout.score_products(products, model))), model)
 
 
-def stockout_cross_validation(spark: SparkSession, data_dir: str, n_trees: int = DIAGNOSTIC_TREES) -> DataFrame:
+def stockout_cross_validation(spark: SparkSession, data_dir: str, settings: Forest = STOCKOUT_FOREST) -> DataFrame:
     """How well the stockout forest does on products that it has not seen, which its own alerts cannot tell."""
-    scored = stockout.cross_validate(_stocked_products(spark, data_dir), replace(STOCKOUT_FOREST, n_trees=n_trees))
+    scored = stockout.cross_validate(_stocked_products(spark, data_dir), settings)
     measured = metrics.classification_metrics(scored, "risk_probability", "stockout_risk")
     return measured.withColumnRenamed("n_rows", "n_products")

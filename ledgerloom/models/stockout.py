@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.datasets.balance import balanced_set, class_counts, synthetic_positives
@@ -23,11 +24,11 @@ from ledgerloom.sources.storage import materialize
 class Forest:
     """Settings of the forest. A missed stockout costs far more than a false alarm, hence the weight of positives.
 
-    `max_depth` bounds the size of the model, which would otherwise grow with the number of products.
+    `max_depth` is the most that MLlib allows. The model grows with the number of products; lower it to bound that.
     """
 
     n_trees: int = 300
-    max_depth: int = 12
+    max_depth: int = 30
     min_leaf_rows: int = 2
     positive_weight: float = 300.0
     split_candidates: int = 64
@@ -36,18 +37,29 @@ class Forest:
 
 STOCKOUT_FOREST = Forest()
 
-# Enough trees to explain or assess the model, where the alerts themselves get the full forest.
-DIAGNOSTIC_TREES = 50
+
+@dataclass(frozen=True)
+class StockoutModel:
+    """A fitted forest, or if all products were of one class, that class."""
+
+    forest: RandomForestClassificationModel | None
+    only_class: float = 0.0
+
+    def export(self, spark: SparkSession) -> TreeEnsemble:
+        if self.forest is None:
+            return TreeEnsemble.constant(STOCKOUT_FEATURES, self.only_class)
+        n_trees = self.forest.getNumTrees
+        return export_trees(spark, self.forest, STOCKOUT_FEATURES, [1 / n_trees] * n_trees)
 
 
-def fit_stockout_model(products: DataFrame, settings: Forest = STOCKOUT_FOREST) -> TreeEnsemble:
+def fit_stockout_model(products: DataFrame, settings: Forest = STOCKOUT_FOREST) -> StockoutModel:
     """Balance the classes with synthetic products, then fit the forest. With one class only, predict that class.
 
     `products` is the materialized stockout dataset, with its features as doubles.
     """
     n_negatives, n_positives = class_counts(products, LABEL)
     if not (n_negatives and n_positives):
-        return TreeEnsemble.constant(STOCKOUT_FEATURES, float(n_positives > 0))
+        return StockoutModel(None, float(n_positives > 0))
     synthetic = synthetic_positives(products, "product_id", STOCKOUT_FEATURES, LABEL, seed=settings.seed)
     balanced = balanced_set(products, materialize(synthetic), "product_id", STOCKOUT_FEATURES, LABEL)
     weighted = balanced.withColumn("weight", F.when(F.col(LABEL) == 1, settings.positive_weight).otherwise(1.0))
@@ -61,14 +73,15 @@ def fit_stockout_model(products: DataFrame, settings: Forest = STOCKOUT_FOREST)
         seed=settings.seed,
     )
     rows = in_training_order(weighted, ["product_id", "synthetic_no"], trees_at_once=settings.n_trees)
-    forest = learner.fit(assemble(rows, STOCKOUT_FEATURES))
-    return export_trees(products.sparkSession, forest, STOCKOUT_FEATURES, [1 / settings.n_trees] * settings.n_trees)
+    return StockoutModel(learner.fit(assemble(rows, STOCKOUT_FEATURES)))
 
 
-def score_products(products: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Add each product's `risk_probability`, which rounding in the sum over trees must not push above 1."""
-    probability = F.least(model.prediction(), F.lit(1.0))
-    return spread_for_compute(products, "product_id").withColumn("risk_probability", probability)
+def score_products(products: DataFrame, model: StockoutModel) -> DataFrame:
+    """Add each product's `risk_probability`."""
+    if model.forest is None:
+        return products.withColumn("risk_probability", F.lit(model.only_class))
+    scored = model.forest.transform(assemble(spread_for_compute(products, "product_id"), STOCKOUT_FEATURES))
+    return scored.select(*products.columns, vector_to_array("probability")[1].alias("risk_probability"))
 
 
 def cross_validate(products: DataFrame, settings: Forest = STOCKOUT_FOREST, n_folds: int = 3) -> DataFrame:
@@ -102,19 +115,20 @@ def restock_list(alerts: DataFrame) -> DataFrame:
     return alerts.where("is_alert").select(*columns).orderBy(F.desc("risk_probability"), "product_id")
 
 
-def attributions(products: DataFrame, model: TreeEnsemble) -> DataFrame:
+def attributions(products: DataFrame, model: StockoutModel) -> DataFrame:
     """One row per product and feature. A product's contributions add up with `base_value` to its probability."""
-    explainer = Explainer(model)
+    explainer = Explainer(model.export(products.sparkSession))
     explained = explainer.explain(score_products(products, model), "product_id", "risk_probability")
     return explained.withColumn("base_value", F.lit(explainer.base_value))
 
 
-def explain_alerts(alerts: DataFrame, model: TreeEnsemble, n_shown: int = 5) -> DataFrame:
+def explain_alerts(alerts: DataFrame, model: StockoutModel, n_shown: int = 5) -> DataFrame:
     """The features that weigh most in each alert. `alerts` must still carry the products' features.
 
     base_value + the contributions shown + other_contribution = risk_probability.
     """
-    shown = largest_contributions(attributions(alerts.where("is_alert"), model), ["product_id"], n_shown)
+    alerted = alerts.where("is_alert").drop("risk_probability")
+    shown = largest_contributions(attributions(alerted, model), ["product_id"], n_shown)
     explanation = ("feature", "feature_value", "contribution", "other_contribution")
     return shown.select("product_id", "contribution_rank", *explanation, "base_value", "risk_probability")
 

@@ -1,12 +1,16 @@
 """Repeatable, distributed training of MLlib tree models."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import TypeVar
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.models.ensemble import TreeEnsemble, export_trees, first_tree_weight
@@ -17,18 +21,15 @@ from ledgerloom.sources.storage import materialize
 # 20,000 rows and tree being grown, and large ones a task per 250,000 rows.
 _SMALL_TASK_ROWS, _MAX_SMALL_TASKS, _LARGE_TASK_ROWS = 20_000, 8, 250_000
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a gradient-boosted model. `column_sample` is drawn per node.
-
-    MLlib adds its first tree at full weight and applies `learning_rate` from the second on. That gets far with few
-    trees when the signal is strong, but overfits a noisy series. With `shrink_first_tree`, every tree of a regressor,
-    the first included, closes just `learning_rate` of the remaining gap.
+    """Settings of a gradient-boosted model, every tree of which is grown. `column_sample` is drawn per node.
 
-    Growing a tree takes a pass over the data per level, yet at a low rate one tree hardly differs from the next. With
-    `max_grown`, only that many search for splits; the trees in between keep the last splits and refit their leaves.
-    Under squared loss r such trees add up to one at the rate 1 − (1 − `learning_rate`)^r, so they cost no pass.
+    Where rows are held out to stop by, `n_trees` is the most to grow, and the search ends after `patience` trees that
+    bring no improvement.
     """
 
     n_trees: int
@@ -38,33 +39,13 @@ class Boosting:
     column_sample: float = 1.0
     min_leaf_rows: int = 1
     seed: int = SEED
-    shrink_first_tree: bool = False
-    max_grown: int | None = None
-
-    def __post_init__(self) -> None:
-        if self.max_grown is not None and not self.shrink_first_tree:
-            raise ValueError("max_grown needs shrink_first_tree, as a tree at full weight leaves nothing to refit")
-
-    @property
-    def n_grown(self) -> int:
-        return min(self.n_trees, self.max_grown or self.n_trees)
-
-    @property
-    def trees_per_grown(self) -> float:
-        return self.n_trees / self.n_grown
-
-    @property
-    def step(self) -> float:
-        """The joint rate of a grown tree and those that keep its splits."""
-        if self.n_grown == self.n_trees:
-            return self.learning_rate
-        return 1 - (1 - self.learning_rate) ** self.trees_per_grown
+    patience: int = 50
 
     def mllib_parameters(self) -> dict[str, object]:
         return {
-            "maxIter": self.n_grown,
+            "maxIter": self.n_trees,
             "maxDepth": self.max_depth,
-            "stepSize": self.step,
+            "stepSize": self.learning_rate,
             "subsamplingRate": self.row_sample,
             "featureSubsetStrategy": str(self.column_sample) if self.column_sample < 1 else "all",
             "minInstancesPerNode": self.min_leaf_rows,
@@ -72,6 +53,27 @@ class Boosting:
         }
 
 
+def stop_early(
+    settings: Boosting, fit: Callable[[Boosting], Model], losses_of: Callable[[Model], list[float]]
+) -> tuple[Model, list[float]]:
+    """Grow trees until the held-out loss stops falling. Returns a model, and the losses after 1, 2, … of its trees
+    up to where the search ended; the first lowest one tells how many trees to keep.
+
+    MLlib has no patience and cannot continue a model, so one that is still improving is grown again, twice as long.
+    """
+    n_trees = min(settings.n_trees, 2 * settings.patience)
+    while True:
+        model = fit(replace(settings, n_trees=n_trees))
+        losses, best = losses_of(model), 0
+        for index, loss in enumerate(losses):
+            best = index if loss < losses[best] else best
+            if index - best == settings.patience:
+                return model, losses[: index + 1]
+        if n_trees == settings.n_trees or not losses:
+            return model, losses
+        n_trees = min(settings.n_trees, 2 * n_trees)
+
+
 def in_training_order(df: DataFrame, keys: Sequence[str], trees_at_once: int = 1) -> DataFrame:
     """Materialize rows in a layout that depends only on their unique `keys`. `df` is read twice.
 
@@ -90,7 +92,10 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class BoostedRegressor:
-    """Boosted trees under squared loss."""
+    """Boosted trees under squared loss, each of which closes `learning_rate` of the gap that is left.
+
+    MLlib adds its first tree at full weight, which overfits a noisy series. Here it gains its weight step by step.
+    """
 
     model: GBTRegressionModel
     features: Sequence[str]
@@ -99,26 +104,38 @@ class BoostedRegressor:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], target: str, settings: Boosting) -> "BoostedRegressor":
         """Fit on rows that are `in_training_order`."""
-        parameters = settings.mllib_parameters()
-        if settings.shrink_first_tree:
-            # MLlib fits its later trees to twice the residual, the gradient of the squared error.
-            parameters["stepSize"] /= 2
+        # MLlib fits its later trees to twice the residual, the gradient of the squared error.
+        parameters = settings.mllib_parameters() | {"stepSize": settings.learning_rate / 2}
         return cls(GBTRegressor(labelCol=target, **parameters).fit(assemble(rows, features)), features, settings)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, without leaving the JVM."""
-        first_tree = self.model.trees[0].setPredictionCol("first_tree")
-        scored = self.model.transform(first_tree.transform(assemble(rows, self.features)))
+        scored = self.model.transform(self._with_first_tree(rows))
         prediction = F.col("prediction") - (1 - self._first_weight()) * F.col("first_tree")
         return scored.select(*rows.columns, prediction.alias("prediction"))
 
-    def export(self, spark: SparkSession) -> TreeEnsemble:
+    def transform_in_stages(self, rows: DataFrame) -> DataFrame:
+        """Add `predictions`, an array of the predictions after 1, 2, … trees, without leaving the JVM."""
+        reached = self.model.copy().setLeafCol("leaves").transform(self._with_first_tree(rows))
+        leaf_values = F.from_json(F.lit(json.dumps(self.trees.leaf_values())), "array<array<double>>")
+        rate = self.settings.learning_rate
+
+        def add_tree(stages: Column, leaf: Column) -> Column:
+            tree = F.size(stages)
+            later_trees = F.when(tree > 0, stages[tree - 1] + leaf_values[tree][leaf.cast("int")]).otherwise(0)
+            return F.array_append(stages, later_trees + F.col("first_tree") * rate * F.pow(1 - rate, tree))
+
+        stages = F.aggregate(vector_to_array("leaves"), F.array().cast("array<double>"), add_tree)
+        return reached.select(*rows.columns, stages.alias("predictions"))
+
+    @cached_property
+    def trees(self) -> TreeEnsemble:
         weights = [self._first_weight(), *self.model.treeWeights[1:]]
-        trees = export_trees(spark, self.model, self.features, weights)
-        return replace(trees, first_tree_rate=self._first_rate())
+        trees = export_trees(SparkSession.active(), self.model, self.features, weights)
+        return replace(trees, first_tree_rate=self.settings.learning_rate)
 
-    def _first_rate(self) -> float:
-        return self.settings.step if self.settings.shrink_first_tree else 1.0
+    def _with_first_tree(self, rows: DataFrame) -> DataFrame:
+        return self.model.trees[0].setPredictionCol("first_tree").transform(assemble(rows, self.features))
 
     def _first_weight(self) -> float:
-        return first_tree_weight(self._first_rate(), self.settings.n_grown)
+        return first_tree_weight(self.settings.learning_rate, self.settings.n_trees)

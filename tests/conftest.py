@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.ml.regression import GBTRegressor
 
 from ledgerloom import Catalog, build_session
 from tests.awkward import awkward_tables, write_tables
@@ -47,6 +48,20 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def grown(monkeypatch):
+    """The number of trees and the rate per tree of every boosted regressor that MLlib fits during a test."""
+    fit, fitted = GBTRegressor.fit, []
+
+    def fit_and_record(learner, rows):
+        model = fit(learner, rows)
+        fitted.append((model.getNumTrees, 2 * model.getStepSize()))
+        return model
+
+    monkeypatch.setattr(GBTRegressor, "fit", fit_and_record)
+    return fitted
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

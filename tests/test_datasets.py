@@ -101,9 +101,15 @@ class TestRobustScaler:
             assert [row.x for row in scaler.transform(rows).collect()] == expected
 
 
-def test_too_many_levels_for_flags_are_refused(spark):
-    with pytest.raises(DataCheckError, match="target-encode"):
-        encoding.observed_levels(spark.range(encoding.MAX_ONE_HOT_LEVELS + 1).selectExpr("string(id) AS x"), "x")
+def test_nulls_take_the_median_of_the_fitting_rows(spark):
+    rows = literal_table(spark, [(1.0,), (2.0,), (None,), (99.0,)], "x double")
+    assert [row.x for row in encoding.fill_with_median(rows, ["x"], F.col("x") < 9).collect()] == [1, 2, 1.5, 99]
+
+
+def test_any_number_of_levels_is_spelled_as_flags(spark):
+    rows = spark.range(1_003).selectExpr("id", "nullif(lpad(id, 4, '0'), '1002') AS x")
+    spelled = as_dict(encoding.spell_one_hot(rows, "x", "flags", fit_on=F.col("id") <= 1_000), "id", "flags")
+    assert spelled == {n: "".join("01"[level == n] for level in range(1, 1_001)) for n in range(1_003)}
 
 
 class TestOversampling:

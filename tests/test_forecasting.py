@@ -1,12 +1,14 @@
+from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom import Timeline
+from ledgerloom import Catalog, Timeline
 from ledgerloom.datasets.forecast_inputs import FORECAST_FEATURES, TARGET, feature_matrix, sales_history
 from ledgerloom.datasets.momentum import MOMENTUM_FEATURES, with_momentum
 from ledgerloom.datasets.queries import daily_dataset
@@ -28,6 +30,8 @@ from tests.helpers import as_dict, read_csv_folder, to_pandas
 
 DAYS = days_between(date(2018, 1, 1), date(2022, 12, 31))
 FEW_TREES = Boosting(n_trees=3, max_depth=3, learning_rate=0.1, row_sample=0.8, column_sample=0.8, min_leaf_rows=10)
+QUICK_TREES = replace(FEW_TREES, n_trees=5, learning_rate=0.5)
+SHORT_ENSEMBLE = replace(production.ENSEMBLE_BOOSTING, n_trees=12)
 
 
 def total_error(actual, predicted):
@@ -71,12 +75,14 @@ def residuals(promoted_matrix):
 
 @pytest.fixture(scope="module")
 def trees(residuals):
-    return hybrid.fit_correction(residuals, replace(FEW_TREES, n_trees=5))
+    return hybrid.fit_correction(residuals, QUICK_TREES)
 
 
-def test_intervals_hold_about_their_share_of_the_days_that_followed(sample):
-    ledger = sample["daily_ledger"]
-    ranges = baseline.with_intervals(ledger, TIMELINE.ending_on(date(2020, 12, 31))).dropna()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_intervals_hold_about_their_share_of_the_days_that_followed(spark, sample_dir, size):
+    ledger = Catalog.from_parquet(spark, str(Path(sample_dir).with_name(size)))["daily_ledger"]
+    assert baseline.with_intervals(ledger).where("revenue_low IS NULL OR revenue_high IS NULL").isEmpty()
+    ranges = baseline.with_intervals(ledger, TIMELINE.ending_on(date(2020, 12, 31)))
     actual = ledger.selectExpr("store_id", "ledger_date AS forecast_date", "double(revenue) AS actual")
     days = to_pandas(ranges.join(actual, ["store_id", "forecast_date"]))
     assert days["revenue"].between(days["revenue_low"], days["revenue_high"]).all()
@@ -100,6 +106,13 @@ class TestStructure:
         assert np.polyfit(found["visits"], found["regression"], 1)[0] == pytest.approx(7, rel=1e-3)
         assert found["residual"].abs().max() < 1
 
+    def test_a_store_of_250_days_has_a_yearly_season(self, spark):
+        wave = 300 * np.sin(2 * np.pi * np.arange(250) / 365.25)
+        rows = literal_table(spark, zip([1] * 250, DAYS, 1000 + wave), "store_id int, order_date date, y double")
+        form = replace(holdout.ADDITIVE_STRUCTURE, regressors=())
+        found = to_pandas(decompose(rows, SALES_SERIES, "y", F.lit(True), form), "order_date")
+        assert np.std(found["seasonal"] - wave) < 0.5 * np.std(wave)
+
     def test_degenerate_series_stay_finite(self, spark):
         shapes = {1: [5.0], 2: [0.0] * 400, 3: [-3.0] * 400, 4: [1e12, 0.0], 5: []}
         records = [(store, day, y) for store, values in shapes.items() for day, y in zip(DAYS, [*values, None])]
@@ -124,7 +137,7 @@ class TestHybrid:
 
     def test_validation_targets_do_not_shape_the_trees(self, promoted_matrix, trees):
         spoiled = promoted_matrix.withColumn(TARGET, F.expr(f"if(year(order_date) = 2022, 0, {TARGET})"))
-        other = hybrid.fit_correction(hybrid.Residuals.of(spoiled), replace(FEW_TREES, n_trees=5))
+        other = hybrid.fit_correction(hybrid.Residuals.of(spoiled), QUICK_TREES)
         np.testing.assert_array_equal(other.value, trees.value)
 
     def test_the_planted_feature_is_the_most_important(self, residuals, trees):
@@ -171,8 +184,10 @@ class TestTuning:
             low, high = getattr(search, name)
             assert all(low <= getattr(settings, name) <= high for settings in drawn)
 
-    def test_the_best_trial_beats_the_previous_day_and_is_refitted(self, spark, sample, sample_dir, tmp_path):
-        trials = to_pandas(queries.tune_residual_model(spark, sample_dir, str(tmp_path)), "trial_no")
+    def test_the_best_trial_beats_the_previous_day_and_is_refitted(self, spark, sample, sample_dir, tmp_path, grown):
+        search = tuning.Search(max_trees=6)
+        trials = to_pandas(queries.tune_residual_model(spark, sample_dir, str(tmp_path), search), "trial_no")
+        assert Counter(grown) == {(row.n_trees, row.learning_rate): 5 + row.is_best for row in trials.itertuples()}
         np.testing.assert_allclose(trials["mean_wape"], trials.filter(regex=r"^wape_\d").mean(axis=1))
         assert trials.index[trials["is_best"]].tolist() == [trials["mean_wape"].idxmin()]
         matrix = feature_matrix(sales_history(sample))
@@ -197,8 +212,9 @@ class TestRecursion:
         recomputed = with_momentum(extended, finishing.FORECAST_SERIES, "revenue", TIMELINE.train_end)
         assert_same_rows(rolled, recomputed.where("year(forecast_date) > 2022").select(*rolled.columns))
 
-    def test_the_ensemble_continues_history_at_a_plausible_level(self, spark, sample, sample_dir):
+    def test_the_ensemble_continues_history_at_a_plausible_level(self, spark, sample, sample_dir, grown):
         rows = to_pandas(queries.recursive_ensemble_forecast(spark, sample_dir), "store_id", "forecast_date")
+        assert grown == [(100, 0.005)] * 5
         members = rows.filter(like="residual_")
         assert (rows.groupby("store_id").size() == 548).all() and not members.T.duplicated().any()
         np.testing.assert_allclose(rows["revenue"], (rows["structural"] + members.mean(axis=1)).clip(lower=0))
@@ -216,7 +232,7 @@ class TestRecursion:
     def test_planned_promotions_lift_their_days_and_a_store_needs_no_history(self, spark, promoted_matrix):
         plan = literal_table(spark, [(date(2023, 1, 8), date(2023, 1, 14))], "start_date date, end_date date")
         stores = literal_table(spark, [(2,), (99,)], "store_id long")
-        settings = replace(FEW_TREES, n_trees=1, column_sample=1.0)
+        settings = replace(FEW_TREES, n_trees=1, learning_rate=1.0, column_sample=1.0)
         forecast = production.ensemble_forecast(
             promoted_matrix, stores, settings, timeline=Timeline(horizon_days=14), planned_promotions=plan
         )
@@ -224,8 +240,21 @@ class TestRecursion:
         assert np.isfinite(revenue).all()
         assert revenue[0, 1].mean() > 1.2 * revenue[0, 0].mean()
 
-    def test_over_a_whole_past_horizon_it_beats_the_seasonal_baseline(self, spark, sample_dir):
-        errors = to_pandas(queries.long_range_backtest(spark, sample_dir))
+    def test_a_planted_signal_makes_the_long_forecast_beat_its_structural_part(self, promoted_matrix):
+        earlier = TIMELINE.ending_on(date(2020, 12, 31))
+        days = promoted_matrix.withColumnRenamed("order_date", "forecast_date")
+        promoted = days.where("n_active_promos = 1 AND store_id = 1")
+        plan = promoted.selectExpr("forecast_date AS start_date", "forecast_date AS end_date")
+        stores = production.open_stores(promoted_matrix, "order_date", earlier)
+        forecast = production.ensemble_forecast(
+            promoted_matrix, stores, QUICK_TREES, timeline=earlier, planned_promotions=plan
+        )
+        rows = to_pandas(forecast.join(days.select("store_id", "forecast_date", TARGET), ["store_id", "forecast_date"]))
+        assert total_error(rows[TARGET], rows["revenue"]) < 0.9 * total_error(rows[TARGET], rows["structural"])
+
+    def test_over_a_whole_past_horizon_it_beats_the_seasonal_baseline(self, spark, sample_dir, grown):
+        errors = to_pandas(queries.long_range_backtest(spark, sample_dir, SHORT_ENSEMBLE))
+        assert grown == [(12, 0.005)] * 5
         assert errors.groupby("quarter_start")["n_days"].nunique().eq(1).all()
         missed = (errors["mae"] * errors["n_days"]).groupby(errors["model"]).sum()
         assert missed["hybrid"] < missed["seasonal_baseline"]
@@ -233,7 +262,7 @@ class TestRecursion:
 
 class TestHoldout:
     def test_it_beats_the_previous_day_and_reports_so(self, spark, sample_dir, tmp_path):
-        rows = to_pandas(queries.holdout_forecast_run(spark, sample_dir, str(tmp_path)))
+        rows = to_pandas(queries.holdout_forecast_run(spark, sample_dir, str(tmp_path), QUICK_TREES))
         actual, output = rows["actual_revenue"], OutputFolder(spark, str(tmp_path))
         assert total_error(actual, rows["predicted_revenue"]) < total_error(actual, rows["naive_revenue"])
         assert np.isfinite(rows["predicted_cogs"]).all() and rows["order_date"].min() > TIMELINE.validation_end
@@ -251,8 +280,17 @@ class TestHoldout:
         results = (holdout.holdout_forecast(rows, one_tree).predictions for rows in (split, spoiled))
         assert_same_rows(*(rows.where("order_date < DATE '2022-10-01'").drop("actual_revenue") for rows in results))
 
-    def test_the_best_trial_beats_the_previous_day_on_validation(self, spark, sample_dir):
-        trials = to_pandas(queries.tune_holdout_model(spark, sample_dir), "trial_no")
+    def test_the_best_trial_beats_the_previous_day_and_is_handed_on(self, spark, sample_dir, tmp_path, grown):
+        search = replace(holdout.HOLDOUT_SEARCH, min_trees=4, max_trees=8)
+        rows = to_pandas(queries.tuned_holdout_run(spark, sample_dir, str(tmp_path), search))
+        trials = to_pandas(OutputFolder(spark, str(tmp_path)).read("trials"), "trial_no")
+        assert Counter(grown) == {(row.n_trees, row.learning_rate): 1 + 2 * row.is_best for row in trials.itertuples()}
+        sums = rows.assign(error=rows["wape"] * rows["abs_revenue"]).groupby(["split_name", "model_name"]).sum()
+        pooled = sums["error"] / sums["abs_revenue"]
+        assert pooled["val", "tuned"] == pytest.approx(trials["wape"].min()) == rows["best_trial_wape"].max()
+        assert pooled["test"].idxmin() == "tuned"
+        assert set(rows["learning_rate"]) == set(trials.loc[trials["is_best"], "learning_rate"])
+        assert len(read_csv_folder(tmp_path / "test_predictions.csv")) == sums["n_days"]["test", "tuned"]
         assert trials.index[trials["is_best"]].tolist() == [trials["wape"].idxmin()]
         days = to_pandas(chronological_split(daily_dataset(spark, sample_dir)).where("split_name = 'val'"))
         actual = days["daily_revenue"]
@@ -300,6 +338,7 @@ class TestDelivery:
         queries.recursive_ensemble_forecast,
         queries.holdout_forecast_run,
         queries.tune_holdout_model,
+        queries.tuned_holdout_run,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):

@@ -14,13 +14,16 @@ from ledgerloom.datasets.products import STOCKOUT_FEATURES, stockout_dataset
 from ledgerloom.models import metrics, propensity, queries, stockout
 from ledgerloom.models.attribution import Explainer
 from ledgerloom.models.ensemble import LEAF, export_trees
-from ledgerloom.models.training import BoostedRegressor, Boosting, assemble, in_training_order
+from ledgerloom.models.training import BoostedRegressor, Boosting, assemble, in_training_order, stop_early
 from ledgerloom.operators.rows import literal_table
+from ledgerloom.settings import TIMELINE
 from ledgerloom.sources.outputs import OutputFolder
 from tests.helpers import read_csv_folder, to_pandas
 
 FEATURES = ["a", "b", "c", "d", "constant"]
 SETTINGS = Boosting(n_trees=4, max_depth=5, learning_rate=0.3, row_sample=0.8, column_sample=0.8)
+IMPATIENT = replace(propensity.PROPENSITY_BOOSTING, patience=4)
+SMALL_FOREST = replace(stockout.STOCKOUT_FOREST, n_trees=10)
 
 
 @pytest.fixture(scope="module")
@@ -32,14 +35,13 @@ def rows(spark):
     return literal_table(spark, records, schema)
 
 
-@pytest.fixture(scope="module", params=["boosted", "shrunk", "forest"])
+@pytest.fixture(scope="module", params=["boosted", "forest"])
 def fitted(spark, rows, request):
     """Exported trees, the rows' feature matrix, and the JVM's own predictions for it."""
     training = in_training_order(rows, ["id"])
     if request.param != "forest":
-        settings = replace(SETTINGS, shrink_first_tree=request.param == "shrunk")
-        model = BoostedRegressor.fit(training, FEATURES, "y", settings)
-        trees, scored = model.export(spark), model.transform(rows)
+        model = BoostedRegressor.fit(training, FEATURES, "y", SETTINGS)
+        trees, scored = model.trees, model.transform(rows)
     else:
         labelled = assemble(training, FEATURES).selectExpr("features", "int(y > 1) AS label", "if(y > 1, 9, 1) AS w")
         model = RandomForestClassifier(numTrees=5, maxDepth=7, weightCol="w", seed=1).fit(labelled)
@@ -96,25 +98,35 @@ class TestTrees:
         one, other = (BoostedRegressor.fit(in_training_order(df, ["id"]), FEATURES, "y", SETTINGS) for df in layouts)
         assert one.model.toDebugString.splitlines()[1:] == other.model.toDebugString.splitlines()[1:]
 
-    def test_every_shrunk_tree_closes_the_learning_rates_share_of_the_gap(self, spark, rows):
+    def test_every_tree_is_grown_and_closes_the_learning_rates_share_of_the_gap(self, rows):
         step = rows.selectExpr("double(a > 0) AS x", "if(a > 0, 100D, 0D) AS y")
-        settings = Boosting(n_trees=3, max_depth=1, learning_rate=0.1, shrink_first_tree=True)
-        trees = BoostedRegressor.fit(step, ["x"], "y", settings).export(spark)
-        row = np.array([[1.0]])
-        np.testing.assert_allclose(trees.predict_stages(row)[0], [10, 19, 27.1])
+        model = BoostedRegressor.fit(step, ["x"], "y", Boosting(n_trees=3, max_depth=1, learning_rate=0.1))
+        assert model.model.getNumTrees == 3
+        assert model.transform_in_stages(step).where("x = 1").first().predictions == pytest.approx([10, 19, 27.1])
+        assert model.transform(step).agg(F.max("prediction")).first()[0] == pytest.approx(27.1)
+
+    def test_stages_equal_the_models_cut_to_that_many_trees(self, rows):
+        training = in_training_order(rows, ["id"])
+        model, shorter = (BoostedRegressor.fit(training, FEATURES, "y", replace(SETTINGS, n_trees=n)) for n in (4, 2))
+        staged = to_pandas(model.transform_in_stages(rows))
+        matrix, stages = staged[FEATURES].to_numpy(), np.stack(staged["predictions"])
+        cut = [model.trees.first(n_trees).predict(matrix) for n_trees in range(1, 5)]
+        np.testing.assert_allclose(stages, np.column_stack(cut), atol=1e-12)
+        np.testing.assert_allclose(stages[:, 1], shorter.trees.predict(matrix), atol=1e-12)
+
+    @pytest.mark.parametrize(
+        ("curve", "expected_fits", "n_searched"),
+        [([5, 5, 6, 1, 0], [4], 3), ([9, 8, 7, 7.5, 6, 6, 7, 1], [4, 8], 7), (range(20, 0, -1), [4, 8, 10], 10)],
+    )
+    def test_training_ends_once_patience_runs_out(self, curve, expected_fits, n_searched):
+        fits = []
 
-    @pytest.mark.parametrize("max_grown", [1, 4, None])
-    def test_trees_that_keep_their_splits_equal_grown_ones_where_the_splits_would_not_change(self, rows, max_grown):
-        step = rows.selectExpr("double(a > 0) AS x", "if(a > 0, 100D, 0D) AS y")
-        settings = Boosting(n_trees=6, max_depth=1, learning_rate=0.1, shrink_first_tree=True, max_grown=max_grown)
-        model = BoostedRegressor.fit(step, ["x"], "y", settings)
-        assert model.model.getNumTrees == (max_grown or 6)
-        assert model.transform(step).agg(F.max("prediction")).first()[0] == pytest.approx(100 * (1 - 0.9**6))
+        def fit(settings):
+            fits.append(settings.n_trees)
+            return settings.n_trees
 
-    def test_stages_equal_the_models_cut_to_that_many_trees(self, fitted):
-        trees, matrix, _ = fitted
-        cut = [trees.first(n_trees).predict(matrix) for n_trees in range(1, trees.n_trees + 1)]
-        np.testing.assert_allclose(trees.predict_stages(matrix), np.column_stack(cut), atol=1e-12)
+        _, losses = stop_early(replace(SETTINGS, n_trees=10, patience=2), fit, lambda n_trees: list(curve[:n_trees]))
+        assert (fits, losses) == (expected_fits, list(curve[:n_searched]))
 
 
 class TestMetrics:
@@ -138,7 +150,7 @@ class TestMetrics:
 
 class TestPropensity:
     def test_held_out_customers_are_ranked_well(self, spark, sample_dir, tmp_path):
-        scores = to_pandas(queries.propensity_model_run(spark, sample_dir, str(tmp_path)))
+        scores = to_pandas(queries.propensity_model_run(spark, sample_dir, str(tmp_path), IMPATIENT))
         buyers, others = (scores.loc[scores["bought_later"] == label, "probability"].to_numpy() for label in (1, 0))
         roc_auc = (np.sign(buyers[:, None] - others).mean() + 1) / 2
         assert roc_auc >= 0.75
@@ -153,11 +165,30 @@ class TestPropensity:
         assert output.read("feature_gain").count() == len(PROPENSITY_FEATURES)
 
     def test_recency_is_among_the_strongest_features(self, spark, sample_dir):
-        ranking = to_pandas(queries.propensity_feature_importance(spark, sample_dir), "importance_rank")
+        ranking = to_pandas(queries.propensity_feature_importance(spark, sample_dir, IMPATIENT), "importance_rank")
         assert sorted(ranking["feature"]) == sorted(PROPENSITY_FEATURES)
         assert ranking["gain_share"].is_monotonic_decreasing and ranking["gain_share"].sum() == pytest.approx(1)
         assert "recency_days" in ranking["feature"][:3].tolist()
 
+    def test_a_saved_model_stops_at_its_best_and_scores_a_later_year(self, spark, sample, sample_dir, tmp_path):
+        rows = to_pandas(queries.propensity_scoring_run(spark, sample_dir, str(tmp_path), IMPATIENT), "customer_id")
+        known, stop, later = (rows.query(f"split_name {test}") for test in ("!= 'score'", "== 'stop'", "== 'score'"))
+        shown = ["customer_id", "recency_days", "frequency", "monetary", "region_enc", "bought_later"]
+        np.testing.assert_allclose(known[shown], to_pandas(propensity_dataset(sample), "customer_id")[shown])
+        assert (stop.groupby("bought_later").size() == known.groupby("bought_later").size() // 5).all()
+
+        output = OutputFolder(spark, str(tmp_path))
+        losses = to_pandas(output.read("stop_losses"), "n_trees")["log_loss"]
+        assert set(rows["n_trees"]) == {losses.idxmin() + 1} == {len(losses) - IMPATIENT.patience}
+        log_loss = -np.log(stop["probability"].where(stop["bought_later"] == 1, 1 - stop["probability"])).mean()
+        assert losses.min() == pytest.approx(log_loss) == output.read("stop_metrics").first().log_loss
+        assert output.read("stop_metrics").first().roc_auc >= 0.75
+
+        assert later["bought_later"].isna().all() and set(later["snapshot_date"]) == {TIMELINE.history_end}
+        assert set(later["region_enc"].dropna()) <= set(known["region_enc"]) and len(later) > len(known)
+        by_recency = later.groupby(later["recency_days"] <= 365)["probability"].mean()
+        assert by_recency[True] >= 2 * by_recency[False]
+
     def test_one_class_is_its_own_prediction(self, awkward):
         rows = propensity.training_rows(propensity_dataset(awkward))
         for label in (0, 1):
@@ -180,15 +211,17 @@ class TestStockout:
         exported = read_csv_folder(tmp_path / "restock_list.csv")
         assert sorted(exported["product_id"]) == sorted(alerts.loc[alerts["is_alert"], "product_id"])
         assert exported["risk_probability"].is_monotonic_decreasing
+        reasons = to_pandas(queries.explain_restock_alerts(spark, sample_dir))
+        assert set(reasons["product_id"]) == set(exported["product_id"])
 
         written = to_pandas(OutputFolder(spark, str(tmp_path)).read("feature_importance"), "feature")
-        explained = to_pandas(queries.stockout_attributions(spark, sample_dir, stockout.STOCKOUT_FOREST.n_trees))
+        explained = to_pandas(queries.stockout_attributions(spark, sample_dir))
         expected = explained["contribution"].abs().groupby(explained["feature"]).mean()
         np.testing.assert_allclose(written["mean_abs_contribution"], expected)
         assert set(expected.nlargest(2).index) == {"stock_on_hand", "avg_stockout_days"}
 
     def test_attributions_explain_every_product(self, spark, awkward, awkward_dir):
-        explained = to_pandas(queries.stockout_attributions(spark, awkward_dir, n_trees=10))
+        explained = to_pandas(queries.stockout_attributions(spark, awkward_dir, SMALL_FOREST))
         products = explained.groupby("product_id")
         assert len(explained) == 15 * stockout_dataset(awkward["inventory"], awkward["products"]).count()
         rebuilt = products["contribution"].sum() + products["base_value"].first()
@@ -197,8 +230,8 @@ class TestStockout:
         np.testing.assert_allclose(explained["mean_abs_contribution"], means)
 
     def test_an_alert_is_explained_by_its_largest_attributions(self, spark, awkward_dir):
-        shown = to_pandas(queries.explain_restock_alerts(spark, awkward_dir, n_trees=10), "contribution_rank")
-        whole = to_pandas(queries.stockout_attributions(spark, awkward_dir, n_trees=10))
+        shown = to_pandas(queries.explain_restock_alerts(spark, awkward_dir, SMALL_FOREST), "contribution_rank")
+        whole = to_pandas(queries.stockout_attributions(spark, awkward_dir, SMALL_FOREST))
         alerted = whole[whole["risk_probability"] >= shown["risk_probability"].min()]
         assert set(shown["product_id"]) == set(alerted["product_id"]) != set()
         for product, rows in shown.groupby("product_id"):
@@ -215,7 +248,7 @@ class TestStockout:
     def test_a_label_that_is_pure_noise_is_not_predicted_on_unseen_products(self, sample):
         dataset = as_features(stockout_dataset(sample["inventory"], sample["products"]), STOCKOUT_FEATURES)
         noise = dataset.withColumn("stockout_risk", F.expr("int(pmod(hash(product_id), 4) = 0)"))
-        scored = stockout.cross_validate(noise, replace(stockout.STOCKOUT_FOREST, n_trees=10))
+        scored = stockout.cross_validate(noise, SMALL_FOREST)
         assert metrics.classification_metrics(scored, "risk_probability", "stockout_risk").first().roc_auc < 0.65
 
     @pytest.mark.parametrize(("label", "expected"), [(0, (0.0, 1.0, False)), (1, (1.0, 1.0, True))])
@@ -231,6 +264,7 @@ class TestStockout:
     "query",
     [
         queries.propensity_model_run,
+        queries.propensity_scoring_run,
         queries.restock_list_run,
         queries.stockout_attributions,
         queries.explain_restock_alerts,
