@@ -68,15 +68,17 @@ def portfolio_summary(portfolio: DataFrame) -> DataFrame:
     )
 
 
-def _units_sold(order_items: DataFrame) -> DataFrame:
-    return order_items.groupBy("product_id").agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("units"))
+def units_sold(order_items: DataFrame) -> DataFrame:
+    """Each sold product's lines, units and promoted lines, which take no join."""
+    counts = (F.count("*").alias("n_lines"), F.sum("quantity").alias("units"), F.count("promo_id").alias("promo_lines"))
+    return order_items.groupBy("product_id").agg(*counts)
 
 
-def segment_mix_margin(products: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Each product segment's share of order lines, and the mean list margin of its products, sold or not."""
+def segment_mix_margin(products: DataFrame, sold: DataFrame) -> DataFrame:
+    """Each segment's share of the lines in `units_sold`, and the mean list margin of its products, sold or not."""
     segments = (
         products.where(F.isnotnull("segment"))
-        .join(_units_sold(order_items), "product_id", "left")
+        .join(sold, "product_id", "left")
         .groupBy("segment")
         .agg(
             F.count("*").alias("n_products"),
@@ -96,5 +98,5 @@ def segment_mix_margin(products: DataFrame, order_items: DataFrame) -> DataFrame
 
 def sample_products(order_items: DataFrame, size: int = 800, seed: int = SEED) -> DataFrame:
     """A repeatable sample of sold products, few enough to plot. Each is equally likely, however much it sells."""
-    sample = seeded_sample(_units_sold(order_items), "product_id", size, seed)
+    sample = seeded_sample(units_sold(order_items), "product_id", size, seed)
     return sample.select("product_id", "draw_no", "n_lines", "units")

@@ -206,7 +206,7 @@ def cart_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_mix_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product segment's share of order lines and mean list margin."""
     tables = Catalog.from_parquet(spark, data_dir)
-    return portfolio.segment_mix_margin(tables["products"], tables["order_items"])
+    return portfolio.segment_mix_margin(tables["products"], portfolio.units_sold(tables["order_items"]))
 
 
 def product_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:

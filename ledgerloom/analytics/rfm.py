@@ -61,11 +61,8 @@ def rfm_measures(orders: DataFrame, status: str = "order_status") -> DataFrame:
     )
 
 
-def rfm_scores(measures: DataFrame) -> DataFrame:
-    """Score each measure from 1 to 5 by exact quintiles, 5 being best, and name the customer's segment."""
-    bins = quantile_bins(measures, MEASURES, "customer_id", N_BINS)
-    scores = {"r_score": N_BINS + 1 - bins["recency_days"], "f_score": bins["frequency"], "m_score": bins["monetary"]}
-    r, f, m = map(F.col, scores)
+def segment_of(r: Column, f: Column, m: Column) -> Column:
+    """The first segment that fits the three scores."""
     segments = {
         CHAMPIONS: (r >= 4) & (f >= 4) & (m >= 4),
         "Loyal": (r >= 3) & (f >= 3),
@@ -74,9 +71,15 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
         "Cant Lose": (r <= 2) & (m >= 3),
         "Lost": r == 1,
     }
-    return measures.withColumns(scores).withColumns(
-        {"rfm_score": r + f + m, "segment": first_match(segments, "Potential")}
-    )
+    return first_match(segments, "Potential")
+
+
+def rfm_scores(measures: DataFrame) -> DataFrame:
+    """Score each measure from 1 to 5 by exact quintiles, 5 being best, and name the customer's segment."""
+    bins = quantile_bins(measures, MEASURES, "customer_id", N_BINS)
+    scores = {"r_score": N_BINS + 1 - bins["recency_days"], "f_score": bins["frequency"], "m_score": bins["monetary"]}
+    r, f, m = map(F.col, scores)
+    return measures.withColumns(scores).withColumns({"rfm_score": r + f + m, "segment": segment_of(r, f, m)})
 
 
 def rfm_segments(scores: DataFrame) -> DataFrame:

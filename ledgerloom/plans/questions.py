@@ -3,31 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics import customers, geography, payments, portfolio, returns
-from ledgerloom.facts.lines import net_lines, with_place
-from ledgerloom.facts.rollups import order_facts, per_product
+from ledgerloom.analytics import customers, payments, portfolio, returns
+from ledgerloom.facts.lines import with_place
+from ledgerloom.facts.rollups import order_facts, regroup
 from ledgerloom.functions.labels import UNKNOWN
 from ledgerloom.functions.numeric import percent
 from ledgerloom.operators.rows import union_all
 from ledgerloom.plans.headlines import best_of, figure_of
+from ledgerloom.session import map_concurrently
 from ledgerloom.sources.catalog import Catalog
+from ledgerloom.sources.storage import materialize
 
 
 def business_questions(tables: Catalog, category: str = "Streetwear") -> DataFrame:
-    """One row per `question_no` and `question`, with an `answer` and `value` that are null without a candidate."""
-    orders, items, products = tables["shop_orders"], tables["order_items"], tables["products"]
+    """One row per `question_no` and `question`, with an `answer` and `value` that are null without a candidate.
+
+    The summaries that several questions share are computed once, here.
+    """
+    orders, products = tables["shop_orders"], tables["products"]
+    shared = (portfolio.units_sold(tables["order_items"]), payments.payment_mix(orders))
+    sold, payment_mix = map_concurrently(tables.spark, materialize, shared)
     reasons = returns.return_reasons(tables["product_returns"], products)
     sources = customers.traffic_quality(tables["web_traffic"])
-    regions = geography.region_performance(order_facts(tables, with_place))
-    return_rates = returns.line_return_rates(per_product(net_lines(tables)), tables["product_returns"], products)
-    sizes = return_rates.where(F.col("dimension") == "size")
-    payment_mix = payments.payment_mix(orders)
+    regions = regroup(with_place(regroup(order_facts(tables), "zip"), tables), "region")
+    # Only return records are asked about, so lines need not be matched with their refunds.
+    unmatched = sold.withColumn("refunded_lines", F.lit(None).cast("long"))
+    sizes = returns.line_return_rates(unmatched, tables["product_returns"], products).where("dimension = 'size'")
     answers = {
         "How many days usually pass between a repeat customer's orders?": figure_of(
             customers.median_order_gap(orders), F.max("median_gap_days")
         ),
         "Which product segment has the best list margin?": best_of(
-            portfolio.segment_mix_margin(products, items), "segment", "avg_margin"
+            portfolio.segment_mix_margin(products, sold), "segment", "avg_margin"
         ),
         f"Why are {category} products most often returned?": best_of(
             reasons.where(~F.col("is_total") & (F.col("category") == category)), "return_reason", "n_records"
@@ -35,12 +42,14 @@ def business_questions(tables: Catalog, category: str = "Streetwear") -> DataFra
         "Which traffic source bounces least?": best_of(
             sources.where("is_lowest_bounce"), "traffic_source", "avg_bounce_rate"
         ),
-        "What percent of order lines name a promotion?": figure_of(items, percent(F.count("promo_id"), F.count("*"))),
+        "What percent of order lines name a promotion?": figure_of(
+            sold, percent(F.sum("promo_lines"), F.sum("n_lines"))
+        ),
         "Which age group orders most often?": best_of(
             customers.orders_per_customer(orders, tables["shop_customers"]), "age_group", "orders_per_customer"
         ),
         "Which region brings the most revenue?": best_of(
-            regions.where(F.col("region") != UNKNOWN), "region", "total_revenue"
+            regions.where(F.col("region") != UNKNOWN), "region", "net_revenue"
         ),
         "How are cancelled orders most often paid?": best_of(
             payment_mix.where(F.col("question") == payments.CANCELLED_METHOD), "label", "n_orders"

@@ -3,10 +3,14 @@
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerloom import Catalog
 from ledgerloom.operators.rows import literal_table
+from ledgerloom.sources.schemas import SCHEMAS
 
 
 def evaluate(spark: SparkSession, expression: Column, values: list, kind: str) -> list:
@@ -28,6 +32,15 @@ def replacing(tables: Catalog, **replacements: DataFrame | None) -> Catalog:
     return Catalog.from_frames(tables.spark, dict(tables) | replacements)
 
 
+def write_columns(folder: Path, **tables: tuple[str, list[tuple]]) -> str:
+    """Write all tables. Those given, as column names and rows, are null in their other columns; the rest are empty."""
+    for name, schema in SCHEMAS.items():
+        columns, rows = tables.get(name, ("", []))
+        records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def executed_plan(df: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that it ended up with."""
     df.collect()
