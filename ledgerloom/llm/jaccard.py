@@ -109,7 +109,7 @@ class _TileJoin:
         within_reach = self.similarity.is_enough(F.col("reach"), F.col("size") + F.col("smallest"))
         members = members.join(tiles, "tile").where(within_reach)
 
-        links = self._links(self._random_blocks(members))
+        links = store(self._links(self._random_blocks(members)))
         components = connected_components(copies.unionByName(links), self.space)
         was_dealt = F.col("n_members") > self.block_size
         if tiles.where(was_dealt).isEmpty():

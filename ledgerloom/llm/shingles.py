@@ -9,6 +9,7 @@ import numpy as np
 from ledgerloom.llm.components import Forest
 from ledgerloom.llm.words import place_weights, run_hashes, word_hashes
 
+_HASH_BITS, _LENGTH_RANKS = 58, 64
 _MIN_BITS_PER_SHINGLE = 4
 _WORDS_COMPARED_AT_ONCE = 1 << 18
 
@@ -29,11 +30,17 @@ class Similarity:
         return place_weights(self.shingle_words)
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """The sorted 64-bit fingerprints of the distinct shingles. A text shorter than a shingle is one shingle."""
-        hashes = word_hashes(text.lower().split())
-        if not len(hashes):
-            return hashes
-        ordered = np.sort(run_hashes(hashes, self._weights[: len(hashes)]))
+        """The sorted 64-bit fingerprints of the distinct shingles. A text shorter than a shingle is one shingle.
+
+        The top bits of a fingerprint sort long shingles first, as long words are rare ones.
+        """
+        words = text.lower().split()
+        if not words:
+            return np.empty(0, np.int64)
+        weights = self._weights[: len(words)]
+        lengths = np.correlate(np.fromiter(map(len, words), np.int64, len(words)), np.ones_like(weights))
+        shortness = _LENGTH_RANKS // 2 - np.minimum(lengths, _LENGTH_RANKS)
+        ordered = np.sort((shortness << _HASH_BITS) | (run_hashes(word_hashes(words), weights) & (2**_HASH_BITS - 1)))
         return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
     def prefix_length(self, size: int) -> int:
