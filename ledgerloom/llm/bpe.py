@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -115,14 +115,12 @@ def _encode_around(texts: list[bytes], reused: list[list[dict] | None], tokenize
         yield repair_joins(parts, tokenizer)
 
 
-def _lossless_tokenizer(spark: SparkSession, path: str) -> BatchTokenizer:
-    tokenizer = BatchTokenizer(spark, path)
+def _require_lossless(tokenizer: BatchTokenizer) -> None:
     if not tokenizer.is_lossless:
-        raise ValueError(f"the ids of {path} do not spell the text that they came from")
-    return tokenizer
+        raise ValueError("the ids of this tokenizer do not spell the text that they came from")
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 1024) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: BatchTokenizer, chunk_bytes: int = 1024) -> DataFrame:
     """Add to every document its token `ids`, `n_tokens`, and `n_shared_chunks`, the chunks that it did not encode.
 
     The ids are little-endian unsigned 32-bit integers, and equal those of the `tokenizers` library without added
@@ -131,7 +129,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 10
     A null or empty text has no ids. Every row gives one row, also where its id is null or repeated. Other columns are
     kept, unless they are named like a result.
     """
-    tokenizer, rows = _lossless_tokenizer(docs.sparkSession, tokenizer_path), working_rows(docs)
+    _require_lossless(tokenizer)
+    rows = working_rows(docs)
     with workspace(docs.sparkSession) as space:
         chunks = space.store(_chunks(rows, chunk_bytes))
         first_use = F.min(F.struct("key", "start", "end")).alias("first_use")
@@ -156,12 +155,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = 10
     )
 
 
-def decoded_text(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Column:
+def decoded_text(ids: Column | str, tokenizer: BatchTokenizer) -> Column:
     """The text that a column of ids spells, special tokens included. Null ids give a null text.
 
     Unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
-    tokenizer = _lossless_tokenizer(spark, tokenizer_path)
+    _require_lossless(tokenizer)
 
     @F.arrow_udf("string")
     def decode(encoded: pa.Array) -> pa.Array:

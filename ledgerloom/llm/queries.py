@@ -13,7 +13,7 @@ from ledgerloom.llm import bpe, jaccard, packing, sanitisation, secret_scan, sub
 from ledgerloom.llm.corpus import text_or_empty
 from ledgerloom.llm.identifiers import IDENTIFIER_KINDS
 from ledgerloom.llm.quality import QualityReview
-from ledgerloom.llm.tokenizer import tokenizer_file
+from ledgerloom.llm.tokenizer import BatchTokenizer, tokenizer_file
 from ledgerloom.llm.url_filter import UrlRule
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -90,12 +90,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document to byte-level BPE ids and decode them again, with digests of both."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    tokenizer = BatchTokenizer(spark, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return bpe.encode_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(spark, "ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2(bpe.decoded_text("ids", tokenizer), 256).alias("decoded_sha256"),
         "n_shared_chunks",
     )
 

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.batches import binary_array, flat_bytes, offsets_of
+from ledgerloom.llm.batches import binary_array, flat_bytes
+from ledgerloom.llm.merges import apply_merges, merge_table
 
 ID_TYPE = np.dtype("<u4")
 
@@ -61,9 +62,10 @@ def _word_edges(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Places that no token spans: the ends of texts, where white space starts, between a letter and punctuation, and
     after a lone line break."""
     padded = np.concatenate([np.zeros(2, np.uint8), data, np.zeros(1, np.uint8)])
-    places = np.flatnonzero((_IS_SPACE | _IS_PUNCTUATION)[data])
-    before, here = (padded[places], padded[places + 1]), data[places]
-    places = places[np.where(_IS_SPACE[here], ~_ENDS_BLANK[before], _ENDS_LETTER[before])]
+    places = np.flatnonzero(data <= max(_PUNCTUATION))
+    before, here = padded.take(places).astype(np.intp) << 8 | padded[1:].take(places), data.take(places)
+    starts_space = _IS_SPACE.take(here) & ~_ENDS_BLANK.take(before)
+    places = places[starts_space | (_IS_PUNCTUATION.take(here) & _ENDS_LETTER.take(before))]
     breaks = places[data[places] == ord("\n")]
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[offsets] = is_edge[places] = is_edge[breaks[_STARTS_VISIBLE[padded[breaks + 3]]] + 1] = True
@@ -86,6 +88,8 @@ def _tables(definition: str) -> SimpleNamespace:
     for token, token_id in library.get_vocab().items():
         spellings[token_id] = bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
 
+    id_type = np.min_scalar_type(max(len(spellings), len(merges) + 1))
+
     def same_ids(first: str, second: str) -> bool:
         return library.encode(first).ids == library.encode(second).ids
 
@@ -93,10 +97,9 @@ def _tables(definition: str) -> SimpleNamespace:
         library=library,
         drops_spaces=same_ids(" a", "a"),
         folds_case=same_ids("A", "a"),
-        byte_ids=np.array([vocabulary[symbol] for symbol in symbols], np.int64),
-        last_byte_ids=np.array([vocabulary[symbol + suffix] for symbol in symbols], np.int64),
-        pairs=pa.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], pa.int64()),
-        merged_ids=np.array([vocabulary[left + right] for left, right in merges], np.int64),
+        byte_ids=np.array([vocabulary[symbol] for symbol in symbols], id_type),
+        last_byte_ids=np.array([vocabulary[symbol + suffix] for symbol in symbols], id_type),
+        merges=merge_table(np.array([[vocabulary[token] for token in (*pair, "".join(pair))] for pair in merges], id_type)),
         spellings=spellings,
         spelling_array=pa.array(spellings, pa.large_binary()),
     )
@@ -132,8 +135,7 @@ class BatchTokenizer:
         offsets, data = flat_bytes(texts)
         edges = _word_edges(offsets, data)
         words = binary_array(edges, data).dictionary_encode()
-        order, encoded = self._encode_words(words.dictionary.cast(pa.string()))
-        word_offsets, ids = flat_bytes(encoded.take(np.argsort(order)[words.indices.to_numpy()]))
+        word_offsets, ids = flat_bytes(self._encode_words(words.dictionary.view(pa.string())).take(words.indices))
         return word_offsets[np.searchsorted(edges, offsets)] // ID_TYPE.itemsize, ids.view(ID_TYPE)
 
     def decode(self, offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
@@ -151,45 +153,21 @@ class BatchTokenizer:
         ending = spellings[previous_id]
         return not (_ENDS_BLANK[ending[-2], ending[-1]] if len(ending) > 1 else _ENDS_BLANK[:, ending[-1]].any())
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """The numbers of the words in some order, and the ids of each as a binary."""
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as a binary."""
         tables = self._tables.value
         is_short = pc.less_equal(pc.binary_length(words), _MAX_PLAIN_BYTES)
         is_plain = pc.and_(is_short, pc.match_substring_regex(words, _PLAIN_WORD)).to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain)
         plain = pc.utf8_lower(plain) if tables.folds_case else plain
         plain = pc.ascii_ltrim(plain, " ") if tables.drops_spaces else plain
-        order, merged = self._merge(*flat_bytes(plain))
-        others = [np.array(self.encode_text(word), ID_TYPE).tobytes() for word in words.filter(~is_plain).to_pylist()]
-        numbers = np.concatenate([np.flatnonzero(is_plain)[order], np.flatnonzero(~is_plain)])
-        return numbers, pa.concat_arrays([*merged, pa.array(others, pa.binary())])
-
-    def _merge(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-        """Apply the merges to many words at once, longest first.
-
-        Words with equally many tokens form a matrix. Each row merges its best pair and moves on to the next narrower
-        matrix, or has no pair left to merge and is finished.
-        """
-        tables, lengths = self._tables.value, np.diff(offsets)
-        symbols = tables.byte_ids[data]
+        offsets, data = flat_bytes(plain)
+        symbols = tables.byte_ids.take(data)
         symbols[offsets[1:] - 1] = tables.last_byte_ids[data[offsets[1:] - 1]]
-        no_merge, widest = len(tables.pairs), lengths.max(initial=0)
-        words, tokens = np.empty(0, np.int64), np.empty((0, widest), np.int64)
-        order, finished = [words], []
-        for width in range(widest, 0, -1):
-            entering = np.flatnonzero(lengths == width)
-            words = np.concatenate([words, entering])
-            tokens = np.concatenate([tokens, symbols[offsets[entering, None] + np.arange(width)]])
-            pairs = pa.array((tokens[:, :-1] << 32 | tokens[:, 1:]).ravel())
-            ranks = np.full(tokens.shape, no_merge, np.int32)
-            if len(pairs):
-                ranks[:, :-1] = pc.index_in(pairs, tables.pairs).fill_null(no_merge).to_numpy().reshape(-1, width - 1)
-            place = ranks.argmin(axis=1)
-            rank = ranks[np.arange(len(words)), place]
-            done = rank == no_merge
-            order.append(words[done])
-            finished.append(binary_array(np.arange(done.sum() + 1) * width, tokens[done].astype(ID_TYPE).ravel()))
-            words, tokens, place = words[~done], tokens[~done], place[~done]
-            tokens[np.arange(len(words)), place] = tables.merged_ids[rank[~done]]
-            tokens = tokens[np.arange(width) != place[:, None] + 1].reshape(len(words), width - 1)
-        return np.concatenate(order), finished
+        plain_numbers, numbers, encoded = np.flatnonzero(is_plain), [], []
+        for finished, ids in apply_merges(offsets, symbols, tables.merges):
+            numbers.append(plain_numbers[finished])
+            encoded.append(binary_array(np.arange(len(ids) + 1) * ids.shape[1], ids.astype(ID_TYPE, order="C").ravel()))
+        others = [np.array(self.encode_text(word), ID_TYPE).tobytes() for word in words.filter(~is_plain).to_pylist()]
+        order = pc.inverse_permutation(np.concatenate([*numbers, np.flatnonzero(~is_plain)]))
+        return pa.concat_arrays([*encoded, pa.array(others, pa.binary())]).take(order)

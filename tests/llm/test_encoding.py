@@ -30,6 +30,11 @@ def library(byte_bpe):
     return Tokenizer.from_file(byte_bpe)
 
 
+@pytest.fixture(scope="module")
+def tokenizer(spark, byte_bpe):
+    return BatchTokenizer(spark, byte_bpe)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe", "word_bpe"])
 def test_batches_get_the_ids_of_the_library(spark, request, name):
     path = request.getfixturevalue(name)
@@ -44,9 +49,7 @@ def test_batches_get_the_ids_of_the_library(spark, request, name):
     check()
 
 
-def test_joins_are_repaired_wherever_a_text_was_cut(spark, byte_bpe, library):
-    tokenizer = BatchTokenizer(spark, byte_bpe)
-
+def test_joins_are_repaired_wherever_a_text_was_cut(tokenizer, library):
     @settings(max_examples=600)
     @given(st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 9))
     def check(texts, step):
@@ -68,11 +71,11 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
 
 
 @pytest.mark.parametrize("chunk_bytes", [16, 1024])
-def test_documents_get_the_ids_of_the_library_and_decode_again(spark, byte_bpe, library, chunk_bytes):
+def test_documents_get_the_ids_of_the_library_and_decode_again(spark, tokenizer, library, chunk_bytes):
     shared = prose(1, 1500) + "<|endoftext|>" + "漢字😀" * 600
     rows = [(1, shared), (2, f"Before. {shared}\n\nAfter."), (3, shared * 2), (4, prose(2, 3)), *ODD_ROWS]
-    encoded = bpe.encode_documents(with_clashing_columns(documents(spark, rows)), byte_bpe, chunk_bytes)
-    found = encoded.withColumn("again", bpe.decoded_text(spark, "ids", byte_bpe)).collect()
+    encoded = bpe.encode_documents(with_clashing_columns(documents(spark, rows)), tokenizer, chunk_bytes)
+    found = encoded.withColumn("again", bpe.decoded_text("ids", tokenizer)).collect()
     assert in_any_order((row.doc_id, row.text) for row in found) == in_any_order(rows)
     for row in found:
         ids = library.encode(row.text or "").ids
@@ -80,16 +83,16 @@ def test_documents_get_the_ids_of_the_library_and_decode_again(spark, byte_bpe,
         assert row.n_shared_chunks > 3 or row.doc_id not in (1, 2, 3)
 
 
-def test_broken_and_unknown_ids_decode_as_in_the_library(spark, byte_bpe, library):
+def test_broken_and_unknown_ids_decode_as_in_the_library(spark, tokenizer, library):
     id_lists = [library.encode("a 😀").ids[:-1], [60_000, 64, 50_256], []]
     table = literal_table(spark, [*((as_bytes(ids),) for ids in id_lists), (None,)], "ids binary")
-    decoded = [row[0] for row in table.select(bpe.decoded_text(spark, "ids", byte_bpe)).collect()]
+    decoded = [row[0] for row in table.select(bpe.decoded_text("ids", tokenizer)).collect()]
     assert decoded == [*(library.decode(ids, skip_special_tokens=False) for ids in id_lists), None]
 
 
 def test_unsuitable_tokenizers_are_refused(spark, byte_bpe, word_bpe, tmp_path):
     with pytest.raises(ValueError, match="do not spell"):
-        bpe.encode_documents(documents(spark, []), word_bpe)
+        bpe.encode_documents(documents(spark, []), BatchTokenizer(spark, word_bpe))
     prefixing = Tokenizer.from_file(byte_bpe)
     prefixing.pre_tokenizer = ByteLevel(add_prefix_space=True)
     prefixing.save(str(tmp_path / "prefixing.json"))
@@ -97,8 +100,8 @@ def test_unsuitable_tokenizers_are_refused(spark, byte_bpe, word_bpe, tmp_path):
         BatchTokenizer(spark, str(tmp_path / "prefixing.json"))
 
 
-def test_an_empty_table_gives_no_rows(spark, byte_bpe):
-    assert bpe.encode_documents(documents(spark, []), byte_bpe).collect() == []
+def test_an_empty_table_gives_no_rows(spark, tokenizer):
+    assert bpe.encode_documents(documents(spark, []), tokenizer).collect() == []
 
 
 def test_the_query_reports_digests_of_ids_and_text(spark, sample_dir, sample_texts, library):
