@@ -136,7 +136,7 @@ def encode_documents(docs: DataFrame, tokenizer: BatchTokenizer, chunk_bytes: in
         first_use = F.min(F.struct("key", "start", "end")).alias("first_use")
         counted = chunks.groupBy("fingerprint").agg(F.count("*").alias("n_uses"), first_use)
         shared = keep(counted.where("n_uses > 1").select("fingerprint", "first_use.*"))
-        uses = keep(chunks.join(shared, "fingerprint", "left_semi").distinct())
+        uses = keep(chunks.join(shared, "fingerprint", "left_semi").repartition("key").distinct())
 
     in_order = F.array_sort(F.collect_list(F.struct("start", "end", "ids"))).alias("reused")
     reused = uses.join(_encode_shared(rows, shared, tokenizer), "fingerprint").groupBy("key").agg(in_order)
