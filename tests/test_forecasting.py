@@ -135,10 +135,12 @@ class TestHybrid:
         errors = as_dict(hybrid.validation_errors(hybrid.validation_predictions(residuals, trees)), "model", "wape")
         assert errors["hybrid"] < errors["structural"] / 2
 
-    def test_validation_targets_do_not_shape_the_trees(self, promoted_matrix, trees):
+    def test_validation_targets_decide_only_how_many_trees_are_kept(self, promoted_matrix, trees):
         spoiled = promoted_matrix.withColumn(TARGET, F.expr(f"if(year(order_date) = 2022, 0, {TARGET})"))
         other = hybrid.fit_correction(hybrid.Residuals.of(spoiled), QUICK_TREES)
-        np.testing.assert_array_equal(other.value, trees.value)
+        assert other.n_trees < trees.n_trees
+        np.testing.assert_array_equal(other.threshold, trees.threshold)
+        np.testing.assert_allclose(other.value, trees.first(other.n_trees).value, rtol=1e-14)
 
     def test_the_planted_feature_is_the_most_important(self, residuals, trees):
         importance = FeatureImportance.measure(residuals.validation, trees)
