@@ -174,14 +174,14 @@ class TestSingleStore:
     @pytest.mark.parametrize(
         ("payments", "verdict"),
         [
-            ("Order_ID\n1\n2\n", (0, True, "clean")),
-            ("order_id,x\n1,a\n,b\n", (1, False, "unexpected_nulls")),
-            ("payment_value\n1\n", (None, False, "column_missing")),
+            ("Order_ID\n1\n2\n", (0, 0, True, "clean")),
+            ("order_id,x\n1,a\n,b\n,c\n", (0, 1, False, "unexpected_nulls")),
+            ("payment_value\n1\n", (None, None, False, "column_missing")),
         ],
     )
     def test_the_payment_audit_reports_instead_of_failing(self, spark, exports, payments, verdict):
         (exports / "payments.csv").write_text(payments)
-        assert audit_payments(spark, str(exports), OutputFolder(spark)).first()[-3:] == verdict
+        assert audit_payments(spark, str(exports), OutputFolder(spark)).first()[-4:] == verdict
         assert audit_payments(spark, str(exports / "nowhere"), OutputFolder(spark)).first().status == "table_missing"
 
     def test_conflicting_payments_stop_the_import(self, spark, exports):
