@@ -16,15 +16,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ledgerloom.llm.batches import offsets_of, whole_groups
 from ledgerloom.llm.components import connected_components, relabel
 from ledgerloom.llm.corpus import ROW_KEY_TYPE, restore, text_bytes, working_rows
-from ledgerloom.llm.shingles import Similarity, bitmap, possible_links, spanning_links
-from ledgerloom.llm.sparse_join import join_matching, without
+from ledgerloom.llm.shingles import NARROW, Similarity, bitmap, possible_links, spanning_links
+from ledgerloom.llm.sparse_join import fetch, without
 from ledgerloom.llm.workspace import Workspace, keep, workspace
 
 DEFAULT_SIMILARITY = Similarity()
@@ -33,7 +33,7 @@ DEFAULT_SIMILARITY = Similarity()
 _MAX_COMMON_SHINGLES = 500_000
 _MIN_COMMON_COUNT = 8
 _LARGEST_GROUP = 2**63 - 1
-_MEMBER_COLUMNS = ("key", "doc_id", "size", "reach", "host", "bitmap")
+_MEMBER_COLUMNS = ("doc_id", "size", "reach", "host")
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -71,13 +71,14 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "size": [len(shingles) for shingles in sets],
                     "digest": [xxh3_128_digest(shingles) for shingles in sets],
-                    "bitmap": [bitmap(shingles) for shingles in sets],
+                    "bitmap": [bitmap(shingles, NARROW) for shingles in sets],
+                    "n_prefix": list(map(len, prefixes)),
                     "prefix": pa.ListArray.from_arrays(offsets_of(list(map(len, prefixes))), np.concatenate(prefixes)),
                 }
             )
 
-    columns = f"key {ROW_KEY_TYPE}, doc_id long, size long, digest binary, bitmap binary, prefix array<long>"
-    return texts.mapInArrow(sign, columns)
+    columns = "doc_id long, size long, digest binary, bitmap binary, n_prefix long, prefix array<long>"
+    return texts.mapInArrow(sign, f"key {ROW_KEY_TYPE}, {columns}")
 
 
 def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[dict[str, np.ndarray]]]]:
@@ -93,19 +94,22 @@ class _TileJoin:
 
     def __init__(self, texts: DataFrame, similarity: Similarity, block_size: int, space: Workspace):
         self.texts, self.similarity, self.block_size, self.space = texts, similarity, block_size, space
+        self.signatures = space.store(_signatures(texts, similarity))
+        self.linkable = self.signatures.where("size > 0 AND doc_id IS NOT NULL")
+        first_holder = F.min(F.struct("doc_id", "key", "size", "n_prefix", "bitmap")).alias("first")
+        self.sets = space.store(self.linkable.groupBy("digest").agg(first_holder).select("digest", "first.*"))
 
-    def components(self, signatures: DataFrame) -> DataFrame:
+    def components(self) -> DataFrame:
         """The `component` of every `node`, that is document, which is linked to one with a smaller id."""
         store = self.space.store
-        first_holder = F.min(F.struct("doc_id", "key", "size", "bitmap")).alias("first")
-        sets = store(signatures.groupBy("digest").agg(first_holder).select("digest", "first.*"))
-        originals = sets.select("digest", F.col("doc_id").alias("other_id"))
-        copies = signatures.join(originals, "digest").select("doc_id", "other_id")
+        originals = self.sets.select("digest", F.col("doc_id").alias("other_id"))
+        copies = self.linkable.join(originals, "digest").select("doc_id", "other_id")
 
-        members = store(self._tile_members(signatures, sets))
+        members = store(self._tile_members())
         smallest_host = F.min(F.when(F.col("host"), F.col("size"))).alias("smallest")
-        tiles = members.groupBy("tile").agg(F.count("*").alias("n_members"), smallest_host)
-        tiles = store(tiles.where("n_members > 1 AND smallest IS NOT NULL"))
+        any_shared = F.bool_or("is_shared").alias("any_shared")
+        tiles = members.groupBy("tile").agg(F.count("*").alias("n_members"), smallest_host, any_shared)
+        tiles = store(tiles.where("n_members > 1 AND smallest IS NOT NULL AND any_shared"))
         within_reach = self.similarity.is_enough(F.col("reach"), F.col("size") + F.col("smallest"))
         members = members.join(tiles, "tile").where(within_reach)
 
@@ -115,27 +119,35 @@ class _TileJoin:
         if tiles.where(was_dealt).isEmpty():
             return components
         missed = self._links(self._outsider_blocks(members.where(was_dealt), components))
-        merged = connected_components(relabel(relabel(missed, "doc_id", components), "other_id", components), self.space)
+        between_groups = relabel(relabel(missed, "doc_id", components), "other_id", components)
+        merged = connected_components(between_groups, self.space)
         return relabel(components, "component", merged).unionByName(merged)
 
-    def _tile_members(self, signatures: DataFrame, sets: DataFrame) -> DataFrame:
+    def _tile_members(self) -> DataFrame:
         """Each distinct set in the tiles where it may meet a partner.
 
         Naming a tile by the first holder of a shingle, not by the shingle, merges the many tiles that near copies
         would share. `reach` counts a set's shingles from the first that leads to the tile. A set is a `host` in its own
         band, and also visits the band below, where its smaller partners are.
+
+        Of two linked sets, one has the prefix that ends earlier, and whatever that prefix shares with the other set
+        lies in the other's prefix. So that one `is_shared`: few enough of its shingles are in no other prefix. A tile
+        without such a member, as when strangers share a line, holds no link.
         """
-        postings = signatures.select("doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
+        placed = self.linkable.select("doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
+        postings = placed.selectExpr("shingle", "doc_id", "size - place AS reach")
         holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
         leaders = self.space.store(holders.where("n > 1").drop("n"))
-        reach = F.max(F.col("size") - F.col("place")).alias("reach")
-        led = postings.join(leaders, "shingle").groupBy("doc_id", "leader").agg(reach)
-
-        band_width = math.log(100 / self.similarity.percent) + 1e-6
-        own_band = F.floor(F.log("size") / band_width)
-        banded = led.join(sets, "doc_id").withColumn("band", F.explode(F.array(own_band, own_band - 1)))
+        by_leader = postings.join(leaders, "shingle").groupBy("doc_id", "leader")
+        led = by_leader.agg(F.max("reach").alias("reach"), F.count("*").alias("n_led")).join(self.sets, "doc_id")
+
+        size, covers = F.col("size"), self.similarity.covers
+        n_unshared = F.col("n_prefix") - F.sum("n_led").over(Window.partitionBy("doc_id"))
+        led = led.withColumn("is_shared", covers(size - n_unshared, size)).where(covers(F.col("reach"), size))
+        own_band = F.floor(F.log(size) / (math.log(100 / self.similarity.percent) + 1e-6))
+        banded = led.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
         return banded.withColumn("host", F.col("band") == own_band).select(
-            F.xxhash64("leader", "band").alias("tile"), *_MEMBER_COLUMNS
+            F.xxhash64("leader", "band").alias("tile"), *_MEMBER_COLUMNS, "is_shared"
         )
 
     def _n_blocks(self, n_rows: str) -> Column:
@@ -202,19 +214,18 @@ class _TileJoin:
         def by_block(rows: DataFrame) -> DataFrame:
             return rows.repartition("block").sortWithinPartitions("block", "doc_id", "left")
 
-        passed = self.space.store(by_block(blocks).mapInArrow(screen, blocks.schema))
-        with_texts = join_matching(self.texts.select("key", "text"), passed, "key").dropDuplicates(passed.columns)
-        return by_block(with_texts.drop("key")).mapInArrow(verify, "doc_id long, other_id long")
+        signed = blocks.join(self.sets.select("doc_id", "size", "key", "bitmap"), ["doc_id", "size"])
+        passed = self.space.store(by_block(signed).mapInArrow(screen, signed.schema).drop("bitmap"))
+        with_texts = fetch(self.texts.select("key", "text"), passed, "key").drop("key")
+        return by_block(with_texts).mapInArrow(verify, "doc_id long, other_id long")
 
 
 def _grouped(rows: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     texts = rows.select("key", F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     with workspace(rows.sparkSession) as space:
-        signatures = space.store(_signatures(texts, similarity))
-        linkable = signatures.where("size > 0 AND doc_id IS NOT NULL")
-        components = _TileJoin(texts, similarity, block_size, space).components(linkable)
-        alone = signatures.selectExpr("key", "doc_id", "size AS n_shingles", "doc_id AS component_id")
-        return keep(relabel(alone, "component_id", components))
+        join = _TileJoin(texts, similarity, block_size, space)
+        alone = join.signatures.selectExpr("key", "doc_id", "size AS n_shingles", "doc_id AS component_id")
+        return keep(relabel(alone, "component_id", join.components()))
 
 
 def near_duplicate_groups(
@@ -241,9 +252,10 @@ def drop_near_duplicates(
     rows = working_rows(docs)
     is_first = F.bool_and(F.col("doc_id") == F.col("component_id")).alias("is_first")
     by_id = _grouped(rows, similarity, block_size).where("doc_id IS NOT NULL").groupBy("doc_id")
-    doubtful = keep(by_id.agg(is_first, F.min("key").alias("key"), F.count("*").alias("n")).where("n > 1 OR NOT is_first"))
+    ids = by_id.agg(is_first, F.min("key").alias("key"), F.count("*").alias("n_rows"))
+    doubtful = keep(ids.where("n_rows > 1 OR NOT is_first"))
     chosen = doubtful.where("is_first").select("key")
     kept = without(rows, doubtful.select("doc_id"), "doc_id")
     if not chosen.isEmpty():
-        kept = kept.unionByName(join_matching(rows, chosen, "key").dropDuplicates(["key"]))
+        kept = kept.unionByName(fetch(rows, chosen, "key"))
     return restore(kept, docs)

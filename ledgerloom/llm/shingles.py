@@ -1,6 +1,6 @@
 """Sets of word shingles, their bitmap signatures, and the comparison of the sets within one tile."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,9 +10,11 @@ from ledgerloom.llm.components import Forest
 from ledgerloom.llm.words import place_weights, run_hashes, word_hashes
 
 _HASH_BITS, _LENGTH_RANKS = 58, 64
-_MIN_BITS_PER_SHINGLE = 4
 _WORDS_COMPARED_AT_ONCE = 1 << 18
 
+# Least bits per shingle. A narrow signature is cheap to shuffle and rules out strangers; a wide one also near misses.
+NARROW, WIDE = 1, 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -44,24 +46,28 @@ class Similarity:
         return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
     def prefix_length(self, size: int) -> int:
-        """In any one order of all shingles, two linked sets share a shingle among their first so many."""
-        return min(size, size * (100 - self.percent) // 100 + 1)
+        """A quarter more than the shingles that a set can have apart from a partner, so that some must be shared."""
+        return min(size, size * (100 - self.percent) // 80 + 1)
+
+    def covers(self, overlap, size):
+        """Whether that overlap would link a set with the smallest partner it can have. Takes numbers or columns."""
+        return 100 * overlap >= self.percent * size
 
     def is_enough(self, overlap, summed_sizes):
         """Whether sets with that overlap are linked. Takes numbers, arrays or columns."""
         return (100 + self.percent) * overlap >= self.percent * summed_sizes
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
+def bitmap(shingles: np.ndarray, bits_per_shingle: int) -> bytes:
     """A signature in which every shingle flips one bit. Its width is a power of two that grows with the set.
 
     Shared shingles cancel out, so two signatures differ in no more bits than their sets differ in shingles.
     """
-    width = max(64, 1 << (_MIN_BITS_PER_SHINGLE * len(shingles)).bit_length())
+    width = max(64, 1 << (bits_per_shingle * len(shingles)).bit_length())
     return np.packbits(np.bincount(shingles & (width - 1), minlength=width) & 1).tobytes()
 
 
-def _folded(bitmaps: np.ndarray) -> np.ndarray:
+def _folded(bitmaps: Sequence[bytes]) -> np.ndarray:
     """The signatures as rows of a matrix, each folded onto itself down to the width of the narrowest."""
     n_words = min(map(len, bitmaps)) // 8
     return np.stack([np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, n_words)) for bits in bitmaps])
@@ -91,12 +97,11 @@ def possible_links(tile: Mapping[str, np.ndarray], similarity: Similarity) -> tu
 
 def spanning_links(tile: Mapping[str, np.ndarray], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Pairs of `doc_id`, checked by exact intersection, that connect whatever all the tile's links connect."""
-    forest, components, sets = Forest(), tile["component"].tolist(), {}
-    for first, second in zip(*(rows.tolist() for rows in possible_links(tile, similarity))):
+    forest, components, sets = Forest(), tile["component"].tolist(), list(map(similarity.shingles, tile["text"]))
+    signed = {**tile, "bitmap": [bitmap(shingles, WIDE) for shingles in sets]}
+    for first, second in zip(*(rows.tolist() for rows in possible_links(signed, similarity))):
         if forest.find(components[first]) == forest.find(components[second]):
             continue
-        for row in {first, second} - sets.keys():
-            sets[row] = similarity.shingles(tile["text"][row])
         ours, theirs = sets[first], sets[second]
         overlap = np.count_nonzero(theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours)
         if similarity.is_enough(overlap, len(ours) + len(theirs)):

@@ -30,6 +30,11 @@ def join_matching(rows: DataFrame, findings: DataFrame, on: str) -> DataFrame:
     return _split(rows, findings, on)[0].join(findings, on)
 
 
+def fetch(rows: DataFrame, findings: DataFrame, on: str) -> DataFrame:
+    """`join_matching` with just one of the rows that share a key."""
+    return _split(rows, findings, on)[0].dropDuplicates([on]).join(findings, on)
+
+
 def attach(rows: DataFrame, findings: DataFrame, on: str, keys: DataFrame | None = None) -> DataFrame:
     """A left join. If the findings are not stored, give `keys`, a table that cheaply lists all of their keys."""
     possible, unmatched = _split(rows, findings if keys is None else keys, on)

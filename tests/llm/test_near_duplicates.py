@@ -8,27 +8,27 @@ from hypothesis import strategies as st
 from ledgerloom.llm import queries
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.jaccard import drop_near_duplicates, near_duplicate_groups
-from ledgerloom.llm.shingles import Similarity, bitmap, possible_links
+from ledgerloom.llm.shingles import NARROW, WIDE, Similarity, bitmap, possible_links
 from ledgerloom.llm.workspace import workspace
 from ledgerloom.operators.rows import literal_table
 from tests.llm import plain
 from tests.llm.texts import ODD_ROWS, documents, edited, in_any_order, prose, with_clashing_columns, words
 
 
-def passes_bitmaps(first: set[int], second: set[int]) -> bool:
+def passes_bitmaps(first: set[int], second: set[int], bits_per_shingle: int) -> bool:
     sizes, both = np.array([len(first), len(second)]), np.ones(2, bool)
-    bitmaps = np.array([bitmap(np.array(sorted(values))) for values in (first, second)], object)
+    bitmaps = np.array([bitmap(np.array(sorted(values)), bits_per_shingle) for values in (first, second)], object)
     tile = dict(size=sizes, reach=sizes, host=both, left=both, right=both, component=np.arange(2), bitmap=bitmaps)
     return len(possible_links(tile, Similarity())[0]) == 1
 
 
 @settings(max_examples=200)
-@given(st.integers(0, 2**32), st.integers(4, 600), st.floats(0, 1))
-def test_bitmaps_never_rule_out_a_link_but_do_rule_out_strangers(seed, n_shared, share):
+@given(st.integers(0, 2**32), st.integers(4, 600), st.floats(0, 1), st.sampled_from([NARROW, WIDE]))
+def test_bitmaps_never_rule_out_a_link_but_do_rule_out_strangers(seed, n_shared, share, width):
     values = np.random.default_rng(seed).integers(-(2**63), 2**63, 3 * n_shared).tolist()
     shared, own, split = set(values[:n_shared]), values[n_shared : n_shared + n_shared // 4], int(share * n_shared / 4)
-    assert passes_bitmaps(shared | set(own[:split]), shared | set(own[split:]))
-    assert not passes_bitmaps(shared, set(values[-n_shared:]))
+    assert passes_bitmaps(shared | set(own[:split]), shared | set(own[split:]), width)
+    assert not passes_bitmaps(shared, set(values[-n_shared:]), width)
 
 
 def test_links_at_the_threshold_short_texts_and_odd_rows(spark):
