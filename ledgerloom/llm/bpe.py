@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from ledgerloom.llm.batches import binary_array, flat_bytes
 from ledgerloom.llm.corpus import ROW_KEY_TYPE, restore, text_bytes, working_rows
-from ledgerloom.llm.sparse_join import attach, join_matching
+from ledgerloom.llm.sparse_join import attach, fetch
 from ledgerloom.llm.tokenizer import ID_TYPE, BatchTokenizer
 from ledgerloom.llm.words import place_weights
 from ledgerloom.llm.workspace import keep, workspace
@@ -72,13 +72,14 @@ def _encode_shared(rows: DataFrame, shared: DataFrame, tokenizer: BatchTokenizer
         return binary_array(*tokenizer.encode(chunks))
 
     wanted = shared.groupBy("key").agg(F.collect_list(F.struct("fingerprint", "start", "end")).alias("wanted"))
-    sources = join_matching(rows.select("key", text_bytes().alias("text")), wanted, "key").dropDuplicates(["key"])
+    sources = fetch(rows.select("key", text_bytes().alias("text")), wanted, "key")
 
     def cut_out(chunk: Column) -> Column:
         content = F.substring("text", (chunk["start"] + 1).cast("int"), (chunk["end"] - chunk["start"]).cast("int"))
         return F.struct(chunk["fingerprint"].alias("fingerprint"), content.alias("content"))
 
-    return sources.select(F.inline(F.transform("wanted", cut_out))).select("fingerprint", encode("content").alias("ids"))
+    contents = sources.select(F.inline(F.transform("wanted", cut_out)))
+    return contents.select("fingerprint", encode("content").alias("ids"))
 
 
 def repair_joins(parts: Sequence[bytes], tokenizer: BatchTokenizer) -> bytes:

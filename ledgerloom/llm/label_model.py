@@ -24,7 +24,7 @@ _PRIOR_DOCUMENTS = np.array([2.0, 8.0])
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`shares` has the probability of a bad and of a good document, and `voting[rule, class, vote + 1]` that of a vote."""
+    """The probabilities of a bad and a good document, `shares`, and of each vote, `voting[rule, class, vote + 1]`."""
 
     rules: Sequence[str]
     shares: np.ndarray

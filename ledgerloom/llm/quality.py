@@ -135,7 +135,7 @@ class QualityReview:
         ).withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= min_probability))
 
     def scores(self) -> DataFrame:
-        """Per document: `doc_id`, the `Signals`, the `votes`, `base_failed`, its `probability` of being good, `kept`."""
+        """Per document: `doc_id`, the `Signals`, the `votes`, `base_failed`, `probability` of being good, `kept`."""
         return self._scored.drop("key")
 
     def kept_documents(self) -> DataFrame:

@@ -132,7 +132,8 @@ def _repeated_anchors(texts: DataFrame, matcher: _Matcher, space: Workspace) ->
     counts = anchored.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
     repeated = space.store(counts.where("count > 1"))
     held = anchored.select("key", F.explode(F.array_distinct("anchors")).alias("anchor")).join(repeated, "anchor")
-    return space.store(held.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("anchor", "count"))).alias("uses")))
+    uses = F.map_from_entries(F.collect_set(F.struct("anchor", "count")))
+    return space.store(held.groupBy("key").agg(uses.alias("uses")))
 
 
 def _matches(texts: DataFrame, matcher: _Matcher, lane_size: int, space: Workspace) -> DataFrame:

@@ -25,9 +25,9 @@ _LETTER_RANGES = ("AZ", "az", "ÀÖ", "Øö", "øį", "Ĳſ", "Ѐџ")
 _LETTERS = "".join(chr(code) for first, last in _LETTER_RANGES for code in range(ord(first), ord(last) + 1))
 _PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
 _MAX_PLAIN_BYTES = 48
-_BLANKS = "".join(filter(str.isspace, map(chr, range(0x3001)))) + "᠎"
+_BLANKS = "".join(filter(str.isspace, map(chr, range(0x3001)))) + "\u180e"
 _PUNCTUATION = b'.,;:!?"()#$%&*-'
-_PROBE = f"It's 12 o'clock,  isn't it?!\nYes.\n\nNo   é-mail; 漢字 (x)\t y \n{' '.join(_LETTERS)} "
+_PROBE = f"It's 12 o'clock,  isn't it?!\nYes.\n\nNo \u00a0 e\u0301-mail; 漢字 (x)\t y \n{' '.join(_LETTERS)} "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -88,6 +88,7 @@ def _tables(definition: str) -> SimpleNamespace:
     for token, token_id in library.get_vocab().items():
         spellings[token_id] = bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
 
+    merge_ids = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in merges]
     id_type = np.min_scalar_type(max(len(spellings), len(merges) + 1))
 
     def same_ids(first: str, second: str) -> bool:
@@ -99,7 +100,7 @@ def _tables(definition: str) -> SimpleNamespace:
         folds_case=same_ids("A", "a"),
         byte_ids=np.array([vocabulary[symbol] for symbol in symbols], id_type),
         last_byte_ids=np.array([vocabulary[symbol + suffix] for symbol in symbols], id_type),
-        merges=merge_table(np.array([[vocabulary[token] for token in (*pair, "".join(pair))] for pair in merges], id_type)),
+        merges=merge_table(np.array(merge_ids, id_type)),
         spellings=spellings,
         spelling_array=pa.array(spellings, pa.large_binary()),
     )

@@ -87,7 +87,7 @@ class TreeSearch:
             self._visit(child, queries[in_reach & ~is_near if at_home else in_reach | is_near], at_home=False)
 
     def _scan(self, leaf: Node, queries: np.ndarray) -> None:
-        """Screen a leaf by one matrix product. Contenders are scored pair by pair, so that equal vectors tie exactly."""
+        """Screen a leaf by one matrix product. Contenders are scored pair by pair, so equal vectors tie exactly."""
         k, norms = self.scores.shape[1], _norms(leaf.vectors)
         rough = self._directions[queries] @ leaf.vectors.T / norms
         self.n_compared += rough.size

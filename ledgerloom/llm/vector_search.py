@@ -48,8 +48,8 @@ def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def build_index(vectors: DataFrame, shard_values: int = 1 << 18, leaf_size: int = 64) -> DataFrame:
     """Index every `vec_id` and `embedding`. The result has one row per tree node, and can be saved like any table.
 
-    A shard holds about `shard_values` numbers. Rows without an id, and vectors that are null, empty, zero or have a null
-    or non-finite component, take no part. A repeated id is indexed once. Other columns are ignored.
+    A shard holds about `shard_values` numbers. Rows without an id, and vectors that are null, empty, zero or have a
+    null or non-finite component, take no part. A repeated id is indexed once. Other columns are ignored.
     """
     usable, schema = _usable(vectors), to_arrow_schema(StructType.fromDDL(_NODE_COLUMNS))
     n_shards = math.ceil((usable.agg(F.sum("dimensions")).first()[0] or 1) / shard_values)

@@ -64,7 +64,7 @@ def characters_of(entity: bytes, content_type: str) -> str:
         text = entity.decode(named[1] if named else "utf-8", errors="replace")
     except (LookupError, UnicodeError):
         text = entity.decode(errors="replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\ufeff")
 
 
 def _squeezed(markup: str) -> str:

@@ -15,7 +15,7 @@ from tests.llm import plain
 from tests.llm.texts import ODD_ROWS, documents, in_any_order, prose, with_clashing_columns
 
 FRAGMENTS = [
-    *"   \n\n\t\r.,;!?\"'()#-0123aAzéÉßİıſŉǅΣσжЖ×漢😀̸́  　\x85\x1f᠎",
+    *"   \n\n\t\r.,;!?\"'()#-0123aAzéÉßİıſŉǅΣσжЖ×漢😀\u0338\u0301  \u3000\x85\x1f\u180e",
     *("the", "THE", "'s", "'ll", "aaaaaaa", "x" * 50, "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)

@@ -50,7 +50,7 @@ def test_links_at_the_threshold_short_texts_and_odd_rows(spark):
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows))).collect()
     assert in_any_order(found) == in_any_order(plain.similar_groups(rows))
     component = {row.doc_id: row.component_id for row in found}
-    assert [component[doc_id] for doc_id in (11, 12, 13, 14, 21, 22, 23, 24, 25)] == [10, 12, 10, 14, 20, 22, 23, -8, 25]
+    assert {11: 10, 12: 12, 13: 10, 14: 14, 21: 20, 22: 22, 23: 23, 24: -8, 25: 25}.items() <= component.items()
 
 
 @pytest.mark.parametrize(("similarity", "block_size"), [(Similarity(), 4), (Similarity(2, 90), 256), (Similarity(), 1)])
@@ -60,13 +60,13 @@ def test_crowds_of_borderline_copies_lose_no_link(spark, similarity, block_size)
     rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts))
     expected = plain.similar_groups(rows, similarity.shingle_words, similarity.percent)
     assert 4 < len({component for _, _, component in expected}) < 150
-    assert in_any_order(near_duplicate_groups(documents(spark, rows), similarity, block_size).collect()) == in_any_order(
-        expected
-    )
+    found = near_duplicate_groups(documents(spark, rows), similarity, block_size)
+    assert in_any_order(found.collect()) == in_any_order(expected)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    docs = with_clashing_columns(documents(spark, [*((n, edited(words(1, 200), n, n % 2)) for n in range(9)), *ODD_ROWS]))
+    copies = [(n, edited(words(1, 200), n, n % 2)) for n in range(9)]
+    docs = with_clashing_columns(documents(spark, copies + ODD_ROWS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [0, -1, -2, -3, -4, -5, -7, -8, 2**62, None, None]

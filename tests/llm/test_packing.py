@@ -37,7 +37,9 @@ def test_every_id_lies_in_one_piece_whatever_the_layout(spark, word_bpe, configu
     pieces = pack_documents(docs, word_bpe, sequence_length=128, group_bytes=50_000).collect()
     encoded = [(doc_id, [*library.encode(text or "").ids, 1]) for doc_id, text in rows]
     assert Counter((p.doc_id, p.start, p.doc_tokens, *np.frombuffer(p.ids, "<u4")) for p in pieces) == Counter(
-        (doc_id, start, len(ids), *ids[start : start + 128]) for doc_id, ids in encoded for start in range(0, len(ids), 128)
+        (doc_id, start, len(ids), *ids[start : start + 128])
+        for doc_id, ids in encoded
+        for start in range(0, len(ids), 128)
     )
     assert max(filled_lengths(pieces).values()) == 128
     assert len({piece.sequence_id >> 32 for piece in pieces}) > 3

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ledgerloom.llm.__main__ import main
 from ledgerloom.llm.workspace import keep
 from tests.llm.texts import ODD_ROWS, documents, edited, prose, with_clashing_columns, words
 
@@ -47,3 +48,9 @@ def test_the_run_packs_what_is_left(spark, tmp_path, word_bpe, rows, cleaned):
     assert {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces} == {
         doc_id: [*library.encode(text).ids, 1] for doc_id, text in cleaned.items()
     }
+
+
+def test_the_command_line_saves_the_result_of_a_query(spark, tmp_path):
+    documents(spark, PLANTED).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["quality_verdicts", str(tmp_path), str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).where("NOT kept").select("doc_id").collect() == [(4,)]

@@ -18,7 +18,9 @@ FRAGMENTS = [
     *"\"'   ::==\n😀éſK.",
     *("token", "TOKEN", "Api_Key", "apikey", "secret", "passwd", "token=", "abcde", "AKIA", "ABCDEFGH", "0123456789ab"),
 ]
-NAME_PARTS = "abstract bean factory request handler manager service default internal configuration string reader".split()
+NAME_PARTS = (
+    "abstract bean factory request handler manager service default internal configuration string reader".split()
+)
 
 
 def test_pattern_spans_are_those_of_the_plain_patterns(spark):
@@ -28,7 +30,8 @@ def test_pattern_spans_are_those_of_the_plain_patterns(spark):
     found = find_secrets(with_clashing_columns(documents(spark, rows))).collect()
     expected = [(doc_id, plain.spans(text, plain.SECRETS)) for doc_id, text in rows]
     assert {kind for _, spans in expected for kind, _, _ in spans} == set(plain.SECRETS)
-    assert in_any_order((r.doc_id, [s[:3] for s in r.spans if s.kind != "random"]) for r in found) == in_any_order(expected)
+    by_pattern = ((row.doc_id, [span[:3] for span in row.spans if span.kind != "random"]) for row in found)
+    assert in_any_order(by_pattern) == in_any_order(expected)
 
 
 def test_the_scores_follow_their_formulas(spark):
@@ -40,7 +43,8 @@ def test_the_scores_follow_their_formulas(spark):
     assert row.encoding == "hex"
     assert row.uniformity == pytest.approx((chi_squared - 15) / math.sqrt(30 * (n - 1) / n))
     assert row.runs == pytest.approx((n_switches - (n - 1) / 2) / math.sqrt((n - 1) / 4))
-    assert row.serial == pytest.approx((digits[1:] - 7.5) @ (digits[:-1] - 7.5) / np.arange(16).var() / math.sqrt(n - 1))
+    standard = (digits - 7.5) / np.arange(16).std()
+    assert row.serial == pytest.approx(standard[1:] @ standard[:-1] / math.sqrt(n - 1))
     scores, covariance = [row.uniformity, row.runs, row.serial], [[1, 0, 0], [0, 1, -0.75], [0, -0.75, 1]]
     distance = math.sqrt(scores @ np.linalg.solve(covariance, scores))
     assert row.p_value == pytest.approx(NormalDist().cdf(distance - 0.75 * math.sqrt(n)), abs=1e-6)
@@ -49,9 +53,10 @@ def test_the_scores_follow_their_formulas(spark):
 def test_random_keys_are_found_and_ordinary_long_words_are_not(spark):
     draw = random.Random(1)
     keys = ["".join(draw.choices(alphabet, k=n)) for _, alphabet in ENCODINGS.values() for n in range(32, 72, 2)]
+    styles = [("", str.lower), ("", str.title), ("_", str.upper), ("-", str.lower), ("/", str.lower)]
     ordinary = [
         joint.join(map(style, draw.sample(NAME_PARTS, draw.randrange(4, 7))))
-        for joint, style in [("", str.lower), ("", str.title), ("_", str.upper), ("-", str.lower), ("/", str.lower)] * 200
+        for joint, style in styles * 200
     ]
     ordinary += ["0123456789abcdef" * 3, "deadbeef01" * 4, "a1" * 20, "20240101120000123456789"]
     tokens = keys + ordinary

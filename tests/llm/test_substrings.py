@@ -39,7 +39,9 @@ def test_repeats_at_the_threshold_and_odd_rows(spark):
     assert by_id[-5].text is None
 
 
-@pytest.mark.parametrize(("min_words", "anchor_words", "lane_size"), [(12, 3, 256), (12, 7, 2), (11, 11, 4), (13, 1, 50)])
+@pytest.mark.parametrize(
+    ("min_words", "anchor_words", "lane_size"), [(12, 3, 256), (12, 7, 2), (11, 11, 4), (13, 1, 50)]
+)
 def test_matches_that_miss_the_pivot_are_found_too(spark, configure, min_words, anchor_words, lane_size):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     draw = random.Random(anchor_words)

@@ -26,6 +26,7 @@ UNRULED = [
     (None, "", ""),
     (None, "", ""),
 ]
+LABELLED = "url string, blocked boolean"
 
 
 def pages_of(spark, urls):
@@ -34,7 +35,9 @@ def pages_of(spark, urls):
 
 def test_the_longest_rule_decides_and_the_model_judges_the_rest(spark):
     pages = with_clashing_columns(pages_of(spark, [row[0] for row in RULED + UNRULED]))
-    model = train_url_model(label_by_words(pages_of(spark, ["http://casino.example.com/en/", "http://roads.example.net/es/"])))
+    examples = pages_of(spark, ["http://casino.example.com/en/", "http://roads.example.net/es/"])
+    model = train_url_model(label_by_words(examples))
+    assert model.blocked_share == 0.5
     found = judge_urls(pages, queries.URL_RULES, model).orderBy("page_id").collect()
     assert [row[1:5] for row in found[: len(RULED)]] == [row[1:] for row in RULED]
     assert [row[1:4] for row in found[len(RULED) :]] == [(host, path, None) for _, host, path in UNRULED]
@@ -46,8 +49,9 @@ def test_the_model_judges_hosts_that_it_has_not_seen(spark):
     for n in range(600):
         topic = draw.choice(["casino", "jackpot", "pills"] if n % 2 else ["library", "recipes", "weather"])
         _, name, folder = words(n, 3)
-        labelled.append((draw.choice([f"https://{name}{topic}.test/{folder}", f"http://{name}.test/{topic}/{n}"]), n % 2 == 1))
-    training = literal_table(spark, [*labelled[:400], (None, True), ("http://a.test/", None)], "url string, blocked boolean")
+        url = draw.choice([f"https://{name}{topic}.test/{folder}", f"http://{name}.test/{topic}/{n}"])
+        labelled.append((url, n % 2 == 1))
+    training = literal_table(spark, [*labelled[:400], (None, True), ("http://a.test/", None)], LABELLED)
     judged = judge_urls(pages_of(spark, [url for url, _ in labelled]), [], train_url_model(training, max_examples=200))
     held_out = judged.where("page_id >= 400").collect()
     assert sum((row.verdict == "block") == labelled[row.page_id][1] for row in held_out) >= 0.97 * 200
@@ -55,7 +59,7 @@ def test_the_model_judges_hosts_that_it_has_not_seen(spark):
 
 @pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True], "block")])
 def test_a_model_of_one_class_or_none_is_constant(spark, labels, verdict):
-    model = train_url_model(literal_table(spark, [("http://a.test/", b) for b in labels], "url string, blocked boolean"))
+    model = train_url_model(literal_table(spark, [("http://a.test/", b) for b in labels], LABELLED))
     assert judge_urls(pages_of(spark, ["http://b.test/"]), [], model).first().verdict == verdict
     assert judge_urls(pages_of(spark, []), queries.URL_RULES, model).collect() == []
 

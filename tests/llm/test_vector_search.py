@@ -67,4 +67,5 @@ def test_the_query_recalls_nine_in_ten_true_neighbours(spark, sample_dir):
     found = queries.nearest_vectors(spark, sample_dir).collect()
     assert len(found) == len(expected)
     assert len({(row.query_id, row.vec_id) for row in found} & expected) >= 0.9 * len(expected)
-    assert all(row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-12) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-12)

@@ -12,9 +12,9 @@ from ledgerloom.operators.rows import literal_table
 from tests.llm.texts import with_clashing_columns
 
 PAGE = (
-    '<!DOCTYPE html><html><head><title>Caf&eacute;\n news</title><script>var t="</p>";</script><style>p{}</style></head>'
-    '<body><!-- <a href="/hidden"> --><h1>Größe</h1><p>1 < 2 &amp; <b>bo</b>ld\ntext<br><A title="a>b" HREF="/x?a=1&amp;b">'
-    "link</a></p><a href=/y>more"
+    '<!DOCTYPE html><html><head><title>Caf&eacute;\n news</title><script>var t="</p>";</script><style>p{}</style>'
+    '</head><body><!-- <a href="/hidden"> --><h1>Größe</h1><p>1 < 2 &amp; <b>bo</b>ld\ntext<br>'
+    '<A title="a>b" HREF="/x?a=1&amp;b">link</a></p><a href=/y>more'
 )
 
 
