@@ -9,7 +9,7 @@ from ledgerloom.datasets.products import STOCKOUT_FEATURES, stockout_dataset
 from ledgerloom.datasets.splits import STOP, in_split
 from ledgerloom.functions.calendar import day_literal
 from ledgerloom.models import metrics, propensity, stockout
-from ledgerloom.models.propensity import PROPENSITY_BOOSTING, PropensityModel
+from ledgerloom.models.propensity import ASSESSMENT_BOOSTING, PROPENSITY_BOOSTING, PropensityModel
 from ledgerloom.models.scoring import PropensityScorer
 from ledgerloom.models.stockout import STOCKOUT_FOREST, Forest
 from ledgerloom.models.training import Boosting
@@ -40,7 +40,7 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def propensity_model_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = PROPENSITY_BOOSTING
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = ASSESSMENT_BOOSTING
 ) -> DataFrame:
     """Every customer's cross-validated probability of buying again.
 
@@ -60,7 +60,7 @@ def propensity_model_run(
 
 
 def propensity_feature_importance(
-    spark: SparkSession, data_dir: str, settings: Boosting = PROPENSITY_BOOSTING
+    spark: SparkSession, data_dir: str, settings: Boosting = ASSESSMENT_BOOSTING
 ) -> DataFrame:
     """The customer features, ranked by how much they help a model of all customers predict a repeat purchase."""
     rows = propensity.training_rows(customers.propensity_dataset(Catalog.from_parquet(spark, data_dir)))

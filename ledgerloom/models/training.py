@@ -61,7 +61,7 @@ def stop_early(
 
     MLlib has no patience and cannot continue a model, so one that is still improving is grown again, twice as long.
     """
-    n_trees = min(settings.n_trees, 2 * settings.patience)
+    n_trees = min(settings.n_trees, 3 * settings.patience)
     while True:
         model = fit(replace(settings, n_trees=n_trees))
         losses, best = losses_of(model), 0

@@ -116,7 +116,7 @@ class TestTrees:
 
     @pytest.mark.parametrize(
         ("curve", "expected_fits", "n_searched"),
-        [([5, 5, 6, 1, 0], [4], 3), ([9, 8, 7, 7.5, 6, 6, 7, 1], [4, 8], 7), (range(20, 0, -1), [4, 8, 10], 10)],
+        [([5, 5, 6, 1, 0], [6], 3), ([9, 8, 7, 7.5, 6, 6, 7, 1], [6, 12], 7), (range(20, 0, -1), [6, 12, 15], 15)],
     )
     def test_training_ends_once_patience_runs_out(self, curve, expected_fits, n_searched):
         fits = []
@@ -125,7 +125,7 @@ class TestTrees:
             fits.append(settings.n_trees)
             return settings.n_trees
 
-        _, losses = stop_early(replace(SETTINGS, n_trees=10, patience=2), fit, lambda n_trees: list(curve[:n_trees]))
+        _, losses = stop_early(replace(SETTINGS, n_trees=15, patience=2), fit, lambda n_trees: list(curve[:n_trees]))
         assert (fits, losses) == (expected_fits, list(curve[:n_searched]))
 
 
@@ -150,7 +150,7 @@ class TestMetrics:
 
 class TestPropensity:
     def test_held_out_customers_are_ranked_well(self, spark, sample_dir, tmp_path):
-        scores = to_pandas(queries.propensity_model_run(spark, sample_dir, str(tmp_path), IMPATIENT))
+        scores = to_pandas(queries.propensity_model_run(spark, sample_dir, str(tmp_path)))
         buyers, others = (scores.loc[scores["bought_later"] == label, "probability"].to_numpy() for label in (1, 0))
         roc_auc = (np.sign(buyers[:, None] - others).mean() + 1) / 2
         assert roc_auc >= 0.75
@@ -165,7 +165,7 @@ class TestPropensity:
         assert output.read("feature_gain").count() == len(PROPENSITY_FEATURES)
 
     def test_recency_is_among_the_strongest_features(self, spark, sample_dir):
-        ranking = to_pandas(queries.propensity_feature_importance(spark, sample_dir, IMPATIENT), "importance_rank")
+        ranking = to_pandas(queries.propensity_feature_importance(spark, sample_dir), "importance_rank")
         assert sorted(ranking["feature"]) == sorted(PROPENSITY_FEATURES)
         assert ranking["gain_share"].is_monotonic_decreasing and ranking["gain_share"].sum() == pytest.approx(1)
         assert "recency_days" in ranking["feature"][:3].tolist()
