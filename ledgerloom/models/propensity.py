@@ -22,8 +22,8 @@ from ledgerloom.session import map_concurrently
 N_FOLDS = 5
 PROPENSITY_BOOSTING = Boosting(n_trees=500, max_depth=6, learning_rate=0.05, min_leaf_rows=20, patience=50)
 
-# Models that are only assessed stop at their first tree that does not help, which MLlib can do within a single fit.
-ASSESSMENT_BOOSTING = replace(PROPENSITY_BOOSTING, patience=1)
+# Models that are only assessed are fitted several times over, and give up sooner.
+ASSESSMENT_BOOSTING = replace(PROPENSITY_BOOSTING, patience=10)
 
 
 def rule_of_thumb_score(days_per_order: int = 40) -> Column:
@@ -62,22 +62,16 @@ class PropensityModel:
         if not (n_negatives and n_positives) or stop_rows.isEmpty():
             return cls(scaler, None, base_rate)
 
-        def prepared(part: DataFrame, positive_weight: float, is_stop_row: bool) -> DataFrame:
-            weight = F.when(F.col(LABEL) == 1, positive_weight).otherwise(1.0)
-            marked = part.withColumns({"weight": weight, "is_stop_row": F.lit(is_stop_row)})
-            return assemble(scaler.transform(marked), PROPENSITY_FEATURES)
-
-        training, held_out = prepared(rows, n_negatives / n_positives, False), prepared(stop_rows, 1.0, True)
-        learner = GBTClassifier(labelCol=LABEL, weightCol="weight", validationTol=0.0, **settings.mllib_parameters())
-        if settings.patience == 1:
-            learner.setValidationIndicatorCol("is_stop_row")
-            return cls(scaler, learner.fit(training.union(held_out)), base_rate)
+        def prepared(part: DataFrame, positive_weight: float) -> DataFrame:
+            weighted = part.withColumn("weight", F.when(F.col(LABEL) == 1, positive_weight).otherwise(1.0))
+            return assemble(scaler.transform(weighted), PROPENSITY_FEATURES)
 
         def grow(grown: Boosting) -> GBTClassificationModel:
-            return learner.setMaxIter(grown.n_trees).fit(training)
+            learner = GBTClassifier(labelCol=LABEL, weightCol="weight", **grown.mllib_parameters())
+            return learner.fit(prepared(rows, n_negatives / n_positives))
 
         def log_losses(trees: GBTClassificationModel) -> list[float]:
-            return [deviance / 2 for deviance in trees.evaluateEachIteration(held_out)]
+            return [deviance / 2 for deviance in trees.evaluateEachIteration(prepared(stop_rows, 1.0))]
 
         trees, losses = stop_early(settings, grow, log_losses)
         # An MLlib model cannot be cut short, but the same seed grows the same first trees again.
