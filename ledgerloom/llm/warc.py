@@ -18,6 +18,8 @@ from ledgerloom.llm.corpus import bound_batches
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _BATCH_BYTES = 4 << 20
+_GZIP_START = re.compile(rb"\x1f\x8b\x08")
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
 
 
 class Message(NamedTuple):
@@ -62,6 +64,43 @@ def digest_holds(declared: str | None, content: bytes) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
+class _Members(io.RawIOBase):
+    """The content of the gzip members from `start` on. `start` moves along to the member that is being read."""
+
+    def __init__(self, stored: memoryview, start: int):
+        self._stored, self._position, self.start = stored, start, start
+        self._member = zlib.decompressobj(_GZIP_FORMAT)
+
+    @property
+    def is_finished(self) -> bool:
+        return self._member.eof and self._position == len(self._stored)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflated = b""
+        while not inflated and not self.is_finished:
+            if self._member.eof:
+                self.start, self._member = self._position, zlib.decompressobj(_GZIP_FORMAT)
+            fed = self._stored[self._position : self._position + io.DEFAULT_BUFFER_SIZE]
+            inflated = self._member.decompress(fed, len(buffer))
+            self._position += len(fed) - len(self._member.unused_data or self._member.unconsumed_tail)
+            if not (fed or inflated or self._member.eof):
+                raise EOFError("the last gzip member is cut short")
+        buffer[: len(inflated)] = inflated
+        return len(inflated)
+
+
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, so that a damaged length reserves no more memory than there are bytes."""
+    parts = []
+    while length and (part := stream.read(min(length, _BATCH_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def split_records(stream: BinaryIO) -> Iterator[bytes]:
     """The records of an archive, each cut by its declared length. Whatever lies between records is a piece too."""
     lines = []
@@ -74,7 +113,7 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
                 lines.append(line)
             if lines and not line.strip() and lines[0].startswith(b"WARC/"):
                 head = b"".join(lines)
-                yield head + stream.read(Message.parse(head).declared_length() or 0)
+                yield head + _read_up_to(stream, Message.parse(head).declared_length() or 0)
                 lines = []
     except (EOFError, gzip.BadGzipFile, zlib.error):
         lines.append(b"")
@@ -82,12 +121,22 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
         yield b"".join(lines)
 
 
+def stored_records(stored: memoryview) -> Iterator[bytes]:
+    """`split_records` for the bytes of a plain or gzipped file. After a damaged gzip member it resumes at the next."""
+    found = _GZIP_START.match(stored)
+    if not found:
+        yield from split_records(io.BufferedReader(pa.BufferReader(stored)))
+    while found:
+        members = _Members(stored, found.start())
+        yield from split_records(io.BufferedReader(members))
+        found = None if members.is_finished else _GZIP_START.search(stored, members.start + 1)
+
+
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
             records, size = [], 0
-            for record in split_records(gzip.open(stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream):
+            for record in stored_records(memoryview(content.as_buffer())):
                 records.append(record)
                 size += len(record)
                 if size >= _BATCH_BYTES:
@@ -100,14 +149,33 @@ def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The `path` and `record` of every record in the archives under a path, plain or gzipped.
 
-    A task holds one file as it is stored, which Spark limits to 2 GB. Bytes that belong to no record, and the place
-    where a compressed file breaks off, each give a row that is no valid record.
+    A task holds one file as it is stored, which Spark limits to 2 GB. Bytes that belong to no record, and each place
+    where a compressed file is damaged, give a row that is no valid record. The gzip members after it are still read.
     """
     files = bound_batches(spark.read.format("binaryFile").load(path))
     return files.select("path", "content").mapInArrow(_split_files, "path string, record binary")
 
 
-def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write each `record` that is not null into a new folder of archives, one per partition, compressed as a whole."""
-    contents = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"))
-    contents.write.text(path, compression=compression, lineSep="\r\n\r\n")
+def _gzipped_up_to_zero(record: bytes) -> bytes:
+    """A record as a gzip member, less a last zero byte, which Spark supplies as the separator of rows.
+
+    A member ends with the top byte of its length. From 16 MB on that may not be zero, so an empty member follows.
+    """
+    member = zlib.compress(record + b"\r\n\r\n", wbits=_GZIP_FORMAT)
+    return (member + zlib.compress(b"", wbits=_GZIP_FORMAT) if member[-1] else member)[:-1]
+
+
+def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
+    """Write each `record` that is not null into a new folder of archives, one per partition, named as Spark's parts.
+
+    Every record is a gzip member of its own, as the standard recommends, so that other tools can seek to a record and
+    damage to one spoils no other.
+    """
+
+    @F.arrow_udf("binary")
+    def gzipped(batch: pa.Array) -> pa.Array:
+        return pa.array(map(_gzipped_up_to_zero, batch.to_pylist()), pa.binary())
+
+    record = F.col("record").cast("binary")
+    content, separator = (gzipped(record), "\0") if compress else (record, "\r\n\r\n")
+    bound_batches(records).where(record.isNotNull()).select(content.cast("string")).write.text(path, lineSep=separator)

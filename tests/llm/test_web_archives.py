@@ -3,10 +3,13 @@
 import gzip
 import hashlib
 import json
+import random
 import time
+import tracemalloc
+import zlib
 
 from ledgerloom.llm.derivatives import derive_records
-from ledgerloom.llm.warc import Message, digest, digest_holds, read_warc, write_warc
+from ledgerloom.llm.warc import Message, digest, digest_holds, read_warc, stored_records, write_warc
 from ledgerloom.llm.web_pages import read_page
 from ledgerloom.operators.rows import literal_table
 from tests.llm.texts import with_clashing_columns
@@ -122,3 +125,47 @@ def test_archives_are_read_and_written_record_for_record(spark, tmp_path):
     derived = derive_records(read_warc(spark, str(tmp_path / "plain.warc")))
     write_warc(derived, str(tmp_path / "derived"))
     assert read("derived") == [row.record for row in derived.collect() if row.record]
+
+
+def test_every_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response("small", b"\0\xff\n"), response("large", b"x" * (17 << 20)), response("empty", b"")]
+    table = spark.createDataFrame(zip([*records, None]), "record binary").coalesce(1)
+    write_warc(table, str(tmp_path / "packed"))
+    write_warc(table, str(tmp_path / "plain"), compress=False)
+    rest, members = next(tmp_path.glob("packed/part-*")).read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(member.decompress(rest))
+        assert member.eof
+        rest = member.unused_data
+    assert list(filter(None, members)) == [record + b"\r\n\r\n" for record in records]
+    assert next(tmp_path.glob("plain/part-*")).read_bytes() == b"".join(members)
+    assert [row.record for row in read_warc(spark, str(tmp_path / "packed")).collect()] == records
+
+
+def test_a_damaged_member_costs_only_its_own_record():
+    records = [response(str(n), random.Random(n).randbytes(30_000).hex().encode()) for n in range(4)]
+    first, second, *rest = (gzip.compress(record + b"\r\n\r\n") for record in records)
+    for damaged in (second[:2], second[:500], second[:-3], second[40:], second[:900] + bytes(50) + second[950:]):
+        found = list(stored_records(memoryview(b"".join([first, damaged, *rest]))))
+        assert (found[0], found[-2:]) == (records[0], records[2:])
+        assert set(found) - set(records)
+
+
+def test_records_may_span_members_or_share_one():
+    records = [response(str(n), random.Random(n).randbytes(20_000)) for n in range(4)]
+    archive = b"".join(record + b"\r\n\r\n" for record in records)
+    for step in (777, len(archive)):
+        stored = b"".join(gzip.compress(archive[start : start + step]) for start in range(0, len(archive), step))
+        assert list(stored_records(memoryview(stored))) == records
+    assert list(stored_records(memoryview(b""))) == []
+
+
+def test_a_false_length_reserves_no_memory():
+    record = response("a", b"short", Content_Length="9999999999")
+    tracemalloc.start()
+    try:
+        assert list(stored_records(memoryview(record))) == [record]
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
