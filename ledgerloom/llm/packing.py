@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import binary_array, flat_bytes, offsets_of, whole_groups
-from ledgerloom.llm.corpus import bound_batches, text_bytes
+from ledgerloom.llm.corpus import text_bytes, working_rows
+from ledgerloom.llm.sparse_join import fetch, without
 from ledgerloom.llm.tokenizer import ID_TYPE, BatchTokenizer
+from ledgerloom.llm.workspace import keep
+from ledgerloom.session import task_slots
 
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 # What a row weighs besides its text, so that a group of empty documents is bounded too.
 _ROW_BYTES = 64
+_BUNDLES_PER_GROUP = 16
 
 
 def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -63,6 +67,42 @@ def _pack_group(docs: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
     )
 
 
+def _bundles(crowds: DataFrame, group_bytes: int) -> DataFrame:
+    """Divide each crowd of `n_rows` equal rows into numbered bundles of `n_copies`, in many tasks."""
+    n_slots, last = task_slots(crowds.sparkSession), F.col("n_bundles") - 1
+    sized = crowds.withColumn("n_bundles", F.least("n_rows", F.ceil(_BUNDLES_PER_GROUP * crowds.n_bytes / group_bytes)))
+    slots = sized.withColumn("slot", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(n_slots - 1)))))
+    numbers = F.explode(F.sequence("slot", last, F.lit(n_slots)))
+    bundles = slots.repartition(n_slots, "key", "slot").withColumn("bundle", numbers)
+    return bundles.selectExpr("doc_id", "text", "bundle", "(n_rows + bundle) DIV n_bundles AS n_copies")
+
+
+def deal_into_groups(docs: DataFrame, group_bytes: int, seed: int = 0) -> DataFrame:
+    """Every row's `doc_id` and `text` in UTF-8, partitioned by a random `group` of about `group_bytes`.
+
+    No hash tells equal rows apart. Where they would overfill a group, they are counted, cross the shuffle in bundles
+    that go to different groups, and are repeated there.
+    """
+    rows = working_rows(docs).select("key", "doc_id", text_bytes().alias("text"))
+    n_bytes = F.sum(F.octet_length("text") + _ROW_BYTES).alias("n_bytes")
+    totals = rows.groupBy("key").agg(F.count("*").alias("n_rows"), n_bytes)
+    is_crowd = (F.col("n_rows") > 1) & (F.col("n_bytes") > group_bytes)
+    total_bytes, has_crowds = totals.agg(F.sum("n_bytes"), F.bool_or(is_crowd)).first()
+    n_groups = math.ceil((total_bytes or 1) / group_bytes)
+
+    def dealt(texts: DataFrame, *salt: str) -> DataFrame:
+        group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text", *salt), F.lit(n_groups))
+        return texts.withColumn("group", group).repartition("group")
+
+    if not has_crowds:
+        return dealt(rows.drop("key"))
+    crowds = keep(totals.where(is_crowd))
+    bundles = _bundles(fetch(rows, crowds, "key"), group_bytes)
+    bundled = without(rows, crowds, "key").drop("key").unionByName(bundles, allowMissingColumns=True)
+    each_copy = F.explode_outer(F.sequence(F.lit(1), "n_copies"))
+    return dealt(bundled, "bundle").withColumn("copy", each_copy).select("doc_id", "text", "group")
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -81,9 +121,6 @@ def pack_documents(
     other than `doc_id` and `text` are ignored, and an empty table gives no pieces.
     """
     tokenizer = BatchTokenizer(docs.sparkSession, tokenizer_path)
-    texts = bound_batches(docs).select("doc_id", text_bytes().alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(math.ceil(total_bytes / group_bytes)))
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         offsets, ids = tokenizer.encode(batch["text"])
@@ -95,8 +132,8 @@ def pack_documents(
             for first, end in pairwise(edges):
                 yield _pack_group(rows.slice(first, end - first), sequence_length)
 
-    grouped = texts.withColumn("group", group).repartition("group").sortWithinPartitions("group", "doc_id", "text")
-    return grouped.mapInArrow(pack, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECE_COLUMNS}")
+    grouped = deal_into_groups(docs, group_bytes, seed).sortWithinPartitions("group", "doc_id", "text")
+    return grouped.mapInArrow(pack, f"doc_id {grouped.schema['doc_id'].dataType.simpleString()}, {_PIECE_COLUMNS}")
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:

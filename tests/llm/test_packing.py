@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
+from ledgerloom.llm.packing import assemble_sequences, deal_into_groups, first_fit_decreasing, pack_documents
 from tests.llm.texts import ODD_ROWS, documents, in_any_order, prose, with_clashing_columns
 
 
@@ -70,3 +70,15 @@ def test_the_query_packs_all_documents_with_little_padding(spark, sample_dir, sa
     filled = filled_lengths(pieces).values()
     assert sum(filled) == sum(map(len, ids.values()))
     assert max(filled) <= 2048 and sum(filled) > 0.99 * 2048 * len(filled)
+
+
+def test_a_crowd_of_equal_rows_is_spread_over_the_groups(spark, word_bpe):
+    rows = [*((n, prose(n, 30)) for n in range(1000)), *[(7, prose(7, 30))] * 701, *[(None, None)] * 1003]
+    docs, group_bytes = documents(spark, rows), 20_000
+    dealt = deal_into_groups(docs, group_bytes).collect()
+    assert Counter((row.doc_id, row.text.decode() or None) for row in dealt) == Counter(rows)
+    group_sizes = Counter(row.group for row in dealt)
+    assert max(group_sizes.values()) < 2 * len(rows) / len(group_sizes)
+    pieces, again = (pack_documents(docs.repartition(n), word_bpe, group_bytes=group_bytes).collect() for n in (2, 5))
+    assert Counter(pieces) == Counter(again)
+    assert Counter(piece.doc_id for piece in pieces) == Counter(doc_id for doc_id, _ in rows)
