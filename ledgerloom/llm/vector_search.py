@@ -20,12 +20,15 @@ _NODE_COLUMNS = "dimensions int, shard long, node long, radius double, ids binar
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part. Of an id's several vectors the smallest counts, so that no id can overfill a shard."""
     values = F.col("embedding").cast("array<double>")
     is_finite = F.forall(values, lambda value: value.isNotNull() & ~F.isnan(value) & (F.abs(value) < math.inf))
     has_direction = is_finite & F.exists(values, lambda value: value != 0)
-    return vectors.where(F.col("vec_id").isNotNull() & has_direction).select(
-        F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("dimensions")
-    )
+    named = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where("vec_id IS NOT NULL")
+    usable = named.where(has_direction).withColumn("dimensions", F.size("embedding"))
+    if named.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return usable
+    return usable.groupBy("vec_id", "dimensions").agg(F.min("embedding").alias("embedding"))
 
 
 def _dealt(n_groups: int) -> Column:
@@ -37,12 +40,11 @@ def _each_of(n_groups: int) -> Column:
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of a group in order, and their vectors. Of an id's several vectors, the smallest counts."""
+    """The ids of a group in order, and their vectors."""
     ids = rows["vec_id"].to_numpy()
     vectors = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
-    order = np.lexsort((*vectors.T[::-1], ids)) if len(np.unique(ids)) < len(ids) else np.arange(len(ids))
-    distinct, first = np.unique(ids[order], return_index=True)
-    return distinct, rescaled(vectors[order[first]])
+    order = np.argsort(ids)
+    return ids[order], rescaled(vectors[order])
 
 
 def build_index(vectors: DataFrame, shard_values: int = 1 << 18, leaf_size: int = 64) -> DataFrame:

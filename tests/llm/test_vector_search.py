@@ -56,6 +56,17 @@ def test_odd_vectors_take_no_part(spark):
     assert sorted(map(tuple, search_index(build_index(table), table).collect())) == nearest(usable, usable, 5)
 
 
+def test_an_id_on_a_third_of_the_rows_is_indexed_and_asked_once(spark):
+    draw = np.random.default_rng(2)
+    rows = [(0 if n % 3 == 0 else n, draw.normal(size=4).tolist()) for n in range(300)]
+    vectors = dict(sorted(rows, reverse=True))
+    table = literal_table(spark, rows, SCHEMA)
+    index = build_index(table, shard_values=4 * len(vectors) // 3)
+    assert index.select("shard").distinct().count() == 3
+    found = search_index(index, table.where("vec_id < 3"))
+    assert sorted(map(tuple, found.collect())) == nearest(vectors, [0, 1, 2], 5)
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     empty, one = (literal_table(spark, rows, SCHEMA) for rows in ([], [(1, [1.0])]))
     assert search_index(build_index(empty), one).collect() == search_index(build_index(one), empty).collect() == []
