@@ -14,7 +14,7 @@ from ledgerloom.datasets.encoding import RobustScaler, as_features
 from ledgerloom.datasets.splits import STOP, TRAIN, in_split, split_off_stop_rows, stratified_folds
 from ledgerloom.functions.numeric import ratio
 from ledgerloom.models.metrics import DECISION_THRESHOLD, f1_score
-from ledgerloom.models.training import Boosting, assemble, in_training_order, stop_early
+from ledgerloom.models.training import Boosting, assemble, first_trees, in_training_order, stop_early
 from ledgerloom.operators.rows import literal_table, union_all
 from ledgerloom.operators.summaries import overall
 from ledgerloom.session import map_concurrently
@@ -74,10 +74,7 @@ class PropensityModel:
             return [deviance / 2 for deviance in trees.evaluateEachIteration(prepared(stop_rows, 1.0))]
 
         trees, losses = stop_early(settings, grow, log_losses)
-        # An MLlib model cannot be cut short, but the same seed grows the same first trees again.
-        if (n_kept := losses.index(min(losses)) + 1) < trees.getNumTrees:
-            trees = grow(replace(settings, n_trees=n_kept))
-        return cls(scaler, trees, base_rate, losses)
+        return cls(scaler, first_trees(trees, losses.index(min(losses)) + 1), base_rate, losses)
 
     @property
     def n_trees(self) -> int:
@@ -94,7 +91,8 @@ class PropensityModel:
 
     def gain_shares(self) -> list[float]:
         """Each feature's part in the total gain of all splits; all 0 without a split."""
-        return self.trees.featureImportances.toArray().tolist() if self.trees else [0.0] * len(PROPENSITY_FEATURES)
+        shares = self.trees.featureImportances.toArray().tolist() if self.trees else []
+        return shares + [0.0] * (len(PROPENSITY_FEATURES) - len(shares))
 
 
 def training_rows(dataset: DataFrame) -> DataFrame:

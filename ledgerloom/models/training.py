@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import TypeVar
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -74,6 +75,16 @@ def stop_early(
         n_trees = min(settings.n_trees, 2 * n_trees)
 
 
+def first_trees(model: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
+    """The classifier as it was after `n_trees` trees, by a public constructor of MLlib that Python does not wrap.
+
+    Its `featureImportances` end with the last feature that it splits on.
+    """
+    constructor = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    whole = model._java_obj
+    return GBTClassificationModel(constructor(model.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
+
+
 def in_training_order(df: DataFrame, keys: Sequence[str], trees_at_once: int = 1) -> DataFrame:
     """Materialize rows in a layout that depends only on their unique `keys`. `df` is read twice.
 

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from ledgerloom.datasets.products import STOCKOUT_FEATURES, stockout_dataset
 from ledgerloom.models import metrics, propensity, queries, stockout
 from ledgerloom.models.attribution import Explainer
 from ledgerloom.models.ensemble import LEAF, export_trees
-from ledgerloom.models.training import BoostedRegressor, Boosting, assemble, in_training_order, stop_early
+from ledgerloom.models.training import BoostedRegressor, Boosting, assemble, first_trees, in_training_order, stop_early
 from ledgerloom.operators.rows import literal_table
 from ledgerloom.settings import TIMELINE
 from ledgerloom.sources.outputs import OutputFolder
@@ -149,6 +149,15 @@ class TestMetrics:
 
 
 class TestPropensity:
+    def test_a_classifier_cut_short_equals_one_grown_short(self, rows, tmp_path):
+        labelled = assemble(rows, FEATURES).withColumn("label", (F.col("a") * F.col("b") > 0).cast("int"))
+        long, short = (GBTClassifier(**replace(SETTINGS, n_trees=n).mllib_parameters()).fit(labelled) for n in (4, 2))
+        first_trees(long, 2).save(str(tmp_path / "cut"))
+        cut = GBTClassificationModel.load(str(tmp_path / "cut"))
+        assert cut.getNumTrees == 2
+        assert cut.transform(labelled).collect() == short.transform(labelled).collect()
+        np.testing.assert_allclose(cut.featureImportances.values, short.featureImportances.values)
+
     def test_held_out_customers_are_ranked_well(self, spark, sample_dir, tmp_path):
         scores = to_pandas(queries.propensity_model_run(spark, sample_dir, str(tmp_path)))
         buyers, others = (scores.loc[scores["bought_later"] == label, "probability"].to_numpy() for label in (1, 0))
