@@ -24,6 +24,7 @@ _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, of
 # What a row weighs besides its text, so that a group of empty documents is bounded too.
 _ROW_BYTES = 64
 _BUNDLES_PER_GROUP = 16
+_GROUPS_PER_TASK = 32
 
 
 def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -80,8 +81,8 @@ def _bundles(crowds: DataFrame, group_bytes: int) -> DataFrame:
 def deal_into_groups(docs: DataFrame, group_bytes: int, seed: int = 0) -> DataFrame:
     """Every row's `doc_id` and `text` in UTF-8, partitioned by a random `group` of about `group_bytes`.
 
-    No hash tells equal rows apart. Where they would overfill a group, they are counted, cross the shuffle in bundles
-    that go to different groups, and are repeated there.
+    The partitions grow in number with the data. No hash tells equal rows apart, so where they would overfill a group
+    they are counted, cross the shuffle in bundles that go to different groups, and are repeated there.
     """
     rows = working_rows(docs).select("key", "doc_id", text_bytes().alias("text"))
     n_bytes = F.sum(F.octet_length("text") + _ROW_BYTES).alias("n_bytes")
@@ -89,10 +90,11 @@ def deal_into_groups(docs: DataFrame, group_bytes: int, seed: int = 0) -> DataFr
     is_crowd = (F.col("n_rows") > 1) & (F.col("n_bytes") > group_bytes)
     total_bytes, has_crowds = totals.agg(F.sum("n_bytes"), F.bool_or(is_crowd)).first()
     n_groups = math.ceil((total_bytes or 1) / group_bytes)
+    n_tasks = max(min(n_groups, task_slots(docs.sparkSession)), n_groups // _GROUPS_PER_TASK)
 
     def dealt(texts: DataFrame, *salt: str) -> DataFrame:
         group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text", *salt), F.lit(n_groups))
-        return texts.withColumn("group", group).repartition("group")
+        return texts.withColumn("group", group).repartitionById(n_tasks, (F.col("group") % n_tasks).cast("int"))
 
     if not has_crowds:
         return dealt(rows.drop("key"))

@@ -82,3 +82,9 @@ def test_a_crowd_of_equal_rows_is_spread_over_the_groups(spark, word_bpe):
     pieces, again = (pack_documents(docs.repartition(n), word_bpe, group_bytes=group_bytes).collect() for n in (2, 5))
     assert Counter(pieces) == Counter(again)
     assert Counter(piece.doc_id for piece in pieces) == Counter(doc_id for doc_id, _ in rows)
+
+
+def test_more_groups_get_more_partitions(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'' AS text")
+    one, some, many = (deal_into_groups(docs, size).rdd.getNumPartitions() for size in (1 << 20, 64_000, 8))
+    assert (one, some, many) == (1, 4, 1000)
