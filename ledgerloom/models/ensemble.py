@@ -1,7 +1,7 @@
 """Fitted MLlib trees as plain arrays, for uses that MLlib does not offer.
 
-An MLlib model cannot be called from inside a task, cut to its first trees, or asked to explain a row. The arrays
-travel with the tasks that use them; their size is bounded by the settings, at 2^(depth + 1) nodes per tree.
+An MLlib model cannot be called from inside a task or asked to explain a row. The arrays travel with the tasks that
+use them; their size is bounded by the settings, at 2^(depth + 1) nodes per tree.
 """
 
 from collections.abc import Callable, Sequence
