@@ -60,6 +60,8 @@ class TreeSearch:
 
     A query searches its own side of a vantage point first. It enters the far side only if `relaxation` times its
     distance from the dividing sphere is within the distance of its k-th neighbour so far.
+
+    An id with several vectors takes one place, with its best score.
     """
 
     def __init__(self, tree: Mapping[int, Node], query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
@@ -100,5 +102,8 @@ class TreeSearch:
             exact[rows, columns] = products / (self._norms[queries[rows]] * norms[columns])
         scores = np.hstack([self.scores[queries], exact])
         ids = np.hstack([self.ids[queries], np.broadcast_to(leaf.ids, exact.shape)])
-        best = np.lexsort((ids, -scores))[:, :k]
+        by_id = np.lexsort((-scores, ids))
+        scores, ids = np.take_along_axis(scores, by_id, 1), np.take_along_axis(ids, by_id, 1)
+        scores[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
+        best = np.argsort(-scores, kind="stable")[:, :k]
         self.scores[queries], self.ids[queries] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)

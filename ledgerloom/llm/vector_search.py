@@ -1,7 +1,7 @@
 """Nearest neighbours by cosine, from one vantage-point tree per shard of the vectors.
 
-Vectors are dealt into shards by the hash of their id, so a crowd of equal vectors is spread like any other. Each task
-searches one shard for one block of queries, and the best few of all shards are merged per query.
+Vectors are dealt into shards by the hash of id and vector together, so a crowd that shares either is spread like any
+other. Each task searches one shard for one block of queries, and the best few ids of all shards are merged per query.
 """
 
 import math
@@ -20,7 +20,7 @@ _NODE_COLUMNS = "dimensions int, shard long, node long, radius double, ids binar
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """The rows that take part. Of an id's several vectors the smallest counts, so that no id can overfill a shard."""
+    """The rows that take part. Rows that are equal in both id and vector count once."""
     values = F.col("embedding").cast("array<double>")
     is_finite = F.forall(values, lambda value: value.isNotNull() & ~F.isnan(value) & (F.abs(value) < math.inf))
     has_direction = is_finite & F.exists(values, lambda value: value != 0)
@@ -28,11 +28,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     usable = named.where(has_direction).withColumn("dimensions", F.size("embedding"))
     if named.groupBy("vec_id").count().where("count > 1").isEmpty():
         return usable
-    return usable.groupBy("vec_id", "dimensions").agg(F.min("embedding").alias("embedding"))
+    return usable.distinct()
 
 
 def _dealt(n_groups: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_groups))
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_groups))
 
 
 def _each_of(n_groups: int) -> Column:
@@ -40,10 +40,10 @@ def _each_of(n_groups: int) -> Column:
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of a group in order, and their vectors."""
+    """The ids of a group in order, and their vectors, which settle the order within an id."""
     ids = rows["vec_id"].to_numpy()
     vectors = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
-    order = np.argsort(ids)
+    order = np.lexsort((*vectors.T, ids))
     return ids[order], rescaled(vectors[order])
 
 
@@ -51,7 +51,7 @@ def build_index(vectors: DataFrame, shard_values: int = 1 << 18, leaf_size: int
     """Index every `vec_id` and `embedding`. The result has one row per tree node, and can be saved like any table.
 
     A shard holds about `shard_values` numbers. Rows without an id, and vectors that are null, empty, zero or have a
-    null or non-finite component, take no part. A repeated id is indexed once. Other columns are ignored.
+    null or non-finite component, take no part. Each different vector of an id is indexed. Other columns are ignored.
     """
     usable, schema = _usable(vectors), to_arrow_schema(StructType.fromDDL(_NODE_COLUMNS))
     n_shards = math.ceil((usable.agg(F.sum("dimensions")).first()[0] or 1) / shard_values)
@@ -77,6 +77,9 @@ def search_index(
 
     Queries are rows of `vec_id` and `embedding`, and take part on the same terms as indexed rows. A query never finds
     its own id or a vector of another length, and gets fewer rows if there are fewer candidates.
+
+    Where ids have several vectors, all are asked and all can be found. Two ids score as their closest two vectors do,
+    so each `query_id` gets one ranking of `k` different ids.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and the relaxation must be at least 1")
@@ -104,5 +107,6 @@ def search_index(
     trees = index.withColumn("block", _each_of(n_blocks)).groupBy(*task)
     blocks = asked.withColumn("block", _dealt(n_blocks)).withColumn("shard", _each_of(n_shards)).groupBy(*task)
     candidates = trees.cogroup(blocks).applyInArrow(search_shard, "query_id long, vec_id long, score double")
+    closest = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return closest.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.vantage_tree import TreeSearch, grow
@@ -56,15 +57,30 @@ def test_odd_vectors_take_no_part(spark):
     assert sorted(map(tuple, search_index(build_index(table), table).collect())) == nearest(usable, usable, 5)
 
 
-def test_an_id_on_a_third_of_the_rows_is_indexed_and_asked_once(spark):
+def test_an_id_on_a_third_of_the_rows_has_all_its_vectors_indexed_and_asked(spark):
     draw = np.random.default_rng(2)
     rows = [(0 if n % 3 == 0 else n, draw.normal(size=4).tolist()) for n in range(300)]
-    vectors = dict(sorted(rows, reverse=True))
-    table = literal_table(spark, rows, SCHEMA)
-    index = build_index(table, shard_values=4 * len(vectors) // 3)
-    assert index.select("shard").distinct().count() == 3
-    found = search_index(index, table.where("vec_id < 3"))
-    assert sorted(map(tuple, found.collect())) == nearest(vectors, [0, 1, 2], 5)
+    table = literal_table(spark, rows + rows[:30], SCHEMA)
+    index = build_index(table, shard_values=4 * len(rows) // 3, leaf_size=8)
+    sizes = dict(index.where("radius IS NULL").groupBy("shard").agg(F.sum(F.length("ids") / 8)).collect())
+    assert len(sizes) == 3 and sum(sizes.values()) == len(rows) and max(sizes.values()) < 130
+
+    expected = []
+    for query_id in sorted({n for n, _ in rows if n < 30}):
+        asked = [vector for n, vector in rows if n == query_id]
+        closest = dict(sorted((n, cosine(query, vector)) for query in asked for n, vector in rows if n != query_id))
+        ranked = sorted(closest, key=lambda n: (-closest[n], n))[:5]
+        expected += [(query_id, rank, n, pytest.approx(closest[n], abs=1e-12)) for rank, n in enumerate(ranked, 1)]
+    found = search_index(index, table.where("vec_id < 30"), block_size=25)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_many_close_vectors_of_one_id_leave_room_for_other_ids():
+    ids, angles = np.array([7] * 20 + [1, 2, 3]), np.linspace(0.1, 1.5, 23)
+    tree = dict(grow(ids, np.column_stack([np.cos(angles), np.sin(angles)]), leaf_size=4))
+    found = TreeSearch(tree, np.array([9]), np.array([[1.0, 0.0]]), 3, 1)
+    assert found.ids.tolist() == [[7, 1, 2]]
+    np.testing.assert_allclose(found.scores[0], np.cos(angles[[0, 20, 21]]))
 
 
 def test_an_empty_table_has_no_neighbours(spark):
