@@ -47,6 +47,22 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The names of the columns in each shuffle that Spark plans at the outset."""
+    pending, shuffles = [df._jdf.queryExecution().executedPlan().initialPlan()], []
+    while pending:
+        step = pending.pop()
+        pending += [step.children().apply(index) for index in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            shuffles.append(set(step.schema().fieldNames()))
+    return shuffles
+
+
+def with_small_lookups(tables: Catalog) -> Catalog:
+    """Places and promotions are broadcast whatever the threshold, as they do not grow with sales."""
+    return replacing(tables, **{name: tables[name].hint("broadcast") for name in ("zip_areas", "promotions")})
+
+
 def file_times(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
