@@ -15,7 +15,7 @@ from ledgerloom.facts.rollups import SALES_SERIES, STORE_DAY
 from ledgerloom.forecasting.structural import DAYS_PER_YEAR, Season, Structure, decompose
 from ledgerloom.forecasting.tuning import Search, Trial, best_trial, settings_table, trials_table
 from ledgerloom.models.metrics import compare_forecasts, forecast_errors
-from ledgerloom.models.training import BoostedRegressor, Boosting, in_training_order
+from ledgerloom.models.training import BoostedRegressor, Boosting, fits_at_once, in_training_order
 from ledgerloom.operators.rows import stack, union_all
 from ledgerloom.session import map_concurrently
 from ledgerloom.sources.outputs import OutputFolder
@@ -79,7 +79,9 @@ def run_trials(split: DataFrame, search: Search = HOLDOUT_SEARCH) -> list[Trial]
         errors = rows.predict(settings).agg(*forecast_errors("daily_revenue", "predicted")).first()
         return Trial(settings, (errors.wape,))
 
-    return [] if rows.held_out.isEmpty() else map_concurrently(split.sparkSession, run_trial, search.draw())
+    if rows.held_out.isEmpty():
+        return []
+    return map_concurrently(split.sparkSession, run_trial, search.draw(), fits_at_once(rows.training, DAILY_FEATURES))
 
 
 def tune(split: DataFrame, output: OutputFolder, search: Search = HOLDOUT_SEARCH) -> DataFrame:
@@ -138,7 +140,9 @@ def holdout_forecast(split: DataFrame, settings: Boosting = HOLDOUT_BOOSTING) ->
         (rows, "daily_cogs", in_split(TRAIN)),
         *((blocks.where(block <= fold), "daily_revenue", block < fold) for fold in range(1, N_FOLDS + 1)),
     ]
-    revenue, cogs, *folds = map_concurrently(spark, lambda task: _Decomposed.of(*task).predict(settings), tasks)
+    revenue, cogs, *folds = map_concurrently(
+        spark, lambda task: _Decomposed.of(*task).predict(settings), tasks, fits_at_once(rows, DAILY_FEATURES)
+    )
 
     predictions = _side_by_side(revenue, cogs)
     validated = union_all(folds).withColumnRenamed("time_block", "fold")
