@@ -22,6 +22,9 @@ from ledgerloom.session import map_concurrently
 N_FOLDS = 5
 PROPENSITY_BOOSTING = Boosting(n_trees=500, max_depth=6, learning_rate=0.05, min_leaf_rows=20, patience=50)
 
+# Trees overfit this many customers only slowly, so shorter fits that come first would mostly be thrown away.
+MANY_CUSTOMERS = 100_000
+
 
 def rule_of_thumb_score(days_per_order: int = 40) -> Column:
     """A baseline from 0 to 1 that needs no training: each past order makes up for that many days of silence."""
@@ -70,7 +73,7 @@ class PropensityModel:
         def log_losses(trees: GBTClassificationModel) -> list[float]:
             return [deviance / 2 for deviance in trees.evaluateEachIteration(prepared(stop_rows, 1.0))]
 
-        trees, losses = stop_early(settings, grow, log_losses)
+        trees, losses = stop_early(settings, grow, log_losses, ends_late=n_negatives + n_positives >= MANY_CUSTOMERS)
         return cls(scaler, first_trees(trees, losses.index(min(losses)) + 1), base_rate, losses)
 
     @property
