@@ -14,7 +14,7 @@ from ledgerloom.llm.jaccard import drop_near_duplicates
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import QualityReview
 from ledgerloom.llm.queries import WORD_TOKENIZER, piece_report, read_table
-from ledgerloom.llm.sanitisation import sanitise
+from ledgerloom.llm.sanitisation import WHOLE_CORPUS_POLICY, sanitise
 from ledgerloom.llm.substrings import remove_repeats
 from ledgerloom.llm.tokenizer import tokenizer_file
 from ledgerloom.llm.workspace import keep, workspace
@@ -54,7 +54,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask identifiers and the terms that would disclose them. Every document stays, and a null text stays null."""
-    return _as_documents(sanitise(_shielded(docs)), docs, F.size("spans") > 0)
+    return _as_documents(sanitise(_shielded(docs), WHOLE_CORPUS_POLICY), docs, F.size("spans") > 0)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,10 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import compress
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ from ledgerloom.llm.sparse_join import attach
 from ledgerloom.llm.workspace import Workspace, keep, workspace
 
 _TERM = re.compile(r"\w+")
+_BITMAP_BITS = 2**26
 _RESULT_FIELDS = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 
@@ -57,6 +61,7 @@ class Policy:
 
 
 DEFAULT_POLICY = Policy()
+WHOLE_CORPUS_POLICY = Policy(everywhere=True)
 
 
 def _terms_between(text: str, mentions: Sequence[Span]) -> Iterator[re.Match]:
@@ -80,7 +85,7 @@ def _entity(text: str, mention: Span) -> str:
 
 
 def _sightings(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The `key` and the distinct `entities` and `terms` of each document that the policy applies to.
+    """The `key` and the distinct `entities` and `terms` of each document that mentions a protected entity.
 
     `document` tells even equal rows apart. It is fixed only once the result is stored.
     """
@@ -89,7 +94,7 @@ def _sightings(texts: DataFrame, policy: Policy) -> DataFrame:
         for batch in batches:
             places, entities, terms = [], [], []
             for place, text in enumerate(batch["text"].to_pylist()):
-                if (mentions := policy.mentions(text)) or policy.everywhere:
+                if mentions := policy.mentions(text):
                     places.append(place)
                     entities.append({_entity(text, mention) for mention in mentions})
                     terms.append(_distinct_terms(text, mentions))
@@ -137,7 +142,7 @@ def _disclosures(
 
     mentioned = sightings.select("document", F.explode("entities").alias("entity"))
     entities = space.store(mentioned.join(space.store(_entity_counts(mentioned)), "entity"))
-    terms = sightings.where(F.size("entities") > 0).select("document", F.explode("terms").alias("term"))
+    terms = sightings.select("document", F.explode("terms").alias("term"))
     terms = terms.join(space.store(_term_counts(texts, policy)), "term")
 
     # A pair shares at most the documents of its rarer member. If even that falls short, it need not be counted.
@@ -157,6 +162,32 @@ def term_disclosures(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
         return keep(_disclosures(texts, space.store(_sightings(texts, policy)), policy, space))
 
 
+def _suspect_terms(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Every document's `key` with each `term` of it that is `revealing`, and with a few that are not.
+
+    Terms are sieved by a bitmap of 8 MB, so that the words of the whole corpus need not be shuffled.
+    """
+    position = F.crc32(F.col("term").cast("binary")) % _BITMAP_BITS
+    bits = revealing.select(F.shiftright(position, 6).alias("word"), (position % 64).cast("int").alias("bit"))
+    words = bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")).toArrow()
+    bitmap = np.zeros(_BITMAP_BITS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def sieve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, suspects = [], []
+            for place, text in enumerate(batch["text"].to_pylist()):
+                terms = _distinct_terms(text, ())
+                positions = np.fromiter(map(crc32, map(str.encode, terms)), np.int64, len(terms)) % _BITMAP_BITS
+                for term in compress(terms, (bitmap[positions >> 6] >> (positions & 63) & 1).tolist()):
+                    places.append(place)
+                    suspects.append(term)
+            if places:
+                yield pa.record_batch({"key": batch["key"].take(places), "term": suspects})
+
+    return texts.mapInArrow(sieve, f"key {ROW_KEY_TYPE}, term string")
+
+
 def _safe_generalisations(broader: Mapping[str, str], revealing: DataFrame) -> dict[str, str]:
     """For each term of the taxonomy, the first broader term that is not revealing itself, if there is one."""
     candidates = revealing.where(F.col("term").isin([term.lower() for term in broader.values()]))
@@ -214,6 +245,8 @@ def sanitise(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         generalisations = _safe_generalisations(policy.broader, revealing)
         risks = F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("risks")
         exposed = sightings.select("key", F.explode("terms").alias("term"))
+        if policy.everywhere:
+            exposed = exposed.union(_suspect_terms(texts, revealing))
         at_risk = keep(exposed.join(revealing, "term").groupBy("key").agg(risks))
 
     result_type = to_arrow_type(StructType.fromDDL(_RESULT_FIELDS))
