@@ -7,12 +7,12 @@ of their own. Columns are found by name: extra ones are ignored, and one that a
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from ledgerloom.errors import DataCheckError
-from ledgerloom.operators.joins import join_aggregated
+from ledgerloom.operators.joins import join_per_label
 from ledgerloom.operators.ordering import with_position
 from ledgerloom.session import map_concurrently
 from ledgerloom.sources import csv_files, storage
@@ -90,15 +90,34 @@ def _with_payment(orders: DataFrame, payments: DataFrame | None) -> DataFrame:
     if payments is None:
         return orders
     paid = csv_files.accepted(payments).select("order_id", "payment_value", "installments").distinct()
-    if ambiguous := paid.groupBy("order_id").count().where("count > 1 AND order_id IS NOT NULL").first():
-        raise DataCheckError(f"order {ambiguous.order_id} has {ambiguous['count']} different payments")
-    if n_orphans := paid.join(orders, "order_id", "left_anti").count():
+    paid = storage.store(paid)
+    mentions = paid.selectExpr("order_id", "true AS is_payment").union(orders.selectExpr("order_id", "false"))
+    per_order = mentions.groupBy("order_id").agg(
+        F.count_if("is_payment").alias("n_payments"), F.bool_and("is_payment").alias("is_unknown")
+    )
+    ambiguous, n_orphans = per_order.selectExpr(
+        "min(order_id) FILTER (WHERE n_payments > 1)", "sum(n_payments) FILTER (WHERE is_unknown OR order_id IS NULL)"
+    ).first()
+    if ambiguous is not None:
+        n_payments = paid.where(F.col("order_id") == ambiguous).count()
+        raise DataCheckError(f"order {ambiguous} has {n_payments} different payments")
+    if n_orphans:
         log.warning("%d payments belong to no order and are not imported", n_orphans)
     return orders.join(paid, "order_id", "left")
 
 
 def _with_line_numbers(items: DataFrame) -> DataFrame:
-    """Number the lines of each order from 1 as they stand in the file, however many lines an order has."""
-    numbered = with_position(items, ["order_id", PLACE], "_position")
-    with_first = join_aggregated(numbered, numbered, ["order_id"], F.min("_position").alias("_first"))
-    return with_first.withColumn("line_seq", F.col("_position") - F.col("_first") + 1)
+    """Number the lines of each order from 1 as they stand in the file, however many lines an order has.
+
+    Lines are numbered within each split of the file, and moved up by their order's lines in earlier splits.
+    """
+    split, row = F.struct(f"{PLACE}.file", f"{PLACE}.start"), F.col(f"{PLACE}.row")
+    placed = items.withColumns({"_split": split, "_row": row}).drop(PLACE)
+    splits = with_position(placed.select("_split").distinct(), ["_split"], "_split_no")
+    lines = join_per_label(placed, splits, "_split", F.min("_split_no").alias("_split_no")).drop("_split")
+
+    piece = ["order_id", "_split_no"]
+    earlier = Window.partitionBy("order_id").orderBy("_split_no").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = lines.groupBy(*piece).count().select(*piece, F.sum("count").over(earlier).alias("_shift")).dropna()
+    number = F.row_number().over(Window.partitionBy(*piece).orderBy("_row")) + F.zeroifnull("_shift")
+    return lines.join(shifts, piece, "left").withColumn("line_seq", F.when(F.isnotnull("order_id"), number))
