@@ -13,8 +13,8 @@ from ledgerloom.datasets.splits import stratified_folds
 from ledgerloom.models.attribution import Explainer, largest_contributions
 from ledgerloom.models.ensemble import TreeEnsemble, export_trees
 from ledgerloom.models.metrics import precision_recall_curve
-from ledgerloom.models.training import assemble, in_training_order
-from ledgerloom.operators.rows import spread_for_compute, union_all
+from ledgerloom.models.training import assemble, fits_at_once, in_training_order
+from ledgerloom.operators.rows import union_all
 from ledgerloom.session import map_concurrently
 from ledgerloom.settings import SEED
 from ledgerloom.sources.storage import materialize
@@ -71,6 +71,8 @@ def fit_stockout_model(products: DataFrame, settings: Forest = STOCKOUT_FOREST)
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.split_candidates,
         seed=settings.seed,
+        # Otherwise every level takes each row down from the root of every tree again.
+        cacheNodeIds=True,
     )
     rows = in_training_order(weighted, ["product_id", "synthetic_no"], trees_at_once=settings.n_trees)
     return StockoutModel(learner.fit(assemble(rows, STOCKOUT_FEATURES)))
@@ -95,7 +97,8 @@ def cross_validate(products: DataFrame, settings: Forest = STOCKOUT_FOREST, n_fo
         model = fit_stockout_model(folded.where(F.col("fold") != fold), settings)
         return score_products(folded.where(F.col("fold") == fold), model)
 
-    return union_all(map_concurrently(products.sparkSession, score_fold, range(1, n_folds + 1)))
+    at_once = fits_at_once(folded, STOCKOUT_FEATURES, forest_trees=settings.n_trees)
+    return union_all(map_concurrently(products.sparkSession, score_fold, range(1, n_folds + 1), at_once))
 
 
 def with_alerts(scored: DataFrame) -> DataFrame:
