@@ -2,7 +2,9 @@ import tracemalloc
 
 import numpy as np
 
+from ledgerloom.forecasting.hybrid import errors_per_stage
 from ledgerloom.models.ensemble import LEAF, TreeEnsemble
+from ledgerloom.operators.rows import literal_table
 
 
 def stumps(n_trees: int) -> TreeEnsemble:
@@ -21,3 +23,15 @@ def test_predicting_never_holds_a_value_per_row_and_tree():
     tracemalloc.stop()
     assert peak_bytes < 8 * len(rows) * trees.n_trees / 4
     np.testing.assert_array_equal(predicted, trees.tree_outputs(rows).sum(axis=1))
+
+
+def test_errors_per_stage_are_those_of_the_model_cut_there(spark):
+    trees, (x, actual) = stumps(3000), np.random.default_rng(2).normal(size=(2, 200))
+    records = [(*pair, 3.0, 1.0, 2.0) for pair in (*zip(x, actual), (0.0, None))]
+    rows = literal_table(spark, records, "x double, actual double, structural double, centre double, spread double")
+    errors = errors_per_stage(rows.repartition(3), trees)
+    assert len(errors) == 3000
+    for n_trees in (1, 2, 700, 3000):
+        predicted = 3 + 1 + 2 * trees.first(n_trees).predict(x[:, None])
+        np.testing.assert_allclose(errors[n_trees - 1], np.abs(actual - predicted).sum(), rtol=1e-12)
+    assert errors_per_stage(rows.limit(0), trees) == []
