@@ -46,16 +46,21 @@ class PropensityModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, settings: Boosting = PROPENSITY_BOOSTING, stop_rows: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        settings: Boosting = PROPENSITY_BOOSTING,
+        stop_rows: DataFrame | None = None,
+        n_fits: int = 1,
     ) -> "PropensityModel":
         """Fit on `training_rows`, weighting positives so that both classes count equally.
 
         The trees kept are those that give the `stop_rows` the least log loss; by default these are a fifth of `rows`.
-        With one class or no stop rows there are no trees.
+        With one class or no stop rows there are no trees. `n_fits` tells how many models are being fitted side by side.
         """
         scaler = RobustScaler.fit(rows, PURCHASE_FEATURES)
         if stop_rows is None:
-            split = in_training_order(split_off_stop_rows(rows, "customer_id", LABEL, settings.seed), ["customer_id"])
+            marked = split_off_stop_rows(rows, "customer_id", LABEL, settings.seed)
+            split = in_training_order(marked, ["customer_id"], n_fits=n_fits)
             rows, stop_rows = split.where(in_split(TRAIN)), split.where(in_split(STOP))
         n_negatives, n_positives = class_counts(rows, LABEL)
         base_rate = n_positives / max(n_negatives + n_positives, 1)
@@ -106,9 +111,11 @@ def cross_validate(
     """Score every customer with a model that has not seen their fold. Returns the scores and the folds' models."""
     rows = training_rows(stratified_folds(dataset, "customer_id", LABEL, n_folds, settings.seed))
     folds = range(1, n_folds + 1)
-    models = map_concurrently(
-        dataset.sparkSession, lambda fold: PropensityModel.fit(rows.where(F.col("fold") != fold), settings), folds
-    )
+
+    def fit_without(fold: int) -> PropensityModel:
+        return PropensityModel.fit(rows.where(F.col("fold") != fold), settings, n_fits=n_folds)
+
+    models = map_concurrently(dataset.sparkSession, fit_without, folds)
     held_out = (rows.where(F.col("fold") == fold) for fold in folds)
     return union_all(model.score(part, "customer_id", LABEL, "fold") for model, part in zip(models, held_out)), models
 

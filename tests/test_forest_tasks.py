@@ -4,3 +4,9 @@ from ledgerloom.models.training import in_training_order
 def test_the_tasks_of_a_forest_grow_with_rows_times_trees(spark):
     layouts = (in_training_order(spark.range(n_rows), ["id"], trees_at_once=3000) for n_rows in (1000, 100_000))
     assert [rows.rdd.getNumPartitions() for rows in layouts] == [8, 20]
+
+
+def test_fits_that_run_side_by_side_share_the_tasks_of_a_small_set(spark):
+    layouts = (in_training_order(spark.range(200_000), ["id"], n_fits=n_fits) for n_fits in (1, 5))
+    assert [rows.rdd.getNumPartitions() for rows in layouts] == [8, 2]
+    assert in_training_order(spark.range(1_000_000), ["id"], n_fits=5).rdd.getNumPartitions() == 4
