@@ -108,8 +108,10 @@ def prune_forecast_features(
     The trees are refitted on the kept features, and that model's `validation_errors` are written.
     """
     residuals = Residuals.of(_feature_matrix(spark, data_dir))
-    importance = FeatureImportance.measure(residuals.validation, hybrid.fit_correction(residuals, settings))
-    predictions = hybrid.validation_predictions(residuals, hybrid.fit_correction(residuals, settings, importance.kept))
+    trees = hybrid.fit_correction(residuals, settings)
+    importance = FeatureImportance.measure(residuals.validation, trees)
+    refitted = hybrid.fit_correction(residuals, settings, importance.kept, likely_best=trees.n_trees)
+    predictions = hybrid.validation_predictions(residuals, refitted)
     OutputFolder(spark, output_dir).write("validation_errors", hybrid.validation_errors(predictions))
     return importance.to_table(spark)
 

@@ -19,3 +19,15 @@ def test_a_search_that_ends_late_fits_once_and_finds_the_same_losses(best, stepw
     fits, losses = search(ends_late=False)
     assert fits == stepwise
     assert search(ends_late=True) == ([500], losses)
+
+
+@pytest.mark.parametrize(("likely_best", "best", "expected"), [(10, 15, [70]), (200, 380, [450]), (10, 60, [70, 140])])
+def test_a_likely_best_count_sizes_the_first_fit_and_changes_no_loss(likely_best, best, expected):
+    fits, curve = [], [abs(tree - best) for tree in range(500)]
+    _, losses = stop_early(
+        PROPENSITY_BOOSTING,
+        lambda grown: fits.append(grown.n_trees),
+        lambda _: curve[: fits[-1]],
+        likely_best=likely_best,
+    )
+    assert (fits, losses) == (expected, curve[: best + PROPENSITY_BOOSTING.patience + 1])
