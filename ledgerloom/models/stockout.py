@@ -19,6 +19,9 @@ from ledgerloom.session import map_concurrently
 from ledgerloom.settings import SEED
 from ledgerloom.sources.storage import materialize
 
+# Each task unpacks the whole forest and tabulates every leaf's Shapley values, so it should get many products.
+_SCORING_TASK_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -82,7 +85,8 @@ def score_products(products: DataFrame, model: StockoutModel) -> DataFrame:
     """Add each product's `risk_probability`."""
     if model.forest is None:
         return products.withColumn("risk_probability", F.lit(model.only_class))
-    scored = model.forest.transform(assemble(spread_for_compute(products, "product_id"), STOCKOUT_FEATURES))
+    n_tasks = max(products.sparkSession.sparkContext.defaultParallelism, products.count() // _SCORING_TASK_ROWS)
+    scored = model.forest.transform(assemble(products.repartition(n_tasks, "product_id"), STOCKOUT_FEATURES))
     return scored.select(*products.columns, vector_to_array("probability")[1].alias("risk_probability"))
 
 
