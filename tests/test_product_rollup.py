@@ -1,6 +1,6 @@
 from ledgerloom.facts.rollups import per_product
 from ledgerloom.operators.rows import literal_table
-from tests.helpers import shuffled_columns
+from tests.helpers import executed_plan, shuffled_columns
 
 
 def test_orders_are_counted_apart_from_the_sums_also_under_null_keys(spark):
@@ -10,3 +10,14 @@ def test_orders_are_counted_apart_from_the_sums_also_under_null_keys(spark):
     by_order = [names for names in shuffled_columns(products) if "order_id" in names]
     assert by_order == [{"order_id", "product_id", "category"}]
     assert set(products.collect()) == {(7, None, 3, 1, 6, 2, 1), (None, "a", 1, 0, 4, 1, 1)}
+
+
+def test_pairs_are_dealt_over_all_partitions_before_any_task_collects_them(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "23"})
+    lines = spark.range(60).selectExpr("id % 20 AS order_id", "id % 2 AS product_id", "0 has_promo", "true is_returned")
+    counted = per_product(lines).select("product_id", "n_orders")
+    steps = executed_plan(counted).partition("== Initial Plan ==")[2].splitlines()
+    (shuffle,) = (index for index, step in enumerate(steps) if "Exchange" in step and "order_id" in step)
+    assert "23), REPARTITION_BY_NUM" in steps[shuffle]
+    assert not any("Aggregate" in step for step in steps[shuffle:])
+    assert set(counted.collect()) == {(0, 10), (1, 10)}
