@@ -14,7 +14,7 @@ from ledgerloom.datasets.encoding import RobustScaler, as_features
 from ledgerloom.datasets.splits import STOP, TRAIN, in_split, split_off_stop_rows, stratified_folds
 from ledgerloom.functions.numeric import ratio
 from ledgerloom.models.metrics import DECISION_THRESHOLD, f1_score
-from ledgerloom.models.training import Boosting, assemble, first_trees, in_training_order, stop_early
+from ledgerloom.models.training import Boosting, assemble, first_trees, fit_boosted, in_training_order, stop_early
 from ledgerloom.operators.rows import literal_table, union_all
 from ledgerloom.operators.summaries import overall
 from ledgerloom.session import map_concurrently
@@ -73,7 +73,7 @@ class PropensityModel:
 
         def grow(grown: Boosting) -> GBTClassificationModel:
             learner = GBTClassifier(labelCol=LABEL, weightCol="weight", **grown.mllib_parameters())
-            return learner.fit(prepared(rows, n_negatives / n_positives))
+            return fit_boosted(learner, prepared(rows, n_negatives / n_positives), PROPENSITY_FEATURES)
 
         def log_losses(trees: GBTClassificationModel) -> list[float]:
             return [deviance / 2 for deviance in trees.evaluateEachIteration(prepared(stop_rows, 1.0))]
