@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.ml.regression import GBTRegressor
 
 from ledgerloom import Catalog, build_session
+from ledgerloom.models import boosting, training
 from tests.awkward import awkward_tables, write_tables
 
 # Every example runs Spark jobs, so there are few of them, and always the same ones.
@@ -62,6 +63,21 @@ def grown(monkeypatch):
     return fitted
 
 
+@pytest.fixture
+def grown_binned(monkeypatch):
+    """Treats every training set as large, and lists the number of trees of each model grown from binned blocks."""
+    fit, fitted = boosting.fit_binned, []
+
+    def fit_and_record(*arguments):
+        model = fit(*arguments)
+        fitted.append(model.getNumTrees)
+        return model
+
+    monkeypatch.setattr(training, "MANY_ROWS", 1)
+    monkeypatch.setattr(boosting, "fit_binned", fit_and_record)
+    return fitted
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
